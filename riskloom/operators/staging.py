@@ -1,0 +1,70 @@
+"""Control over when, and how often, Spark computes an intermediate result."""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.functions.scalars import struct_of
+from riskloom.sources.files import shared_folder
+
+ROWS_PER_TASK_SETTING = "spark.riskloom.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
+
+class Counted(NamedTuple):
+    """Rows that are cheap to read again, with an upper bound on their number."""
+
+    rows: DataFrame
+    size: int
+
+    def fits_one_task(self) -> bool:
+        return self.size <= rows_per_task(self.rows.sparkSession)
+
+    def derive(self, rows: DataFrame, growth: int = 1) -> "Counted":
+        """Rows computed from these, at most ``growth`` for each; stored only if they are many."""
+        derived = Counted(rows, self.size * growth)
+        return derived if derived.fits_one_task() else store_counted(rows)
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is trusted to sort."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them on shared storage, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def store_counted(rows: DataFrame) -> Counted:
+    """Like `store`, counting the rows in the same pass."""
+    observation = Observation()
+    stored = store(rows.observe(observation, F.count("*").alias("size")))
+    return Counted(stored, observation.get["size"])
+
+
+def count_table(table: DataFrame) -> Counted:
+    """Count rows that come straight from files, and so need no second copy."""
+    return Counted(table, table.count())
+
+
+def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that a later filter on them does not compute them again.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, once
+    for every mention. It does not do that to the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(struct_of(**columns))))
+
+
+def fan_out_by(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows with a unique key over all cores, ahead of work that multiplies them.
+
+    The number of partitions is fixed, because adaptive execution would size them by their few
+    bytes. Later grouping by the key then needs no shuffle of the multiplied rows.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), key)
