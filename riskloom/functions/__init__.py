@@ -1 +1,5 @@
-"""Column expressions: per-row rules that run inside the JVM."""
+"""Column expressions: per-row rules that run inside the JVM.
+
+Every operator in an expression costs several calls into the JVM to build. Columns are immutable,
+so the larger expressions that depend on no data are cached, here and elsewhere in the package.
+"""

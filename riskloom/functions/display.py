@@ -1,8 +1,12 @@
 """Plain-language labels and unit-formatted values for patients."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.domain import PROFILE_FIELDS
+
 # What patients read in place of each profile field and derived field.
 FIELD_LABELS = {
     "gender": "Biological Sex",
@@ -51,9 +55,17 @@ def display_label(field: str, category: str | None = None) -> str:
     return CATEGORY_LABELS.get(field, {}).get(category, f"{FIELD_LABELS[field]}: {category}")
 
 
-def display_value(field: str) -> Column:
-    """A valid field's value as text, with its unit."""
+@cache
+def display_value(field: str, category: str | None = None) -> Column:
+    """A valid field's value with its unit, or whether it is of the given category.
+
+    Derived numbers mean nothing to a patient and are shown as null.
+    """
     value = F.col(field)
+    if category is not None:
+        return F.when(value == category, "Yes").otherwise("No")
+    if field not in PROFILE_FIELDS:
+        return F.lit(None).cast("string")
     if field not in UNITS:
         return value.cast("string")
     if field in _SHOWN_WITH_ONE_DECIMAL:

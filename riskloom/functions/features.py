@@ -1,6 +1,7 @@
 """Clinical features derived from a patient profile, and one-hot coding of categories."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ DERIVED_FIELDS = (
 )
 
 
+@cache
 def age_group() -> Column:
     """The band of ``age``; null if that is missing or negative."""
     age = F.col("age")
@@ -30,6 +32,7 @@ def age_group() -> Column:
     return F.when(_is_measured(age), band)
 
 
+@cache
 def bmi_category() -> Column:
     """The weight class of ``bmi``; null if that is missing or negative."""
     bmi = F.col("bmi")

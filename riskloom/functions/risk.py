@@ -1,5 +1,7 @@
 """From a model's raw probability to the risk, score and tier that a patient is shown."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,15 +24,16 @@ RULE_BASE_POINTS = 5
 RULE_MAX_POINTS = 99
 
 
-def served_risk(probability: Column) -> Column:
-    """The risk to serve for a raw probability and the row's HbA1c and glucose.
+@cache
+def served_risk(probability: str = "probability") -> Column:
+    """The risk to serve for the named raw probability and the row's HbA1c and glucose.
 
     Temperature scaling softens an overconfident model. Floors keep the risk from being low when a
     reading is in the prediabetic or diabetic range, and two small increments let it rise where
     the model is flat. The result has 12 decimals, so equal risks compare equal on any machine.
     """
     hba1c, glucose = F.col("hba1c_level"), F.col("blood_glucose_level")
-    tempered = sigmoid(log_odds(probability) / TEMPERATURE)
+    tempered = sigmoid(log_odds(F.col(probability)) / TEMPERATURE)
     floored = F.greatest(tempered, _hba1c_floor(hba1c), _glucose_floor(glucose))
     raised = floored + _excess(glucose, 100.0) * 0.001 + _excess(hba1c, 5.0) * 0.015
     return F.rint(F.least(raised, F.lit(1.0)) * 1e12) / 1e12
@@ -60,6 +63,7 @@ def risk_outputs(risk: Column) -> dict[str, Column]:
     }
 
 
+@cache
 def rule_points() -> Column:
     """A risk score from clinical bands alone, for when no model is available."""
     points = sum_of(

@@ -46,7 +46,7 @@ def all_matches(cases: Iterable[tuple[Column, Any]]) -> Column:
 
 def struct_of(**fields: Any) -> Column:
     """A struct of the named columns and literals."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
 
 
 def clip(value: Column, low: float, high: float) -> Column:

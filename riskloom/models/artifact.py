@@ -10,11 +10,10 @@ from datetime import datetime
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from riskloom.domain import PROFILE_FIELDS
-from riskloom.functions.features import DERIVED_FIELDS, indicator
+from riskloom.functions.features import DERIVED_FIELDS
+from riskloom.functions.sql_text import double_sql, string_sql
 from riskloom.models.tree_kernels import Forest
 
 LOGIT, IDENTITY = "logit", "identity"
@@ -34,11 +33,12 @@ class ModelInput(NamedTuple):
     weight: float = 0.0
     square_weight: float = 0.0
 
-    def value(self) -> Column:
-        """The input for a row that has its profile fields and derived fields."""
+    @property
+    def sql(self) -> str:
+        """The input's value, for a row that has its profile fields and derived fields."""
         if self.category is not None:
-            return indicator(self.source_field, self.category)
-        return (F.col(self.source_field) - self.mean) / self.scale
+            return f"double(`{self.source_field}` <=> {string_sql(self.category)})"
+        return f"((`{self.source_field}` - {double_sql(self.mean)}) / {double_sql(self.scale)})"
 
 
 class TreeNode(NamedTuple):

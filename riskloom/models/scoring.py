@@ -1,10 +1,10 @@
-"""Scoring tables and streams of profiles with a stored model. Nothing here shuffles.
+"""Scoring tables and streams of profiles with stored models. Nothing here shuffles.
 
 A model becomes a SQL expression that runs in the JVM. Only ensembles too large to compile are
 evaluated on Arrow batches instead.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 from riskloom.functions.features import DERIVED_FIELDS, derived_fields
 from riskloom.functions.risk import served_risk
 from riskloom.functions.scalars import clip, sigmoid, struct_of
+from riskloom.functions.sql_text import double_sql, sum_sql
 from riskloom.models import tree_kernels
 from riskloom.models.artifact import LOGIT, RiskModel, TreeNode
 
 MAX_COMPILED_NODES = 2_000
 
+# Whole-stage code generation would put all trees into one Java method, too long for the JIT
+# compiler and about ten times slower. A projection that holds a higher-order function, such as
+# this zero, is compiled apart from its stage and into many short methods.
+_SPLIT_METHODS = "aggregate(array(0D), 0D, (total, term) -> total + term)"
+
 cloudpickle.register_pickle_by_value(tree_kernels)
 
 
@@ -28,36 +34,35 @@ def with_features(profiles: DataFrame) -> DataFrame:
     return profiles.withColumns(derived_fields())
 
 
-def with_margin(featured: DataFrame, model: RiskModel, name: str = "margin") -> DataFrame:
-    """Add the model's margin to rows that have their derived fields."""
-    compiled = len(model.nodes) <= MAX_COMPILED_NODES
-    used = _used_inputs(model) if compiled else range(len(model.inputs))
-    inputs = {_input_name(no): model.inputs[no].value() for no in used}
-    terms = [_double(model.intercept), *_input_terms(model)]
-    if not model.nodes:
-        margin = F.expr(_sum_sql(terms))
-    elif compiled:
-        margin = F.expr(_sum_sql([_SPLIT_METHODS, *terms, *_tree_terms(model)]))
-    else:
-        forest = model.forest()
-        leaves = on_batches(lambda batch: pa.array(tree_kernels.leaf_sums(forest, batch)), "double")
-        margin = F.expr(_sum_sql(terms)) + leaves(*inputs)
-    return featured.withColumns(inputs).withColumn(name, margin).drop(*inputs)
+def with_margins(featured: DataFrame, **models: RiskModel) -> DataFrame:
+    """Add each model's margin, under the given name, to rows that have their derived fields.
+
+    An input that several models share is computed once.
+    """
+    distinct = dict.fromkeys(entry.sql for model in models.values() for entry in model.inputs)
+    inputs = {sql: f"_input_{no}" for no, sql in enumerate(distinct)}
+    margins = (
+        _margin(model, [inputs[entry.sql] for entry in model.inputs]).alias(name)
+        for name, model in models.items()
+    )
+    encoded = featured.selectExpr("*", *(f"{sql} AS {name}" for sql, name in inputs.items()))
+    return encoded.select(featured["*"], *margins)
 
 
 def probability_of(margin: Column, model: RiskModel) -> Column:
     return sigmoid(margin) if model.link == LOGIT else clip(margin, 0.0, 1.0)
 
 
-def with_probability(featured: DataFrame, model: RiskModel, name: str = "probability") -> DataFrame:
-    """Add the model's raw probability to rows that have their derived fields."""
-    return with_margin(featured, model, name).withColumn(name, probability_of(F.col(name), model))
+def with_probability(featured: DataFrame, model: RiskModel) -> DataFrame:
+    """Add the model's ``margin`` and raw ``probability`` to rows that have their derived fields."""
+    scored = with_margins(featured, margin=model)
+    return scored.withColumn("probability", probability_of(F.col("margin"), model))
 
 
 def with_served_risk(profiles: DataFrame, model: RiskModel, name: str = "served_risk") -> DataFrame:
     """Add the risk that a patient with the row's profile would be served."""
-    scored = with_probability(with_features(profiles), model, name)
-    return scored.withColumn(name, served_risk(F.col(name))).drop(*DERIVED_FIELDS)
+    scored = with_probability(with_features(profiles), model)
+    return scored.withColumn(name, served_risk()).drop("margin", "probability", *DERIVED_FIELDS)
 
 
 def score_with_each(
@@ -74,65 +79,58 @@ def score_with_each(
     if not models:
         nothing = {column: F.lit(None).cast("double") for column in variants}
         return featured.withColumns({label: F.lit(None).cast("string"), **nothing}).limit(0)
-    scored, scores = featured, []
-    for no, name in enumerate(models):
+    margins, scores = {}, []
+    for name in models:
+        probabilities = {}
         for column, counterparts in variants.items():
-            scored = with_probability(scored, counterparts[name], f"_{column}_{no}")
-        scores.append(struct_of(**{label: name}, **{c: F.col(f"_{c}_{no}") for c in variants}))
-    return scored.select(featured["*"], F.inline(F.array(*scores)))
+            margin = f"_margin_{len(margins)}"
+            margins[margin] = counterparts[name]
+            probabilities[column] = probability_of(F.col(margin), counterparts[name])
+        scores.append(struct_of(**{label: name}, **probabilities))
+    return with_margins(featured, **margins).select(featured["*"], F.inline(F.array(*scores)))
 
 
-def on_batches(kernel: Callable[[np.ndarray], pa.Array], result_type: str) -> Callable[..., Column]:
-    """An Arrow function of a model's input columns, which the kernel receives as one matrix."""
+def on_batches(
+    kernel: Callable[[np.ndarray], pa.Array], result_type: str, inputs: Sequence[str]
+) -> Column:
+    """Run a kernel on Arrow batches of the given SQL expressions, received as one matrix."""
 
     def apply(*columns: pa.Array) -> pa.Array:
         return kernel(np.stack([column.to_numpy(zero_copy_only=False) for column in columns]))
 
-    return F.arrow_udf(apply, result_type)
+    return F.arrow_udf(apply, result_type)(*map(F.expr, inputs))
 
 
-# Whole-stage code generation would put all trees into one Java method, too long for the JIT
-# compiler and about ten times slower. A projection that holds a higher-order function, such as
-# this zero, is compiled apart from its stage and into many short methods.
-_SPLIT_METHODS = "aggregate(array(0D), 0D, (total, term) -> total + term)"
+def _margin(model: RiskModel, inputs: Sequence[str]) -> Column:
+    terms = [double_sql(model.intercept), *_input_terms(model, inputs)]
+    if not model.nodes:
+        return F.expr(sum_sql(terms))
+    if len(model.nodes) <= MAX_COMPILED_NODES:
+        return F.expr(sum_sql([_SPLIT_METHODS, *terms, *_tree_terms(model, inputs)]))
+    forest = model.forest()
 
+    def leaf_sums(batch: np.ndarray) -> pa.Array:
+        return pa.array(tree_kernels.leaf_sums(forest, batch))
 
-def _used_inputs(model: RiskModel) -> list[int]:
-    weighted = {no for no, entry in enumerate(model.inputs) if entry.weight or entry.square_weight}
-    return sorted(weighted | {node.input_no for node in model.nodes if not node.is_leaf})
+    return F.expr(sum_sql(terms)) + on_batches(leaf_sums, "double", inputs)
 
 
-def _input_terms(model: RiskModel) -> Iterator[str]:
-    for no, entry in enumerate(model.inputs):
-        value, weight = _input_name(no), _double(entry.weight)
+def _input_terms(model: RiskModel, inputs: Sequence[str]) -> Iterator[str]:
+    for entry, value in zip(model.inputs, inputs):
+        weight = double_sql(entry.weight)
         if entry.square_weight:
-            yield f"({weight} + {_double(entry.square_weight)} * {value}) * {value}"
+            yield f"({weight} + {double_sql(entry.square_weight)} * {value}) * {value}"
         elif entry.weight:
             yield f"{weight} * {value}"
 
 
-def _tree_terms(model: RiskModel) -> Iterator[str]:
+def _tree_terms(model: RiskModel, inputs: Sequence[str]) -> Iterator[str]:
     nodes = {(node.tree_no, node.node_no): node for node in model.nodes}
 
     def branch(node: TreeNode) -> str:
         if node.is_leaf:
-            return _double(node.leaf_value)
+            return double_sql(node.leaf_value)
         below, above = (branch(nodes[node.tree_no, child]) for child in (node.below, node.above))
-        return f"if({_input_name(node.input_no)} < {_double(node.threshold)}, {below}, {above})"
+        return f"if({inputs[node.input_no]} < {double_sql(node.threshold)}, {below}, {above})"
 
     return (branch(node) for (_, node_no), node in sorted(nodes.items()) if node_no == 0)
-
-
-def _sum_sql(terms: Iterable[str]) -> str:
-    """The terms added pairwise, so that the expression stays shallow however many they are."""
-    terms = list(terms)
-    half = len(terms) // 2
-    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})" if half else terms[0]
-
-
-def _input_name(input_no: int) -> str:
-    return f"_input_{input_no}"
-
-
-def _double(value: float) -> str:
-    return f"{float(value)!r}D"

@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_ORDERINGS = np.array([[comb(a + b, a) for b in range(32)] for a in range(32)])
+
 
 class Forest(NamedTuple):
     """Trees as parallel arrays over their nodes. Both children of a leaf are the leaf itself."""
@@ -72,9 +74,8 @@ def _leaf_shares(own: np.ndarray, background: np.ndarray, width: int) -> np.ndar
     slots = np.arange(width)
     own_bits, their_bits = patterns[:, None] >> slots & 1, theirs[:, None] >> slots & 1
     b, a = own_bits.sum(axis=1), their_bits.sum(axis=1)
-    orderings = np.array([[comb(i + j, i) for j in range(width + 1)] for i in range(width + 1)])
     reachable = (patterns[:, None] & theirs) == 0
-    weight = reachable * (frequency / len(background)) / orderings[b[:, None], a]
+    weight = reachable * (frequency / len(background)) / _ORDERINGS[b[:, None], a]
     gains = (weight / np.maximum(a, 1)) @ their_bits
     losses = own_bits * (weight.sum(axis=1) / np.maximum(b, 1))[:, None]
     shares = np.zeros((width, 1 << width))

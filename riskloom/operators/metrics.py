@@ -7,14 +7,15 @@ tallies and their running totals.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.domain import DECISION_THRESHOLD
+from riskloom.functions.scalars import holds
 from riskloom.operators.running import Measure, group_sum, row_number, running_sum, with_running
-from riskloom.operators.staging import Counted, store
+from riskloom.operators.staging import Counted, broadcast_if_small, count_table, store_counted
 
-# The resolution of `estimate_ranking_metrics`, in bins per unit of log-odds.
+# The resolution of `coarse_tally`, in bins per unit of log-odds.
 BINS_PER_LOG_ODDS = 512
 
 
@@ -122,50 +123,58 @@ def highest_threshold_with_recall(
     )
 
 
-def estimate_ranking_metrics(
+def coarse_tally(
     rows: DataFrame, keys: Sequence[str], max_roc_error: float, max_pr_error: float
-) -> DataFrame:
-    """``roc_auc`` and ``pr_auc`` within the given absolute errors, from a bounded histogram.
+) -> Counted:
+    """Tallies that merge nearby scores, moving ``roc_auc`` and ``pr_auc`` by at most these errors.
 
-    The histogram also shows how far off it can be, since only the order inside a bin that mixes
-    different scores is unknown. A group whose scores crowd so closely that the bounds are not
-    met is computed exactly instead.
+    They start as a histogram of bounded size, which also shows how far off it can be: only the
+    order inside a bin that mixes different scores is unknown. Where scores crowd too closely for
+    the bounds, a second scan tallies the doubtful bins, and only those, score by score.
     """
-    estimates = store(_histogram_estimates(rows, keys))
-    too_coarse = (F.col("roc_error") > max_roc_error) | (F.col("pr_error") > max_pr_error)
-    columns = [*keys, "support", "positives", "roc_auc", "pr_auc"]
-    crowded = estimates.where(too_coarse).select(*keys)
-    if crowded.isEmpty():
-        return estimates.select(*columns)
-    exact = classifier_metrics(tally(rows.join(crowded, list(keys), "left_semi"), keys), keys)
-    return estimates.where(~too_coarse).select(*columns).unionByName(exact.select(*columns))
-
-
-def _histogram_estimates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
+    score = F.col("score")
     # The logarithms are null at 0 and 1, which get bins beyond the log-odds of any double.
     log_odds = F.coalesce(F.log(score) - F.log1p(-score), (score - 0.5) * 2000)
-    bins = rows.groupBy(*keys, F.floor(log_odds * BINS_PER_LOG_ODDS).alias("score")).agg(
+    binned = rows.withColumn("bin", F.floor(log_odds * BINS_PER_LOG_ODDS))
+    histogram = binned.groupBy(*keys, "bin").agg(
+        F.min(score).alias("score"),
         F.count_if(F.col("label") == 1).alias("positives"),
         F.count_if(F.col("label") == 0).alias("negatives"),
         (F.min(score) < F.max(score)).alias("mixed"),
     )
-    tp, fp, mixed = F.col("tp"), F.col("fp"), F.col("mixed")
-    precision = tp / (tp + fp)
+    bins = store_counted(_with_doubt(histogram, keys, max_roc_error, max_pr_error))
+    settled = bins.rows.where("NOT doubtful").select(*keys, "score", "positives", "negatives")
+    doubtful = count_table(bins.rows.where("doubtful"))
+    if not doubtful.size:
+        return Counted(settled, bins.size)
+    crowded = binned.join(broadcast_if_small(doubtful), [*keys, "bin"], "left_semi")
+    return store_counted(settled.unionByName(tally(crowded, keys)))
+
+
+def _with_doubt(
+    histogram: DataFrame, keys: Sequence[str], max_roc_error: float, max_pr_error: float
+) -> DataFrame:
+    """Mark as ``doubtful`` the bins that take more than an even share of an overdrawn error."""
+    group = Window.partitionBy(*keys)
+    positives, negatives, mixed = F.col("positives"), F.col("negatives"), F.col("mixed")
+    tp, fp = (F.sum(count).over(group.orderBy(F.desc("bin"))) for count in (positives, negatives))
+    of_positives, of_negatives = (F.try_divide(n, F.sum(n).over(group)) for n in (positives, negatives))
+
+    assumed = tp / (tp + fp)
     best = F.try_divide(tp, tp + fp - negatives)
     worst = (tp - positives + 1) / (tp - positives + 1 + fp)
-    doubt = F.greatest(best - precision, precision - worst)
+    errors = histogram.withColumns(
+        {
+            "roc_error": F.when(mixed, of_positives * of_negatives / 2),
+            "pr_error": F.when(mixed, of_positives * F.greatest(best - assumed, assumed - worst)),
+        }
+    )
 
-    pairs = F.sum(positives).cast("double") * F.sum(negatives)
-    compared_positives = F.when(pairs > 0, F.sum(positives))
-    return _accumulate(bins, keys).groupBy(*keys).agg(
-        F.sum(positives + negatives).alias("support"),
-        F.sum(positives).alias("positives"),
-        F.try_divide(F.sum(negatives * (tp - positives / 2)), pairs).alias("roc_auc"),
-        (F.sum(positives * precision) / compared_positives).alias("pr_auc"),
-        F.try_divide(F.sum(F.when(mixed, negatives * (positives / 2))), pairs).alias("roc_error"),
-        (F.sum(F.when(mixed, positives * doubt)) / compared_positives).alias("pr_error"),
-    ).fillna(0.0, ["roc_error", "pr_error"])
+    def overdraws(error: str, limit: float) -> Column:
+        return (F.sum(error).over(group) > limit) & (F.col(error) * F.count(error).over(group) > limit)
+
+    doubtful = overdraws("roc_error", max_roc_error) | overdraws("pr_error", max_pr_error)
+    return errors.withColumn("doubtful", holds(doubtful))
 
 
 def _accumulate(tallies: DataFrame | Counted, keys: Sequence[str], **more: Measure) -> DataFrame:

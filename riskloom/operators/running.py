@@ -12,8 +12,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from riskloom.functions.scalars import all_of
+from riskloom.functions.scalars import all_of, holds
 from riskloom.operators.staging import Counted, rows_per_task, store_counted
 
 MAX_BLOCKS = 32_768
@@ -102,47 +103,50 @@ def _fold(rows: DataFrame, window: WindowSpec, measures: dict[str, Measure]) ->
 def _fold_in_blocks(
     rows: DataFrame, size: int, keys: list[str], order: list[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    position = F.struct(*keys, *order)
-    boundaries, count = _sample_boundaries(rows, position, size)
-    blocked = rows.withColumn("_block", _count_reached(boundaries, count, position))
-
-    # A group spans blocks only if one of its own rows bounds this block, so at most two opening
-    # rows arise per boundary however many groups there are.
-    def bounded_by_group(index: Column) -> Column:
-        return all_of(F.get(boundaries, index)[key].eqNullSafe(F.col(key)) for key in keys)
-
-    block = F.col("_block")
-    cut = blocked.where(bounded_by_group(block - 1) | bounded_by_group(block)) if keys else blocked
-    openings = _opening_rows(cut, keys, order, measures)
-
-    together = blocked.withColumn("_is_data", F.lit(True)).unionByName(
-        openings.withColumn("_is_data", F.lit(False)), allowMissingColumns=True
-    )
+    boundaries = _Boundaries(rows, keys, order, size)
+    cut_groups = boundaries.with_block(boundaries.cut_groups(rows))
+    openings = _opening_rows(cut_groups, keys, order, measures).withColumn("_is_data", F.lit(False))
+    data = boundaries.with_block(rows).withColumn("_is_data", F.lit(True))
     within_block = Window.partitionBy(*keys, "_block").orderBy("_is_data", *order)
-    return _fold(together, within_block, measures).where("_is_data").drop("_block", "_is_data")
+    folded = _fold(data.unionByName(openings, allowMissingColumns=True), within_block, measures)
+    return folded.where("_is_data").drop("_block", "_is_data")
 
 
-def _sample_boundaries(rows: DataFrame, position: Column, size: int) -> tuple[Column, int]:
-    """A sorted constant array of sampled positions, and its length.
+class _Boundaries:
+    """A bounded sample of the rows' positions in the sort order.
 
-    Being constants, the boundaries are the same for every branch of the plan and every retry.
+    It enters plans as constants, so every branch and every retry cuts at the same places.
     """
-    blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * size / rows_per_task(rows.sparkSession))
-    sample = rows.select(position.alias("position")).sample(min(1.0, blocks / size), seed=0)
-    gathered = sample.limit(2 * MAX_BLOCKS).agg(F.collect_set("position").alias("positions"))
-    text, count = gathered.select(F.to_json("positions"), F.size("positions")).first()
-    return F.sort_array(F.from_json(F.lit(text), gathered.schema["positions"].dataType)), count
-
-
-def _count_reached(boundaries: Column, count: int, position: Column) -> Column:
-    """How many of the sorted boundaries are at or before the position, by binary search."""
-    strides = [1 << power for power in reversed(range(max(count, 1).bit_length()))]
-
-    def advance(reached: Column, stride: Column) -> Column:
-        passed = F.get(boundaries, reached + stride - 1) <= position
-        return F.when(passed, reached + stride).otherwise(reached)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def __init__(self, rows: DataFrame, keys: list[str], order: list[str], size: int):
+        self._keys = keys
+        self._position = F.struct(*keys, *order)
+        blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * size / rows_per_task(rows.sparkSession))
+        sample = rows.select(self._position.alias("position")).sample(min(1.0, blocks / size), seed=0)
+        rising = sample.orderBy("position").limit(2 * MAX_BLOCKS).select(F.to_json("position"))
+        self._as_json = [position for (position,) in rising.collect()]
+        self._type = ArrayType(sample.schema["position"].dataType)
+
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add ``_block``, the number of boundaries up to the row, one bit per search step."""
+        block = F.col("_block")
+        rows = rows.withColumns({"_position": self._position, "_block": F.lit(0)})
+        for bit in reversed(range(len(self._as_json).bit_length())):
+            middles = self._constant(self._as_json[(1 << bit) - 1 :: 2 << bit])
+            passed = holds(F.get(middles, block) <= F.col("_position"))
+            rows = rows.withColumn("_block", 2 * block + passed.cast("int"))
+        return rows.drop("_position")
+
+    def cut_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that hold a boundary. All other groups lie within one block."""
+        if not self._keys:
+            return rows
+        positions = rows.sparkSession.range(1).select(F.inline(self._constant(self._as_json)))
+        same_group = all_of(rows[key].eqNullSafe(positions[key]) for key in self._keys)
+        return rows.join(F.broadcast(positions), same_group, "left_semi")
+
+    def _constant(self, positions: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(positions)}]"), self._type)
 
 
 def _opening_rows(

@@ -50,6 +50,11 @@ def count_table(table: DataFrame) -> Counted:
     return Counted(table, table.count())
 
 
+def broadcast_if_small(counted: Counted) -> DataFrame:
+    """The rows, marked for broadcast if they are few; otherwise a join with them shuffles."""
+    return F.broadcast(counted.rows) if counted.fits_one_task() else counted.rows
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that a later filter on them does not compute them again.
 

@@ -10,13 +10,14 @@ from riskloom.functions.scalars import holds
 from riskloom.operators import calibration, fairness
 from riskloom.operators.leaderboard import MODEL_SPLIT, model_rank, pr_auc_on, split_metrics
 from riskloom.operators.metrics import (
+    classifier_metrics,
+    coarse_tally,
     curve_points,
-    estimate_ranking_metrics,
     highest_threshold_with_recall,
     tally,
     usable_scores,
 )
-from riskloom.operators.staging import store
+from riskloom.operators.staging import broadcast_if_small, store_counted
 from riskloom.sources.run_reports import BASELINE_MODEL, CONFUSION_COUNTS, DEFAULT_BASELINE_PR_AUC
 from riskloom.sources.tables import read_table, read_valid_profiles
 
@@ -33,9 +34,10 @@ def approx_ranking_metrics(
     spark: SparkSession, data_dir: str, max_roc_error: float = 0.002, max_pr_error: float = 0.01
 ) -> DataFrame:
     """Estimate ranking metrics within guaranteed errors, without ordering all the scores."""
-    scores = _scores(spark, data_dir)
-    estimates = estimate_ranking_metrics(scores, MODEL_SPLIT, max_roc_error, max_pr_error)
-    return estimates.withColumnRenamed("support", "n_rows")
+    tallies = coarse_tally(_scores(spark, data_dir), MODEL_SPLIT, max_roc_error, max_pr_error)
+    return classifier_metrics(tallies, MODEL_SPLIT).select(
+        *MODEL_SPLIT, F.col("support").alias("n_rows"), "positives", "roc_auc", "pr_auc"
+    )
 
 
 def leaderboard_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,16 +70,17 @@ def recall_threshold_choice(
 ) -> DataFrame:
     """Choose the highest threshold that meets the required recall on validation, and try it on test."""
     validation = tally(_scores(spark, data_dir, "val"), ["model_name"])
-    chosen = store(highest_threshold_with_recall(validation, ["model_name"], min_recall))
+    chosen = store_counted(highest_threshold_with_recall(validation, ["model_name"], min_recall))
     flagged, positive = F.col("score") >= F.col("threshold"), F.col("label") == 1
     hits, alarms = F.count_if(flagged & positive), F.count_if(flagged & ~positive)
-    tried = _scores(spark, data_dir, "test").join(chosen, "model_name").groupBy("model_name").agg(
+    on_test = _scores(spark, data_dir, "test").join(broadcast_if_small(chosen), "model_name")
+    tried = on_test.groupBy("model_name").agg(
         (hits + alarms).alias("test_flagged"),
         F.try_divide(hits, F.count_if(positive)).alias("test_recall"),
         F.try_divide(hits, hits + alarms).alias("test_precision"),
         F.try_divide(alarms, F.count_if(~positive)).alias("test_false_positive_rate"),
     )
-    on_validation = chosen.withColumnsRenamed({"recall": "val_recall", "precision": "val_precision"})
+    on_validation = chosen.rows.withColumnsRenamed({"recall": "val_recall", "precision": "val_precision"})
     return on_validation.join(tried, "model_name", "left").fillna(0, ["test_flagged"])
 
 
@@ -141,7 +144,7 @@ def fairness_disparity(
 def adjusted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn any model's raw probabilities into served risks, scores and tiers."""
     scores = _scores(spark, data_dir).join(read_valid_profiles(spark, data_dir), "record_id")
-    served = scores.select("record_id", "model_name", served_risk(F.col("score")).alias("served_risk"))
+    served = scores.select("record_id", "model_name", served_risk("score").alias("served_risk"))
     return served.withColumns(risk_outputs(F.col("served_risk")))
 
 

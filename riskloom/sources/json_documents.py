@@ -1,17 +1,14 @@
 """Strict reading of JSON text against declared schemas, and patient profiles as JSON."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.domain import CATEGORIES, MEASUREMENTS, PROFILE_FIELDS, wire_name
-from riskloom.functions.scalars import PLAIN_DECIMAL, first_match
-from riskloom.functions.validity import (
-    error_list,
-    field_error,
-    in_domain,
-    in_table_type,
-    valid_profile,
-)
+from riskloom.functions.scalars import PLAIN_DECIMAL, first_match, struct_of
+from riskloom.functions.validity import error_list, field_error, in_domain, in_table_type, valid_profile
 from riskloom.operators.staging import with_computed_once
 
 _STRICT = {
@@ -19,47 +16,34 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+_END_MARK = "end_of_document"
+_TEXT_KEYS = ("patient_id", *CATEGORIES)
 _NUMERIC_FIELDS = [field for field in PROFILE_FIELDS if field not in CATEGORIES]
 
 
-def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
-    """Add the declared fields of a JSON text as a struct; null unless it is one whole object."""
-    parsed = with_computed_once(rows, _parsed=_parse_enclosed(F.col(text), fields))
-    return parsed.withColumn(name, _enclosed_object(F.col("_parsed"))).drop("_parsed")
+def json_object(text: str, fields: str) -> Column:
+    """The declared fields of the named JSON text; null unless it is exactly one complete object."""
+    return _using(_parse_enclosed(text, fields), _enclosed_object)
 
 
 def with_json_profile(rows: DataFrame, text: str) -> DataFrame:
-    """Add what a JSON text says about a patient, without judging the values.
+    """Add what the named JSON text says about a patient, without checking the values.
 
     The new columns are ``well_formed``, ``given_patient_id`` and the eight profile fields. An
     absent field is null. Numeric fields, flags too, are doubles, NaN if given as something else.
-
-    Nearly all documents have numbers where numbers belong, and one typed parse reads them. Only
-    the others are parsed a second time, keeping the JSON type of each value.
     """
-    typed, loose = F.col("_typed"), F.col("_loose")
-    reparsed = _parse_enclosed(F.col(text), _profile_schema("variant"))
-    parsed = rows.withColumn("_typed", _parse_enclosed(F.col(text), _profile_schema("double")))
-    parsed = parsed.withColumn("_loose", F.when(typed["fault"].isNotNull(), reparsed))
-    objects = parsed.withColumns(
-        {
-            "_typed": F.when(typed["fault"].isNull(), _enclosed_object(typed)),
-            "_loose": F.when(loose["fault"].isNull(), _enclosed_object(loose)),
-        }
+    return with_computed_once(rows, _profile=_profile_object(text)).select(
+        rows["*"],
+        F.isnotnull("_profile").alias("well_formed"),
+        F.nullif("_profile.patient_id", F.lit("")).alias("given_patient_id"),
+        *(F.col(f"_profile.{wire_name(field)}").alias(field) for field in PROFILE_FIELDS),
     )
 
-    def value(field: str) -> Column:
-        key = wire_name(field)
-        if field in _NUMERIC_FIELDS:
-            return F.coalesce(typed[key], _as_number(loose[key], field in MEASUREMENTS))
-        return F.coalesce(typed[key], loose[key])
 
-    return with_computed_once(
-        objects,
-        well_formed=typed.isNotNull() | loose.isNotNull(),
-        given_patient_id=F.nullif(value("patient_id"), F.lit("")),
-        **{field: value(field) for field in PROFILE_FIELDS},
-    ).drop("_typed", "_loose")
+def with_valid_profile(rows: DataFrame, text: str) -> DataFrame:
+    """The rows whose JSON text holds a valid profile, with its fields added."""
+    valid = with_json_profile(rows, text).where(valid_profile())
+    return valid.withColumns({field: in_table_type(field) for field in PROFILE_FIELDS})
 
 
 def permitted_fields() -> dict[str, Column]:
@@ -67,12 +51,7 @@ def permitted_fields() -> dict[str, Column]:
     return {field: F.when(in_domain(field), in_table_type(field)) for field in PROFILE_FIELDS}
 
 
-def with_valid_profile(rows: DataFrame, text: str) -> DataFrame:
-    """The rows whose JSON text holds a valid profile, with its fields added."""
-    valid = with_json_profile(rows, text).where(valid_profile())
-    return valid.withColumns({field: in_table_type(field) for field in PROFILE_FIELDS})
-
-
+@cache
 def profile_errors() -> Column:
     """The (field_name, error_type) list for a row of `with_json_profile`; empty if it is valid."""
     by_key = {wire_name(field): field_error(field, "not_a_number") for field in PROFILE_FIELDS}
@@ -80,35 +59,61 @@ def profile_errors() -> Column:
     return F.when(F.col("well_formed"), error_list(by_key)).otherwise(malformed)
 
 
+@cache
 def profile_json() -> Column:
     """The row's profile as a JSON object."""
-    return F.to_json(F.struct(*(F.col(field).alias(wire_name(field)) for field in PROFILE_FIELDS)))
+    return F.to_json(struct_of(**{wire_name(field): F.col(field) for field in PROFILE_FIELDS}))
 
 
-def _parse_enclosed(text: Column, fields: str) -> Column:
+@cache
+def _profile_object(text: str) -> Column:
+    """Nearly all documents have numbers where numbers belong, and one typed parse reads them.
+
+    Only the others are parsed a second time, keeping the JSON type of each numeric field.
+    """
+
+    def parse(number_type: str, then: Callable[[Column], Column]) -> Column:
+        texts = (f"{key} string" for key in _TEXT_KEYS)
+        numbers = (f"{wire_name(field)} {number_type}" for field in _NUMERIC_FIELDS)
+        return _using(_parse_enclosed(text, ", ".join([*texts, *numbers])), then)
+
+    def if_faultless(parsed: Column) -> Column:
+        return F.when(parsed["fault"].isNull(), _enclosed_object(parsed))
+
+    def converted(found: Column) -> Column:
+        texts = {key: found[key] for key in _TEXT_KEYS}
+        numbers = {wire_name(field): _as_number(found, field) for field in _NUMERIC_FIELDS}
+        return F.when(found.isNotNull(), struct_of(**texts, **numbers, **{_END_MARK: False}))
+
+    loosely = _using(parse("variant", if_faultless), converted)
+    return parse("double", lambda parsed: if_faultless(parsed).otherwise(loosely))
+
+
+def _parse_enclosed(text: str, fields: str) -> Column:
     """Parse the text as the first of two list items, the second being an end mark.
 
     ``from_json`` ignores whatever follows the first value, and salvages parts of a truncated one.
     The end mark is found in its place only if the text is exactly one complete value.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(',{"end_of_document":true}]}'))
-    schema = f"items array<struct<{fields}, end_of_document boolean>>, fault string"
-    return F.from_json(enclosed, schema, _STRICT)
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    return F.from_json(enclosed, f"items array<struct<{fields}, {_END_MARK} boolean>>, fault string", _STRICT)
 
 
 def _enclosed_object(parsed: Column) -> Column:
     items = parsed["items"]
-    return F.when((F.size(items) == 2) & F.get(items, 1)["end_of_document"], F.get(items, 0))
-
+    return F.when((F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
 
-def _profile_schema(number_type: str) -> str:
-    types = {field: "string" if field in CATEGORIES else number_type for field in PROFILE_FIELDS}
-    return ", ".join(["patient_id string", *(f"{wire_name(f)} {t}" for f, t in types.items())])
 
-
-def _as_number(variant: Column, may_be_quoted: bool) -> Column:
-    kind, number = F.schema_of_variant(variant), variant.try_cast("double")
+def _as_number(found: Column, field: str) -> Column:
+    """A variant as a double. Only a measurement may come as a quoted plain decimal."""
+    variant = found[wire_name(field)]
+    kind = F.schema_of_variant(variant)
     is_number = kind.rlike("^(BIGINT|DOUBLE|DECIMAL)")
-    if may_be_quoted:
+    if field in MEASUREMENTS:
         is_number |= variant.cast("string").rlike(rf"^{PLAIN_DECIMAL}\z")
-    return first_match([(is_number, number), (kind != "VOID", float("nan"))])
+    return first_match([(is_number, variant.try_cast("double")), (kind != "VOID", float("nan"))])
+
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)

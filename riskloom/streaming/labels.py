@@ -1,18 +1,15 @@
 """Jobs on the stream of submitted outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskloom.operators.labels import is_well_formed, label_changes, refused_submissions
+from riskloom.operators.label_pairs import as_arrivals, pair_changes
+from riskloom.operators.labels import label_changes, refused_submissions
 from riskloom.operators.staging import store
 from riskloom.plans.history import label_table, refusal_table
 from riskloom.sources.files import output_folder
-from riskloom.sources.outputs import WITHDRAWN, KeyedTable
+from riskloom.sources.outputs import KeyedTable, Table
 from riskloom.sources.tables import read_stream, read_table
-from riskloom.streaming.runner import bounded_by, first_deliveries, for_each_batch
-
-_ASSESSMENT = ("patient_id", "created_at", "risk_probability")
-_SUBMISSION = ("feedback_id", "verified_diabetes_label", "verified_at")
+from riskloom.streaming.runner import first_deliveries, for_each_batch
 
 
 def stream_label_upsert(
@@ -31,8 +28,9 @@ def stream_label_upsert(
         refused.append(refused_submissions(submissions, history), commit)
         labels.upsert(label_changes(submissions, labels.read(), history), commit)
 
-    feedback = _distinct_submissions(spark, data_dir, lateness)
-    for_each_batch(feedback, write, output / "checkpoints/labels", interval)
+    feedback = read_stream(spark, data_dir, "label_feedback")
+    distinct = first_deliveries(feedback, "feedback_id", "verified_at", lateness)
+    for_each_batch(distinct, write, output / "checkpoints/labels", interval)
     return labels.read().drop("label_id", "outcome")
 
 
@@ -41,40 +39,24 @@ def stream_label_join(
     data_dir: str,
     output_dir: str | None = None,
     interval: str | None = None,
-    lateness: str | None = None,
     within_days: int = 90,
 ) -> DataFrame:
     """Pair assessments with the outcomes verified in the following days, in ``label_pairs``.
 
-    An outer join of two streams would hold an assessment back until no outcome could follow. Here
-    it appears at once, without an outcome, and that row is withdrawn when the first one matches.
+    An assessment appears at once without an outcome, and that row is withdrawn when the first one
+    matches. Both streams are kept in ``label_arrivals`` rather than in a state store, where months
+    of assessments would be slow to hold and all submissions for one would meet in one task.
     """
     output = output_folder(spark, output_dir)
-    served = bounded_by(read_stream(spark, data_dir, "assessment_history"), "created_at", lateness)
-    served = served.select("assessment_id", *_ASSESSMENT)
-    feedback = _distinct_submissions(spark, data_dir, lateness).where(is_well_formed())
-    outcomes = feedback.select(F.col("assessment_id").alias("verified_id"), *_SUBMISSION)
-    deadline = F.col("created_at") + F.expr(f"INTERVAL {24 * within_days} HOURS")
-    in_time = F.col("verified_at").between(F.col("created_at"), deadline)
-    matches = served.join(outcomes, (F.col("assessment_id") == F.col("verified_id")) & in_time)
+    arrivals = Table(output / "label_arrivals")
     pairs = KeyedTable(output / "label_pairs", ["assessment_id", "feedback_id"])
 
     def write(batch: DataFrame, commit: int) -> None:
-        pairs.upsert(_withdrawing_unmatched(batch), commit)
-
-    events = matches.drop("verified_id").unionByName(served, allowMissingColumns=True)
-    for_each_batch(events, write, output / "checkpoints/label_pairs", interval)
-    return pairs.read().select("assessment_id", "feedback_id", *_ASSESSMENT, *_SUBMISSION[1:])
-
-
-def _withdrawing_unmatched(events: DataFrame) -> DataFrame:
-    """The new pairs, where each match also withdraws its assessment's row without an outcome."""
-    flags = F.when(F.isnull("feedback_id"), F.lit([False])).otherwise(F.lit([False, True]))
-    kept = {name: F.when(~F.col(WITHDRAWN), F.col(name)) for name in _SUBMISSION}
-    changes = events.withColumn(WITHDRAWN, F.explode(flags)).withColumns(kept)
-    return changes.groupBy(*events.columns).agg(F.max(WITHDRAWN).alias(WITHDRAWN))
-
-
-def _distinct_submissions(spark: SparkSession, data_dir: str, lateness: str | None) -> DataFrame:
-    feedback = read_stream(spark, data_dir, "label_feedback")
-    return first_deliveries(feedback, "feedback_id", "verified_at", lateness)
+        arrivals.append(batch, commit)
+        pairs.upsert(pair_changes(arrivals.read_commit(commit), arrivals.read(), within_days), commit)
+
+    both = as_arrivals(
+        read_stream(spark, data_dir, "assessment_history"), read_stream(spark, data_dir, "label_feedback")
+    )
+    for_each_batch(both, write, output / "checkpoints/label_pairs", interval)
+    return pairs.read()

@@ -5,8 +5,10 @@ its state lives in RocksDB, off the heap. Giving a job a ``lateness`` such as ``
 watermark instead: older state is dropped, and so are rows that arrive later than that.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,8 +29,18 @@ def bounded_by(stream: DataFrame, event_time: str, lateness: str | None) -> Data
 
 
 def first_deliveries(stream: DataFrame, key: str, event_time: str, lateness: str | None) -> DataFrame:
-    """Each key's row once. Redeliveries are identical, so the time only serves to expire state."""
-    return bounded_by(stream, event_time, lateness).dropDuplicates([key, event_time])
+    """Each key's row once. Redeliveries are identical, so the time only serves to expire state.
+
+    Stateful deduplication has no map-side step of its own, so a flood of one row's copies would
+    all reach one task. They are thinned to one per Arrow batch before the shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch.column(key), return_index=True)[1])
+
+    thinned = stream.mapInArrow(thin, stream.schema)
+    return bounded_by(thinned, event_time, lateness).dropDuplicates([key, event_time])
 
 
 def for_each_batch(

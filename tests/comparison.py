@@ -1,6 +1,9 @@
-"""Comparing a job's result with a DuckDB statement over the same tables."""
+"""Looking at a job's result and plan, and comparing the result with a DuckDB statement."""
 
 import math
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -38,6 +41,25 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(rows_of(result), run_sql(data_dir, statement))
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No join of all rows with all rows, and no Python call per row."""
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+def by_key(result: DataFrame, key: str) -> dict[Any, dict[str, Any]]:
+    """The result's rows by a column that must be unique."""
+    rows = rows_of(result)
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
 def _order(row: dict[str, Any]) -> tuple[list[str], list[str]]:
     exact = [str(value) for value in row.values() if not isinstance(value, (float, list))]
     return exact, [f"{value + 0.0:.6f}" for value in row.values() if isinstance(value, float)]
