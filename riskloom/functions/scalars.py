@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 
-_GUARD = 1e8
+_EXACT_DECIMALS = 12
+_GUARD_DIGITS = 6
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -75,10 +76,11 @@ def nan_to_null(value: Column) -> Column:
 def rounded_units(value: Column, decimals: int) -> Column:
     """``value`` as a whole number of 10^-decimals, decimal halves going to the even neighbour.
 
-    Binary noise beyond eight further digits is removed first, so that 0.295 counts as an exact
-    half although the nearest double lies below it. Unlike ``bround`` this needs no BigDecimal.
+    Binary noise beyond the twelfth decimal is removed first, so that 0.295 counts as an exact half
+    although the nearest double lies below it. Unlike ``bround`` this needs no BigDecimal.
     """
-    return F.rint(F.rint(value * (10.0**decimals * _GUARD)) / _GUARD)
+    kept = max(_EXACT_DECIMALS, decimals + _GUARD_DIGITS)
+    return F.rint(F.rint(value * 10.0**kept) / 10.0 ** (kept - decimals))
 
 
 def round_half_even(value: Column, decimals: int) -> Column:

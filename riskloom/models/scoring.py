@@ -18,6 +18,7 @@ from riskloom.functions.scalars import clip, sigmoid, struct_of
 from riskloom.functions.sql_text import double_sql, sum_sql
 from riskloom.models import tree_kernels
 from riskloom.models.artifact import LOGIT, RiskModel, TreeNode
+from riskloom.operators.staging import with_computed_once
 
 MAX_COMPILED_NODES = 2_000
 
@@ -41,12 +42,11 @@ def with_margins(featured: DataFrame, **models: RiskModel) -> DataFrame:
     """
     distinct = dict.fromkeys(entry.sql for model in models.values() for entry in model.inputs)
     inputs = {sql: f"_input_{no}" for no, sql in enumerate(distinct)}
-    margins = (
-        _margin(model, [inputs[entry.sql] for entry in model.inputs]).alias(name)
-        for name, model in models.items()
-    )
+    margins = {
+        name: _margin(model, [inputs[entry.sql] for entry in model.inputs]) for name, model in models.items()
+    }
     encoded = featured.selectExpr("*", *(f"{sql} AS {name}" for sql, name in inputs.items()))
-    return encoded.select(featured["*"], *margins)
+    return with_computed_once(encoded, **margins).select(featured["*"], *margins)
 
 
 def probability_of(margin: Column, model: RiskModel) -> Column:

@@ -59,9 +59,12 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that a later filter on them does not compute them again.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once
-    for every mention. It does not do that to the output of a generator.
+    for every mention. With an expression as large as a model, planning alone may then never end.
+    Filters do not pass a generator, so the columns are sent through one that yields a single row.
     """
-    return rows.select("*", F.inline(F.array(struct_of(**columns))))
+    computed = rows.withColumns({f"_once_{name}": value for name, value in columns.items()})
+    fields = ", ".join(f"_once_{name} AS {name}" for name in columns)
+    return computed.select(rows["*"], F.expr(f"inline(array(struct({fields})))"))
 
 
 def fan_out_by(rows: DataFrame, key: str) -> DataFrame:

@@ -83,7 +83,7 @@ def _profile_object(text: str) -> Column:
     def converted(found: Column) -> Column:
         texts = {key: found[key] for key in _TEXT_KEYS}
         numbers = {wire_name(field): _as_number(found, field) for field in _NUMERIC_FIELDS}
-        return F.when(found.isNotNull(), struct_of(**texts, **numbers, **{_END_MARK: False}))
+        return F.when(found.isNotNull(), struct_of(**texts, **numbers, **{_END_MARK: ""}))
 
     loosely = _using(parse("variant", if_faultless), converted)
     return parse("double", lambda parsed: if_faultless(parsed).otherwise(loosely))
@@ -95,13 +95,13 @@ def _parse_enclosed(text: str, fields: str) -> Column:
     ``from_json`` ignores whatever follows the first value, and salvages parts of a truncated one.
     The end mark is found in its place only if the text is exactly one complete value.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    return F.from_json(enclosed, f"items array<struct<{fields}, {_END_MARK} boolean>>, fault string", _STRICT)
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    return F.from_json(enclosed, f"items array<struct<{fields}, {_END_MARK} string>>, fault string", _STRICT)
 
 
 def _enclosed_object(parsed: Column) -> Column:
     items = parsed["items"]
-    return F.when((F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
+    return F.when((F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull(), F.get(items, 0))
 
 
 def _as_number(found: Column, field: str) -> Column:

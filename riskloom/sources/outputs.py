@@ -136,10 +136,9 @@ class Table(_Output):
         return live
 
     def _scan(self, commits: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(self._description(commits[0])["schema"])
+        schema = StructType.fromJson(self._description(commits[0])["schema"]).add(_COMMIT, "long")
         paths = [self._commit_folder(commit).path for commit in commits]
-        rows = self.folder.spark.read.load(paths, self._format, schema, basePath=self.folder.path)
-        return rows.select(*(f"`{name}`" for name in schema.names), _COMMIT)
+        return self.folder.spark.read.load(paths, self._format, schema, basePath=self.folder.path)
 
 
 class KeyedTable(Table):

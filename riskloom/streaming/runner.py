@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.operators.staging import store
 from riskloom.sources.files import Location
 from riskloom.sources.outputs import KeyedTable
 
@@ -54,8 +55,13 @@ def for_each_batch(
 
     If no batch has ever arrived, ``write`` gets an empty one, so that its tables exist.
     """
-    writer = stream.writeStream.outputMode(output_mode)
-    writer = writer.foreachBatch(lambda batch, batch_id: write(batch, batch_id + 1))
+    begun = (checkpoint / "offsets").children()
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        # State is saved only by computing the batch, which a replay's skipped writes would not do.
+        write(store(batch) if str(batch_id) in begun else batch, batch_id + 1)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(hand_over)
     _run(writer.option("checkpointLocation", checkpoint.path), checkpoint, interval)
     if not (checkpoint / "commits").children():
         write(checkpoint.spark.createDataFrame([], stream.schema), 0)

@@ -9,6 +9,7 @@ from typing import Any
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TOLERANCE = 2e-9
 
@@ -48,8 +49,10 @@ def plan_of(result: DataFrame) -> str:
 
 
 def assert_scalable_plan(result: DataFrame) -> None:
-    """No join of all rows with all rows, and no Python call per row."""
-    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    """No join of all rows with all rows, no Python call per row, and no blow-up under a filter."""
+    plan = plan_of(result.where(F.xxhash64(*result.columns) != 0))
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert len(plan) < 200_000
 
 
 def by_key(result: DataFrame, key: str) -> dict[Any, dict[str, Any]]:
