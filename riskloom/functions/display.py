@@ -1,11 +1,10 @@
 """Plain-language labels and unit-formatted values for patients."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.domain import PROFILE_FIELDS
+from riskloom.functions.reuse import reused
 
 # What patients read in place of each profile field and derived field.
 FIELD_LABELS = {
@@ -55,7 +54,7 @@ def display_label(field: str, category: str | None = None) -> str:
     return CATEGORY_LABELS.get(field, {}).get(category, f"{FIELD_LABELS[field]}: {category}")
 
 
-@cache
+@reused
 def display_value(field: str, category: str | None = None) -> Column:
     """A valid field's value with its unit, or whether it is of the given category.
 

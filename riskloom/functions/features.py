@@ -1,11 +1,11 @@
 """Clinical features derived from a patient profile, and one-hot coding of categories."""
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.reuse import reused
 from riskloom.functions.scalars import any_of, first_match
 
 # Upper edges of the age groups (exclusive) and of the weight classes (inclusive).
@@ -24,7 +24,7 @@ DERIVED_FIELDS = (
 )
 
 
-@cache
+@reused
 def age_group() -> Column:
     """The band of ``age``; null if that is missing or negative."""
     age = F.col("age")
@@ -32,7 +32,7 @@ def age_group() -> Column:
     return F.when(_is_measured(age), band)
 
 
-@cache
+@reused
 def bmi_category() -> Column:
     """The weight class of ``bmi``; null if that is missing or negative."""
     bmi = F.col("bmi")

@@ -1,11 +1,10 @@
 """From a model's raw probability to the risk, score and tier that a patient is shown."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.domain import DECISION_THRESHOLD
+from riskloom.functions.reuse import reused
 from riskloom.functions.scalars import first_match, log_odds, rounded_units, sigmoid, sum_of
 
 TEMPERATURE = 1.15
@@ -24,7 +23,7 @@ RULE_BASE_POINTS = 5
 RULE_MAX_POINTS = 99
 
 
-@cache
+@reused
 def served_risk(probability: str = "probability") -> Column:
     """The risk to serve for the named raw probability and the row's HbA1c and glucose.
 
@@ -63,7 +62,7 @@ def risk_outputs(risk: Column) -> dict[str, Column]:
     }
 
 
-@cache
+@reused
 def rule_points() -> Column:
     """A risk score from clinical bands alone, for when no model is available."""
     points = sum_of(

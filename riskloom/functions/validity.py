@@ -1,22 +1,22 @@
 """Whether profile fields hold permitted values and, if not, what is wrong with them."""
 
 from collections.abc import Iterable, Mapping
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.domain import CATEGORIES, FLAGS, MEASUREMENTS, PROFILE_FIELDS, RECORD_FIELDS
+from riskloom.functions.reuse import reused
 from riskloom.functions.scalars import all_matches, all_of, first_match, holds, struct_of
 
 
-@cache
+@reused
 def is_missing(field: str) -> Column:
     """Null or, for a measurement, NaN."""
     return F.isnull(field) | F.isnan(field) if field in MEASUREMENTS else F.isnull(field)
 
 
-@cache
+@reused
 def in_domain(field: str) -> Column:
     """Whether the field's value is permitted; unknown for a null."""
     if field in MEASUREMENTS:
@@ -24,19 +24,19 @@ def in_domain(field: str) -> Column:
     return F.col(field).isin(*CATEGORIES.get(field, (0, 1)))
 
 
-@cache
+@reused
 def violates_domain(field: str) -> Column:
     """Whether the field has a value, and that value is not permitted."""
     return ~is_missing(field) & ~in_domain(field)
 
 
-@cache
+@reused
 def valid_profile() -> Column:
     """A filter for rows whose eight profile fields are permitted. It pushes down to Parquet."""
     return all_of(map(in_domain, PROFILE_FIELDS))
 
 
-@cache
+@reused
 def valid_record() -> Column:
     """A filter for rows with a valid profile and an outcome of 0 or 1."""
     return all_of(map(in_domain, RECORD_FIELDS))
@@ -51,7 +51,7 @@ def in_table_type(field: str) -> Column:
     return F.col(field).cast("int") if field in FLAGS else F.col(field)
 
 
-@cache
+@reused
 def field_error(field: str, nan_means: str = "missing") -> Column:
     """What is wrong with the field, or null if nothing is."""
     cases = [(F.isnull(field), "missing")]

@@ -1,11 +1,13 @@
 """Control over when, and how often, Spark computes an intermediate result."""
 
-from typing import NamedTuple
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.scalars import struct_of
 from riskloom.sources.files import shared_folder
 
 ROWS_PER_TASK_SETTING = "spark.riskloom.rowsPerTask"
@@ -67,6 +69,13 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return computed.select(rows["*"], F.expr(f"inline(array(struct({fields})))"))
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, so that each uses the cores that the others leave idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def fan_out_by(rows: DataFrame, key: str) -> DataFrame:
     """Spread rows with a unique key over all cores, ahead of work that multiplies them.
 

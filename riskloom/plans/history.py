@@ -10,7 +10,7 @@ from riskloom.models.registry import load_champion
 from riskloom.models.scoring import with_served_risk
 from riskloom.operators.history import follow_risk, newest_page, number_visits
 from riskloom.operators.labels import initial_labels, label_changes, refused_submissions
-from riskloom.operators.staging import count_table
+from riskloom.operators.staging import concurrently, count_table
 from riskloom.sources.files import Location, output_folder
 from riskloom.sources.json_documents import permitted_fields, with_json_profile, with_valid_profile
 from riskloom.sources.outputs import KeyedTable, Table
@@ -83,9 +83,8 @@ def label_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     output = output_folder(spark, output_dir)
     feedback, history = read_table(spark, data_dir, "label_feedback"), _history(spark, data_dir)
-    refusal_table(output).append_unseen(refused_submissions(feedback, history), "feedback_id")
     labels = label_table(output, data_dir)
-    labels.upsert(label_changes(feedback, labels.read(), history))
+    merge_feedback(feedback, history, labels, refusal_table(output))
     return labels.read().drop("feedback_id")
 
 
@@ -95,6 +94,15 @@ def rejected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return refused_submissions(feedback, _history(spark, data_dir))
 
 
+def merge_feedback(feedback: DataFrame, history: DataFrame, labels: KeyedTable, refusals: Table) -> None:
+    """Apply submissions to both tables. Doing so again, in whole or in part, changes nothing."""
+    concurrently(
+        feedback.sparkSession,
+        lambda: labels.upsert(label_changes(feedback, labels.read(), history)),
+        lambda: refusals.append_unseen(refused_submissions(feedback, history), "feedback_id"),
+    )
+
+
 def label_table(output: Location, data_dir: str) -> KeyedTable:
     """The writable label table, which starts as a copy of the stored labels."""
     labels = KeyedTable(output / "labels", ["assessment_id"])

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.domain import CATEGORIES, OUTCOME, PROFILE_FIELDS, RECORD_FIELDS
 from riskloom.functions.scalars import all_of
 from riskloom.functions.validity import error_list, field_errors, in_domain, invalid_record, valid_record
-from riskloom.models.preprocessor import (
-    fit_preprocessor,
-    input_array,
-    save_preprocessor,
-    unseen_field_count,
-)
+from riskloom.models.preprocessor import fit_preprocessor, input_array, save_preprocessor, unseen_field_count
 from riskloom.models.registry import load_champion
 from riskloom.models.scoring import with_features
 from riskloom.models.splits import Splits
@@ -21,9 +16,11 @@ from riskloom.operators.sampling import sample_with_replacement, sample_without_
 from riskloom.operators.splitting import (
     DEFAULT_RATIOS,
     DEFAULT_SEED,
+    check_ratios,
     deduplicate,
     split_distinct_records,
 )
+from riskloom.operators.staging import concurrently
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import Table
 from riskloom.sources.tables import (
@@ -47,12 +44,14 @@ def prepare_training_splits(
     Invalid records go to ``invalid_records`` with their errors. The rest are deduplicated, split
     by class and written to ``splits``, encoded by a ``preprocessor`` fitted on the train split.
     """
+    check_ratios(ratios)
     output = output_folder(spark, output_dir)
     cohort = read_checked_table(spark, data_dir, "cohort")
-    splits = Splits.prepare(cohort.where(valid_record()), output, ratios, seed)
-    invalid = cohort.where(invalid_record())
-    Table(output / "invalid_records").replace(
-        invalid.withColumn("errors", error_list(field_errors(RECORD_FIELDS)))
+    invalid = cohort.where(invalid_record()).withColumn("errors", error_list(field_errors(RECORD_FIELDS)))
+    splits, _ = concurrently(
+        spark,
+        lambda: Splits.prepare(cohort.where(valid_record()), output, ratios, seed),
+        lambda: Table(output / "invalid_records").replace(invalid),
     )
     return splits.rows.select("record_id", OUTCOME, "split", splits.features().alias("features"))
 

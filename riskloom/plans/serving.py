@@ -10,11 +10,14 @@ from riskloom.functions.scalars import struct_of
 from riskloom.models.registry import load_champion
 from riskloom.operators.history import with_new_ids
 from riskloom.operators.requests import assessments, check_requests, distinct_valid_requests, rejections
-from riskloom.operators.staging import store
+from riskloom.operators.staging import concurrently, store
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import Table
 from riskloom.sources.tables import read_table, spread
 
+# What the history notes about a request, beyond the columns of the input table.
+_REQUEST_COLUMNS = {"request_id": "bigint", "given_patient_id": "string", "prediction": "int"}
+
 
 def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate scoring requests, score them with the champion and store the assessments.
@@ -25,16 +28,19 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     champion = load_champion(spark, data_dir)
     output = output_folder(spark, output_dir)
-    checked = store(check_requests(_requests(spark, data_dir)).distinct())
-    Table(output / "quarantine").append_unseen(rejections(checked), "request_id")
-
-    served = assessments(checked, champion).withColumn("assessment_id", F.lit(None).cast("bigint"))
+    history, quarantine = Table(output / "assessment_history"), Table(output / "quarantine")
     earlier = read_table(spark, data_dir, "assessment_history")
-    history = Table(output / "assessment_history")
-    history.seed(earlier.unionByName(served.limit(0), allowMissingColumns=True))
-    stored = history.read()
-    new = with_new_ids(history.unseen(served, "request_id"), "assessment_id", stored, ["request_id"])
-    history.append(new.select(*stored.columns))
+    unknown = {name: F.lit(None).cast(kind) for name, kind in _REQUEST_COLUMNS.items()}
+    checked, _ = concurrently(
+        spark,
+        lambda: store(check_requests(_requests(spark, data_dir)).distinct()),
+        lambda: history.seed(earlier.withColumns(unknown)),
+    )
+    concurrently(
+        spark,
+        lambda: _append_new(history, assessments(checked, champion)),
+        lambda: quarantine.append_unseen(rejections(checked), "request_id"),
+    )
 
     accepted = history.read().join(checked.where("is_valid"), "request_id", "left_semi")
     rejected = rejections(checked).select("request_id", F.lit("rejected").alias("status"))
@@ -74,5 +80,11 @@ def feature_display_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select("request_id", F.inline(F.array(*shown)))
 
 
+def _append_new(history: Table, served: DataFrame) -> None:
+    stored = history.read()
+    new = history.unseen(served, "request_id").withColumn("assessment_id", F.lit(None).cast("bigint"))
+    history.append(with_new_ids(new, "assessment_id", stored, ["request_id"]).select(*stored.columns))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "predict_requests"))

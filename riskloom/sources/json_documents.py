@@ -1,12 +1,12 @@
 """Strict reading of JSON text against declared schemas, and patient profiles as JSON."""
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.domain import CATEGORIES, MEASUREMENTS, PROFILE_FIELDS, wire_name
+from riskloom.functions.reuse import reused
 from riskloom.functions.scalars import PLAIN_DECIMAL, first_match, struct_of
 from riskloom.functions.validity import error_list, field_error, in_domain, in_table_type, valid_profile
 from riskloom.operators.staging import with_computed_once
@@ -22,8 +22,17 @@ _NUMERIC_FIELDS = [field for field in PROFILE_FIELDS if field not in CATEGORIES]
 
 
 def json_object(text: str, fields: str) -> Column:
-    """The declared fields of the named JSON text; null unless it is exactly one complete object."""
-    return _using(_parse_enclosed(text, fields), _enclosed_object)
+    """The declared fields of the named JSON text; null unless it is exactly one complete object.
+
+    A field of another type is null. Spark reports that like a syntax error, so after a fault a
+    second parse, which asks for nothing typed, tells the two apart.
+    """
+    syntax_is_sound = _parse_enclosed(text, "unused string")["fault"].isNull()
+
+    def if_readable(parsed: Column) -> Column:
+        return F.when(parsed["fault"].isNull() | syntax_is_sound, _enclosed_object(parsed))
+
+    return _using(_parse_enclosed(text, fields), if_readable)
 
 
 def with_json_profile(rows: DataFrame, text: str) -> DataFrame:
@@ -51,7 +60,7 @@ def permitted_fields() -> dict[str, Column]:
     return {field: F.when(in_domain(field), in_table_type(field)) for field in PROFILE_FIELDS}
 
 
-@cache
+@reused
 def profile_errors() -> Column:
     """The (field_name, error_type) list for a row of `with_json_profile`; empty if it is valid."""
     by_key = {wire_name(field): field_error(field, "not_a_number") for field in PROFILE_FIELDS}
@@ -59,13 +68,13 @@ def profile_errors() -> Column:
     return F.when(F.col("well_formed"), error_list(by_key)).otherwise(malformed)
 
 
-@cache
+@reused
 def profile_json() -> Column:
     """The row's profile as a JSON object."""
     return F.to_json(struct_of(**{wire_name(field): F.col(field) for field in PROFILE_FIELDS}))
 
 
-@cache
+@reused
 def _profile_object(text: str) -> Column:
     """Nearly all documents have numbers where numbers belong, and one typed parse reads them.
 

@@ -121,7 +121,7 @@ def check_schema(actual: StructType, expected: StructType) -> None:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work; large ones stay as is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

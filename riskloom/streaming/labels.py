@@ -3,34 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.label_pairs import as_arrivals, pair_changes
-from riskloom.operators.labels import label_changes, refused_submissions
-from riskloom.operators.staging import store
-from riskloom.plans.history import label_table, refusal_table
+from riskloom.plans.history import label_table, merge_feedback, refusal_table
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import KeyedTable, Table
 from riskloom.sources.tables import read_stream, read_table
-from riskloom.streaming.runner import first_deliveries, for_each_batch
+from riskloom.streaming.runner import for_each_batch
 
 
 def stream_label_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep ``labels`` current from submissions and corrections; the rest go to ``refused_labels``."""
+    """Keep ``labels`` current from submissions and corrections; the rest go to ``refused_labels``.
+
+    A merge gives the same tables in any order and however often, so the stream needs no state.
+    """
     output = output_folder(spark, output_dir)
-    labels, refused = label_table(output, data_dir), refusal_table(output)
+    labels = label_table(output, data_dir)
 
-    def write(batch: DataFrame, commit: int) -> None:
-        submissions, history = store(batch), read_table(spark, data_dir, "assessment_history")
-        refused.append(refused_submissions(submissions, history), commit)
-        labels.upsert(label_changes(submissions, labels.read(), history), commit)
+    def write(batch: DataFrame, _: int) -> None:
+        history = read_table(spark, data_dir, "assessment_history")
+        merge_feedback(batch, history, labels, refusal_table(output))
 
     feedback = read_stream(spark, data_dir, "label_feedback")
-    distinct = first_deliveries(feedback, "feedback_id", "verified_at", lateness)
-    for_each_batch(distinct, write, output / "checkpoints/labels", interval)
+    for_each_batch(feedback, write, output / "checkpoints/labels", interval)
     return labels.read().drop("label_id", "outcome")
 
 

@@ -7,8 +7,9 @@ from riskloom.domain import PROFILE_FIELDS
 from riskloom.functions.periods import utc_day
 from riskloom.models.registry import load_champion
 from riskloom.operators import drift
+from riskloom.operators.distributions import Comparison, value_counts
 from riskloom.operators.requests import assessments, check_requests, rejections
-from riskloom.operators.staging import store
+from riskloom.operators.staging import concurrently, store
 from riskloom.sources.files import output_folder
 from riskloom.sources.json_documents import with_valid_profile
 from riskloom.sources.outputs import KeyedTable, Table
@@ -48,8 +49,11 @@ def stream_score_requests(
 
     def write(batch: DataFrame, commit: int) -> None:
         checked = store(batch)
-        history.append(assessments(checked, champion), commit)
-        quarantine.append(rejections(checked), commit)
+        concurrently(
+            spark,
+            lambda: history.append(assessments(checked, champion), commit),
+            lambda: quarantine.append(rejections(checked), commit),
+        )
 
     requests = check_requests(_distinct_requests(spark, data_dir, lateness))
     for_each_batch(requests, write, output / "checkpoints/assessments", interval)
@@ -73,15 +77,16 @@ def stream_drift_monitor(
     """
     output = output_folder(spark, output_dir)
     day = ["day_start"]
-    baseline = store(drift.value_counts(read_valid_records(spark, data_dir), PROFILE_FIELDS))
+    baseline = store(value_counts(read_valid_records(spark, data_dir), PROFILE_FIELDS))
     counts = Table(output / "daily_value_counts")
     scores = KeyedTable(output / "daily_drift", [*day, "feature"])
 
     def write(batch: DataFrame, commit: int) -> None:
-        counts.append(drift.value_counts(batch, PROFILE_FIELDS, day), commit)
-        touched = counts.read().join(counts.read_commit(commit).select(*day).distinct(), day)
+        counts.append(value_counts(batch, PROFILE_FIELDS, day), commit)
+        days = [found for (found,) in counts.read_commit(commit).select(*day).distinct().collect()]
+        touched = counts.read().where(F.col("day_start").isin(days))
         so_far = touched.groupBy(*day, "feature", "value").agg(F.sum("records").alias("records"))
-        scored = drift.by_field_kind(drift.Comparison(baseline, so_far, day).distances())
+        scored = drift.by_field_kind(Comparison(baseline, so_far, day))
         alerts = drift.with_drift_share(scored, day).withColumnRenamed("dataset_drift", "alert")
         scores.upsert(alerts.select(*day, "feature", "current_rows", "score", "drifted", "alert"), commit)
 
