@@ -33,13 +33,7 @@ class Registry:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Registry":
         """Read the registry from a folder of input tables, or from a job's output folder."""
-        location = Location(spark, table_path(folder, REGISTRY_TABLE))
-        if not location.exists():
-            raise ModelUnavailableError(f"There is no model registry at {location.path}")
-        written = Table(location)
-        if written.exists():
-            return cls._from_rows(written.read())
-        return cls._from_rows(spark.read.schema(REGISTRY_SCHEMA).parquet(location.path))
+        return cls.from_rows(_read_versions(spark, folder))
 
     @classmethod
     def load_first(cls, spark: SparkSession, *folders: str) -> "Registry":
@@ -50,7 +44,7 @@ class Registry:
         return cls()
 
     @classmethod
-    def _from_rows(cls, rows: DataFrame) -> "Registry":
+    def from_rows(cls, rows: DataFrame) -> "Registry":
         return cls(tuple(map(RiskModel.from_dict, as_dicts(rows))))
 
     def save(self, output: Location) -> None:
@@ -99,13 +93,23 @@ class Registry:
 
 
 def load_champion(spark: SparkSession, folder: str) -> RiskModel:
-    return Registry.load(spark, folder).champion()
+    """The champion of the folder's registry; no other version is fetched."""
+    promoted_last = _read_versions(spark, folder).orderBy("promoted_at", "model_version", ascending=False)
+    return Registry.from_rows(promoted_last.limit(1)).champion()
 
 
 def registered_last(versions: list[RiskModel]) -> RiskModel | None:
     return max(versions, key=lambda v: (v.registered_at, v.model_version), default=None)
 
 
+def _read_versions(spark: SparkSession, folder: str) -> DataFrame:
+    location = Location(spark, table_path(folder, REGISTRY_TABLE))
+    if not location.exists():
+        raise ModelUnavailableError(f"There is no model registry at {location.path}")
+    written = Table(location)
+    return written.read() if written.exists() else spark.read.schema(REGISTRY_SCHEMA).parquet(location.path)
+
+
 def _now_after(moments: list[datetime | None]) -> datetime:
     """The present, but later than every recorded moment even if clocks disagree."""
     just_after = [moment + timedelta(microseconds=1) for moment in moments if moment]

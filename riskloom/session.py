@@ -1,6 +1,7 @@
 """The Spark session of the command line, and settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,23 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def create_session(name: str = "riskloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(name: str = "riskloom", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; the master and resources come from the launcher."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

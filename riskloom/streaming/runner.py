@@ -9,10 +9,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.operators.staging import store
+from riskloom.session import settings
 from riskloom.sources.files import Location
 from riskloom.sources.outputs import KeyedTable
 
@@ -62,7 +63,7 @@ def for_each_batch(
         write(store(batch) if str(batch_id) in begun else batch, batch_id + 1)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(hand_over)
-    _run(writer.option("checkpointLocation", checkpoint.path), checkpoint, interval)
+    _run(checkpoint.spark, writer.option("checkpointLocation", checkpoint.path), interval)
     if not (checkpoint / "commits").children():
         write(checkpoint.spark.createDataFrame([], stream.schema), 0)
 
@@ -75,19 +76,13 @@ def keep_current(
     return table.read()
 
 
-def _run(writer: DataStreamWriter, checkpoint: Location, interval: str | None) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, interval: str | None) -> None:
     """Consume what is there or, given an interval, keep consuming until stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    conf = checkpoint.spark.conf
     # A query copies the session's settings when it starts, so the defaults need not outlast that.
-    defaults = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
-    try:
-        for key, value in defaults.items():
-            conf.set(key, value)
+    defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    with settings(spark, defaults):
         query = writer.trigger(**trigger).start()
-    finally:
-        for key in defaults:
-            conf.unset(key)
     try:
         query.awaitTermination()
     finally:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from riskloom.operators.staging import ROWS_PER_TASK_SETTING
-from riskloom.session import create_session
+from riskloom.session import create_session, settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -35,9 +35,8 @@ def foreign_time_zone(spark):
 @pytest.fixture
 def small_tasks(spark):
     """Make operators treat a few dozen rows as too many for one task."""
-    spark.conf.set(ROWS_PER_TASK_SETTING, "40")
-    yield
-    spark.conf.unset(ROWS_PER_TASK_SETTING)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "40"}):
+        yield
 
 
 @pytest.fixture(scope="session")

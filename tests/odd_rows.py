@@ -29,12 +29,12 @@ FIRST_ID = 9_000_000
 CSV_TEXTS = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\r\n\n",
     HEADER,
     f"{HEADER},age\n{GOOD_LINE},44",
     f" {HEADER}\n{GOOD_LINE}",
-    f"﻿\n{HEADER}\r\n\r\n{GOOD_LINE}\r\n",
+    f"\ufeff\n{HEADER}\r\n\r\n{GOOD_LINE}\r\n",
     csv(GOOD_LINE + "\r"),
     csv('"Male","44","1.0","0","No Info","27","6","100","1"', "Male,-0,0,0,ever,10,3,30,0"),
     csv(GOOD_LINE, GOOD_LINE + ",", "Female,44", " "),
@@ -76,11 +76,12 @@ def _run(run_id: int, comparison: object, gate: object) -> Row:
 def odd_rows() -> dict[str, list[Row]]:
     ids = count(FIRST_ID + 100)
     first, second, third = FIRST_ID, FIRST_ID + 1, FIRST_ID + 2
-    baseline = {"model_name": "logistic_regression", "test_metrics": {"pr_auc": 0.7, "recall": "0.9", "f1": 1}}
+    metrics = {"pr_auc": 0.7, "recall": "0.9", "f1": 1}
+    baseline = {"model_name": "logistic_regression", "test_metrics": metrics}
     return {
         "cohort_files": [delivery(next(ids), text, rows) for text in CSV_TEXTS for rows in (None, 1)],
         "cohort": [
-            *(record(next(ids), outcome, age=age) for age in (NAN, None, 0.0, -0.0) for outcome in (0, 1, None)),
+            *(record(next(ids), y, age=age) for age in (NAN, None, 0.0, -0.0) for y in (0, 1, None)),
             *(record(next(ids), 1, bmi=bmi) for bmi in (INF, -INF, 18.5, 24.9, 29.9, 30.0)),
             *(record(next(ids), outcome, gender="") for outcome in (2, -1, 2)),
             *(record(next(ids), age=age, hypertension=1, heart_disease=1) for age in (18, 35, 50, 65, 120)),

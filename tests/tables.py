@@ -87,9 +87,9 @@ def label(assessment_id: int, outcome: int, verified_at: datetime = at(days=1))
     return {**given, "verified_diabetes_label": outcome, "verified_at": verified_at, "notes": "stored"}
 
 
-def submission(feedback_id: int, assessment_id: int | None, outcome: int | None, verified_at: datetime) -> Row:
+def submission(feedback_id: int, assessment_id: int | None, outcome: int | None, moment: datetime) -> Row:
     given = {"feedback_id": feedback_id, "assessment_id": assessment_id}
-    return {**given, "verified_diabetes_label": outcome, "verified_at": verified_at}
+    return {**given, "verified_diabetes_label": outcome, "verified_at": moment}
 
 
 def call(request_id: int, started_at: datetime, latency: float | None, **changes: Any) -> Row:

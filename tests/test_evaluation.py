@@ -29,7 +29,8 @@ def noisy_scores(size: int) -> tuple[list[int], np.ndarray]:
 
 def test_metrics_of_a_worked_example(spark, tmp_path):
     pairs = [(1, 0.9), (0, 0.8), (1, 0.8), (1, 0.4), (0, 0.1), (1, NAN)]
-    (row,) = candidates.model_metrics(spark, write_tables(tmp_path, scored_rows=scores("m", "val", pairs))).collect()
+    data_dir = write_tables(tmp_path, scored_rows=scores("m", "val", pairs))
+    (row,) = candidates.model_metrics(spark, data_dir).collect()
     assert [row[count] for count in ("tn", "fp", "fn", "tp")] == [1, 1, 1, 2]
     assert row["pr_auc"] == pytest.approx((1 + 2 / 3 + 3 / 4) / 3)
     assert row["roc_auc"] == pytest.approx(4.5 / 6)
@@ -46,7 +47,8 @@ def test_estimates_keep_their_bounds_however_scores_crowd(spark, tmp_path):
         "tied": chances.round(1),
     }
     rows = [row for name, shape in shapes.items() for row in scores(name, "val", list(zip(outcomes, shape)))]
-    data_dir = write_tables(tmp_path, scored_rows=[*rows, *scores("one class", "val", [(1, 0.5), (1, 0.50001)])])
+    rows += scores("one class", "val", [(1, 0.5), (1, 0.50001)])
+    data_dir = write_tables(tmp_path, scored_rows=rows)
     estimates = by_key(candidates.approx_ranking_metrics(spark, data_dir), "model_name")
     for exact in run_sql(data_dir, MODEL_METRICS):
         estimate = estimates[exact["model_name"]]
@@ -127,8 +129,8 @@ def test_the_evaluation_needs_a_model_and_outcomes(spark, tiny_dir, tmp_path):
     ],
 )
 def test_gates_pass_exactly_up_to_their_thresholds(change, failed):
-    at_limits = {"baseline_pr_auc": 0.85, "pr_auc": 0.85, "recall": 0.88, "brier_score": 0.1, "recall_gap": 0.08}
-    assert list(Verdict("1", **{**at_limits, **change}).failures()) == failed
+    at_limits = {"pr_auc": 0.85, "recall": 0.88, "brier_score": 0.1, "recall_gap": 0.08}
+    assert list(Verdict("1", **{"baseline_pr_auc": 0.85, **at_limits, **change}).failures()) == failed
 
 
 def test_the_newest_passing_version_is_promoted(spark, tmp_path, output_dir):

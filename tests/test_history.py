@@ -11,9 +11,9 @@ from tests.tables import assessment, at, label, stored_rows, submission, write_t
 def test_early_and_deep_pages_tile_the_history(spark, tmp_path, small_tasks):
     history = [assessment(no, created_at=at(minutes=no % 3)) for no in range(70)]
     data_dir = write_tables(tmp_path, assessment_history=history, ground_truth_labels=[])
-    pages = [history_page(spark, data_dir, offset, 30).orderBy("row_no").collect() for offset in (0, 30, 60, 90)]
+    pages = [history_page(spark, data_dir, offset, 30).orderBy("row_no") for offset in (0, 30, 60, 90)]
     newest_first = sorted(range(70), key=lambda no: (no % 3, no), reverse=True)
-    found = [(row["row_no"], row["assessment_id"]) for page in pages for row in page]
+    found = [(row["row_no"], row["assessment_id"]) for page in pages for row in page.collect()]
     assert found == list(enumerate(newest_first, start=1))
 
 
@@ -32,7 +32,8 @@ def test_one_patients_history_is_filtered_at_the_scan(spark, tiny_dir):
 
 def test_merging_the_same_feed_twice_changes_nothing(spark, tiny_dir, output_dir):
     merged = label_upsert(spark, tiny_dir, output_dir)
-    assert_matches_sql(merged.drop("label_id"), tiny_dir, f"SELECT * EXCLUDE (feedback_id) FROM ({MERGED_LABELS})")
+    expected = f"SELECT * EXCLUDE (feedback_id) FROM ({MERGED_LABELS})"
+    assert_matches_sql(merged.drop("label_id"), tiny_dir, expected)
     labels = by_key(merged, "label_id")
     for stored in stored_rows(tiny_dir, "ground_truth_labels"):
         assert labels[stored["label_id"]]["assessment_id"] == stored["assessment_id"]
@@ -52,7 +53,8 @@ def test_a_later_feed_corrects_labels_but_a_replay_does_not(spark, tmp_path, out
     label_upsert(spark, data_dir, output_dir)
     later = [submission(2, 2, 0, at(days=6)), submission(3, 2, 1, at(days=4)), submission(4, 1, 1, at())]
     write_tables(tmp_path, label_feedback=later)
-    labels = label_upsert(spark, data_dir, output_dir).select("assessment_id", "label_id", "verified_diabetes_label")
+    merged = label_upsert(spark, data_dir, output_dir)
+    labels = merged.select("assessment_id", "label_id", "verified_diabetes_label")
     assert sorted(map(tuple, labels.collect())) == [(1, 2, 1), (2, 1, 0)]
 
 

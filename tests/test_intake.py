@@ -3,11 +3,19 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import SchemaError, SourceNotFoundError
 from riskloom.plans.audit import audit_cohort_report
-from riskloom.plans.intake import ingest_cohort_files, raw_store, validate_cohort_files
+from riskloom.plans.intake import (
+    file_schema_check,
+    ingest_cohort_files,
+    parse_cohort_records,
+    raw_store,
+    validate_cohort_files,
+)
+from riskloom.session import settings
+from riskloom.sources import deliveries
 from riskloom.sources.files import Location
 from riskloom.sources.outputs import Report
 from riskloom.sources.tables import read_table
-from tests.comparison import by_key
+from tests.comparison import assert_same_rows, by_key, rows_of
 from tests.tables import GOOD_LINE, HEADER, csv, delivery, record, write_tables
 
 
@@ -26,7 +34,8 @@ def test_only_accepted_files_are_stored_and_only_once(spark, tmp_path, output_di
     expected = ["ingested", "row_count_mismatch", "column_mismatch", "no_source", "ingested"]
     assert [row["status"] for row in statuses] == expected
     stored = raw_store(Location(spark, output_dir)).read().select("file_id", "record_no", "corrupt_line")
-    assert sorted(map(tuple, stored.collect())) == [(1, 1, None), (1, 2, None), (1, 3, "ragged"), (5, 1, None)]
+    records = sorted(map(tuple, stored.collect()))
+    assert records == [(1, 1, None), (1, 2, None), (1, 3, "ragged"), (5, 1, None)]
 
 
 def test_csv_files_are_found_at_the_first_fallback_that_exists(spark, tmp_path):
@@ -43,6 +52,18 @@ def test_csv_files_are_found_at_the_first_fallback_that_exists(spark, tmp_path):
         ingest_cohort_files(spark, absent, source=absent, fallbacks=[str(folder)])
 
 
+def test_a_large_csv_file_is_read_in_pieces_with_the_same_result(spark, tmp_path, small_tasks, monkeypatch):
+    monkeypatch.setattr(deliveries, "RECORDS_PER_PIECE", 7)
+    lines = [f"Male,{age},0,0,never,27,5,90,0" if age % 9 else "" for age in range(150)]
+    text = "\ufeff\r\n" + "\r\n".join([HEADER, *lines])
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    data_dir, source = write_tables(tmp_path, cohort_files=[delivery(1, text)]), str(tmp_path / "large.csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        for job in (ingest_cohort_files, validate_cohort_files, parse_cohort_records, file_schema_check):
+            from_file, from_table = job(spark, data_dir, source=source), job(spark, data_dir)
+            assert_same_rows(rows_of(from_file.drop("file_id")), rows_of(from_table.drop("file_id")))
+
+
 def test_each_check_hides_the_later_ones(spark, tmp_path):
     # Made-up faulty lines, from the last check to the first.
     faults = [

@@ -62,7 +62,7 @@ def shapley_over_all_coalitions(model: RiskModel, point: list[float]) -> list[fl
     def mixed(coalition: frozenset, row: list[float]) -> list[float]:
         return [point[no] if no in coalition else row[no] for no in range(WIDTH)]
 
-    coalitions = [frozenset(members) for size in range(WIDTH + 1) for members in combinations(range(WIDTH), size)]
+    coalitions = [frozenset(c) for size in range(WIDTH + 1) for c in combinations(range(WIDTH), size)]
     worth = {c: np.mean([margin(model, mixed(c, row)) for row in model.background]) for c in coalitions}
     return [
         sum((worth[c | {no}] - worth[c]) / comb(WIDTH - 1, len(c)) for c in coalitions if no not in c) / WIDTH
@@ -133,7 +133,8 @@ def test_the_champion_scores_in_the_jvm_behind_pushed_filters(spark, tiny_dir):
 
 
 def test_the_champion_is_the_version_promoted_last(spark, tmp_path, output_dir):
-    versions = [hba1c_model(v, 1.0, promoted_at=at(days=9000)) for v in ("9", "10")] + [hba1c_model("11", 1.0)]
+    versions = [hba1c_model(v, 1.0, promoted_at=at(days=9000)) for v in ("9", "10")]
+    versions.append(hba1c_model("11", 1.0))
     registry = Registry.load(spark, write_tables(tmp_path, model_versions=versions))
     assert registry.champion().model_version == "9"
 

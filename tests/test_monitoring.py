@@ -57,7 +57,8 @@ def test_a_resampled_cohort_has_not_drifted_by_tests_or_by_distances(spark, tiny
     def tests_used(data_dir: str) -> list[tuple]:
         rows = by_key(drift.drift_negative_control(spark, data_dir), "feature")
         assert not rows["age"]["dataset_drift"]
-        return [(rows[name]["stat_test"], rows[name]["threshold"]) for name in ("age", "smoking_history", "diabetes")]
+        one_of_each_kind = (rows[name] for name in ("age", "smoking_history", "diabetes"))
+        return [(row["stat_test"], row["threshold"]) for row in one_of_each_kind]
 
     assert tests_used(tiny_dir) == [("kolmogorov_smirnov", 0.05), ("chi_square", 0.05), ("z_test", 0.05)]
     assert tests_used(small_dir) == [("wasserstein", 0.1), ("jensen_shannon", 0.1), ("jensen_shannon", 0.1)]
@@ -75,13 +76,14 @@ def test_a_category_that_the_cohort_lacks_is_certain_drift(spark, tmp_path):
 @pytest.mark.parametrize("nearly_constant", [False, True])
 def test_estimated_distances_keep_their_bound(spark, tiny_dir, tmp_path, nearly_constant):
     narrow = [record(no, bmi=24 + no / 1e4) for no in range(50)]
-    nearby = [assessment(-no, created_at=at(days=90), input_features=body(bmi=24 + no / 9e3)) for no in range(50)]
+    nearby = [assessment(-no, "p", at(days=90), input_features=body(bmi=24 + no / 9e3)) for no in range(50)]
     data_dir = write_tables(
         tmp_path,
         cohort=narrow if nearly_constant else stored_rows(tiny_dir, "cohort"),
         assessment_history=[*stored_rows(tiny_dir, "assessment_history"), *nearby],
     )
-    estimates = {(row["day_start"], row["feature"]): row for row in rows_of(drift.approx_drift_distances(spark, data_dir))}
+    rows = rows_of(drift.approx_drift_distances(spark, data_dir))
+    estimates = {(row["day_start"], row["feature"]): row for row in rows}
     for exact in run_sql(data_dir, EXACT_DAILY_DISTANCES):
         estimate = estimates.pop((exact["day_start"], exact["feature"]))
         assert estimate["current_rows"] == exact["current_rows"]

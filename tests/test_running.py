@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import running
 from riskloom.operators.quantiles import exact_median
 from riskloom.operators.staging import count_table
+from riskloom.session import settings
 from riskloom.sources.tables import small_table
 from tests.comparison import assert_same_rows, rows_of
 
@@ -66,18 +67,17 @@ def test_measures_equal_brute_force_with_and_without_blocks(spark, small_tasks,
 def test_a_group_whose_rows_share_one_time_is_still_spread_over_tasks(spark, small_tasks):
     rows = spark.range(4000).withColumns({"group": F.lit("hot"), "time": F.lit(0)})
     numbered = running.with_running(count_table(rows), ["group"], ["time", "id"], no=running.row_number())
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = rows_of(numbered.withColumn("task", F.spark_partition_id()))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     tasks = [row["task"] for row in placed]
     assert max(map(tasks.count, set(tasks))) < 1000
     assert all(row["no"] == row["id"] + 1 for row in placed)
 
 
 def test_median_of_odd_even_and_tied_groups(spark):
-    groups = {"odd": [5, 1, 3], "even": [1, 2, 4, 9], "tied": [1, 2, 2, 7], "halves": [1, 1, 3, 3], "one": [8]}
+    groups = {"odd": [5, 1, 3], "even": [1, 2, 4, 9], "tied": [1, 2, 2, 7], "halves": [1, 1, 3, 3]}
+    groups["one"] = [8]
     rows = [{"group": name, "value": value} for name, values in groups.items() for value in values]
-    medians = exact_median(count_table(small_table(spark, rows, "group string, value int")), ["group"], "value")
+    table = small_table(spark, rows, "group string, value int")
+    medians = exact_median(count_table(table), ["group"], "value")
     assert dict(medians.collect()) == {"odd": 3, "even": 3, "tied": 2, "halves": 2, "one": 8}

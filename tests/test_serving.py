@@ -51,7 +51,7 @@ def test_accepted_requests_get_the_champions_risk_and_unused_ids(spark, tiny_dir
 
     answers = by_key(result, "request_id")
     assert answers.keys() == {row["request_id"] for row in stored_rows(tiny_dir, "predict_requests")}
-    assert all(set(list(row.values())[2:]) == {None} for row in answers.values() if row["status"] == "rejected")
+    assert {value for row in result.where("status = 'rejected'").collect() for value in row[2:]} == {None}
     history = stored_rows(tiny_dir, "assessment_history")
     assert by_key(accepted, "assessment_id").keys().isdisjoint(row["assessment_id"] for row in history)
     anonymous = by_key(accepted.where("given_patient_id IS NULL"), "patient_id")

@@ -11,6 +11,7 @@ from riskloom.catalog import JOBS
 from riskloom.plans.history import refusal_table
 from riskloom.plans.history_sql import REJECTED_LABELS
 from riskloom.plans.serving_sql import ACCEPTED_ASSESSMENTS, REQUEST_FIELD_ERRORS
+from riskloom.session import settings
 from riskloom.sources.files import Location
 from riskloom.sources.outputs import Table
 from riskloom.sources.tables import BYTES_PER_BATCH_SETTING
@@ -74,17 +75,16 @@ def test_every_request_is_scored_or_quarantined_once(spark, rough_ride, output_d
 def test_every_submission_is_merged_or_refused_once(spark, rough_ride, output_dir):
     result, data_dir = rough_ride("stream_label_upsert", ["label_feedback"])
     assert_matches_sql(result, data_dir, final_tables_sql.STREAM_LABEL_UPSERT)
-    assert_matches_sql(refusal_table(Location(spark, output_dir)).read().drop("notes"), data_dir, REJECTED_LABELS)
+    refused = refusal_table(Location(spark, output_dir)).read()
+    assert_matches_sql(refused.drop("notes"), data_dir, REJECTED_LABELS)
 
 
 def test_a_late_assessment_joins_two_sessions(spark, tmp_path, output_dir):
     for no, minute in enumerate([60, 0, 30]):
-        data_dir = write_tables(tmp_path, assessment_history=[assessment(no, "p", at(minutes=minute), risk_score=no)])
-    spark.conf.set(BYTES_PER_BATCH_SETTING, "1")
-    try:
+        visit = assessment(no, "p", at(minutes=minute), risk_score=no)
+        data_dir = write_tables(tmp_path, assessment_history=[visit])
+    with settings(spark, {BYTES_PER_BATCH_SETTING: "1"}):
         (session,) = stream_patient_sessions(spark, data_dir, output_dir).collect()
-    finally:
-        spark.conf.unset(BYTES_PER_BATCH_SETTING)
     assert (session["assessments"], session["first_score"], session["last_score"]) == (3, 1, 0)
     assert Table(Location(spark, output_dir) / "sessions").commits() == [1, 2, 3]
 
@@ -92,7 +92,7 @@ def test_a_late_assessment_joins_two_sessions(spark, tmp_path, output_dir):
 def test_a_lateness_limit_drops_only_what_comes_later(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, request_log=[call(1, at(days=10), 0.1)])
     stream_request_rates(spark, data_dir, output_dir, lateness="2 days")
-    write_tables(tmp_path, request_log=[call(1, at(days=10), 0.1), call(2, at(days=9), 0.1), call(3, at(), 0.1)])
+    write_tables(tmp_path, request_log=[call(no, at(days=day), 0.1) for no, day in [(1, 10), (2, 9), (3, 0)]])
     rates = by_key(stream_request_rates(spark, data_dir, output_dir, lateness="2 days"), "minute_start")
     assert {minute: row["requests"] for minute, row in rates.items()} == {at(days=9): 1, at(days=10): 1}
 

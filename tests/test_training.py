@@ -64,7 +64,8 @@ def test_the_winner_is_registered_promoted_and_reported(spark, small_dir, output
     registry = Registry.load(spark, output.path)
     champion = registry.champion()
     assert len(registry.versions) == len(stored_rows(small_dir, "model_versions")) + 1
-    assert champion.tags == {"model_type": ranking[0], "val_pr_auc": str(metrics[ranking[0], "val"]["pr_auc"])}
+    best = metrics[ranking[0], "val"]
+    assert champion.tags == {"model_type": best["model_name"], "val_pr_auc": str(best["pr_auc"])}
     assert [entry["model_name"] for entry in Report(output, "comparison").read()["leaderboard"]] == ranking
     run = Document(output / "runs/boosted_trees").read()
     assert run["parameters"]["trees"] == 150
