@@ -18,7 +18,7 @@ from riskloom.functions.scalars import clip, sigmoid, struct_of
 from riskloom.functions.sql_text import double_sql, sum_sql
 from riskloom.models import tree_kernels
 from riskloom.models.artifact import LOGIT, RiskModel, TreeNode
-from riskloom.operators.staging import with_computed_once
+from riskloom.staging import with_computed_once
 
 MAX_COMPILED_NODES = 2_000
 
@@ -90,9 +90,7 @@ def score_with_each(
     return with_margins(featured, **margins).select(featured["*"], F.inline(F.array(*scores)))
 
 
-def on_batches(
-    kernel: Callable[[np.ndarray], pa.Array], result_type: str, inputs: Sequence[str]
-) -> Column:
+def on_batches(kernel: Callable[[np.ndarray], pa.Array], result_type: str, inputs: Sequence[str]) -> Column:
     """Run a kernel on Arrow batches of the given SQL expressions, received as one matrix."""
 
     def apply(*columns: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ from riskloom.domain import CATEGORIES, FLAGS, MEASUREMENTS, OUTCOME, PROFILE_FI
 from riskloom.functions.scalars import any_of, percent, struct_of
 from riskloom.functions.validity import invalid_record, is_missing, violates_domain
 from riskloom.operators.splitting import deduplicate
-from riskloom.operators.staging import store
+from riskloom.staging import store
 
 INFANT_AGE = 1.0
 

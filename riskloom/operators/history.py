@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.periods import HOUR, at_micros, floor_micros
 from riskloom.functions.scalars import holds
 from riskloom.operators.running import (
     earliest,
@@ -15,7 +16,7 @@ from riskloom.operators.running import (
     running_sum,
     with_running,
 )
-from riskloom.operators.staging import Counted, store
+from riskloom.staging import Counted, store
 
 MAX_PAGE_SIZE = 500
 
@@ -48,21 +49,33 @@ def follow_risk(history: Counted) -> DataFrame:
     )
 
 
-def newest_page(history: Counted, offset: int, limit: int) -> DataFrame:
-    """One page of the history, newest first, with each row's ``row_no`` in the whole order.
+def newest_page(history: DataFrame, offset: int, limit: int) -> DataFrame:
+    """One page of the history, newest first, with each row's ``row_no`` and the ``total_records``.
 
-    An early page needs only every task's newest rows. A deep one is numbered across the cluster.
+    Counts per hour tell which hours the page touches. Only their rows are read and numbered, so
+    a deep page costs no more than the first.
     """
     if not 1 <= limit <= MAX_PAGE_SIZE:
         raise ValueError(f"The limit must lie in 1..{MAX_PAGE_SIZE}, got {limit}")
     if offset < 0:
         raise ValueError(f"The offset must not be negative, got {offset}")
+    hourly = history.groupBy(floor_micros(F.unix_micros("created_at"), HOUR)).count().collect()
+    touched, skipped, total = {}, 0, 0
+    for hour, count in sorted(hourly, reverse=True):
+        if total + count <= offset:
+            skipped += count
+        elif total < offset + limit:
+            touched[hour] = count
+        total += count
+
+    first, last = (min(touched), max(touched) + HOUR - 1) if touched else (None, None)
+    rows = history.where(F.col("created_at").between(at_micros(first), at_micros(last)))
     newest_first = [F.bitwise_not(column) for column in _chronological()]
-    end = offset + limit
-    if history._replace(size=end).fits_one_task():
-        history = Counted(history.rows.orderBy(*newest_first).limit(end), end)
-    numbered = with_running(history, [], newest_first, row_no=row_number())
-    return store(numbered.where(F.col("row_no").between(offset + 1, end)))
+    numbered = with_running(Counted(rows, sum(touched.values())), [], newest_first, row_no=row_number())
+    placed = numbered.withColumns(
+        {"row_no": F.col("row_no") + skipped, "total_records": F.lit(total).cast("bigint")}
+    )
+    return store(placed.where(F.col("row_no").between(offset + 1, offset + limit)))
 
 
 def labelled_assessments(history: DataFrame, labels: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.periods import DAY
+from riskloom.functions.periods import DAY, at_micros
 from riskloom.operators.labels import is_well_formed
 from riskloom.sources.outputs import WITHDRAWN
 
@@ -17,18 +17,16 @@ def as_arrivals(history: DataFrame, feedback: DataFrame) -> DataFrame:
     return history.select("assessment_id", *_ASSESSMENT).unionByName(submissions, allowMissingColumns=True)
 
 
-def pair_changes(new: DataFrame, arrived: DataFrame, within_days: int) -> DataFrame:
+def pair_changes(new: DataFrame, earlier: DataFrame, within_days: int) -> DataFrame:
     """The pairs that the ``new`` arrivals add, and the rows without an outcome that they withdraw.
 
-    ``arrived`` holds everything so far, the new rows too. Only its part within reach of the new
-    rows' times is read, by a filter that lets Parquet skip the rest.
+    Of the ``earlier`` arrivals only those within reach of the new rows' times are read, by a filter
+    that lets Parquet skip the rest.
     """
     reach = within_days * DAY
     created, verified = F.unix_micros("created_at"), F.unix_micros("verified_at")
     bounds = new.agg(F.min(verified) - reach, F.max(verified), F.min(created), F.max(created) + reach)
-    created_from, created_to, verified_from, verified_to = (
-        F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds.first()
-    )
+    created_from, created_to, verified_from, verified_to = map(at_micros, bounds.first())
 
     def pair(assessments: DataFrame, submissions: DataFrame) -> DataFrame:
         joined = assessments.select("assessment_id", *_ASSESSMENT).join(
@@ -37,8 +35,9 @@ def pair_changes(new: DataFrame, arrived: DataFrame, within_days: int) -> DataFr
         return joined.where((verified - created).between(0, reach))
 
     assessments, submissions = new.where(F.isnull("feedback_id")), new.where(F.isnotnull("feedback_id"))
-    awaited = pair(assessments, arrived.where(F.col("verified_at").between(verified_from, verified_to)))
-    answered = pair(arrived.where(F.col("created_at").between(created_from, created_to)), submissions)
+    waiting = earlier.where(F.col("verified_at").between(verified_from, verified_to))
+    awaited = pair(assessments, submissions.unionByName(waiting))
+    answered = pair(earlier.where(F.col("created_at").between(created_from, created_to)), submissions)
 
     # Every match yields its own row and the withdrawal of its assessment's row without an outcome.
     kept = {name: F.when(~F.col(WITHDRAWN), F.col(name)) for name in ("feedback_id", *_OUTCOME)}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.domain import DECISION_THRESHOLD
 from riskloom.functions.scalars import holds
 from riskloom.operators.running import Measure, group_sum, row_number, running_sum, with_running
-from riskloom.operators.staging import Counted, broadcast_if_small, count_table, store_counted
+from riskloom.staging import Counted, broadcast_if_small, count_table, store_counted
 
 # The resolution of `coarse_tally`, in bins per unit of log-odds.
 BINS_PER_LOG_ODDS = 512
@@ -112,9 +112,7 @@ def curve_points(tallies: DataFrame | Counted, keys: Sequence[str]) -> DataFrame
     )
 
 
-def highest_threshold_with_recall(
-    tallies: DataFrame, keys: Sequence[str], min_recall: float
-) -> DataFrame:
+def highest_threshold_with_recall(tallies: DataFrame, keys: Sequence[str], min_recall: float) -> DataFrame:
     """Per group, the greatest ``threshold`` that reaches the recall, with its rates."""
     enough = curve_points(tallies, keys).where(F.col("recall") >= min_recall)
     return enough.groupBy(*keys).agg(
@@ -123,9 +121,7 @@ def highest_threshold_with_recall(
     )
 
 
-def coarse_tally(
-    rows: DataFrame, keys: Sequence[str], max_roc_error: float, max_pr_error: float
-) -> Counted:
+def coarse_tally(rows: DataFrame, keys: Sequence[str], max_roc_error: float, max_pr_error: float) -> Counted:
     """Tallies that merge nearby scores, moving ``roc_auc`` and ``pr_auc`` by at most these errors.
 
     They start as a histogram of bounded size, which also shows how far off it can be: only the

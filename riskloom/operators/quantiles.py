@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.running import group_sum, running_sum, with_running
-from riskloom.operators.staging import Counted
+from riskloom.staging import Counted
 
 
 def exact_median(source: Counted, keys: Sequence[str], value: str) -> DataFrame:

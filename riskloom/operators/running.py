@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from riskloom.functions.scalars import all_of, holds
-from riskloom.operators.staging import Counted, rows_per_task, store_counted
+from riskloom.staging import Counted, rows_per_task, store_counted
 
 MAX_BLOCKS = 32_768
 

@@ -21,7 +21,7 @@ from riskloom.functions.scalars import (
 from riskloom.functions.validity import error_list, field_errors, valid_profile
 from riskloom.models.artifact import RiskModel
 from riskloom.models.scoring import with_served_risk
-from riskloom.operators.staging import fan_out_by
+from riskloom.staging import fan_out_by
 
 DEFAULT_TARGET = 0.5
 TARGET_RANGE = (0.01, 0.99)

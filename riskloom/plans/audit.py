@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import CATEGORIES, FLAGS, MEASUREMENTS, RECORD_FIELDS
 from riskloom.operators import audit
-from riskloom.operators.staging import store
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import Report
 from riskloom.sources.tables import read_checked_table, read_table
+from riskloom.staging import store
 
 _REPORT_SECTIONS = {
     "records": ("total_records", "invalid_records"),
@@ -19,9 +19,7 @@ _REPORT_SECTIONS = {
 }
 
 
-def audit_cohort_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def audit_cohort_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit the whole cohort for duplicates, infants, conflicts, sparse groups and class balance.
 
     A wrong schema stops the job. The findings and the rules go to ``reports/audit``.

@@ -17,16 +17,24 @@ from riskloom.operators.metrics import (
     tally,
     usable_scores,
 )
-from riskloom.operators.staging import broadcast_if_small, store_counted
 from riskloom.sources.run_reports import BASELINE_MODEL, CONFUSION_COUNTS, DEFAULT_BASELINE_PR_AUC
 from riskloom.sources.tables import read_table, read_valid_profiles
+from riskloom.staging import broadcast_if_small, store_counted
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute confusion counts, rates, ranking metrics and Brier score per model and split."""
     return split_metrics(_scores(spark, data_dir), "score", "label").select(
-        *(*MODEL_SPLIT, "n_rows", *CONFUSION_COUNTS),
-        *("precision", "recall", "f1", "balanced_accuracy", "pr_auc", "roc_auc", "brier_score"),
+        *MODEL_SPLIT,
+        "n_rows",
+        *CONFUSION_COUNTS,
+        "precision",
+        "recall",
+        "f1",
+        "balanced_accuracy",
+        "pr_auc",
+        "roc_auc",
+        "brier_score",
     )
 
 
@@ -65,9 +73,7 @@ def threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve_points(tally(_scores(spark, data_dir), MODEL_SPLIT), MODEL_SPLIT)
 
 
-def recall_threshold_choice(
-    spark: SparkSession, data_dir: str, min_recall: float = 0.88
-) -> DataFrame:
+def recall_threshold_choice(spark: SparkSession, data_dir: str, min_recall: float = 0.88) -> DataFrame:
     """Choose the highest threshold that meets the required recall on validation, and try it on test."""
     validation = tally(_scores(spark, data_dir, "val"), ["model_name"])
     chosen = store_counted(highest_threshold_with_recall(validation, ["model_name"], min_recall))
@@ -112,7 +118,10 @@ def fit_sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_name",
         F.col("fitted_rows").alias("val_rows"),
         F.coalesce("test_rows", F.lit(0)).alias("test_rows"),
-        *("slope", "intercept", "brier_before", "brier_after"),
+        "slope",
+        "intercept",
+        "brier_before",
+        "brier_after",
     )
 
 
@@ -129,8 +138,18 @@ def fairness_slices(
     sliced = fairness.into_slices(scores, {name: F.col(name) for name in values})
     keys = ["model_name", *fairness.SLICE]
     return fairness.slice_metrics(tally(sliced, keys), ["model_name"]).select(
-        *(*keys, "support", "positives", "prevalence", "small_sample", *CONFUSION_COUNTS),
-        *("recall", "false_positive_rate", "precision", "f1", "pr_auc", "roc_auc"),
+        *keys,
+        "support",
+        "positives",
+        "prevalence",
+        "small_sample",
+        *CONFUSION_COUNTS,
+        "recall",
+        "false_positive_rate",
+        "precision",
+        "f1",
+        "pr_auc",
+        "roc_auc",
     )
 
 

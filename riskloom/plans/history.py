@@ -10,11 +10,11 @@ from riskloom.models.registry import load_champion
 from riskloom.models.scoring import with_served_risk
 from riskloom.operators.history import follow_risk, newest_page, number_visits
 from riskloom.operators.labels import initial_labels, label_changes, refused_submissions
-from riskloom.operators.staging import concurrently, count_table
 from riskloom.sources.files import Location, output_folder
 from riskloom.sources.json_documents import permitted_fields, with_json_profile, with_valid_profile
 from riskloom.sources.outputs import KeyedTable, Table
 from riskloom.sources.tables import read_table, spread
+from riskloom.staging import concurrently, count_table
 
 
 def patient_history(spark: SparkSession, data_dir: str, patient_id: str | None = None) -> DataFrame:
@@ -28,23 +28,37 @@ def patient_history(spark: SparkSession, data_dir: str, patient_id: str | None =
 
 def history_page(spark: SparkSession, data_dir: str, offset: int = 0, limit: int = 100) -> DataFrame:
     """Return one page of the newest assessments, with their labels and the total count."""
-    history = count_table(_history(spark, data_dir).drop("input_features"))
-    page = newest_page(history, offset, limit)
+    page = newest_page(_history(spark, data_dir).drop("input_features"), offset, limit)
     labels = read_table(spark, data_dir, "ground_truth_labels").drop("patient_id")
     # A page has at most 500 rows, so the labels are scanned against it and never shuffled.
     on_page = labels.join(F.broadcast(page), "assessment_id", "left_semi")
     return page.join(F.broadcast(on_page), "assessment_id", "left").select(
-        *("assessment_id", "row_no", "patient_id", "created_at", "risk_probability", "risk_score"),
-        *("risk_category", "model_version", "verified_diabetes_label", "verified_at"),
-        F.lit(history.size).cast("bigint").alias("total_records"),
+        "assessment_id",
+        "row_no",
+        "patient_id",
+        "created_at",
+        "risk_probability",
+        "risk_score",
+        "risk_category",
+        "model_version",
+        "verified_diabetes_label",
+        "verified_at",
+        "total_records",
     )
 
 
 def risk_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each patient's risk from visit to visit: changes, peaks and moves between tiers."""
     return follow_risk(count_table(_history(spark, data_dir))).select(
-        *("assessment_id", "patient_id", "visit_no", "risk_score", "change_from_previous"),
-        *("previous_category", "change_from_first", "peak_score", "tier_changed"),
+        "assessment_id",
+        "patient_id",
+        "visit_no",
+        "risk_score",
+        "change_from_previous",
+        "previous_category",
+        "change_from_first",
+        "peak_score",
+        "tier_changed",
     )
 
 

@@ -20,7 +20,6 @@ from riskloom.operators.splitting import (
     deduplicate,
     split_distinct_records,
 )
-from riskloom.operators.staging import concurrently
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import Table
 from riskloom.sources.tables import (
@@ -30,6 +29,7 @@ from riskloom.sources.tables import (
     read_valid_records,
     small_table,
 )
+from riskloom.staging import concurrently, count_table
 
 
 def prepare_training_splits(
@@ -78,18 +78,14 @@ def dedup_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(read_table(spark, data_dir, "cohort"))
 
 
-def reference_sample(
-    spark: SparkSession, data_dir: str, size: int = 3000, seed: int = 42
-) -> DataFrame:
+def reference_sample(spark: SparkSession, data_dir: str, size: int = 3000, seed: int = 42) -> DataFrame:
     """Draw a repeatable sample of exact size, as a drift baseline or an explanation background."""
-    return sample_without_replacement(read_valid_records(spark, data_dir), size, seed)
+    return sample_without_replacement(count_table(read_valid_records(spark, data_dir)), size, seed)
 
 
-def bootstrap_batch(
-    spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 123
-) -> DataFrame:
+def bootstrap_batch(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 123) -> DataFrame:
     """Resample the cohort with replacement into a batch that drift monitoring must not flag."""
-    return sample_with_replacement(read_valid_records(spark, data_dir), size, seed)
+    return sample_with_replacement(count_table(read_valid_records(spark, data_dir)), size, seed)
 
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:

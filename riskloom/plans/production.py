@@ -10,9 +10,9 @@ from riskloom.operators import fairness
 from riskloom.operators.history import labelled_assessments
 from riskloom.operators.metrics import classifier_metrics, tally, undefined_rates_as_zero
 from riskloom.operators.quantiles import exact_median
-from riskloom.operators.staging import store_counted
 from riskloom.sources.json_documents import with_valid_profile
 from riskloom.sources.tables import read_table, small_table
+from riskloom.staging import store_counted
 
 WELL_CALIBRATED_BRIER = 0.15
 
@@ -49,7 +49,10 @@ def production_performance(
         *keys,
         F.when(F.isnull("support"), "insufficient_data").otherwise("evaluated").alias("status"),
         *(F.coalesce(count, F.lit(0)).alias(name) for count, name in counts.items()),
-        *("pr_auc", "roc_auc", "precision", "recall"),
+        "pr_auc",
+        "roc_auc",
+        "precision",
+        "recall",
         F.col("f1").alias("f1_score"),
         "brier_score",
         calibration.alias("calibration_status"),
@@ -74,7 +77,10 @@ def weekly_production_performance(spark: SparkSession, data_dir: str) -> DataFra
         support.alias("labelled"),
         (support / F.col("assessments")).alias("coverage"),
         F.col("median").alias("median_delay_days"),
-        *("precision", "recall", "brier_score", "pr_auc"),
+        "precision",
+        "recall",
+        "brier_score",
+        "pr_auc",
     )
 
 
@@ -86,10 +92,15 @@ def production_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
         fairness.attribute_values(fairness.DEFAULT_ATTRIBUTES),
     )
     keys = ["model_version", *fairness.SLICE]
-    of_attribute = Window.partitionBy("model_version", "attribute")
-    gaps = fairness.disparity_measures(lambda aggregate: aggregate.over(of_attribute))
+    gaps = fairness.disparity_measures(Window.partitionBy("model_version", "attribute"))
     return fairness.slice_metrics(tally(sliced, keys), ["model_version"]).select(
-        *(*keys, "support", "positives", "small_sample", "recall", "false_positive_rate", "pr_auc"),
+        *keys,
+        "support",
+        "positives",
+        "small_sample",
+        "recall",
+        "false_positive_rate",
+        "pr_auc",
         gaps["recall_diff"].alias("recall_gap"),
     )
 

@@ -44,7 +44,13 @@ FROM sourced LEFT JOIN baselines USING (run_id)
 """
 
 _METRIC_PATHS = (
-    *("pr_auc", "roc_auc", "recall", "precision", "f1", "balanced_accuracy", "brier_score"),
+    "pr_auc",
+    "roc_auc",
+    "recall",
+    "precision",
+    "f1",
+    "balanced_accuracy",
+    "brier_score",
     *(f"confusion_matrix.{count}" for count in ("tn", "fp", "fn", "tp")),
 )
 _EVERY_METRIC = union_all(

@@ -10,10 +10,10 @@ from riskloom.functions.scalars import struct_of
 from riskloom.models.registry import load_champion
 from riskloom.operators.history import with_new_ids
 from riskloom.operators.requests import assessments, check_requests, distinct_valid_requests, rejections
-from riskloom.operators.staging import concurrently, store
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import Table
 from riskloom.sources.tables import read_table, spread
+from riskloom.staging import concurrently, store
 
 # What the history notes about a request, beyond the columns of the input table.
 _REQUEST_COLUMNS = {"request_id": "bigint", "given_patient_id": "string", "prediction": "int"}
@@ -46,8 +46,17 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     rejected = rejections(checked).select("request_id", F.lit("rejected").alias("status"))
     answers = accepted.withColumn("status", F.lit("accepted"))
     return answers.unionByName(rejected, allowMissingColumns=True).select(
-        *("request_id", "status", "created_at", "given_patient_id", "patient_id", "assessment_id"),
-        *("prediction", "risk_probability", "risk_score", "risk_category", "model_version"),
+        "request_id",
+        "status",
+        "created_at",
+        "given_patient_id",
+        "patient_id",
+        "assessment_id",
+        "prediction",
+        "risk_probability",
+        "risk_score",
+        "risk_category",
+        "model_version",
     )
 
 

@@ -50,8 +50,12 @@ INTACT_VERSIONS = "(FROM model_versions WHERE len(inputs) > 0)"
 
 _TEXT_FIELDS = ("gender", "smoking_history", "age_group", "bmi_category")
 _NUMBER_FIELDS = (
-    *(*MEASUREMENTS, "hypertension", "heart_disease", "cardiometabolic_risk"),
-    *("glucose_hba1c_interaction", "age_bmi_interaction"),
+    *MEASUREMENTS,
+    "hypertension",
+    "heart_disease",
+    "cardiometabolic_risk",
+    "glucose_hba1c_interaction",
+    "age_bmi_interaction",
 )
 
 

@@ -14,9 +14,7 @@ _NEW_VALUES = ("bmi", "hba1c_level", "blood_glucose_level", "smoking_history")
 _RISKS = ("original_probability", "counterfactual_probability")
 
 
-def answer_whatif_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def answer_whatif_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every what-if request: apply its overrides, search for a change, or reject it.
 
     ``whatif_answers`` also holds each full new profile with a notice that it is not medical
@@ -47,7 +45,9 @@ def whatif_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     proposals = _scenarios(spark, data_dir).where("is_valid AND proposed IS NOT NULL")
     before, after = map(F.col, _RISKS)
     return whatif.apply_proposals(proposals, load_champion(spark, data_dir)).select(
-        *("request_id", *_NEW_VALUES, *_RISKS),
+        "request_id",
+        *_NEW_VALUES,
+        *_RISKS,
         round_half_even(after - before, 4).alias("probability_delta"),
         "target_achieved",
     )

@@ -9,7 +9,7 @@ from riskloom.domain import CATEGORIES, MEASUREMENTS, PROFILE_FIELDS, wire_name
 from riskloom.functions.reuse import reused
 from riskloom.functions.scalars import PLAIN_DECIMAL, first_match, struct_of
 from riskloom.functions.validity import error_list, field_error, in_domain, in_table_type, valid_profile
-from riskloom.operators.staging import with_computed_once
+from riskloom.staging import with_computed_once
 
 _STRICT = {
     "allowSingleQuotes": "false",

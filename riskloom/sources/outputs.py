@@ -116,6 +116,9 @@ class Table(_Output):
     def read_commit(self, commit: int) -> DataFrame:
         return self._scan([commit]).drop(_COMMIT)
 
+    def read_before(self, commit: int) -> DataFrame:
+        return self._scan(self._live_commits()).where(F.col(_COMMIT) < commit).drop(_COMMIT)
+
     def _write(self, rows: DataFrame, commit: int | None, supersedes: bool) -> None:
         def write(staging: Location) -> None:
             rows.write.save(staging.path, self._format, partitionBy=self._partition_by)

@@ -43,7 +43,9 @@ def stream_patient_state(
     output = output_folder(spark, output_dir)
     served = read_stream(spark, data_dir, "assessment_history")
     patients = served.groupBy("patient_id").agg(*visit_summary()).select(
-        *("patient_id", "visits", "max_score"),
+        "patient_id",
+        "visits",
+        "max_score",
         F.col("first.created_at").alias("first_seen"),
         F.col("first.risk_score").alias("first_score"),
         F.col("last.created_at").alias("last_seen"),

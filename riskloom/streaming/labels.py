@@ -48,7 +48,8 @@ def stream_label_join(
 
     def write(batch: DataFrame, commit: int) -> None:
         arrivals.append(batch, commit)
-        pairs.upsert(pair_changes(arrivals.read_commit(commit), arrivals.read(), within_days), commit)
+        new, earlier = arrivals.read_commit(commit), arrivals.read_before(commit)
+        pairs.upsert(pair_changes(new, earlier, within_days), commit)
 
     both = as_arrivals(
         read_stream(spark, data_dir, "assessment_history"), read_stream(spark, data_dir, "label_feedback")

@@ -9,11 +9,11 @@ from riskloom.models.registry import load_champion
 from riskloom.operators import drift
 from riskloom.operators.distributions import Comparison, value_counts
 from riskloom.operators.requests import assessments, check_requests, rejections
-from riskloom.operators.staging import concurrently, store
 from riskloom.sources.files import output_folder
 from riskloom.sources.json_documents import with_valid_profile
 from riskloom.sources.outputs import KeyedTable, Table
 from riskloom.sources.tables import read_stream, read_valid_records
+from riskloom.staging import concurrently, store
 from riskloom.streaming.runner import first_deliveries, for_each_batch
 
 
@@ -58,8 +58,15 @@ def stream_score_requests(
     requests = check_requests(_distinct_requests(spark, data_dir, lateness))
     for_each_batch(requests, write, output / "checkpoints/assessments", interval)
     return history.read().select(
-        *("request_id", "created_at", "given_patient_id", "patient_id", "prediction"),
-        *("risk_probability", "risk_score", "risk_category", "model_version"),
+        "request_id",
+        "created_at",
+        "given_patient_id",
+        "patient_id",
+        "prediction",
+        "risk_probability",
+        "risk_score",
+        "risk_category",
+        "model_version",
     )
 
 

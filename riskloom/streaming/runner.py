@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.operators.staging import store
 from riskloom.session import settings
 from riskloom.sources.files import Location
 from riskloom.sources.outputs import KeyedTable
+from riskloom.staging import store
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.operators.staging import ROWS_PER_TASK_SETTING
 from riskloom.session import create_session, settings
+from riskloom.staging import ROWS_PER_TASK_SETTING
 
 pytest.register_assert_rewrite("tests.comparison")
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import running
 from riskloom.operators.quantiles import exact_median
-from riskloom.operators.staging import count_table
 from riskloom.session import settings
 from riskloom.sources.tables import small_table
+from riskloom.staging import count_table
 from tests.comparison import assert_same_rows, rows_of
 
 

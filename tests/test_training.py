@@ -82,7 +82,7 @@ def test_logistic_regression_reaches_the_penalised_optimum(rescored):
         p = 1 / (1 + np.exp(-x @ coefficients))
         gradient = x.T @ (weights * (p - y)) + penalty @ coefficients
         coefficients -= np.linalg.solve((x.T * weights * p * (1 - p)) @ x + penalty, gradient)
-    assert probabilities == pytest.approx(1 / (1 + np.exp(-design @ coefficients)), abs=1e-3)
+    assert probabilities == pytest.approx(1 / (1 + np.exp(-design @ coefficients)), abs=1e-8)
 
 
 def test_naive_bayes_gives_the_gaussian_posterior(rescored):
