@@ -86,7 +86,7 @@ def labelled_assessments(history: DataFrame, labels: DataFrame) -> DataFrame:
     return served.where(F.col("score").between(0.0, 1.0)).join(outcomes, "assessment_id")
 
 
-def with_new_ids(rows: DataFrame, name: str, taken: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_new_ids(rows: DataFrame | Counted, name: str, taken: DataFrame, order: Sequence[str]) -> DataFrame:
     """Fill the id column where it is null, counting up from the greatest one that is ``taken``."""
     (greatest,) = taken.agg(F.max(name)).first()
     numbered = with_running(rows, [], order, _new_no=running_sum(F.isnull(name).cast("int")))

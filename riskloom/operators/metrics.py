@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.domain import DECISION_THRESHOLD
 from riskloom.functions.scalars import holds
 from riskloom.operators.running import Measure, group_sum, row_number, running_sum, with_running
-from riskloom.staging import Counted, broadcast_if_small, count_table, store_counted
+from riskloom.staging import Counted, count_table, matching, store_counted
 
 # The resolution of `coarse_tally`, in bins per unit of log-odds.
 BINS_PER_LOG_ODDS = 512
@@ -143,7 +143,7 @@ def coarse_tally(rows: DataFrame, keys: Sequence[str], max_roc_error: float, max
     doubtful = count_table(bins.rows.where("doubtful"))
     if not doubtful.size:
         return Counted(settled, bins.size)
-    crowded = binned.join(broadcast_if_small(doubtful), [*keys, "bin"], "left_semi")
+    crowded = matching(binned, doubtful, *keys, "bin")
     return store_counted(settled.unionByName(tally(crowded, keys)))
 
 

@@ -22,19 +22,22 @@ def visit_summary() -> list[Column]:
     ]
 
 
-def session_changes(arrivals: DataFrame, sessions: DataFrame | None) -> DataFrame:
-    """The sessions that new assessments start, extend or join, and the ones that these absorb.
+def session_parts(assessments: DataFrame) -> DataFrame:
+    """Pieces of sessions, which have no ``session_start`` yet.
 
     Assessments in one period as long as the gap always share a session, so they are summarised
-    before the shuffle. However busy a patient id is, it brings at most 48 rows a day to the window.
+    before the shuffle. However busy a patient id is, it has at most 48 parts a day.
     """
-    periods = arrivals.groupBy("patient_id", period_start("created_at", SESSION_GAP).alias("_period"))
+    periods = assessments.groupBy("patient_id", period_start("created_at", SESSION_GAP).alias("_period"))
     parts = periods.agg(*visit_summary()).drop("_period")
-    parts = parts.withColumn("session_start", F.lit(None).cast("timestamp"))
-    if sessions is not None:
-        patients = arrivals.select("patient_id").distinct()
-        parts = parts.unionByName(sessions.join(patients, "patient_id", "left_semi"))
+    return parts.withColumn("session_start", F.lit(None).cast("timestamp"))
 
+
+def session_changes(parts: DataFrame) -> DataFrame:
+    """Merge new `session_parts` and their patients' stored sessions, given together.
+
+    The result has the sessions that are new or have grown, and withdraws those that they absorb.
+    """
     start, end = F.unix_micros("first.created_at"), F.unix_micros("last.created_at")
     in_time = Window.partitionBy("patient_id").orderBy("first")
     reached = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))

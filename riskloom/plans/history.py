@@ -8,13 +8,19 @@ from riskloom.functions.scalars import holds
 from riskloom.functions.validity import valid_profile
 from riskloom.models.registry import load_champion
 from riskloom.models.scoring import with_served_risk
-from riskloom.operators.history import follow_risk, newest_page, number_visits
-from riskloom.operators.labels import initial_labels, label_changes, refused_submissions
+from riskloom.operators.history import follow_risk, newest_page, number_visits, with_new_ids
+from riskloom.operators.labels import (
+    LABEL_COLUMNS,
+    initial_labels,
+    label_changes,
+    newest_submissions,
+    refused_submissions,
+)
 from riskloom.sources.files import Location, output_folder
 from riskloom.sources.json_documents import permitted_fields, with_json_profile, with_valid_profile
 from riskloom.sources.outputs import KeyedTable, Table
 from riskloom.sources.tables import read_table, spread
-from riskloom.staging import concurrently, count_table
+from riskloom.staging import concurrently, count_table, matching, store_counted
 
 
 def patient_history(spark: SparkSession, data_dir: str, patient_id: str | None = None) -> DataFrame:
@@ -109,12 +115,23 @@ def rejected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_feedback(feedback: DataFrame, history: DataFrame, labels: KeyedTable, refusals: Table) -> None:
-    """Apply submissions to both tables. Doing so again, in whole or in part, changes nothing."""
-    concurrently(
-        feedback.sparkSession,
-        lambda: labels.upsert(label_changes(feedback, labels.read(), history)),
-        lambda: refusals.append_unseen(refused_submissions(feedback, history), "feedback_id"),
-    )
+    """Apply submissions to both tables. Doing so again, in whole or in part, changes nothing.
+
+    The history and the labels are first cut down to the assessments that the feed names, so a
+    small feed scans them without shuffling them.
+    """
+    newest = store_counted(newest_submissions(feedback))
+    named = matching(history, newest, "assessment_id")
+
+    def update_labels() -> None:
+        changes = label_changes(newest.rows, labels.lookup(newest, "assessment_id"), named)
+        numbered = with_new_ids(newest.derive(changes), "label_id", labels.read_unmerged(), ["assessment_id"])
+        labels.upsert(numbered.select(*LABEL_COLUMNS))
+
+    def note_refusals() -> None:
+        refusals.append_unseen(refused_submissions(feedback, named), "feedback_id")
+
+    concurrently(feedback.sparkSession, update_labels, note_refusals)
 
 
 def label_table(output: Location, data_dir: str) -> KeyedTable:

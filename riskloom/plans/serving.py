@@ -7,13 +7,14 @@ from riskloom.domain import PROFILE_FIELDS
 from riskloom.functions.display import display_label, display_value
 from riskloom.functions.risk import predicted_class, risk_tier, rule_points
 from riskloom.functions.scalars import struct_of
+from riskloom.models.artifact import RiskModel
 from riskloom.models.registry import load_champion
 from riskloom.operators.history import with_new_ids
 from riskloom.operators.requests import assessments, check_requests, distinct_valid_requests, rejections
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import Table
 from riskloom.sources.tables import read_table, spread
-from riskloom.staging import concurrently, store
+from riskloom.staging import Counted, concurrently, matching, store_counted
 
 # What the history notes about a request, beyond the columns of the input table.
 _REQUEST_COLUMNS = {"request_id": "bigint", "given_patient_id": "string", "prediction": "int"}
@@ -33,17 +34,17 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     unknown = {name: F.lit(None).cast(kind) for name, kind in _REQUEST_COLUMNS.items()}
     checked, _ = concurrently(
         spark,
-        lambda: store(check_requests(_requests(spark, data_dir)).distinct()),
+        lambda: store_counted(check_requests(_requests(spark, data_dir)).distinct()),
         lambda: history.seed(earlier.withColumns(unknown)),
     )
     concurrently(
         spark,
-        lambda: _append_new(history, assessments(checked, champion)),
-        lambda: quarantine.append_unseen(rejections(checked), "request_id"),
+        lambda: _append_new(history, checked, champion),
+        lambda: quarantine.append_unseen(rejections(checked.rows), "request_id"),
     )
 
-    accepted = history.read().join(checked.where("is_valid"), "request_id", "left_semi")
-    rejected = rejections(checked).select("request_id", F.lit("rejected").alias("status"))
+    accepted = matching(history.read(), checked, "request_id")
+    rejected = rejections(checked.rows).select("request_id", F.lit("rejected").alias("status"))
     answers = accepted.withColumn("status", F.lit("accepted"))
     return answers.unionByName(rejected, allowMissingColumns=True).select(
         "request_id",
@@ -89,9 +90,10 @@ def feature_display_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select("request_id", F.inline(F.array(*shown)))
 
 
-def _append_new(history: Table, served: DataFrame) -> None:
+def _append_new(history: Table, checked: Counted, champion: RiskModel) -> None:
     stored = history.read()
-    new = history.unseen(served, "request_id").withColumn("assessment_id", F.lit(None).cast("bigint"))
+    served = assessments(history.unseen(checked.rows, "request_id"), champion)
+    new = checked.derive(served.withColumn("assessment_id", F.lit(None).cast("bigint")))
     history.append(with_new_ids(new, "assessment_id", stored, ["request_id"]).select(*stored.columns))
 
 

@@ -120,22 +120,22 @@ def scored(rows: str, models: str = CHAMPION) -> str:
     """Featured rows once per model, with its ``version``, inputs ``x``, margin and probability."""
     return f"""(
     WITH RECURSIVE encoded AS MATERIALIZED (
-        SELECT r.*, row_number() OVER () AS pair, m.model_version AS version, {INPUT_VALUES} AS x,
+        SELECT r.*, (row_number() OVER ())::INT AS pair, m.model_version AS version, {INPUT_VALUES} AS x,
             m.intercept + list_dot_product(x, list_transform(m.inputs, lambda i: i.weight)) AS linear
         FROM {rows} r, (SELECT model_version, intercept, inputs FROM {models}) m),
-    nodes AS MATERIALIZED (FROM {tree_nodes(models)}),
-    cells AS MATERIALIZED (
-        SELECT pair, generate_subscripts(x, 1) - 1 AS input_no, unnest(x) AS cell FROM encoded),
+    numbered AS MATERIALIZED (SELECT *, (row_number() OVER ())::INT AS place FROM {tree_nodes(models)}),
+    branches AS MATERIALIZED (
+        SELECT n.place, n.input_no, n.threshold, b.place AS below, a.place AS above
+        FROM numbered n
+        JOIN numbered b ON (b.version, b.tree_no, b.node_no) = (n.version, n.tree_no, n.below)
+        JOIN numbered a ON (a.version, a.tree_no, a.node_no) = (n.version, n.tree_no, n.above)
+        WHERE n.leaf_value IS NULL),
     walk AS (
-        SELECT pair, version, tree_no, node_no FROM encoded JOIN nodes USING (version)
-        WHERE node_no = 0
+        SELECT pair, place FROM encoded JOIN numbered USING (version) WHERE node_no = 0
         UNION ALL
-        SELECT pair, version, tree_no, CASE WHEN cell < threshold THEN below ELSE above END
-        FROM walk JOIN nodes USING (version, tree_no, node_no) JOIN cells USING (pair, input_no)
-        WHERE leaf_value IS NULL),
-    reached AS (
-        SELECT pair, sum(leaf_value) AS leaves
-        FROM walk JOIN nodes USING (version, tree_no, node_no) GROUP BY pair)
+        SELECT pair, CASE WHEN x[input_no + 1] < threshold THEN below ELSE above END
+        FROM walk JOIN branches USING (place) JOIN (SELECT pair, x FROM encoded) USING (pair)),
+    reached AS (SELECT pair, sum(leaf_value) AS leaves FROM walk JOIN numbered USING (place) GROUP BY pair)
     SELECT encoded.* EXCLUDE (pair, linear), linear + coalesce(leaves, 0) AS margin,
         {sigmoid("margin")} AS probability
     FROM encoded LEFT JOIN reached USING (pair))"""

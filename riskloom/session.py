@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,7 +23,14 @@ RECOMMENDED_SETTINGS = {
 def create_session(name: str = "riskloom", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; the master and resources come from the launcher."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from riskloom.errors import RiskloomError, SourceNotFoundError
+from riskloom.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -63,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_single_machine(spark):
             raise RiskloomError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskloom-"))
     return configured or context.getCheckpointDir()

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import SourceNotFoundError
 from riskloom.sources.files import Location
+from riskloom.staging import Counted, matching
 
 WITHDRAWN = "withdrawn"
 
@@ -163,17 +164,25 @@ class KeyedTable(Table):
             self.append(rows, commit)
         else:
             newest = rows.withColumn(_COMMIT, F.lit(max(live) + 1))
-            self.replace(_present(self._latest(newest.unionByName(self._scan(live)))), commit)
+            self.replace(self._merge(newest.unionByName(self._scan(live)), len(live) + 1), commit)
 
     def read(self) -> DataFrame:
         live = self._live_commits()
-        rows = self._scan(live)
-        return _present(self._latest(rows) if len(live) > 1 else rows).drop(_COMMIT, WITHDRAWN)
+        return self._merge(self._scan(live), len(live)).drop(WITHDRAWN)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_COMMIT)))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age", _COMMIT)
-
-
-def _present(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(WITHDRAWN)) if WITHDRAWN in rows.columns else rows
+    def lookup(self, wanted: Counted, *key_columns: str) -> DataFrame:
+        """The rows that match a wanted row in some of the key's columns; only they are merged."""
+        live = self._live_commits()
+        return self._merge(matching(self._scan(live), wanted, *key_columns), len(live)).drop(WITHDRAWN)
+
+    def read_unmerged(self) -> DataFrame:
+        """The rows, replaced ones included, without the shuffle that picks each key's latest."""
+        return super().read()
+
+    def _merge(self, rows: DataFrame, commits: int) -> DataFrame:
+        if commits > 1:
+            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_COMMIT)))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        if WITHDRAWN in rows.columns:
+            rows = rows.where(~F.col(WITHDRAWN))
+        return rows.drop("_age", _COMMIT)

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.session import SHUFFLE_PARTITIONS
 from riskloom.sources.files import shared_folder
 
 ROWS_PER_TASK_SETTING = "spark.riskloom.rowsPerTask"
@@ -57,6 +58,11 @@ def broadcast_if_small(counted: Counted) -> DataFrame:
     return F.broadcast(counted.rows) if counted.fits_one_task() else counted.rows
 
 
+def matching(rows: DataFrame, wanted: Counted, *keys: str) -> DataFrame:
+    """The rows whose keys occur among the wanted ones. If those are few, nothing is shuffled."""
+    return rows.join(broadcast_if_small(wanted), list(keys), "left_semi")
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that a later filter on them does not compute them again.
 
@@ -83,5 +89,5 @@ def fan_out_by(rows: DataFrame, key: str) -> DataFrame:
     bytes. Later grouping by the key then needs no shuffle of the multiplied rows.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), key)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import TIERS
-from riskloom.operators.sessions import SESSION_KEY, session_changes, visit_summary
+from riskloom.operators.sessions import SESSION_KEY, session_changes, session_parts, visit_summary
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import KeyedTable
 from riskloom.sources.tables import read_stream
+from riskloom.staging import store_counted
 from riskloom.streaming.runner import bounded_by, for_each_batch, keep_current
 
 
@@ -69,7 +70,11 @@ def stream_patient_sessions(
     sessions = KeyedTable(output / "sessions", SESSION_KEY)
 
     def write(batch: DataFrame, commit: int) -> None:
-        sessions.upsert(session_changes(batch, sessions.read() if sessions.exists() else None), commit)
+        parts = session_parts(batch)
+        if sessions.exists():
+            new = store_counted(parts)
+            parts = new.rows.unionByName(sessions.lookup(new, "patient_id"))
+        sessions.upsert(session_changes(parts), commit)
 
     served = read_stream(spark, data_dir, "assessment_history")
     visits = served.select("patient_id", "created_at", "assessment_id", "risk_score", "risk_category")

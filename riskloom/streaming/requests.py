@@ -13,7 +13,7 @@ from riskloom.sources.files import output_folder
 from riskloom.sources.json_documents import with_valid_profile
 from riskloom.sources.outputs import KeyedTable, Table
 from riskloom.sources.tables import read_stream, read_valid_records
-from riskloom.staging import concurrently, store
+from riskloom.staging import concurrently, store, store_counted
 from riskloom.streaming.runner import first_deliveries, for_each_batch
 
 
@@ -85,15 +85,17 @@ def stream_drift_monitor(
     output = output_folder(spark, output_dir)
     day = ["day_start"]
     baseline = store(value_counts(read_valid_records(spark, data_dir), PROFILE_FIELDS))
-    counts = Table(output / "daily_value_counts")
+    counted_by = [*day, "feature", "value"]
+    counts = KeyedTable(output / "daily_value_counts", counted_by)
     scores = KeyedTable(output / "daily_drift", [*day, "feature"])
 
     def write(batch: DataFrame, commit: int) -> None:
-        counts.append(value_counts(batch, PROFILE_FIELDS, day), commit)
-        days = [found for (found,) in counts.read_commit(commit).select(*day).distinct().collect()]
-        touched = counts.read().where(F.col("day_start").isin(days))
-        so_far = touched.groupBy(*day, "feature", "value").agg(F.sum("records").alias("records"))
-        scored = drift.by_field_kind(Comparison(baseline, so_far, day))
+        parts = value_counts(batch, PROFILE_FIELDS, day)
+        if counts.exists():
+            new = store_counted(parts)
+            parts = new.rows.unionByName(counts.lookup(new, *day))
+        counts.upsert(parts.groupBy(*counted_by).agg(F.sum("records").alias("records")), commit)
+        scored = drift.by_field_kind(Comparison(baseline, counts.read_commit(commit), day))
         alerts = drift.with_drift_share(scored, day).withColumnRenamed("dataset_drift", "alert")
         scores.upsert(alerts.select(*day, "feature", "current_rows", "score", "drifted", "alert"), commit)
 

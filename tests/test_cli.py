@@ -12,10 +12,11 @@ def test_every_job_is_a_command_with_a_description(capsys):
     assert all(name in listing and job.__doc__ for name, job in JOBS.items())
 
 
-def test_options_reach_the_job_and_the_result_is_written(spark, tiny_dir, output_dir):
+def test_options_reach_the_job_and_the_result_is_written_only_to_a_new_folder(spark, tiny_dir, output_dir):
     options = ["--data-dir", tiny_dir, "--ratios", "0.5", "0", "0.5", "--result", output_dir]
     assert main(["stratified_split_summary", *options]) == 0
     assert {row["split"] for row in spark.read.parquet(output_dir).collect()} == {"train", "test"}
+    assert main(["null_profile", "--data-dir", tiny_dir, "--result", output_dir]) == 2
 
 
 def test_the_exit_status_tells_whether_any_file_failed(tmp_path):

@@ -8,6 +8,8 @@ from riskloom.errors import RiskloomError, SourceNotFoundError
 from riskloom.sources.files import Location, output_folder, shared_folder
 from riskloom.sources.outputs import WITHDRAWN, Document, KeyedTable, Table
 from riskloom.sources.tables import small_table
+from riskloom.staging import store_counted
+from tests.comparison import plan_of
 
 
 def ids(table: Table) -> list[int]:
@@ -50,6 +52,16 @@ def test_upserts_and_withdrawals_survive_compaction(spark, output_dir):
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
 
 
+def test_looking_up_a_few_keys_filters_before_the_merge_shuffles(spark, output_dir):
+    table = KeyedTable(Location(spark, output_dir), ["id"])
+    for version in (1, 2):
+        table.upsert(spark.range(100).withColumn("version", F.lit(version)))
+    found = table.lookup(store_counted(spark.range(7, 8)), "id")
+    operators_top_down = plan_of(found).split("\n\n")[0]
+    assert operators_top_down.index("Window") < operators_top_down.index("BroadcastHashJoin LeftSemi")
+    assert [tuple(row) for row in found.collect()] == [(7, 2)]
+
+
 def test_the_newest_document_is_read(spark, output_dir):
     document = Document(Location(spark, output_dir))
     document.write({"text": "old"})

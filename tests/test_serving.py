@@ -4,6 +4,7 @@ import pytest
 
 from riskloom.errors import ModelUnavailableError
 from riskloom.operators.whatif import NOTICE
+from riskloom.plans.run_history import model_info_summary
 from riskloom.plans.serving import request_field_errors, score_requests
 from riskloom.plans.serving_sql import ACCEPTED_ASSESSMENTS
 from riskloom.plans.whatif import answer_whatif_requests, glucose_sweep_audit
@@ -44,6 +45,16 @@ def test_json_is_read_strictly_and_the_last_of_a_repeated_key_counts(spark, tmp_
         assert {field: error for request_id, field, error in errors if request_id == no} == expected, text
 
 
+def test_nothing_is_salvaged_from_a_report_with_a_syntax_error(spark, tmp_path):
+    # Made-up reports: one readable despite a mistyped metric, and two with a flaw inside a metric.
+    runs = [
+        {"run_id": no, "gate_report": f'{{"candidate_metrics": {{"pr_auc": {value}, "recall": 0.9}}}}'}
+        for no, value in enumerate(['"high"', "[1,,]", "NaN"])
+    ]
+    summaries = model_info_summary(spark, write_tables(tmp_path, run_reports=runs)).orderBy("run_id")
+    assert [row["recall"] for row in summaries.collect()] == [0.9, None, None]
+
+
 def test_accepted_requests_get_the_champions_risk_and_unused_ids(spark, tiny_dir):
     result = score_requests(spark, tiny_dir)
     accepted = result.where("status = 'accepted'")
