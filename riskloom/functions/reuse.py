@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Hashable
 from functools import cache, wraps
+from typing import TypeVar
 
 from pyspark import SparkContext
 
+Result = TypeVar("Result")
 
-def reused[Result](build: Callable[..., Result]) -> Callable[..., Result]:
+
+def reused(build: Callable[..., Result]) -> Callable[..., Result]:
     """Remember what a function of plain values builds, for as long as the Spark context lives.
 
     Every operator in an expression costs several calls into the JVM. Columns are immutable and hold

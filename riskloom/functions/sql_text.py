@@ -1,5 +1,6 @@
 """Pieces of Spark SQL text, for expressions with too many parts to assemble column by column."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 
 def double_sql(value: float) -> str:
     """A double literal; without the suffix Spark would read a decimal."""
-    return f"{float(value)!r}D"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def string_sql(text: str) -> str:
-    """A string literal that can neither end early nor be taken for a variable reference."""
+    """A string literal that can neither end early nor be taken for a variable."""
     return "'" + "".join(f"\\{char}" if char in "\\'{" else char for char in text) + "'"
 
 

@@ -100,8 +100,8 @@ class RiskModel:
         known = {(node.tree_no, node.node_no) for node in self.nodes}
         for node in self.nodes:
             needed = (0,) if node.is_leaf else (0, node.below, node.above)
-            readable = node.is_leaf or node.input_no in range(len(self.inputs))
-            if not readable or any((node.tree_no, node_no) not in known for node_no in needed):
+            can_split = node.threshold is not None and node.input_no in range(len(self.inputs))
+            if not (node.is_leaf or can_split) or any((node.tree_no, no) not in known for no in needed):
                 problems.append(f"tree {node.tree_no} is broken at node {node.node_no}")
         return problems
 

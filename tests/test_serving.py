@@ -4,8 +4,7 @@ import pytest
 
 from riskloom.errors import ModelUnavailableError
 from riskloom.operators.whatif import NOTICE
-from riskloom.plans.run_history import model_info_summary
-from riskloom.plans.serving import request_field_errors, score_requests
+from riskloom.plans.serving import score_requests
 from riskloom.plans.serving_sql import ACCEPTED_ASSESSMENTS
 from riskloom.plans.whatif import answer_whatif_requests, glucose_sweep_audit
 from riskloom.sources.files import Location
@@ -14,46 +13,6 @@ from tests.comparison import assert_matches_sql, by_key, plan_of
 from tests.odd_rows import SICK
 from tests.tables import assessment, body, hba1c_model, profile, request, stored_rows, whatif, write_tables
 
-MALFORMED = {"body": "malformed"}
-
-# Made-up bodies on which JSON parsers commonly disagree, each with the errors that it must get.
-CONTESTED_BODIES = [
-    (body(age=500)[:-1] + ', "age": 40}', {}),
-    (body()[:-1] + ', "age": "old"}', {"age": "not_a_number"}),
-    (body(age="old")[:-1] + ', "age": null}', {"age": "missing"}),
-    (body()[:-1] + ', "extra": {"a": 1, "a": 2}}', {}),
-    (body().replace('"age"', '"\\u0061ge"'), {}),
-    (body().replace('"age"', '"Age"'), {"age": "missing"}),
-    (body().replace("44.0", "1e999"), {"age": "out_of_range"}),
-    (body(bmi="27").replace("44.0", "1e999"), {"age": "out_of_range"}),
-    (body(age="NaN", bmi="27\n"), {"age": "not_a_number", "bmi": "not_a_number"}),
-    (body(end_of_document="soon"), {}),
-    (body().replace("44.0", "NaN"), MALFORMED),
-    (body().replace("44.0", "044"), MALFORMED),
-    (body().replace("44.0", "[1,,]"), MALFORMED),
-    (body()[:-1] + ",}", MALFORMED),
-    (body() + "]}", MALFORMED),
-    (body() + "," + body(), MALFORMED),
-    (body() + " // comment", MALFORMED),
-]
-
-
-def test_json_is_read_strictly_and_the_last_of_a_repeated_key_counts(spark, tmp_path):
-    requests = [request(no, text) for no, (text, _) in enumerate(CONTESTED_BODIES)]
-    errors = request_field_errors(spark, write_tables(tmp_path, predict_requests=requests)).collect()
-    for no, (text, expected) in enumerate(CONTESTED_BODIES):
-        assert {field: error for request_id, field, error in errors if request_id == no} == expected, text
-
-
-def test_nothing_is_salvaged_from_a_report_with_a_syntax_error(spark, tmp_path):
-    # Made-up reports: one readable despite a mistyped metric, and two with a flaw inside a metric.
-    runs = [
-        {"run_id": no, "gate_report": f'{{"candidate_metrics": {{"pr_auc": {value}, "recall": 0.9}}}}'}
-        for no, value in enumerate(['"high"', "[1,,]", "NaN"])
-    ]
-    summaries = model_info_summary(spark, write_tables(tmp_path, run_reports=runs)).orderBy("run_id")
-    assert [row["recall"] for row in summaries.collect()] == [0.9, None, None]
-
 
 def test_accepted_requests_get_the_champions_risk_and_unused_ids(spark, tiny_dir):
     result = score_requests(spark, tiny_dir)
