@@ -4,7 +4,7 @@ The module imports nothing else from the package, so it travels to executors wit
 Input matrices have one row per model input and one column per record.
 """
 
-from math import comb
+from math import comb, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,13 @@ class Forest(NamedTuple):
     leaf_value: np.ndarray
 
 
+class CellTable(NamedTuple):
+    """One tree's Shapley values, by input and by cell of the grid that its thresholds cut."""
+
+    thresholds: dict[int, list[float]]
+    values: np.ndarray
+
+
 def leaf_sums(forest: Forest, inputs: np.ndarray) -> np.ndarray:
     """For each record, the sum of the leaves that it reaches."""
     records = np.arange(inputs.shape[1])
@@ -62,6 +69,47 @@ def shapley_values(forest: Forest, inputs: np.ndarray, background: np.ndarray) -
     return values
 
 
+def tabulate(forest: Forest, background: np.ndarray, max_cells: int) -> tuple[list[CellTable], Forest]:
+    """Solve the small trees in advance, once per cell; return their tables and the other trees."""
+    tables, large = [], []
+    for root in forest.roots:
+        thresholds = _thresholds(forest, root)
+        if prod(len(edges) + 1 for edges in thresholds.values()) > max_cells:
+            large.append(root)
+        elif thresholds:
+            axes = np.meshgrid(*([-np.inf, *edges] for edges in thresholds.values()), indexing="ij")
+            corners = np.zeros((len(background), axes[0].size))
+            corners[list(thresholds)] = [axis.ravel() for axis in axes]
+            values = shapley_values(forest._replace(roots=np.array([root])), corners, background)
+            tables.append(CellTable(thresholds, values[list(thresholds)]))
+    return tables, forest._replace(roots=np.array(large))
+
+
+def tabulated_values(tables: list[CellTable], inputs: np.ndarray) -> np.ndarray:
+    """What `shapley_values` gives for the tabulated trees, by looking up each record's cells."""
+    values = np.zeros(inputs.shape)
+    for table in tables:
+        cell = np.zeros(inputs.shape[1], np.intp)
+        for input_no, edges in table.thresholds.items():
+            cell *= len(edges) + 1
+            for edge in edges:
+                cell += inputs[input_no] >= edge
+        for input_no, by_cell in zip(table.thresholds, table.values):
+            values[input_no] += by_cell[cell]
+    return values
+
+
+def _thresholds(forest: Forest, root: int) -> dict[int, list[float]]:
+    """The distinct thresholds of one tree in rising order, for each input that it tests."""
+    found, pending = {}, [root]
+    while pending:
+        node = pending.pop()
+        if forest.below[node] != node:
+            found.setdefault(forest.input_no[node], set()).add(forest.threshold[node])
+            pending += [forest.below[node], forest.above[node]]
+    return {input_no: sorted(edges) for input_no, edges in found.items()}
+
+
 def _leaf_shares(own: np.ndarray, background: np.ndarray, width: int) -> np.ndarray:
     """Each path input's share of a leaf, for every pattern of misses among the records.
 

@@ -59,19 +59,17 @@ def newest_page(history: DataFrame, offset: int, limit: int) -> DataFrame:
         raise ValueError(f"The limit must lie in 1..{MAX_PAGE_SIZE}, got {limit}")
     if offset < 0:
         raise ValueError(f"The offset must not be negative, got {offset}")
-    hourly = history.groupBy(floor_micros(F.unix_micros("created_at"), HOUR)).count().collect()
-    touched, skipped, total = {}, 0, 0
-    for hour, count in sorted(hourly, reverse=True):
-        if total + count <= offset:
-            skipped += count
-        elif total < offset + limit:
-            touched[hour] = count
-        total += count
-
-    first, last = (min(touched), max(touched) + HOUR - 1) if touched else (None, None)
+    count, through = F.col("count"), F.col("through")
+    hourly = history.groupBy(floor_micros(F.unix_micros("created_at"), HOUR).alias("hour")).count()
+    hours = with_running(hourly, [], [-F.col("hour")], through=running_sum(count), total=group_sum(count))
+    touched = hours.where((through > offset) & (through - count < offset + limit))
+    first, last, skipped, size, total = touched.agg(
+        F.min("hour"), F.max("hour") + HOUR - 1, F.min(through - count), F.sum(count), F.max("total")
+    ).first()
+
     rows = history.where(F.col("created_at").between(at_micros(first), at_micros(last)))
     newest_first = [F.bitwise_not(column) for column in _chronological()]
-    numbered = with_running(Counted(rows, sum(touched.values())), [], newest_first, row_no=row_number())
+    numbered = with_running(Counted(rows, size or 0), [], newest_first, row_no=row_number())
     placed = numbered.withColumns(
         {"row_no": F.col("row_no") + skipped, "total_records": F.lit(total).cast("bigint")}
     )

@@ -108,13 +108,13 @@ def fit_sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a sigmoid calibration on validation scores, and show its effect on the test Brier score."""
     fits = calibration.fit_sigmoid(_scores(spark, data_dir, "val"), "model_name")
     score, label = F.col("score"), F.col("label")
-    calibrated = _scores(spark, data_dir, "test").join(F.broadcast(fits), "model_name")
+    calibrated = _scores(spark, data_dir, "test").join(broadcast_if_small(fits), "model_name")
     effects = calibrated.groupBy("model_name").agg(
         F.count("*").alias("test_rows"),
         F.avg((score - label) ** 2).alias("brier_before"),
         F.avg((calibration.calibrated(score) - label) ** 2).alias("brier_after"),
     )
-    return fits.join(effects, "model_name", "left").select(
+    return fits.rows.join(effects, "model_name", "left").select(
         "model_name",
         F.col("fitted_rows").alias("val_rows"),
         F.coalesce("test_rows", F.lit(0)).alias("test_rows"),

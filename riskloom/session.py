@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JIT compiler skips longer methods, so a stage that needs one is compiled in parts instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python line behind every column operator makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark discard the checkpoints of this session once nothing refers to them.

@@ -82,7 +82,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
-def fan_out_by(rows: DataFrame, key: str) -> DataFrame:
+def fan_out_by(rows: DataFrame, *key: str) -> DataFrame:
     """Spread rows with a unique key over all cores, ahead of work that multiplies them.
 
     The number of partitions is fixed, because adaptive execution would size them by their few
@@ -90,4 +90,4 @@ def fan_out_by(rows: DataFrame, key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), key)
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.errors import SchemaError, SourceNotFoundError
+from riskloom.plans import intake_sql
 from riskloom.plans.audit import audit_cohort_report
 from riskloom.plans.intake import (
     file_schema_check,
@@ -15,7 +16,7 @@ from riskloom.sources import deliveries
 from riskloom.sources.files import Location
 from riskloom.sources.outputs import Report
 from riskloom.sources.tables import read_table
-from tests.comparison import assert_same_rows, by_key, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, by_key, rows_of
 from tests.tables import GOOD_LINE, HEADER, csv, delivery, record, write_tables
 
 
@@ -64,6 +65,25 @@ def test_a_large_csv_file_is_read_in_pieces_with_the_same_result(spark, tmp_path
             assert_same_rows(rows_of(from_file.drop("file_id")), rows_of(from_table.drop("file_id")))
 
 
+def test_a_large_file_in_the_table_is_parsed_by_many_tasks_and_stored_once(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    monkeypatch.setattr(deliveries, "RECORDS_PER_PIECE", 7)
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 1000)
+    lines = [f"Male,{age},0,0,never,27,5,90,0" for age in range(140)]
+    files = [delivery(1, csv(*lines)), delivery(2, csv(*lines[:8])), delivery(3, "\n" * 2000)]
+    data_dir = write_tables(tmp_path, cohort_files=files)
+    for job in (ingest_cohort_files, validate_cohort_files, parse_cohort_records, file_schema_check):
+        assert_matches_sql(job(spark, data_dir), data_dir, getattr(intake_sql, job.__name__.upper()))
+    tasks = parse_cohort_records(spark, data_dir).select("file_id", F.spark_partition_id()).collect()
+    assert len({task for file_id, task in tasks if file_id == 1}) > 4
+
+    for _ in range(2):
+        ingest_cohort_files(spark, data_dir, output_dir)
+    stored = raw_store(Location(spark, output_dir)).read()
+    assert_matches_sql(stored, data_dir, intake_sql.PARSE_COHORT_RECORDS)
+
+
 def test_each_check_hides_the_later_ones(spark, tmp_path):
     # Made-up faulty lines, from the last check to the first.
     faults = [
