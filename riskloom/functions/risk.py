@@ -39,6 +39,7 @@ def served_risk(probability: str = "probability") -> Column:
 
 
 def predicted_class(probability: Column) -> Column:
+    """1 from the decision threshold on, else 0."""
     return (probability >= DECISION_THRESHOLD).cast("int")
 
 
@@ -48,6 +49,7 @@ def risk_score(risk: Column) -> Column:
 
 
 def risk_tier(score: Column, moderate_from: int = 30, moderate_through: int = 70) -> Column:
+    """The name of the tier that a risk score falls into."""
     low, moderate, high = TIERS
     return first_match([(score < moderate_from, low), (score <= moderate_through, moderate)], high)
 

@@ -43,6 +43,7 @@ def valid_record() -> Column:
 
 
 def invalid_record() -> Column:
+    """A filter for all rows that `valid_record` drops, those with nulls included."""
     return ~holds(valid_record())
 
 
@@ -71,4 +72,5 @@ def error_list(errors: Mapping[str, Column]) -> Column:
 
 
 def field_errors(fields: Iterable[str]) -> dict[str, Column]:
+    """The `field_error` of each field, ready for `error_list`."""
     return {field: field_error(field) for field in fields}

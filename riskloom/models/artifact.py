@@ -74,6 +74,7 @@ class RiskModel:
 
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> "RiskModel":
+        """A model from a registry row or a saved document; null parts take their defaults."""
         parts = _present(stored)
         parts["inputs"] = [ModelInput(**_present(entry)) for entry in parts.get("inputs", [])]
         parts["nodes"] = [TreeNode(**node) for node in parts.get("nodes", [])]
@@ -118,6 +119,7 @@ class RiskModel:
         return replace(self, inputs=inputs)
 
     def forest(self) -> Forest:
+        """The trees as flat arrays, for the numpy kernels."""
         place = {(node.tree_no, node.node_no): index for index, node in enumerate(self.nodes)}
 
         def flatten(index: int, node: TreeNode) -> tuple:

@@ -48,6 +48,7 @@ class Registry:
         return cls(tuple(map(RiskModel.from_dict, as_dicts(rows))))
 
     def save(self, output: Location) -> None:
+        """Write all versions under the output folder, where `load` finds them."""
         rows = small_table(output.spark, (v.to_dict() for v in self.versions), REGISTRY_SCHEMA)
         Table(Location(output.spark, table_path(output.path, REGISTRY_TABLE))).replace(rows)
 
@@ -71,6 +72,7 @@ class Registry:
         return champion
 
     def next_version(self) -> str:
+        """One more than the greatest version that is a number."""
         numbers = [int(v.model_version) for v in self.versions if v.model_version.isdecimal()]
         return str(max(numbers, default=0) + 1)
 
@@ -99,6 +101,7 @@ def load_champion(spark: SparkSession, folder: str) -> RiskModel:
 
 
 def registered_last(versions: list[RiskModel]) -> RiskModel | None:
+    """The newest of the versions, whether or not it was promoted; None if there are none."""
     return max(versions, key=lambda v: (v.registered_at, v.model_version), default=None)
 
 

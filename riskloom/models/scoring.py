@@ -50,6 +50,7 @@ def with_margins(featured: DataFrame, **models: RiskModel) -> DataFrame:
 
 
 def probability_of(margin: Column, model: RiskModel) -> Column:
+    """The raw probability that a margin stands for under the model's link."""
     return sigmoid(margin) if model.link == LOGIT else clip(margin, 0.0, 1.0)
 
 

@@ -26,6 +26,7 @@ def is_counted() -> Column:
 
 
 def is_timed() -> Column:
+    """Whether the call has a finite latency that is not negative."""
     latency = F.col("latency_seconds")
     return (latency >= 0) & (latency < float("inf"))
 
@@ -36,6 +37,7 @@ def final_status() -> Column:
 
 
 def is_error() -> Column:
+    """Whether the call ended in a client error or a server error."""
     return final_status().between(400, 599)
 
 

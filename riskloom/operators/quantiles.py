@@ -1,4 +1,4 @@
-"""An exact median that never gathers a group's values in one place."""
+"""Exact quantiles that never gather a group's values in one place."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.operators.running import group_sum, running_sum, with_running
 from riskloom.staging import Counted
 
+QUARTILES = {"lower_quartile": 0.25, "median": 0.5, "upper_quartile": 0.75}
+
 
 def exact_median(source: Counted, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, the ``median`` of a column: for an even count the mean of the middle two."""
@@ -16,3 +18,36 @@ def exact_median(source: Counted, keys: Sequence[str], value: str) -> DataFrame:
     ranked = with_running(counts, keys, [value], so_far=running_sum(count), total=group_sum(count))
     middle = ranked.where((so_far >= half) & (so_far - count <= half))
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+
+
+def describe_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of distinct values and their ``records``: its range, quartiles, moments and mode.
+
+    A quartile is the least value that its share of the records does not exceed. Of equally common
+    values, the least is the mode.
+    """
+    value, records, total = F.col("value"), F.col("records"), F.col("total")
+    ranked = with_running(
+        counts,
+        keys,
+        [value],
+        so_far=running_sum(records),
+        total=group_sum(records),
+        value_sum=group_sum(records * value),
+    )
+    mean = F.col("value_sum") / total
+    quartiles = (
+        F.min(F.when(F.col("so_far") >= share * total, value)).alias(name)
+        for name, share in QUARTILES.items()
+    )
+    return ranked.groupBy(*keys).agg(
+        F.sum(records).alias("records"),
+        F.count("*").alias("distinct_values"),
+        F.min(value).alias("minimum"),
+        *quartiles,
+        F.max(value).alias("maximum"),
+        F.max(mean).alias("mean"),
+        F.sqrt(F.sum(records / total * (value - mean) ** 2)).alias("standard_deviation"),
+        F.max_by(value, F.struct(records, -value)).alias("mode"),
+        F.max(records / total).alias("mode_share"),
+    )

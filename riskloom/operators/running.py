@@ -34,14 +34,17 @@ class Measure(NamedTuple):
 
 
 def row_number() -> Measure:
+    """The row's place in its group, from 1."""
     return running_sum(F.lit(1))
 
 
 def running_sum(value: Column) -> Measure:
+    """The sum up to and including this row."""
     return Measure(value, F.sum)
 
 
 def running_max(value: Column) -> Measure:
+    """The greatest value up to and including this row."""
     return Measure(value, F.max)
 
 

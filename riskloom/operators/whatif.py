@@ -21,12 +21,16 @@ from riskloom.functions.scalars import (
 from riskloom.functions.validity import error_list, field_errors, valid_profile
 from riskloom.models.artifact import RiskModel
 from riskloom.models.scoring import with_served_risk
+from riskloom.operators.explanations import strongest_factors
 from riskloom.staging import fan_out_by
 
 DEFAULT_TARGET = 0.5
 TARGET_RANGE = (0.01, 0.99)
 NOTICE = "This is a statistical simulation, not medical advice. Discuss any change with a clinician."
 
+# The parts of an answer that are stored for its recipient, but left out of a job's result.
+ANSWER_DETAILS = ("new_profile", "notice", "errors")
+
 # The healthy readings that the search moves toward, each with the decimals it is reported in.
 HEALTHY_GOALS = {"blood_glucose_level": (99.0, 1), "hba1c_level": (5.6, 2), "bmi": (24.9, 2)}
 SEARCH_STEPS = 50
@@ -72,6 +76,26 @@ def scenarios(requests: DataFrame) -> DataFrame:
     return flat.distinct().withColumn("is_valid", is_valid)
 
 
+def answers(requests: DataFrame, model: RiskModel) -> DataFrame:
+    """One answer per distinct request: its ``new_profile`` and ``notice``, or else its ``errors``."""
+    asked = scenarios(requests)
+    answered = find_changes(asked.where("is_valid"), model).select(
+        "request_id",
+        F.when(F.isnull("proposed"), "search").otherwise("overrides").alias("handling"),
+        "original_probability",
+        "counterfactual_probability",
+        F.col("target").alias("target_threshold"),
+        "target_achieved",
+        *(value.alias(name) for name, value in describe_changes().items()),
+        checked_new_profile().alias("new_profile"),
+        F.lit(NOTICE).alias("notice"),
+    )
+    rejected = asked.where(~F.col("is_valid")).select(
+        "request_id", F.lit("rejected").alias("handling"), scenario_errors().alias("errors")
+    )
+    return answered.unionByName(rejected, allowMissingColumns=True)
+
+
 def scenario_errors() -> Column:
     """The (field_name, error_type) list of an invalid scenario."""
     target = F.when(~F.col("target").between(*TARGET_RANGE), "out_of_range")
@@ -84,7 +108,7 @@ def apply_proposals(valid: DataFrame, model: RiskModel) -> DataFrame:
     return _with_new_risk(_with_original(valid, model).withColumns(changed), model)
 
 
-def find_changes(valid: DataFrame, model: RiskModel) -> DataFrame:
+def find_changes(valid: DataFrame, model: RiskModel, key: str = "request_id") -> DataFrame:
     """Like `apply_proposals`, but a scenario that proposes nothing gets a change found for it.
 
     Step 0 quits smoking, and each later ``step`` moves the readings further toward their goals.
@@ -100,15 +124,30 @@ def find_changes(valid: DataFrame, model: RiskModel) -> DataFrame:
     searched = {field: _toward_goal(field) for field in HEALTHY_GOALS}
     searched["smoking_history"] = F.when(smokes, "former").otherwise(F.col("smoking_history"))
     changed = {f: F.when(is_proposal, _proposed(f)).otherwise(searched[f]) for f in MODIFIABLE_FIELDS}
-    originals = _with_original(fan_out_by(valid, "request_id"), model)
+    originals = _with_original(fan_out_by(valid, key), model)
     steps = originals.withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
     scored = _with_new_risk(steps.withColumns(changed), model)
 
     shortfall = F.when(F.col("target_achieved"), 0.0).otherwise(F.col("counterfactual_probability"))
-    place = F.row_number().over(Window.partitionBy("request_id").orderBy(shortfall, "step"))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(shortfall, "step"))
     return scored.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def action_plans(profiles: DataFrame, model: RiskModel, key: str, target: float) -> DataFrame:
+    """For each valid profile whose risk reaches the target: what raises it and what would lower it."""
+    if not TARGET_RANGE[0] <= target <= TARGET_RANGE[1]:
+        raise ValueError(f"The target must lie in {TARGET_RANGE[0]}..{TARGET_RANGE[1]}, got {target}")
+    at_risk = with_served_risk(profiles, model).where(F.col("served_risk") >= target)
+    no_proposal = F.when(F.lit(False), F.struct(*MODIFIABLE_FIELDS))
+    open_ended = at_risk.drop("served_risk").withColumns({"target": F.lit(target), "proposed": no_proposal})
+    changes = describe_changes()
+    plan = [key, "original_probability", "counterfactual_probability", "target_achieved", *changes]
+    planned = find_changes(open_ended, model, key).withColumns(changes).select(*plan, "original.*")
+    return strongest_factors(planned, model, plan).select(
+        *plan, F.col("top_increasing").alias("risk_factors"), F.lit(NOTICE).alias("notice")
+    )
+
+
 def describe_changes() -> dict[str, Column]:
     """What differs between a changed scenario's profile and its ``original``."""
     original = F.col("original")

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.domain import CATEGORIES, FLAGS, MEASUREMENTS, RECORD_FIELDS
+from riskloom.domain import CATEGORIES, FLAGS, MEASUREMENTS, OUTCOME, RECORD_FIELDS
 from riskloom.operators import audit
+from riskloom.operators.distributions import value_counts
+from riskloom.operators.quantiles import describe_values
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import Report
-from riskloom.sources.tables import read_checked_table, read_table
+from riskloom.sources.tables import read_checked_table, read_table, read_valid_records
 from riskloom.staging import store
 
 _REPORT_SECTIONS = {
@@ -20,9 +22,11 @@ _REPORT_SECTIONS = {
 
 
 def audit_cohort_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Audit the whole cohort for duplicates, infants, conflicts, sparse groups and class balance.
+    """Sum up in one row whether the cohort is fit to train on.
 
-    A wrong schema stops the job. The findings and the rules go to ``reports/audit``.
+    It counts invalid and repeated records, infants, contradictory outcomes, thinly represented groups
+    and the two classes. A wrong schema stops the job. The findings and the rules behind them go to
+    ``reports/audit``.
     """
     summary = store(audit.audit_summary(read_checked_table(spark, data_dir, "cohort")))
     (found,) = summary.collect()
@@ -42,25 +46,53 @@ def audit_cohort_report(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values in each cohort column; a column passes only without any."""
+    """Show where the cohort has gaps, since the models accept no missing value.
+
+    One row per column counts its nulls and NaNs. Blank text counts as a value.
+    """
     return audit.missing_values(read_table(spark, data_dir, "cohort"))
 
 
 def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the physiologically impossible values of each measurement and show the first three."""
+    """Find measurements that no patient can have, which point to unit or typing errors.
+
+    One row per measurement gives its bounds, how many values fall outside them, and the values of the
+    three earliest such records as examples.
+    """
     return audit.out_of_range_values(read_table(spark, data_dir, "cohort"))
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every category or flag value that is not permitted, with its frequency."""
+    """Find unknown categories and flags other than 0 or 1, so that their source can be traced.
+
+    One row per column and offending value gives its count and the first record that holds it. Text is
+    compared exactly, so another case or added padding is a value of its own.
+    """
     return audit.forbidden_values(read_table(spark, data_dir, "cohort"))
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the identical patient profiles that carry contradictory outcomes."""
+    """Find profiles that are recorded with different outcomes, which no model can tell apart.
+
+    One row per such profile counts its records by outcome. Incomplete profiles are left out.
+    """
     return audit.conflicting_profiles(read_table(spark, data_dir, "cohort"))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each gender, smoking and outcome value, with shares and class-balancing weights."""
+    """Show how the cohort divides by gender, smoking history and outcome.
+
+    One row per column and value gives its count and percentage. The two outcome classes also get the
+    weight that would give them equal say in training.
+    """
     return audit.category_shares(read_table(spark, data_dir, "cohort"))
+
+
+def measurement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the observed measurements for the data card, separately for each outcome.
+
+    One row per measurement and outcome gives the range, exact quartiles, mean and standard deviation
+    over all valid records. A large ``mode_share`` betrays a value that a form fills in by default.
+    """
+    counts = value_counts(read_valid_records(spark, data_dir), MEASUREMENTS, [OUTCOME])
+    return describe_values(counts, ["feature", OUTCOME])

@@ -7,6 +7,7 @@ from riskloom.plans.shared_sql import (
     PROFILE,
     PROFILE_FIELDS,
     RECORD_FIELDS,
+    VALID_RECORDS,
     nan_as_null,
     union_all,
 )
@@ -79,3 +80,17 @@ SELECT total_records, invalid_records,
     negatives / greatest(positives, 1) AS imbalance_ratio
 FROM counts
 """
+
+_READINGS = union_all(
+    f"SELECT '{field}' AS feature, diabetes, {field} AS x FROM {VALID_RECORDS}" for field in MEASUREMENTS
+)
+
+MEASUREMENT_PROFILE = f"""
+SELECT feature, diabetes, count(*) AS records, count(DISTINCT x) AS distinct_values, min(x) AS minimum,
+    quantile_disc(x, 0.25) AS lower_quartile, quantile_disc(x, 0.5) AS median,
+    quantile_disc(x, 0.75) AS upper_quartile, max(x) AS maximum, avg(x) AS mean,
+    stddev_pop(x) AS standard_deviation, first(x ORDER BY copies DESC, x) AS mode,
+    max(copies) / count(*) AS mode_share
+FROM (SELECT *, count(*) OVER (PARTITION BY feature, diabetes, x) AS copies FROM ({_READINGS}))
+GROUP BY feature, diabetes
+"""

@@ -1,4 +1,7 @@
-"""Comparing candidate models by their stored scores on held-out records."""
+"""Comparing candidate models by their stored scores on held-out records.
+
+Only usable scores count: those between 0 and 1 whose outcome is 0 or 1.
+"""
 
 from collections.abc import Sequence
 
@@ -23,7 +26,12 @@ from riskloom.staging import broadcast_if_small, store_counted
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute confusion counts, rates, ranking metrics and Brier score per model and split."""
+    """Measure how well each candidate classifies, ranks and estimates risk.
+
+    One row per model and split holds the confusion counts and rates at the decision threshold, the
+    exact average precision and ROC area, and the Brier score. Undefined rates are 0; the ranking
+    metrics are null unless both outcomes occur.
+    """
     return split_metrics(_scores(spark, data_dir), "score", "label").select(
         *MODEL_SPLIT,
         "n_rows",
@@ -41,7 +49,11 @@ def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ranking_metrics(
     spark: SparkSession, data_dir: str, max_roc_error: float = 0.002, max_pr_error: float = 0.01
 ) -> DataFrame:
-    """Estimate ranking metrics within guaranteed errors, without ordering all the scores."""
+    """Get average precision and ROC area from a histogram, when sorting all scores costs too much.
+
+    One row per model and split. Every score counts, and the two metrics are guaranteed to lie within
+    ``max_pr_error`` and ``max_roc_error`` of the exact ones.
+    """
     tallies = coarse_tally(_scores(spark, data_dir), MODEL_SPLIT, max_roc_error, max_pr_error)
     return classifier_metrics(tallies, MODEL_SPLIT).select(
         *MODEL_SPLIT, F.col("support").alias("n_rows"), "positives", "roc_auc", "pr_auc"
@@ -49,7 +61,11 @@ def approx_ranking_metrics(
 
 
 def leaderboard_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank candidates by validation average precision, and compare them with the baseline on test."""
+    """Order scored candidates from best to worst, and tell which of them match the baseline.
+
+    One row per model. Only validation scores decide the rank, so that the test split stays an
+    unbiased check against the logistic regression.
+    """
     metrics = split_metrics(_scores(spark, data_dir), "score", "label")
     models = metrics.groupBy("model_name").agg(
         pr_auc_on("val").alias("val_pr_auc"), pr_auc_on("test").alias("test_pr_auc")
@@ -69,12 +85,20 @@ def leaderboard_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every point of each model's ROC and precision-recall curves."""
+    """Trace what each possible threshold would catch and what it would flag in vain.
+
+    One row per model, split and distinct score is a point of both the ROC curve and the
+    precision-recall curve. No point is thinned out.
+    """
     return curve_points(tally(_scores(spark, data_dir), MODEL_SPLIT), MODEL_SPLIT)
 
 
 def recall_threshold_choice(spark: SparkSession, data_dir: str, min_recall: float = 0.88) -> DataFrame:
-    """Choose the highest threshold that meets the required recall on validation, and try it on test."""
+    """Set each model's threshold as high as the required recall allows, to spare false alarms.
+
+    The threshold is chosen on validation scores alone. One row per model shows it with its rates
+    there and on the test split.
+    """
     validation = tally(_scores(spark, data_dir, "val"), ["model_name"])
     chosen = store_counted(highest_threshold_with_recall(validation, ["model_name"], min_recall))
     flagged, positive = F.col("score") >= F.col("threshold"), F.col("label") == 1
@@ -91,13 +115,21 @@ def recall_threshold_choice(spark: SparkSession, data_dir: str, min_recall: floa
 
 
 def reliability_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin probabilities against outcomes, with the expected and maximum calibration errors."""
+    """Check whether predicted probabilities come true as often as they say.
+
+    One row per model, split and occupied tenth of the probability scale compares the mean score with
+    the observed rate. ``ece`` and ``mce`` are the weighted mean and the greatest of those gaps.
+    """
     bins = calibration.calibration_bins(_scores(spark, data_dir), MODEL_SPLIT, F.col("label"), F.lit(1))
     return calibration.with_calibration_errors(bins, MODEL_SPLIT)
 
 
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the points of each model's plotted calibration curve, whose bins are right-closed."""
+    """Pair mean predictions with observed rates, for drawing calibration plots.
+
+    One row per model, split and occupied tenth. Unlike in `reliability_bins`, a score on an edge
+    belongs to the lower bin.
+    """
     bins = calibration.calibration_bins(
         _scores(spark, data_dir), MODEL_SPLIT, F.col("label"), F.lit(1), right_closed=True
     )
@@ -105,7 +137,11 @@ def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a sigmoid calibration on validation scores, and show its effect on the test Brier score."""
+    """Correct each model's probabilities by Platt scaling, and show whether that helps.
+
+    Class weights inflate probabilities. One row per model gives the slope and intercept fitted on
+    validation scores, and the test Brier score before and after applying them.
+    """
     fits = calibration.fit_sigmoid(_scores(spark, data_dir, "val"), "model_name")
     score, label = F.col("score"), F.col("label")
     calibrated = _scores(spark, data_dir, "test").join(broadcast_if_small(fits), "model_name")
@@ -128,9 +164,10 @@ def fit_sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def fairness_slices(
     spark: SparkSession, data_dir: str, attributes: Sequence[str] = fairness.DEFAULT_ATTRIBUTES
 ) -> DataFrame:
-    """Measure each candidate's test performance in every slice, marking slices too small to trust.
+    """Measure each candidate within every group of patients, since an average can hide a weak one.
 
-    The attributes may be any profile fields and derived fields.
+    One row per model, attribute and value, on the test split. Slices of fewer than 30 rows are kept
+    but marked. The ``attributes`` may be any profile fields and derived fields.
     """
     values = fairness.attribute_values(attributes)
     patients = read_table(spark, data_dir, "cohort").withColumns(values).select("record_id", *values)
@@ -156,12 +193,19 @@ def fairness_slices(
 def fairness_disparity(
     spark: SparkSession, data_dir: str, attributes: Sequence[str] = fairness.DEFAULT_ATTRIBUTES
 ) -> DataFrame:
-    """Summarise each candidate's gaps in recall and false positives between its larger slices."""
+    """Reduce each candidate's slices to the gap between the best and the worst served.
+
+    One row per model and attribute gives differences and ratios of recall and of false positive rate.
+    Small slices are left out, and the gaps are null unless two remain.
+    """
     return fairness.disparities(fairness_slices(spark, data_dir, attributes), ["model_name"])
 
 
 def adjusted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn any model's raw probabilities into served risks, scores and tiers."""
+    """Show what patients would have been told if a candidate's probabilities had been served.
+
+    One row per usable score of a valid profile gives the served risk, its class, score and tier.
+    """
     scores = _scores(spark, data_dir).join(read_valid_profiles(spark, data_dir), "record_id")
     served = scores.select("record_id", "model_name", served_risk("score").alias("served_risk"))
     return served.withColumns(risk_outputs(F.col("served_risk")))

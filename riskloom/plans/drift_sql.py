@@ -126,3 +126,18 @@ SELECT batch AS file_id, feature, m AS sample_rows, statistic,
     p_value < 0.05 AS drifted
 FROM tests
 """
+
+_VERIFIED_OUTCOMES = """(
+    SELECT created_at, verified_diabetes_label AS diabetes
+    FROM assessment_history JOIN ground_truth_labels USING (assessment_id)
+    WHERE diabetes IN (0, 1) AND risk_probability BETWEEN 0 AND 1)"""
+
+WEEKLY_OUTCOME_DRIFT = f"""
+SELECT batch AS week_start, m AS labelled, new_rate AS positive_rate, jensen_shannon AS score,
+    score >= 0.1 AS drifted,
+    coalesce(abs(new_rate - old_rate) / nullif(sqrt(pooled * (1 - pooled) * (1 / n + 1 / m)), 0), 0)
+        AS z_statistic
+FROM (
+    SELECT *, (n * old_rate + m * new_rate) / (n + m) AS pooled
+    FROM {compared(_VERIFIED_OUTCOMES, _WEEK, ("diabetes",))})
+"""

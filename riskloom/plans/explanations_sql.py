@@ -64,6 +64,7 @@ def _attributions(profiles: str, key: str, model: str) -> str:
             + (SELECT sum(weight * centre) FROM players JOIN centres USING (input_no)) AS base_value
         FROM model)
     SELECT id AS {key}, input_no, feature, margin, probability, base_value,
+        x[input_no + 1] AS input_value, mean, scale,
         weight * (x[input_no + 1] - centre) + coalesce(payout, 0) AS phi
     FROM explained CROSS JOIN base CROSS JOIN players JOIN centres USING (input_no)
     LEFT JOIN from_trees USING (id, input_no))"""
@@ -76,6 +77,12 @@ SELECT feature, round(avg(abs(phi)), 9) AS mean_abs_attribution,
 FROM {_attributions(VALID_RECORDS, "record_id", CHAMPION)} GROUP BY feature, input_no
 """
 
+ATTRIBUTION_BY_VALUE = f"""
+SELECT feature, mean + scale * floor(2 * input_value) / 2 AS band_start, count(*) AS records,
+    avg(phi) AS mean_attribution, min(phi) AS min_attribution, max(phi) AS max_attribution
+FROM {_attributions(VALID_RECORDS, "record_id", CHAMPION)} GROUP BY ALL
+"""
+
 EXPLAIN_REQUESTS = f"""
 SELECT request_id, feature, round(phi, 4) AS attribution,
     CASE WHEN attribution > 0 THEN 'increases_risk' ELSE 'decreases_risk' END AS direction,

@@ -24,7 +24,11 @@ from riskloom.staging import concurrently, count_table, matching, store_counted
 
 
 def patient_history(spark: SparkSession, data_dir: str, patient_id: str | None = None) -> DataFrame:
-    """Build every patient's chronological record, or one patient's, with verified outcomes."""
+    """List each patient's assessments in order, with the outcomes verified since.
+
+    One row per assessment carries its visit number and the patient's total. With ``patient_id`` only
+    that patient's rows are read.
+    """
     history = _history(spark, data_dir)
     if patient_id is not None:
         history = history.where(F.col("patient_id") == patient_id)
@@ -33,7 +37,11 @@ def patient_history(spark: SparkSession, data_dir: str, patient_id: str | None =
 
 
 def history_page(spark: SparkSession, data_dir: str, offset: int = 0, limit: int = 100) -> DataFrame:
-    """Return one page of the newest assessments, with their labels and the total count."""
+    """Page through all assessments from the newest back, for a browsing screen.
+
+    After ``offset`` rows come up to ``limit`` rows, each with its place, any verified outcome and the
+    size of the whole history. Pages never overlap or leave gaps.
+    """
     page = newest_page(_history(spark, data_dir).drop("input_features"), offset, limit)
     labels = read_table(spark, data_dir, "ground_truth_labels").drop("patient_id")
     # A page has at most 500 rows, so the labels are scanned against it and never shuffled.
@@ -54,7 +62,11 @@ def history_page(spark: SparkSession, data_dir: str, offset: int = 0, limit: int
 
 
 def risk_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each patient's risk from visit to visit: changes, peaks and moves between tiers."""
+    """Show whether each patient's risk is rising or falling over their visits.
+
+    One row per assessment compares its score with the previous and the first, and gives the peak so
+    far and any change of tier.
+    """
     return follow_risk(count_table(_history(spark, data_dir))).select(
         "assessment_id",
         "patient_id",
@@ -69,7 +81,11 @@ def risk_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assessment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack every assessment's JSON inputs into typed columns, null where a field is unusable."""
+    """Make the stored JSON inputs queryable as typed columns.
+
+    One row per assessment. A field that is absent or not permitted is null, and the others are still
+    read.
+    """
     return with_json_profile(spread(_history(spark, data_dir)), "input_features").select(
         "assessment_id",
         *(value.alias(field) for field, value in permitted_fields().items()),
@@ -78,7 +94,11 @@ def assessment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_history_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore the whole history with the champion, and count the moves between risk tiers."""
+    """Preview how many past assessments would land in another tier under the champion.
+
+    One row per stored version, old tier and new tier counts the assessments and patients. The history
+    itself is not changed.
+    """
     profiles = with_valid_profile(spread(_history(spark, data_dir)), "input_features")
     scored = with_served_risk(profiles, load_champion(spark, data_dir))
     moves = scored.withColumn("new_score", risk_score(F.col("served_risk"))).groupBy(
@@ -97,9 +117,11 @@ def rescore_history_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge submitted outcomes into the labels: one per assessment, the newest winning.
+    """Bring the verified outcomes up to date with a feed of submissions and corrections.
 
-    The merged table is ``labels``; submissions that cannot be bound go to ``refused_labels``.
+    One row per labelled assessment holds its latest verification, and whether that was kept, updated
+    or inserted. The merged table is ``labels``; submissions that cannot be bound go to
+    ``refused_labels``. Merging the same feed again changes nothing.
     """
     output = output_folder(spark, output_dir)
     feedback, history = read_table(spark, data_dir, "label_feedback"), _history(spark, data_dir)
@@ -109,7 +131,11 @@ def label_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def rejected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the outcome submissions that cannot be bound to an assessment, each with its reason."""
+    """Explain why submitted outcomes were refused, so that clinics can send them again.
+
+    One row per distinct submission that names no assessment, has no label of 0 or 1, or names an
+    unknown assessment.
+    """
     feedback = read_table(spark, data_dir, "label_feedback").drop("notes")
     return refused_submissions(feedback, _history(spark, data_dir))
 
@@ -142,6 +168,7 @@ def label_table(output: Location, data_dir: str) -> KeyedTable:
 
 
 def refusal_table(output: Location) -> Table:
+    """The submissions that could not be bound to an assessment, each with its reason."""
     return Table(output / "refused_labels")
 
 

@@ -39,10 +39,13 @@ def prepare_training_splits(
     ratios: Sequence[float] = DEFAULT_RATIOS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Turn the cohort into stored train, validation and test matrices.
+    """Build the model-ready train, validation and test sets that all candidates share.
 
-    Invalid records go to ``invalid_records`` with their errors. The rest are deduplicated, split
-    by class and written to ``splits``, encoded by a ``preprocessor`` fitted on the train split.
+    Valid records are deduplicated and split by outcome, then encoded by a preprocessor that has seen
+    only the train split, so nothing held out leaks into a model. The result has each kept record's
+    split and inputs.
+
+    The job writes ``splits``, ``preprocessor`` and, with their errors, ``invalid_records``.
     """
     check_ratios(ratios)
     output = output_folder(spark, output_dir)
@@ -63,7 +66,11 @@ def stratified_split_summary(
     ratios: Sequence[float] = DEFAULT_RATIOS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Write an exact stratified split to ``split_records``, and count each split as stored."""
+    """Split the distinct valid records, and confirm that every split has the same outcome rate.
+
+    The records go to ``split_records``, one folder per split. One row per split is counted from those
+    files, so the figures describe what was really stored.
+    """
     table = Table(output_folder(spark, output_dir) / "split_records", partition_by=["split"])
     table.replace(split_distinct_records(read_valid_records(spark, data_dir), ratios, seed))
     return table.read().groupBy("split").agg(
@@ -74,27 +81,47 @@ def stratified_split_summary(
 
 
 def dedup_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop exact duplicate records, keeping the first, so that none can leak across splits."""
+    """Merge records that agree in all nine values, lest one be both trained and tested on.
+
+    One row per distinct record, valid or not, carries the lowest ``record_id`` and the number of
+    ``copies``.
+    """
     return deduplicate(read_table(spark, data_dir, "cohort"))
 
 
 def reference_sample(spark: SparkSession, data_dir: str, size: int = 3000, seed: int = 42) -> DataFrame:
-    """Draw a repeatable sample of exact size, as a drift baseline or an explanation background."""
+    """Pick ``size`` different valid records at random, as a compact stand-in for the cohort.
+
+    The same seed picks the same records however the table is laid out. They are numbered in random
+    order, so the first few are a fair sample too.
+    """
     return sample_without_replacement(count_table(read_valid_records(spark, data_dir)), size, seed)
 
 
 def bootstrap_batch(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 123) -> DataFrame:
-    """Resample the cohort with replacement into a batch that drift monitoring must not flag."""
+    """Draw valid records with replacement, to get a batch that is known not to have drifted.
+
+    One row per draw, of which there are ``size`` or as many as there are records. The same seed gives
+    the same draws however the table is laid out.
+    """
     return sample_with_replacement(count_table(read_valid_records(spark, data_dir)), size, seed)
 
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the five derived clinical features to every valid profile."""
+    """Extend every valid profile by the five derived fields that models read.
+
+    These are its age group, weight class, number of cardiovascular conditions, and the products of
+    glucose with HbA1c and of age with BMI.
+    """
     return with_features(read_valid_profiles(spark, data_dir))
 
 
 def preprocessor_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit scaling and category coding on all valid records, save them and list the inputs."""
+    """Learn how to scale and encode profiles from all valid records, and save the result.
+
+    One row per model input, in matrix order, gives its field, category, mean and scale. Saved as
+    ``preprocessor``, they let later data be encoded in exactly the same way.
+    """
     inputs = fit_preprocessor(with_features(read_valid_records(spark, data_dir)))
     save_preprocessor(inputs, output_folder(spark, output_dir))
     return small_table(
@@ -106,7 +133,11 @@ def preprocessor_fit(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode records with the champion's stored preprocessor, tolerating unseen categories."""
+    """Encode cohort records as the champion sees them, without fitting anything anew.
+
+    One row per record with permitted numbers holds its inputs. An unknown category sets none of its
+    field's indicators, and ``unseen_fields`` counts the fields where that happened.
+    """
     inputs = load_champion(spark, data_dir).inputs
     numbers_valid = all_of(in_domain(field) for field in PROFILE_FIELDS if field not in CATEGORIES)
     return with_features(read_table(spark, data_dir, "cohort").where(numbers_valid)).select(

@@ -23,7 +23,12 @@ def production_performance(
     model_version: str | None = None,
     threshold: float = DECISION_THRESHOLD,
 ) -> DataFrame:
-    """Measure served predictions against verified outcomes, per model version and overall."""
+    """Find out how right the served predictions were, now that outcomes are verified.
+
+    One row per model version and one for all of them; without any verified outcome a row says
+    ``insufficient_data``. ``model_version`` limits the job to one version, and a risk from
+    ``threshold`` on counts as a predicted case.
+    """
     if not 0 <= threshold <= 1:
         raise ValueError(f"The threshold must lie in 0..1, got {threshold}")
     history = read_table(spark, data_dir, "assessment_history")
@@ -60,7 +65,11 @@ def production_performance(
 
 
 def weekly_production_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track label coverage, label delay and prediction quality by week and model version."""
+    """Follow served quality week by week, together with how much evidence there is for it.
+
+    One row per week and model version. Outcomes arrive late, so ``coverage`` and
+    ``median_delay_days`` tell how far the metrics of recent weeks can be trusted.
+    """
     keys = ["week_start", "model_version"]
     history = read_table(spark, data_dir, "assessment_history")
     history = history.withColumn("week_start", utc_week("created_at"))
@@ -85,7 +94,11 @@ def weekly_production_performance(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def production_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit served predictions for recall gaps between genders and between age groups."""
+    """Check that served predictions miss cases no more often in one gender or age group.
+
+    One row per version, attribute and value, from assessments with a verified outcome. ``recall_gap``
+    compares the attribute's slices of at least 30 rows.
+    """
     labelled = _labelled(spark, data_dir, read_table(spark, data_dir, "assessment_history"))
     sliced = fairness.into_slices(
         with_valid_profile(labelled, "input_features"),

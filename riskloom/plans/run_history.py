@@ -17,9 +17,10 @@ from riskloom.sources.tables import read_table
 
 
 def model_info_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's promotion status, headline metrics and baseline.
+    """Tell for each earlier run whether its model was promoted, and how good it was.
 
-    The metrics come from the gate report if it has any, else from the comparison report.
+    One row per run. The metrics come from the gate report if it has any, else from the comparison
+    report. A damaged report counts as absent and does not stop the job.
     """
 
     def gives_any(metrics: Column) -> Column:
@@ -44,7 +45,10 @@ def model_info_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the nested leaderboards of all runs into one row per run, model and metric."""
+    """Unnest the leaderboards of earlier runs, so that any metric can be charted over time.
+
+    One row per run, leaderboard entry and metric that is present. Damaged reports give no rows.
+    """
     runs = with_comparison(read_table(spark, data_dir, "run_reports"))
     entries = runs.select("run_id", F.posexplode("comparison.leaderboard").alias("place", "entry"))
     paths = {**{name: name for name in METRICS}, **{n: f"confusion_matrix.{n}" for n in CONFUSION_COUNTS}}

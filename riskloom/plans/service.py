@@ -1,4 +1,7 @@
-"""The scoring service's dashboards, counters and telemetry, computed from its logs."""
+"""The scoring service's dashboards, counters and telemetry, computed from its logs.
+
+A request counts once however often it was logged, and scrapes of the metrics endpoint not at all.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +31,11 @@ _ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute per-minute throughput, error percentage and latency percentiles."""
+    """Show minute by minute how busy, reliable and fast the scoring service was.
+
+    One row per minute with traffic. Its latency percentiles are interpolated within the buckets of
+    `latency_buckets`.
+    """
     requests = counted_requests(
         _log(spark, data_dir),
         period_start("started_at", MINUTE).alias("minute_start"),
@@ -49,14 +56,20 @@ def service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count requests by method, endpoint and status code."""
+    """Show which endpoints are called and how the calls end.
+
+    One row per method, endpoint and status code. A call without a response counts as status 500.
+    """
     status = final_status().alias("status_code")
     requests = counted_requests(_log(spark, data_dir), "http_method", "endpoint", status)
     return requests.groupBy("http_method", "endpoint", "status_code").agg(F.count("*").alias("requests"))
 
 
 def errors_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the raised errors down by endpoint and error type."""
+    """Show which errors each endpoint raises, how often and since when.
+
+    One row per endpoint and error type, with its share of all that endpoint's requests.
+    """
     requests = counted_requests(_log(spark, data_dir), "endpoint", "error_type", "started_at")
     outcomes = requests.groupBy("endpoint", "error_type").agg(
         F.count("*").alias("errors"),
@@ -69,7 +82,11 @@ def errors_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the cumulative latency histogram of every hour."""
+    """Count each hour's requests that were answered within each latency bound.
+
+    Ten cumulative rows per hour, the last without a bound. Unlike percentiles they can be added up
+    over any period.
+    """
     hour = period_start("started_at", HOUR).alias("hour_start")
     timed = counted_requests(_log(spark, data_dir).where(is_timed()), hour, "latency_seconds")
     hours = timed.groupBy("hour_start").agg(
@@ -81,7 +98,11 @@ def latency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Estimate daily latency percentiles from raw timings, with a rank error of 1 / ``accuracy``."""
+    """Get daily latency percentiles that also see calls beyond the last histogram bound.
+
+    One row per day and method. Each percentile is a latency that occurred, and is off by at most 1 /
+    ``accuracy`` in rank.
+    """
     day = utc_day("started_at").alias("day_start")
     timed = counted_requests(_log(spark, data_dir).where(is_timed()), day, "http_method", "latency_seconds")
     estimates = F.percentile_approx("latency_seconds", list(PERCENTILES.values()), accuracy)
@@ -93,13 +114,20 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 
 def requests_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct the number of concurrent requests, with its peak in every minute."""
+    """Work out how many requests the service handled at once, for planning its capacity.
+
+    One row per minute in which a request started gives the number in flight at its start and at its
+    peak, calls from earlier minutes included.
+    """
     timed = _log(spark, data_dir).where(is_timed())
     return concurrency_by_minute(counted_requests(timed, "started_at", "latency_seconds"))
 
 
 def score_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the cumulative histogram of served risk scores for each model version."""
+    """Show how each model version spreads its served scores over the scale.
+
+    Eleven cumulative rows per version: one for every ten points, and one without a bound.
+    """
     versions = read_table(spark, data_dir, "assessment_history").groupBy("model_version").agg(
         cumulative_counts(F.col("risk_score"), SCORE_BOUNDS).alias("counts"),
         F.count("*").alias("total"),
@@ -113,10 +141,11 @@ def score_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_prediction_counters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the prediction counters by model version and tier from the history.
+    """Recount the predictions by version and tier, since a restart loses the live counters.
 
-    They replace ``prediction_counters`` rather than add to it, so restoring twice doubles nothing.
-    The champion has a counter for every tier, and takes the rows that name no version.
+    One row per version and tier replaces ``prediction_counters`` rather than adds to it, so restoring
+    twice doubles nothing. The champion has a counter for every tier, and takes the rows that name no
+    version.
     """
     champion = load_champion(spark, data_dir).model_version
     served = read_table(spark, data_dir, "assessment_history").select(
@@ -141,10 +170,11 @@ def restore_prediction_counters(
 
 
 def telemetry_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export one JSON line per served prediction, with its risk score, latency and payload.
+    """Hand each served prediction to external monitoring as a JSON line.
 
-    Events that ``telemetry`` does not hold yet are added to it, and all its events are returned.
-    The latency is in milliseconds, though the sink labels values up to 1 as seconds.
+    An event joins a timed call with the assessment that it stored. Events that ``telemetry`` does not
+    hold yet are added to it, and all its events are returned. The latency is in milliseconds, though
+    the sink labels values up to 1 as seconds.
     """
     log = _log(spark, data_dir).where(is_timed() & F.isnotnull("assessment_id"))
     calls = counted_requests(log, "assessment_id", (F.col("latency_seconds") * 1000).alias("latency"))

@@ -21,11 +21,13 @@ _REQUEST_COLUMNS = {"request_id": "bigint", "given_patient_id": "string", "predi
 
 
 def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate scoring requests, score them with the champion and store the assessments.
+    """Answer a batch of scoring requests with the champion, and store the assessments.
 
-    They are appended to ``assessment_history``, which starts as a copy of the input table and also
-    notes the request behind each new row. Rejected requests go to ``quarantine`` with their field
-    errors. A request that is already stored is answered from there and not stored again.
+    One row per distinct request is either rejected, or accepted with its risk, score, tier and ids.
+
+    Assessments are appended to ``assessment_history``, which starts as a copy of the input table and
+    also notes the request behind each new row. Rejected requests go to ``quarantine`` with their
+    field errors. A request that is already stored is answered from there and not stored again.
     """
     champion = load_champion(spark, data_dir)
     output = output_folder(spark, output_dir)
@@ -62,13 +64,21 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every field-level error of every rejected scoring request."""
+    """Tell callers everything that is wrong with their rejected requests, so one retry suffices.
+
+    One row per request and faulty field names the kind of error. A body that is not a JSON object
+    gives a single row.
+    """
     rejected = rejections(check_requests(_requests(spark, data_dir)))
     return rejected.select("request_id", F.inline("errors")).distinct()
 
 
 def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score requests with the point-based fallback rule, which needs no model."""
+    """Estimate risk from clinical bands alone, so that screening goes on without a model.
+
+    One row per distinct valid request gives the points that its readings add up to, with the class
+    and tier that follow.
+    """
     score = F.col("risk_score")
     valid = distinct_valid_requests(_requests(spark, data_dir))
     return valid.select("request_id", rule_points().alias("risk_score")).withColumns(
@@ -81,7 +91,10 @@ def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_display_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each request's fields into the labels and unit-formatted values shown to patients."""
+    """Word each request's profile for the patient, with readable labels and units.
+
+    One row per distinct valid request and profile field.
+    """
     shown = (
         struct_of(feature=field, display_label=display_label(field), display_value=display_value(field))
         for field in PROFILE_FIELDS

@@ -8,40 +8,31 @@ from riskloom.models.registry import load_champion
 from riskloom.operators import whatif
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import Table
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, read_valid_profiles
 
 _NEW_VALUES = ("bmi", "hba1c_level", "blood_glucose_level", "smoking_history")
 _RISKS = ("original_probability", "counterfactual_probability")
 
 
 def answer_whatif_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer every what-if request: apply its overrides, search for a change, or reject it.
+    """Tell patients how their risk would change, under their own proposal or one found for them.
 
-    ``whatif_answers`` also holds each full new profile with a notice that it is not medical
-    advice, and the field errors of rejected requests.
+    One row per distinct request gives its ``handling``, the risks before and after, and what changed.
+    Age, gender and diagnoses never change. ``whatif_answers`` also holds each full new profile with a
+    notice that it is not medical advice, and the field errors of rejected requests.
     """
-    scenarios = _scenarios(spark, data_dir)
-    changed = whatif.find_changes(scenarios.where("is_valid"), load_champion(spark, data_dir))
-    answered = changed.select(
-        "request_id",
-        F.when(F.isnull("proposed"), "search").otherwise("overrides").alias("handling"),
-        *_RISKS,
-        F.col("target").alias("target_threshold"),
-        "target_achieved",
-        *(value.alias(name) for name, value in whatif.describe_changes().items()),
-        whatif.checked_new_profile().alias("new_profile"),
-        F.lit(whatif.NOTICE).alias("notice"),
-    )
-    rejected = scenarios.where(~F.col("is_valid")).select(
-        "request_id", F.lit("rejected").alias("handling"), whatif.scenario_errors().alias("errors")
-    )
+    requests = read_table(spark, data_dir, "whatif_requests")
     answers = Table(output_folder(spark, output_dir) / "whatif_answers")
-    answers.replace(answered.unionByName(rejected, allowMissingColumns=True))
-    return answers.read().drop("new_profile", "notice", "errors")
+    answers.replace(whatif.answers(requests, load_champion(spark, data_dir)))
+    return answers.read().drop(*whatif.ANSWER_DETAILS)
 
 
 def whatif_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore patients under the changes they propose, applying only the modifiable fields."""
+    """Work out the risk that patients would have with the values that they propose.
+
+    One row per valid request with overrides. Only BMI, HbA1c, glucose and smoking can be changed;
+    other overrides are ignored.
+    """
     proposals = _scenarios(spark, data_dir).where("is_valid AND proposed IS NOT NULL")
     before, after = map(F.col, _RISKS)
     return whatif.apply_proposals(proposals, load_champion(spark, data_dir)).select(
@@ -54,14 +45,34 @@ def whatif_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counterfactual_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each patient's first step toward healthy readings that brings the risk below target."""
+    """Find how far a patient's readings must improve for the risk to fall below their target.
+
+    Smokers quit first; then raised readings move toward healthy values in up to 50 steps. One row per
+    valid request without overrides gives the first step that suffices, else the best one.
+    """
     open_ended = _scenarios(spark, data_dir).where("is_valid AND proposed IS NULL")
     found = whatif.find_changes(open_ended, load_champion(spark, data_dir))
     return found.select("request_id", "step", *_NEW_VALUES, *_RISKS, "target_achieved")
 
 
+def cohort_action_plans(
+    spark: SparkSession, data_dir: str, target: float = whatif.DEFAULT_TARGET
+) -> DataFrame:
+    """Prepare outreach: say for every patient at risk what raises it and what would lower it.
+
+    One row per valid cohort profile whose served risk is at least ``target`` holds its strongest
+    ``risk_factors`` and the change that `counterfactual_search` would find.
+    """
+    champion = load_champion(spark, data_dir)
+    return whatif.action_plans(read_valid_profiles(spark, data_dir), champion, "record_id", target)
+
+
 def sensitivity_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project the effect of proposed changes from fixed rates, as the fallback for rescoring."""
+    """Estimate the effect of a proposal from rules of thumb, for when it cannot be rescored.
+
+    One row per valid request with overrides. Each changed reading shifts the log-odds of the
+    patient's current score at a fixed rate.
+    """
     proposals = _scenarios(spark, data_dir).where("is_valid AND proposed IS NOT NULL")
     return whatif.project_linearly(proposals, load_champion(spark, data_dir)).select(
         "request_id", "base_probability", "projected_probability", "probability_delta"
@@ -69,7 +80,11 @@ def sensitivity_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def glucose_sweep_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit whether each patient's served risk rises smoothly over the whole glucose range."""
+    """Look for dips and leaps in served risk as glucose rises, which would puzzle a patient.
+
+    Each valid request is scored at every whole glucose value that is permitted. One row per request
+    counts the falls and jumps; they are reported and do not fail the job.
+    """
     patients = _scenarios(spark, data_dir).where("is_valid")
     return whatif.sweep_smoothness(patients, load_champion(spark, data_dir), "blood_glucose_level")
 

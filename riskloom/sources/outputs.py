@@ -31,6 +31,7 @@ class _Output:
         self.folder = folder
 
     def commits(self) -> list[int]:
+        """The numbers of the published commits, rising."""
         names = (name.partition("=") for name in self.folder.children())
         return sorted(int(number) for prefix, _, number in names if prefix == _COMMIT)
 
@@ -94,6 +95,7 @@ class Table(_Output):
         self._partition_by = list(partition_by)
 
     def replace(self, rows: DataFrame, commit: int | None = None) -> None:
+        """Make these the only rows of the table."""
         self._write(rows, commit, supersedes=True)
 
     def seed(self, rows: DataFrame) -> None:
@@ -102,6 +104,7 @@ class Table(_Output):
             self.replace(rows, commit=0)
 
     def append(self, rows: DataFrame, commit: int | None = None) -> None:
+        """Add the rows to those already there."""
         self._write(rows, commit, supersedes=False)
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
@@ -109,15 +112,19 @@ class Table(_Output):
         return rows.join(self.read().select(key), key, "left_anti") if self.exists() else rows
 
     def append_unseen(self, rows: DataFrame, key: str) -> None:
+        """Add the rows whose unique key is new, so that a rerun adds nothing."""
         self.append(self.unseen(rows, key))
 
     def read(self) -> DataFrame:
+        """The rows as they stand now; later commits do not change the returned frame."""
         return self._scan(self._live_commits()).drop(_COMMIT)
 
     def read_commit(self, commit: int) -> DataFrame:
+        """The rows that one commit wrote."""
         return self._scan([commit]).drop(_COMMIT)
 
     def read_before(self, commit: int) -> DataFrame:
+        """The rows of the commits before the given one that have not been superseded."""
         return self._scan(self._live_commits()).where(F.col(_COMMIT) < commit).drop(_COMMIT)
 
     def _write(self, rows: DataFrame, commit: int | None, supersedes: bool) -> None:
@@ -159,6 +166,7 @@ class KeyedTable(Table):
         self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
+        """Insert, replace or withdraw rows, of which there must be at most one per key."""
         live = self._live_commits() if self.exists() else []
         if len(live) < self._compact_after:
             self.append(rows, commit)

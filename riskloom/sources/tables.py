@@ -63,6 +63,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table under its declared schema; a column that the files lack reads as null."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -22,6 +22,7 @@ class Counted(NamedTuple):
     size: int
 
     def fits_one_task(self) -> bool:
+        """Whether the rows are few enough to be sorted in one task, or broadcast."""
         return self.size <= rows_per_task(self.rows.sparkSession)
 
     def derive(self, rows: DataFrame, growth: int = 1) -> "Counted":

@@ -18,7 +18,11 @@ def stream_request_rates(
     interval: str | None = None,
     lateness: str | None = None,
 ) -> DataFrame:
-    """Keep per-minute request and error rates by method and endpoint in ``request_rates``."""
+    """Feed a live chart of traffic and failures on every route of the service.
+
+    ``request_rates`` holds one row per minute, method and endpoint. A request counts once, in the
+    minute in which it started.
+    """
     output = output_folder(spark, output_dir)
     route = ["http_method", "endpoint"]
     log = read_stream(spark, data_dir, "request_log").where(is_counted())

@@ -19,7 +19,11 @@ def stream_tier_counts(
     interval: str | None = None,
     lateness: str | None = None,
 ) -> DataFrame:
-    """Keep per-minute prediction counts by model version and risk tier in ``tier_counts``."""
+    """Feed a live chart of how many patients each version places in each tier.
+
+    ``tier_counts`` holds one row per minute and model version. A late assessment counts in the minute
+    in which it was made.
+    """
     output = output_folder(spark, output_dir)
     served = bounded_by(read_stream(spark, data_dir, "assessment_history"), "created_at", lateness)
     by_tier = {f"{tier.lower()}_count": F.col("risk_category") == tier for tier in TIERS}
@@ -37,9 +41,11 @@ def stream_tier_counts(
 def stream_patient_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each patient's visit count, peak, and first and last assessment in ``patient_state``.
+    """Keep an up-to-date summary of every patient, so that nobody has to scan the history for it.
 
-    The state is a plain aggregate, so a shared id is combined in every task before the shuffle.
+    ``patient_state`` holds one row per patient with the visit count, the peak, and the first and last
+    assessment by time. The state is a plain aggregate, so a shared id is combined in every task
+    before the shuffle.
     """
     output = output_folder(spark, output_dir)
     served = read_stream(spark, data_dir, "assessment_history")
@@ -61,10 +67,11 @@ def stream_patient_state(
 def stream_patient_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Group each patient's assessments into ``sessions``, split by gaps of over 30 minutes.
+    """Merge assessments made in quick succession into sessions, which stand for real visits.
 
-    The table itself is the state. Spark's session windows close for good at the watermark,
-    whereas here an assessment of any age can still extend a session or join two.
+    ``sessions`` holds one row per session; a gap of over 30 minutes starts the next. The table itself
+    is the state. Spark's session windows close for good at the watermark, whereas here an assessment
+    of any age can still extend a session or join two.
     """
     output = output_folder(spark, output_dir)
     sessions = KeyedTable(output / "sessions", SESSION_KEY)

@@ -4,6 +4,9 @@ from riskloom.plans.drift_sql import compared
 from riskloom.plans.history_sql import MERGED_LABELS
 from riskloom.plans.service_sql import COUNTED_REQUESTS
 from riskloom.plans.shared_sql import PROFILE_FIELDS, VALID_REQUESTS
+from riskloom.plans.whatif_sql import ANSWER_WHATIF_REQUESTS
+
+STREAM_WHATIF_ANSWERS = ANSWER_WHATIF_REQUESTS
 
 STREAM_DEDUP_REQUESTS = "SELECT DISTINCT request_id, received_at, body FROM predict_requests"
 

@@ -13,9 +13,10 @@ from riskloom.streaming.runner import for_each_batch
 def stream_label_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep ``labels`` current from submissions and corrections; the rest go to ``refused_labels``.
+    """Apply outcome submissions and corrections to the labels as they arrive.
 
-    A merge gives the same tables in any order and however often, so the stream needs no state.
+    ``labels`` holds the latest verification of each assessment, and ``refused_labels`` what cannot be
+    bound. A merge gives the same tables in any order and however often, so the stream needs no state.
     """
     output = output_folder(spark, output_dir)
     labels = label_table(output, data_dir)

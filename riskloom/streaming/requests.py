@@ -1,4 +1,4 @@
-"""Jobs on the stream of scoring requests."""
+"""Jobs on the streams of scoring and what-if requests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.domain import PROFILE_FIELDS
 from riskloom.functions.periods import utc_day
 from riskloom.models.registry import load_champion
-from riskloom.operators import drift
+from riskloom.operators import drift, whatif
 from riskloom.operators.distributions import Comparison, value_counts
 from riskloom.operators.requests import assessments, check_requests, rejections
 from riskloom.sources.files import output_folder
@@ -24,7 +24,10 @@ def stream_dedup_requests(
     interval: str | None = None,
     lateness: str | None = None,
 ) -> DataFrame:
-    """Pass each scoring request on to ``requests`` exactly once, however often it is delivered."""
+    """Shield later jobs from the queue's redeliveries, however late they come.
+
+    ``requests`` gets one unchanged row per request id, valid or not.
+    """
     output = output_folder(spark, output_dir)
     table = Table(output / "requests")
     requests = _distinct_requests(spark, data_dir, lateness)
@@ -39,9 +42,10 @@ def stream_score_requests(
     interval: str | None = None,
     lateness: str | None = None,
 ) -> DataFrame:
-    """Score requests as they arrive, with the champion at the time the stream starts.
+    """Answer scoring requests as they arrive, with the champion at the time the stream starts.
 
-    Each request ends once in ``assessments`` or, with its field errors, in ``rejected_requests``.
+    Each request ends once in ``assessments``, which is returned, or with its field errors in
+    ``rejected_requests``.
     """
     champion = load_champion(spark, data_dir)
     output = output_folder(spark, output_dir)
@@ -70,6 +74,30 @@ def stream_score_requests(
     )
 
 
+def stream_whatif_answers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    lateness: str | None = None,
+) -> DataFrame:
+    """Answer what-if requests as they arrive, with the champion at the time the stream starts.
+
+    ``live_whatif_answers`` gets one row per request, the same that `answer_whatif_requests` would
+    give, so patients need not wait for a batch.
+    """
+    champion = load_champion(spark, data_dir)
+    output = output_folder(spark, output_dir)
+    answers = Table(output / "live_whatif_answers")
+
+    def write(batch: DataFrame, commit: int) -> None:
+        answers.append(whatif.answers(store(batch), champion), commit)
+
+    requests = _distinct_requests(spark, data_dir, lateness, "whatif_requests")
+    for_each_batch(requests, write, output / "checkpoints/live_whatif_answers", interval)
+    return answers.read().drop(*whatif.ANSWER_DETAILS)
+
+
 def stream_drift_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -77,10 +105,10 @@ def stream_drift_monitor(
     interval: str | None = None,
     lateness: str | None = None,
 ) -> DataFrame:
-    """Keep each day's distances to the cohort, and its drift alert, current in ``daily_drift``.
+    """Raise the drift alert on the day that incoming requests stop resembling the cohort.
 
-    A micro-batch adds its value counts to ``daily_value_counts``, and only the days that it
-    touches are scored again.
+    ``daily_drift`` holds one row per day and profile field. A micro-batch adds its value counts to
+    ``daily_value_counts``, and only the days that it touches are scored again.
     """
     output = output_folder(spark, output_dir)
     day = ["day_start"]
@@ -105,6 +133,7 @@ def stream_drift_monitor(
     return scores.read()
 
 
-def _distinct_requests(spark: SparkSession, data_dir: str, lateness: str | None) -> DataFrame:
-    requests = read_stream(spark, data_dir, "predict_requests")
-    return first_deliveries(requests, "request_id", "received_at", lateness)
+def _distinct_requests(
+    spark: SparkSession, data_dir: str, lateness: str | None, table: str = "predict_requests"
+) -> DataFrame:
+    return first_deliveries(read_stream(spark, data_dir, table), "request_id", "received_at", lateness)

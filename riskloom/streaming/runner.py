@@ -27,6 +27,7 @@ _STATE_SETTINGS = {
 
 
 def bounded_by(stream: DataFrame, event_time: str, lateness: str | None) -> DataFrame:
+    """The stream with a watermark if a lateness is given, else unchanged."""
     return stream.withWatermark(event_time, lateness) if lateness else stream
 
 

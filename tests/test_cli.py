@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from riskloom.catalog import JOBS
@@ -12,6 +14,11 @@ def test_every_job_is_a_command_with_a_description(capsys):
     assert all(name in listing and job.__doc__ for name, job in JOBS.items())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_options_reach_the_job_and_the_result_is_written_only_to_a_new_folder(spark, tiny_dir, output_dir):
     options = ["--data-dir", tiny_dir, "--ratios", "0.5", "0", "0.5", "--result", output_dir]
     assert main(["stratified_split_summary", *options]) == 0

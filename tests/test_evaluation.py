@@ -89,6 +89,13 @@ def test_the_sigmoid_fit_has_zero_gradient_and_ignores_test_rows(spark, tmp_path
     assert (fits["noisy"]["test_rows"], fits["noisy"]["brier_after"]) == (0, None)
 
 
+def test_more_models_than_can_be_broadcast_are_all_calibrated(spark, tmp_path, small_tasks):
+    pairs = [(0, 0.2), (1, 0.2), (0, 0.2), (1, 0.8), (1, 0.8), (0, 0.8)]
+    rows = [row for no in range(1200) for row in scores(f"model {no}", "val", pairs)]
+    fits = candidates.fit_sigmoid_calibration(spark, write_tables(tmp_path, scored_rows=rows)).collect()
+    assert [row["slope"] for row in fits] == pytest.approx([np.log(0.6 / 0.4) / np.log(4)] * 1200)
+
+
 def test_fairness_takes_any_attributes(spark, tiny_dir):
     slices = candidates.fairness_slices(spark, tiny_dir, ["hypertension", "bmi_category"])
     found = {tuple(row) for row in slices.select("attribute", "slice_value").collect()}

@@ -2,16 +2,29 @@ import json
 
 import pytest
 
+from riskloom.domain import PROFILE_FIELDS
 from riskloom.errors import ModelUnavailableError
 from riskloom.operators.whatif import NOTICE
+from riskloom.plans.explanations_sql import EXPLAIN_REQUESTS
 from riskloom.plans.serving import score_requests
 from riskloom.plans.serving_sql import ACCEPTED_ASSESSMENTS
-from riskloom.plans.whatif import answer_whatif_requests, glucose_sweep_audit
+from riskloom.plans.whatif import answer_whatif_requests, cohort_action_plans, glucose_sweep_audit
+from riskloom.plans.whatif_sql import ANSWER_WHATIF_REQUESTS
 from riskloom.sources.files import Location
 from riskloom.sources.outputs import Table
-from tests.comparison import assert_matches_sql, by_key, plan_of
+from tests.comparison import assert_matches_sql, assert_scalable_plan, by_key, plan_of, run_sql
 from tests.odd_rows import SICK
-from tests.tables import assessment, body, hba1c_model, profile, request, stored_rows, whatif, write_tables
+from tests.tables import (
+    assessment,
+    body,
+    hba1c_model,
+    profile,
+    record,
+    request,
+    stored_rows,
+    whatif,
+    write_tables,
+)
 
 
 def test_accepted_requests_get_the_champions_risk_and_unused_ids(spark, tiny_dir):
@@ -70,6 +83,33 @@ def test_whatif_answers_carry_the_new_profile_a_notice_or_errors(spark, tmp_path
     assert errors == {"age": "missing", "target_risk_threshold": "out_of_range"}
 
 
+def test_action_plans_agree_with_asking_for_each_patient(spark, tiny_dir, tmp_path):
+    stored = [{field: row[field] for field in PROFILE_FIELDS} for row in stored_rows(tiny_dir, "cohort")]
+    patients = list(enumerate([SICK, SICK, {**SICK, "age": None}, {**SICK, "gender": "male"}, *stored]))
+    data_dir = write_tables(
+        tmp_path,
+        cohort=[record(no, None, **patient) for no, patient in patients],
+        whatif_requests=[whatif(no, patient, target=0.4) for no, patient in patients],
+        predict_requests=[request(no, body(**patient)) for no, patient in patients],
+        model_versions=stored_rows(tiny_dir, "model_versions"),
+    )
+    plans = cohort_action_plans(spark, data_dir, target=0.4)
+    assert_scalable_plan(plans)
+    asked = f"""SELECT request_id AS record_id, * EXCLUDE (request_id, handling, target_threshold)
+        FROM ({ANSWER_WHATIF_REQUESTS}) WHERE original_probability >= 0.4"""
+    assert_matches_sql(plans.drop("risk_factors", "notice"), data_dir, asked)
+
+    explained = run_sql(data_dir, EXPLAIN_REQUESTS)
+    factors = by_key(plans, "record_id")
+    assert factors.keys() >= {0, 1}
+    for no, plan in factors.items():
+        own = {row["feature"]: row["attribution"] for row in explained if row["request_id"] == no}
+        strongest = sorted((value for value in own.values() if value > 0), reverse=True)[:5]
+        assert [own[name] for name in plan["risk_factors"] if own[name]] == strongest
+    with pytest.raises(ValueError, match="target"):
+        cohort_action_plans(spark, data_dir, target=0.0)
+
+
 def test_a_sweep_is_not_shuffled_after_it_fans_out(spark, tiny_dir):
     operators_top_down = plan_of(glucose_sweep_audit(spark, tiny_dir)).split("\n\n")[0]
     assert "Exchange" not in operators_top_down.partition("Generate")[0]

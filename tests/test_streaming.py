@@ -25,6 +25,7 @@ from tests.tables import assessment, at, call, request, stored_rows, write_table
 
 STREAMED_TABLES = {
     "stream_dedup_requests": ["predict_requests"],
+    "stream_whatif_answers": ["whatif_requests"],
     "stream_drift_monitor": ["predict_requests"],
     "stream_request_rates": ["request_log"],
     "stream_tier_counts": ["assessment_history"],
