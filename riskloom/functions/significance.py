@@ -9,10 +9,8 @@ from riskloom.functions.scalars import clip, first_match, sum_of
 
 MAX_DEGREES_OF_FREEDOM = 20
 
-# Beyond this statistic the tail is below 1e-15 for every supported degree of freedom, and up to
-# it this many terms bring the series to double precision.
+# Beyond this statistic the tail is below 1e-15 for every supported degree of freedom.
 _NEGLIGIBLE_CHI_SQUARE = 120.0
-_GAMMA_TERMS = 160
 _KOLMOGOROV_TERMS = range(1, 6)
 
 
@@ -35,11 +33,9 @@ def chi_square_tail(statistic: Column, degrees: Column) -> Column:
     """
     shape, x = degrees / 2.0, statistic / 2.0
     log_gammas = F.lit([math.lgamma(d / 2 + 1) for d in range(MAX_DEGREES_OF_FREEDOM + 1)])
-    series = F.aggregate(
-        F.sequence(F.lit(_GAMMA_TERMS), F.lit(1)),
-        F.lit(1.0),
-        lambda inner, k: 1.0 + inner * x / (shape + k),
-    )
+    # The terms fall off like a Poisson tail, and reach double precision eight deviations past x.
+    terms = F.sequence(F.ceil(x + 8 * F.sqrt(x) + 10), F.lit(1))
+    series = F.aggregate(terms, F.lit(1.0), lambda inner, k: 1.0 + inner * x / (shape + k))
     lower = F.exp(shape * F.log(x) - x - log_gammas[degrees.cast("int")]) * series
     return first_match(
         [

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.periods import MINUTE, period_start
+from riskloom.functions.periods import MINUTE, at_micros, period_start
 from riskloom.functions.scalars import holds
 from riskloom.sources.outputs import WITHDRAWN
 
@@ -33,6 +33,15 @@ def session_parts(assessments: DataFrame) -> DataFrame:
     return parts.withColumn("session_start", F.lit(None).cast("timestamp"))
 
 
+def within_reach(parts: DataFrame) -> Column:
+    """A filter for the stored sessions that end late enough for one of the new parts to extend them.
+
+    A session's end only ever moves forward, so the filter also keeps its later versions.
+    """
+    (earliest,) = parts.agg(F.min(F.unix_micros("first.created_at")) - SESSION_GAP).first()
+    return F.col("last.created_at") >= at_micros(earliest)
+
+
 def session_changes(parts: DataFrame) -> DataFrame:
     """Merge new `session_parts` and their patients' stored sessions, given together.
 

@@ -20,7 +20,7 @@ from riskloom.sources.files import Location, output_folder
 from riskloom.sources.json_documents import permitted_fields, with_json_profile, with_valid_profile
 from riskloom.sources.outputs import KeyedTable, Table
 from riskloom.sources.tables import read_table, spread
-from riskloom.staging import concurrently, count_table, matching, store_counted
+from riskloom.staging import concurrently, count_table, key_range, matching, store_counted
 
 
 def patient_history(spark: SparkSession, data_dir: str, patient_id: str | None = None) -> DataFrame:
@@ -144,13 +144,14 @@ def merge_feedback(feedback: DataFrame, history: DataFrame, labels: KeyedTable,
     """Apply submissions to both tables. Doing so again, in whole or in part, changes nothing.
 
     The history and the labels are first cut down to the assessments that the feed names, so a
-    small feed scans them without shuffling them.
+    small feed reads only their files in its range of ids, and shuffles none of them.
     """
     newest = store_counted(newest_submissions(feedback))
-    named = matching(history, newest, "assessment_id")
+    in_range = key_range(newest, "assessment_id")
+    named = matching(history.where(in_range), newest, "assessment_id")
 
     def update_labels() -> None:
-        changes = label_changes(newest.rows, labels.lookup(newest, "assessment_id"), named)
+        changes = label_changes(newest.rows, labels.lookup(newest, "assessment_id", within=in_range), named)
         numbered = with_new_ids(newest.derive(changes), "label_id", labels.read_unmerged(), ["assessment_id"])
         labels.upsert(numbered.select(*LABEL_COLUMNS))
 

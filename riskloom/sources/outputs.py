@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -128,9 +128,12 @@ class Table(_Output):
         return self._scan(self._live_commits()).where(F.col(_COMMIT) < commit).drop(_COMMIT)
 
     def _write(self, rows: DataFrame, commit: int | None, supersedes: bool) -> None:
+        """A commit notes the oldest one that it adds to, so readers open only the newest's note."""
+
         def write(staging: Location) -> None:
             rows.write.save(staging.path, self._format, partitionBy=self._partition_by)
-            description = {"supersedes": supersedes, "schema": rows.schema.jsonValue()}
+            adds_to = min(self._live_commits()) if self.exists() and not supersedes else None
+            description = {"adds_to": adds_to, "schema": rows.schema.jsonValue()}
             (staging / _DESCRIPTION).write_text(json.dumps(description))
 
         self._publish(write, commit)
@@ -139,12 +142,9 @@ class Table(_Output):
         return json.loads((self._commit_folder(commit) / _DESCRIPTION).read_text())
 
     def _live_commits(self) -> list[int]:
-        live = []
-        for commit in self._newest_first():
-            live.append(commit)
-            if self._description(commit)["supersedes"]:
-                break
-        return live
+        commits = self._newest_first()
+        oldest = self._description(commits[0])["adds_to"]
+        return commits[:1] if oldest is None else [commit for commit in commits if commit >= oldest]
 
     def _scan(self, commits: Sequence[int]) -> DataFrame:
         schema = StructType.fromJson(self._description(commits[0])["schema"]).add(_COMMIT, "long")
@@ -178,10 +178,14 @@ class KeyedTable(Table):
         live = self._live_commits()
         return self._merge(self._scan(live), len(live)).drop(WITHDRAWN)
 
-    def lookup(self, wanted: Counted, *key_columns: str) -> DataFrame:
-        """The rows that match a wanted row in some of the key's columns; only they are merged."""
+    def lookup(self, wanted: Counted, *key_columns: str, within: Column | None = None) -> DataFrame:
+        """The rows that match a wanted row in some of the key's columns; only they are merged.
+
+        ``within`` narrows the scan. If it keeps a row, it must keep all that replace that row.
+        """
         live = self._live_commits()
-        return self._merge(matching(self._scan(live), wanted, *key_columns), len(live)).drop(WITHDRAWN)
+        rows = self._scan(live) if within is None else self._scan(live).where(within)
+        return self._merge(matching(rows, wanted, *key_columns), len(live)).drop(WITHDRAWN)
 
     def read_unmerged(self) -> DataFrame:
         """The rows, replaced ones included, without the shuffle that picks each key's latest."""

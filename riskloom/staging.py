@@ -64,6 +64,15 @@ def matching(rows: DataFrame, wanted: Counted, *keys: str) -> DataFrame:
     return rows.join(broadcast_if_small(wanted), list(keys), "left_semi")
 
 
+def key_range(wanted: Counted, key: str) -> Column:
+    """A filter from the least to the greatest wanted number or date.
+
+    Tables grow in the order of such keys, so it lets Parquet skip most of what `matching` would read.
+    """
+    least, greatest = wanted.rows.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(least, greatest)
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that a later filter on them does not compute them again.
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import TIERS
-from riskloom.operators.sessions import SESSION_KEY, session_changes, session_parts, visit_summary
+from riskloom.operators.sessions import (
+    SESSION_KEY,
+    session_changes,
+    session_parts,
+    visit_summary,
+    within_reach,
+)
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import KeyedTable
 from riskloom.sources.tables import read_stream
@@ -80,7 +86,7 @@ def stream_patient_sessions(
         parts = session_parts(batch)
         if sessions.exists():
             new = store_counted(parts)
-            parts = new.rows.unionByName(sessions.lookup(new, "patient_id"))
+            parts = new.rows.unionByName(sessions.lookup(new, "patient_id", within=within_reach(new.rows)))
         sessions.upsert(session_changes(parts), commit)
 
     served = read_stream(spark, data_dir, "assessment_history")

@@ -13,7 +13,7 @@ from riskloom.sources.files import output_folder
 from riskloom.sources.json_documents import with_valid_profile
 from riskloom.sources.outputs import KeyedTable, Table
 from riskloom.sources.tables import read_stream, read_valid_records
-from riskloom.staging import concurrently, store, store_counted
+from riskloom.staging import concurrently, key_range, store, store_counted
 from riskloom.streaming.runner import first_deliveries, for_each_batch
 
 
@@ -121,7 +121,7 @@ def stream_drift_monitor(
         parts = value_counts(batch, PROFILE_FIELDS, day)
         if counts.exists():
             new = store_counted(parts)
-            parts = new.rows.unionByName(counts.lookup(new, *day))
+            parts = new.rows.unionByName(counts.lookup(new, *day, within=key_range(new, *day)))
         counts.upsert(parts.groupBy(*counted_by).agg(F.sum("records").alias("records")), commit)
         scored = drift.by_field_kind(Comparison(baseline, counts.read_commit(commit), day))
         alerts = drift.with_drift_share(scored, day).withColumnRenamed("dataset_drift", "alert")

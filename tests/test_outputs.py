@@ -8,7 +8,7 @@ from riskloom.errors import RiskloomError, SourceNotFoundError
 from riskloom.sources.files import Location, output_folder, shared_folder
 from riskloom.sources.outputs import WITHDRAWN, Document, KeyedTable, Table
 from riskloom.sources.tables import small_table
-from riskloom.staging import store_counted
+from riskloom.staging import key_range, store_counted
 from tests.comparison import plan_of
 
 
@@ -62,6 +62,16 @@ def test_looking_up_a_few_keys_filters_before_the_merge_shuffles(spark, output_d
     assert [tuple(row) for row in found.collect()] == [(7, 2)]
 
 
+def test_a_lookup_within_a_range_lets_parquet_skip_the_rest(spark, output_dir):
+    table = KeyedTable(Location(spark, output_dir), ["id"])
+    table.upsert(spark.range(100))
+    wanted, nothing = store_counted(spark.range(70, 75, 4)), store_counted(spark.range(0))
+    found = table.lookup(wanted, "id", within=key_range(wanted, "id"))
+    assert "GreaterThanOrEqual(id,70), LessThanOrEqual(id,74)" in plan_of(found)
+    assert sorted(row["id"] for row in found.collect()) == [70, 74]
+    assert table.lookup(nothing, "id", within=key_range(nothing, "id")).isEmpty()
+
+
 def test_the_newest_document_is_read(spark, output_dir):
     document = Document(Location(spark, output_dir))
     document.write({"text": "old"})

@@ -90,6 +90,15 @@ def test_a_late_assessment_joins_two_sessions(spark, tmp_path, output_dir):
     assert Table(Location(spark, output_dir) / "sessions").commits() == [1, 2, 3]
 
 
+def test_sessions_out_of_a_batchs_reach_stay_as_they_are(spark, tmp_path, output_dir):
+    for no, minute in enumerate([0, 60, 30, 90, 121, 500, 151]):
+        visit = assessment(no, "p", at(minutes=minute), risk_score=no)
+        data_dir = write_tables(tmp_path, assessment_history=[visit])
+    with settings(spark, {BYTES_PER_BATCH_SETTING: "1"}):
+        sessions = stream_patient_sessions(spark, data_dir, output_dir)
+    assert_matches_sql(sessions, data_dir, final_tables_sql.STREAM_PATIENT_SESSIONS)
+
+
 def test_a_lateness_limit_drops_only_what_comes_later(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, request_log=[call(1, at(days=10), 0.1)])
     stream_request_rates(spark, data_dir, output_dir, lateness="2 days")
