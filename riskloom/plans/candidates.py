@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.risk import risk_outputs, served_risk
+from riskloom.functions.risk import predicted_class, risk_outputs, served_risk
 from riskloom.functions.scalars import holds
 from riskloom.operators import calibration, fairness
 from riskloom.operators.leaderboard import MODEL_SPLIT, model_rank, pr_auc_on, split_metrics
@@ -169,10 +169,7 @@ def fairness_slices(
     One row per model, attribute and value, on the test split. Slices of fewer than 30 rows are kept
     but marked. The ``attributes`` may be any profile fields and derived fields.
     """
-    values = fairness.attribute_values(attributes)
-    patients = read_table(spark, data_dir, "cohort").withColumns(values).select("record_id", *values)
-    scores = _scores(spark, data_dir, "test").join(patients, "record_id", "left")
-    sliced = fairness.into_slices(scores, {name: F.col(name) for name in values})
+    sliced = _sliced_test_scores(spark, data_dir, attributes)
     keys = ["model_name", *fairness.SLICE]
     return fairness.slice_metrics(tally(sliced, keys), ["model_name"]).select(
         *keys,
@@ -198,7 +195,11 @@ def fairness_disparity(
     One row per model and attribute gives differences and ratios of recall and of false positive rate.
     Small slices are left out, and the gaps are null unless two remain.
     """
-    return fairness.disparities(fairness_slices(spark, data_dir, attributes), ["model_name"])
+    sliced = _sliced_test_scores(spark, data_dir, attributes)
+    # Rates depend only on the predicted class, so each slice shrinks to two tallies.
+    decided = sliced.withColumn("score", predicted_class(F.col("score")))
+    slices = fairness.slice_metrics(tally(decided, ["model_name", *fairness.SLICE]), ["model_name"])
+    return fairness.disparities(slices, ["model_name"])
 
 
 def adjusted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +212,13 @@ def adjusted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.withColumns(risk_outputs(F.col("served_risk")))
 
 
+def _sliced_test_scores(spark: SparkSession, data_dir: str, attributes: Sequence[str]) -> DataFrame:
+    values = fairness.attribute_values(attributes)
+    patients = read_table(spark, data_dir, "cohort").withColumns(values).select("record_id", *values)
+    scores = _scores(spark, data_dir, "test").join(patients, "record_id", "left")
+    return fairness.into_slices(scores, {name: F.col(name) for name in values})
+
+
 def _scores(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
     scores = usable_scores(read_table(spark, data_dir, "scored_rows"))
     return scores.where(F.col("split") == split) if split else scores
