@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from riskloom.functions.scalars import all_of, holds
-from riskloom.staging import Counted, rows_per_task, store_counted
+from riskloom.staging import Counted, rows_per_task, store_counted, task_count
 
 MAX_BLOCKS = 32_768
 
@@ -80,18 +80,46 @@ def with_running(
     result depends on which comes first. A plain DataFrame is stored first, to learn its size.
     """
     counted = source if isinstance(source, Counted) else store_counted(source)
+    if not counted.fits_one_task():
+        return with_running_in_blocks(counted.rows, counted, keys, order, **measures)
+    rows, order_names = _with_inputs(counted.rows, order, measures)
+    return _fold(rows, Window.partitionBy(*keys).orderBy(*order_names), measures).drop(*order_names)
+
+
+def with_running_in_blocks(
+    source: DataFrame,
+    outline: Counted,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    **measures: Measure,
+) -> DataFrame:
+    """Like `with_running`, for rows that are too wide to store or to sort by whole groups.
+
+    ``outline`` has the same rows with only the columns that the keys, order and measures read.
+    The blocks are planned from it, so that ``source`` is read and shuffled once.
+    """
+    keys = list(keys)
+    rows, order_names = _with_inputs(source, order, measures)
+    narrow, _ = _with_inputs(outline.rows, order, measures)
+    boundaries = _Boundaries(narrow, keys, order_names, outline.size)
+    cut_groups = boundaries.with_block(boundaries.cut_groups(narrow))
+    openings = _opening_rows(cut_groups, keys, order_names, measures).withColumn("_is_data", F.lit(False))
+    data = boundaries.with_block(rows).withColumn("_is_data", F.lit(True))
+    within_block = Window.partitionBy(*keys, "_block").orderBy("_is_data", *order_names)
+    folded = _fold(data.unionByName(openings, allowMissingColumns=True), within_block, measures)
+    return folded.where("_is_data").drop("_block", "_is_data", *order_names)
+
+
+def _with_inputs(
+    rows: DataFrame, order: Sequence[Column | str], measures: dict[str, Measure]
+) -> tuple[DataFrame, list[str]]:
+    """The rows with a column for each measure's value and each sort key, and the names of the latter."""
     order_columns = {
         f"_order_{no}": F.col(column) if isinstance(column, str) else column
         for no, column in enumerate(order)
     }
     values = {name: measure.value for name, measure in measures.items()}
-    rows = counted.rows.withColumns({**order_columns, **values})
-
-    if counted.fits_one_task():
-        rows = _fold(rows, Window.partitionBy(*keys).orderBy(*order_columns), measures)
-    else:
-        rows = _fold_in_blocks(rows, counted.size, list(keys), list(order_columns), measures)
-    return rows.drop(*order_columns)
+    return rows.withColumns({**order_columns, **values}), list(order_columns)
 
 
 def _fold(rows: DataFrame, window: WindowSpec, measures: dict[str, Measure]) -> DataFrame:
@@ -103,18 +131,6 @@ def _fold(rows: DataFrame, window: WindowSpec, measures: dict[str, Measure]) ->
     )
 
 
-def _fold_in_blocks(
-    rows: DataFrame, size: int, keys: list[str], order: list[str], measures: dict[str, Measure]
-) -> DataFrame:
-    boundaries = _Boundaries(rows, keys, order, size)
-    cut_groups = boundaries.with_block(boundaries.cut_groups(rows))
-    openings = _opening_rows(cut_groups, keys, order, measures).withColumn("_is_data", F.lit(False))
-    data = boundaries.with_block(rows).withColumn("_is_data", F.lit(True))
-    within_block = Window.partitionBy(*keys, "_block").orderBy("_is_data", *order)
-    folded = _fold(data.unionByName(openings, allowMissingColumns=True), within_block, measures)
-    return folded.where("_is_data").drop("_block", "_is_data")
-
-
 class _Boundaries:
     """A bounded sample of the rows' positions in the sort order.
 
@@ -124,8 +140,9 @@ class _Boundaries:
     def __init__(self, rows: DataFrame, keys: list[str], order: list[str], size: int):
         self._keys = keys
         self._position = F.struct(*keys, *order)
-        blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * size / rows_per_task(rows.sparkSession))
-        sample = rows.select(self._position.alias("position")).sample(min(1.0, blocks / size), seed=0)
+        tasks = max(size / rows_per_task(rows.sparkSession), task_count(rows.sparkSession))
+        blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * tasks)
+        sample = rows.select(self._position.alias("position")).sample(blocks / max(size, blocks), seed=0)
         rising = sample.orderBy("position").limit(2 * MAX_BLOCKS).select(F.to_json("position"))
         self._as_json = [position for (position,) in rising.collect()]
         self._type = ArrayType(sample.schema["position"].dataType)

@@ -35,13 +35,16 @@ class Location:
         statuses = self._fs.listStatus(self._path) if self.exists() else []
         return [status.getPath().getName() for status in statuses]
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         """Create this file; fail if it exists."""
         stream = self._fs.create(self._path, False)

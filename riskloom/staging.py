@@ -36,6 +36,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle should feed: as configured, and one for every core at least."""
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -98,6 +103,4 @@ def fan_out_by(rows: DataFrame, *key: str) -> DataFrame:
     The number of partitions is fixed, because adaptive execution would size them by their few
     bytes. Later grouping by the key then needs no shuffle of the multiplied rows.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+    return rows.repartition(task_count(rows.sparkSession), *key)
