@@ -10,8 +10,9 @@ import zstandard
 
 from riskloom.llm.license_templates import Template
 
-# Every wording has one of these, in any case.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "creative commons", "cc by", "cc-by", "cc0")
+# Every wording has one of these, in any case and with any punctuation between the words.
+CUES = ("licen", "copyright", "rights reserved", "public domain", "creative commons", "cc by", "cc 0")
+_CUE_PATTERNS = [(cue.split()[0].encode(), re.compile(cue.replace(" ", r"\W*+").encode())) for cue in CUES]
 
 # Words that never change what a wording means, spellings that mean the same, and words that always do.
 _FILLERS = frozenset("a an the of terms v version".split())
@@ -43,7 +44,7 @@ class _Dictionary:
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
         self.template = template
         self.words = [word for word, _, _ in _words(template.text)]
-        content = " ".join(self.words).encode()
+        content = _padded(" ".join(self.words))
         self.compressor = _compressor(zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT))
         self.full_saving = max(1, len(plain.compress(content)) - len(self.compressor.compress(content)))
 
@@ -78,10 +79,8 @@ class Matcher:
 
     def _regions(self, text: str) -> list[list[int]]:
         """The stretches of the text that are near enough to a cue to belong to a wording."""
-        folded = text.encode("ascii", "replace").lower().replace(b"\n", b" ")
-        present = [cue for cue in map(str.encode, CUES) if cue in folded]
         regions = []
-        for position in sorted(match.start() for cue in present for match in re.finditer(cue, folded)):
+        for position in cue_positions(text):
             if not regions or position - self._reach > regions[-1][1]:
                 regions.append([max(0, position - self._reach), 0])
             regions[-1][1] = position + self._reach
@@ -90,9 +89,9 @@ class Matcher:
     def _match_block(self, words: tuple[str, ...]) -> list[Finding]:
         """The best confirmed wording, and those before and after it, with their places in words."""
         content = " ".join(words)
-        if not any(cue in content for cue in (*CUES, "cc 0")):
+        if not any(cue in content for cue in CUES):
             return []
-        compared = (self._confirm(words, entry, saving) for entry, saving in self._rank(content.encode()))
+        compared = (self._confirm(words, entry, saving) for entry, saving in self._rank(_padded(content)))
         best = max(filter(None, compared), key=_agreement, default=None)
         if best is None:
             return []
@@ -127,6 +126,12 @@ class Matcher:
         return Finding(entry.template.license, entry.template.terms, first + start, first + end, saving, missing, added)
 
 
+def cue_positions(text: str) -> list[int]:
+    folded = text.encode("ascii", "replace").lower()
+    patterns = [pattern for opening, pattern in _CUE_PATTERNS if opening in folded]
+    return sorted(match.start() for pattern in patterns for match in pattern.finditer(folded))
+
+
 def _agreement(finding: Finding) -> int:
     return finding.end - finding.start - 2 * len(finding.added) - len(finding.missing)
 
@@ -138,5 +143,10 @@ def _words(text: str) -> Iterator[tuple[str, int, int]]:
             yield _SPELLINGS.get(word, word), *match.span()
 
 
+def _padded(words: str) -> bytes:
+    """The compressor looks for no matches in the last few bytes of a block or dictionary."""
+    return words.encode() + b"\n" * 32
+
+
 def _compressor(dictionary: zstandard.ZstdCompressionDict | None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=6, dict_data=dictionary, write_content_size=False, write_dict_id=False)

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from riskloom.functions.scalars import first_match
 from riskloom.llm.corpus import restore, set_aside, whole_text
-from riskloom.llm.kernels.licenses import CUES, Matcher
+from riskloom.llm.kernels.licenses import CUES, Matcher, cue_positions
 from riskloom.llm.license_templates import STANDARD_TEMPLATES, TERMS, Template
 
 _FINDINGS = pa.list_(
@@ -52,7 +52,7 @@ def scan_licenses(
     if not templates:
         raise ValueError("There must be a template")
     for template in templates:
-        if template.terms not in TERMS or not any(cue in template.text.lower() for cue in CUES):
+        if template.terms not in TERMS or not cue_positions(template.text):
             raise ValueError(f"A template of {template.license} needs terms from {TERMS} and a cue from {CUES}")
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))

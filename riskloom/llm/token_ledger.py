@@ -68,7 +68,8 @@ class TokenLedger:
             if not self._entries.exists():
                 return self._signed(_described(docs), self._tokenizer.count(F.col("text")))
             counts = self._recorded().select(_id(), "digest", F.col("n_tokens").alias("known")).distinct()
-            rows = _described(docs).select("*", _id()).join(broadcast_if_small(settle(counts)), ["id", "digest"], "left")
+            known = broadcast_if_small(settle(counts))
+            rows = _described(docs).select("*", _id()).join(known, ["id", "digest"], "left")
             fresh = self._tokenizer.count(F.when(F.isnull("known"), F.col("text")))
             return self._signed(rows, F.coalesce("known", fresh)).unionByName(_reversed(self._recorded()))
 
