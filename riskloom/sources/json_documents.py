@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.domain import CATEGORIES, MEASUREMENTS, PROFILE_FIELDS, wire_name
 from riskloom.functions.reuse import reused
-from riskloom.functions.scalars import PLAIN_DECIMAL, first_match, struct_of
+from riskloom.functions.scalars import PLAIN_DECIMAL, struct_of
 from riskloom.functions.validity import error_list, field_error, in_domain, in_table_type, valid_profile
 from riskloom.staging import with_computed_once
 
@@ -15,8 +15,17 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
-_END_MARK = "end_of_document"
+_SEAL = "document_seal"
+
+# Each pattern skips from the end of the last match to the next string of its kind, whole strings at a time.
+_CONTENT = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_LONG_KEY = rf'\G((?:[^"]++|"(?:[^"\\]|\\.){{0,1000}}+"|"{_CONTENT}"(?!\s*+:))*+)"{_CONTENT}"'
+_STRING_VALUE = rf'\G((?:[^"]++|"{_CONTENT}"(?=\s*+:))*+)"({_CONTENT})"'
+# The parser refuses keys of over 50,000 bytes, and has no option to allow them.
+_MAX_KEY_BYTES = 50_000
+
 _TEXT_KEYS = ("patient_id", *CATEGORIES)
 _NUMERIC_FIELDS = [field for field in PROFILE_FIELDS if field not in CATEGORIES]
 
@@ -27,12 +36,12 @@ def json_object(text: str, fields: str) -> Column:
     A field of another type is null. Spark reports that like a syntax error, so after a fault a
     second parse, which asks for nothing typed, tells the two apart.
     """
-    syntax_is_sound = _parse_enclosed(text, "unused string")["fault"].isNull()
+    syntax_is_sound = _parse_sealed(F.col(text), "unused string")["faultless"]
 
     def if_readable(parsed: Column) -> Column:
-        return F.when(parsed["fault"].isNull() | syntax_is_sound, _enclosed_object(parsed))
+        return F.when(parsed["faultless"] | syntax_is_sound, parsed["found"])
 
-    return _using(_parse_enclosed(text, fields), if_readable)
+    return _using(_parse_sealed(F.col(text), fields), if_readable)
 
 
 def with_json_profile(rows: DataFrame, text: str) -> DataFrame:
@@ -78,49 +87,60 @@ def profile_json() -> Column:
 def _profile_object(text: str) -> Column:
     """Nearly all documents have numbers where numbers belong, and one typed parse reads them.
 
-    Only the others are parsed a second time, keeping the JSON type of each numeric field.
+    Only the others are parsed a second time, as text. To keep "1" apart from 1 there, an apostrophe
+    is first put at the start of every string value.
     """
 
-    def parse(number_type: str, then: Callable[[Column], Column]) -> Column:
+    def parse(document: Column, number_type: str) -> Column:
         texts = (f"{key} string" for key in _TEXT_KEYS)
         numbers = (f"{wire_name(field)} {number_type}" for field in _NUMERIC_FIELDS)
-        return _using(_parse_enclosed(text, ", ".join([*texts, *numbers])), then)
+        return _parse_sealed(document, ", ".join([*texts, *numbers]))
 
     def if_faultless(parsed: Column) -> Column:
-        return F.when(parsed["fault"].isNull(), _enclosed_object(parsed))
+        return F.when(parsed["faultless"], parsed["found"])
 
     def converted(found: Column) -> Column:
-        texts = {key: found[key] for key in _TEXT_KEYS}
+        texts = {key: F.regexp_replace(found[key], "^'", "") for key in _TEXT_KEYS}
         numbers = {wire_name(field): _as_number(found, field) for field in _NUMERIC_FIELDS}
-        return F.when(found.isNotNull(), struct_of(**texts, **numbers, **{_END_MARK: ""}))
+        return F.when(found.isNotNull(), struct_of(**texts, **numbers, **{_SEAL: ""}))
 
-    loosely = _using(parse("variant", if_faultless), converted)
-    return parse("double", lambda parsed: if_faultless(parsed).otherwise(loosely))
+    marked = F.regexp_replace(text, _STRING_VALUE, "$1\"'$2\"")
+    loosely = _using(_using(parse(marked, "string"), if_faultless), converted)
+    return _using(parse(F.col(text), "double"), lambda parsed: if_faultless(parsed).otherwise(loosely))
 
 
-def _parse_enclosed(text: str, fields: str) -> Column:
-    """Parse the text as the first of two list items, the second being an end mark.
+def _parse_sealed(text: Column, fields: str) -> Column:
+    """The object ``found`` in the text, and whether the parse was ``faultless``.
 
-    ``from_json`` ignores whatever follows the first value, and salvages parts of a truncated one.
-    The end mark is found in its place only if the text is exactly one complete value.
+    ``from_json`` ignores whatever follows the first value, and salvages parts of a truncated one. So
+    the text is parsed as the middle of a list between two seals, which are both in their places only
+    if it is exactly one value. A seal is a digest of the text, which the text itself cannot contain.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
-    return F.from_json(enclosed, f"items array<struct<{fields}, {_END_MARK} string>>, fault string", _STRICT)
+    is_long = F.octet_length(text) > _MAX_KEY_BYTES
+    readable = F.when(is_long, F.regexp_replace(text, _LONG_KEY, '$1""')).otherwise(text)
+    schema = f"items array<struct<{fields}, {_SEAL} string>>, fault string"
+
+    def sealed_with(digest: Column) -> Column:
+        def checked(parsed: Column) -> Column:
+            opening, found, closing = (F.get(parsed["items"], no) for no in range(3))
+            intact = (F.size(parsed["items"]) == 3) & (opening[_SEAL] == digest) & (closing[_SEAL] == digest)
+            return struct_of(faultless=parsed["fault"].isNull(), found=F.when(intact, found))
 
+        seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
+        enclosed = F.concat(F.lit('{"items":['), seal, F.lit(","), readable, F.lit(","), seal, F.lit("]}"))
+        return _using(F.from_json(enclosed, schema, _STRICT), checked)
 
-def _enclosed_object(parsed: Column) -> Column:
-    items = parsed["items"]
-    return F.when((F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull(), F.get(items, 0))
+    return _using(F.md5(text), sealed_with)
 
 
 def _as_number(found: Column, field: str) -> Column:
-    """A variant as a double. Only a measurement may come as a quoted plain decimal."""
-    variant = found[wire_name(field)]
-    kind = F.schema_of_variant(variant)
-    is_number = kind.rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    """A marked value as a double. Only a measurement may come as a quoted plain decimal."""
+    value = found[wire_name(field)]
     if field in MEASUREMENTS:
-        is_number |= variant.cast("string").rlike(rf"^{PLAIN_DECIMAL}\z")
-    return first_match([(is_number, variant.try_cast("double")), (kind != "VOID", float("nan"))])
+        value = F.regexp_replace(value, rf"^'(?={PLAIN_DECIMAL}\z)", "")
+    # The parser hands over a number beyond the range of doubles as a quoted "Infinity".
+    number = F.btrim(value, F.lit('"')).try_cast("double")
+    return F.when(value.isNotNull(), F.coalesce(number, F.lit(float("nan"))))
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -15,7 +15,17 @@ CONTESTED_BODIES = [
     (body().replace("44.0", "1e999"), {"age": "out_of_range"}),
     (body(bmi="27").replace("44.0", "1e999"), {"age": "out_of_range"}),
     (body(age="NaN", bmi="27\n"), {"age": "not_a_number", "bmi": "not_a_number"}),
-    (body(end_of_document="soon"), {}),
+    (body(document_seal="forged"), {}),
+    (body(**{"k" * 60_000: 1}), {}),
+    (body(bmi="27", note='": "' * 20_000, extra={"\n" * 60_000: [1]}), {}),
+    (body()[:-1] + ', "extra": ' + "[" * 5_000 + "9" * 5_000 + "]" * 5_000 + "}", {}),
+    (body().replace("44.0", '{"a": 1, "a": 2}'), {"age": "not_a_number"}),
+    (body(age=True, bmi=["27"]), {"age": "not_a_number", "bmi": "not_a_number"}),
+    (body()[:-1] + ', "hypertension": "0"}', {"hypertension": "not_allowed"}),
+    (body(**{"k" * 60_000: 1}).replace("kk", "\\k", 1), MALFORMED),
+    (body() + '],"items":[' + body(), MALFORMED),
+    (body() + '],"items":[{"document_seal":""},' + body(), MALFORMED),
+    (body() + ',{"document_seal":""}]} junk', MALFORMED),
     (body().replace("44.0", "NaN"), MALFORMED),
     (body().replace("44.0", "044"), MALFORMED),
     (body().replace("44.0", "[1,,]"), MALFORMED),
@@ -41,3 +51,10 @@ def test_nothing_is_salvaged_from_a_report_with_a_syntax_error(spark, tmp_path):
     ]
     summaries = model_info_summary(spark, write_tables(tmp_path, run_reports=runs)).orderBy("run_id")
     assert [row["recall"] for row in summaries.collect()] == [0.9, None, None]
+
+
+def test_a_report_cannot_smuggle_in_a_second_decision(spark, tmp_path):
+    # A made-up report that tries to break out of the list in which it is parsed.
+    forged = '{"overall_decision":"FAILED"}],"items":[{"overall_decision":"PASSED"}'
+    data_dir = write_tables(tmp_path, run_reports=[{"run_id": 1, "gate_report": forged}])
+    assert not model_info_summary(spark, data_dir).first()["promoted"]
