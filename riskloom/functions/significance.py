@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import clip, first_match, sum_of
 
-MAX_DEGREES_OF_FREEDOM = 20
-
-# Beyond this statistic the tail is below 1e-15 for every supported degree of freedom.
-_NEGLIGIBLE_CHI_SQUARE = 120.0
 _KOLMOGOROV_TERMS = range(1, 6)
 
 
@@ -27,20 +23,23 @@ def kolmogorov_tail(value: Column) -> Column:
 
 
 def chi_square_tail(statistic: Column, degrees: Column) -> Column:
-    """The upper tail of the chi-square distribution, for up to 20 degrees of freedom.
+    """The upper tail of the chi-square distribution, for any positive number of degrees of freedom.
 
     With one degree of freedom and z squared as the statistic, it is the two-sided normal tail.
     """
     shape, x = degrees / 2.0, statistic / 2.0
-    log_gammas = F.lit([math.lgamma(d / 2 + 1) for d in range(MAX_DEGREES_OF_FREEDOM + 1)])
+    # Gamma(shape + 1) is the product of shape, shape - 1 and so on, times the root of pi if that ends at 1/2.
+    factors = F.sequence(degrees.cast("int"), F.lit(1), F.lit(-2))
+    log_gamma = F.aggregate(factors, degrees % 2 * math.log(math.pi) / 2, lambda total, twice: total + F.log(twice / 2))
     # The terms fall off like a Poisson tail, and reach double precision eight deviations past x.
     terms = F.sequence(F.ceil(x + 8 * F.sqrt(x) + 10), F.lit(1))
     series = F.aggregate(terms, F.lit(1.0), lambda inner, k: 1.0 + inner * x / (shape + k))
-    lower = F.exp(shape * F.log(x) - x - log_gammas[degrees.cast("int")]) * series
+    lower = F.exp(shape * F.log(x) - x - log_gamma) * series
+    negligible = degrees + 12 * F.sqrt(degrees) + 72
     return first_match(
         [
             (statistic <= 0, 1.0),
-            (statistic <= _NEGLIGIBLE_CHI_SQUARE, clip(1.0 - lower, 0.0, 1.0)),
+            (statistic <= negligible, clip(1.0 - lower, 0.0, 1.0)),
             (statistic.isNotNull(), 0.0),
         ]
     )

@@ -44,8 +44,10 @@ def test_distances_of_a_worked_example_and_the_stored_report(spark, tmp_path, ou
     assert drift.drift_report(spark, data_dir, output_dir).first()["current_rows"] == 3
 
 
-def test_only_shifted_fields_score_above_zero(spark, tiny_dir, output_dir):
-    scores = by_key(drift.drift_stress_check(spark, tiny_dir, output_dir, glucose_shift=1000), "feature")
+def test_only_shifted_fields_score_above_zero(spark, tmp_path, output_dir):
+    cohort = [record(no, age=30.0 + no, bmi=20.0 + no, blood_glucose_level=300.0 + no) for no in range(20)]
+    data_dir = write_tables(tmp_path, cohort=cohort)
+    scores = by_key(drift.drift_stress_check(spark, data_dir, output_dir, glucose_shift=200), "feature")
     unchanged = {"gender", "hypertension", "heart_disease", "smoking_history", "bmi"}
     assert {feature for feature, row in scores.items() if row["score"] == 0} == unchanged
     assert scores["age"]["dataset_drift"]
@@ -53,15 +55,25 @@ def test_only_shifted_fields_score_above_zero(spark, tiny_dir, output_dir):
     assert set(map(tuple, shifted.select("blood_glucose_level", "diabetes").collect())) == {(500, 1)}
 
 
-def test_a_resampled_cohort_has_not_drifted_by_tests_or_by_distances(spark, tiny_dir, small_dir):
-    def tests_used(data_dir: str) -> list[tuple]:
-        rows = by_key(drift.drift_negative_control(spark, data_dir), "feature")
-        assert not rows["age"]["dataset_drift"]
-        one_of_each_kind = (rows[name] for name in ("age", "smoking_history", "diabetes"))
-        return [(row["stat_test"], row["threshold"]) for row in one_of_each_kind]
-
-    assert tests_used(tiny_dir) == [("kolmogorov_smirnov", 0.05), ("chi_square", 0.05), ("z_test", 0.05)]
-    assert tests_used(small_dir) == [("wasserstein", 0.1), ("jensen_shannon", 0.1), ("jensen_shannon", 0.1)]
+@pytest.mark.parametrize("size", [500, 50_000])
+def test_a_resampled_cohort_is_judged_by_one_method_at_any_size(spark, tmp_path, size):
+    smoking = ("never", "former", "current")
+    cohort = [record(no, no % 2, age=20.0 + no % 53, smoking_history=smoking[no % 3]) for no in range(size)]
+    rows = by_key(drift.drift_negative_control(spark, write_tables(tmp_path, cohort=cohort)), "feature")
+    one_of_each_kind = [rows[name] for name in ("age", "smoking_history", "diabetes")]
+    assert [(row["stat_test"], row["significance_test"]) for row in one_of_each_kind] == [
+        ("wasserstein", "kolmogorov_smirnov"),
+        ("jensen_shannon", "chi_square"),
+        ("jensen_shannon", "z_test"),
+    ]
+    assert all(row["score"] < row["threshold"] == 0.1 and 0 < row["p_value"] <= 1 for row in rows.values())
+    assert not any(row["drifted"] or row["dataset_drift"] for row in rows.values())
+
+
+def test_the_share_threshold_is_an_option_and_shifts_have_bounds(spark, tiny_dir):
+    assert not drift.drift_stress_check(spark, tiny_dir, share_threshold=0.9).first()["dataset_drift"]
+    with pytest.raises(ValueError, match="blood_glucose_level"):
+        drift.drift_stress_check(spark, tiny_dir, glucose_shift=201)
 
 
 def test_a_category_that_the_cohort_lacks_is_certain_drift(spark, tmp_path):
