@@ -91,11 +91,21 @@ def score_with_each(
     return with_margins(featured, **margins).select(featured["*"], F.inline(F.array(*scores)))
 
 
-def on_batches(kernel: Callable[[np.ndarray], pa.Array], result_type: str, inputs: Sequence[str]) -> Column:
-    """Run a kernel on Arrow batches of the given SQL expressions, received as one matrix."""
-
-    def apply(*columns: pa.Array) -> pa.Array:
-        return kernel(np.stack([column.to_numpy(zero_copy_only=False) for column in columns]))
+def on_batches(
+    kernel: Callable[[np.ndarray], pa.Array], result_type: str, inputs: Sequence[str], records: int = 1
+) -> Column:
+    """Run a kernel on the given SQL expressions, as matrices of at least ``records`` where a task has so many."""
+
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        pending = []
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else [batch]
+            pending.append(np.stack([column.to_numpy(zero_copy_only=False) for column in columns]))
+            if sum(matrix.shape[1] for matrix in pending) >= records:
+                yield kernel(np.hstack(pending))
+                pending = []
+        if pending:
+            yield kernel(np.hstack(pending))
 
     return F.arrow_udf(apply, result_type)(*map(F.expr, inputs))
 

@@ -1,15 +1,20 @@
-"""Numpy routines that tasks run on one Arrow batch of model inputs.
+"""Numpy routines that tasks run on batches of model inputs.
 
 The module imports nothing else from the package, so it travels to executors with the task.
 Input matrices have one row per model input and one column per record.
 """
 
-from math import comb, prod
+from functools import partial
+from math import comb
 from typing import NamedTuple
 
 import numpy as np
 
-_ORDERINGS = np.array([[comb(a + b, a) for b in range(32)] for a in range(32)])
+_ORDERINGS = np.array([[comb(a + b, a) for b in range(32)] for a in range(32)], float)
+# Records that a group of neighbouring leaves cannot tell apart are explained once for that group.
+_GROUP_SIZES = (24, 6)
+# Indices here are always in range, and this mode skips the check, which would double the time.
+_take = partial(np.ndarray.take, mode="wrap")
 
 
 class Forest(NamedTuple):
@@ -23,109 +28,139 @@ class Forest(NamedTuple):
     leaf_value: np.ndarray
 
 
-class CellTable(NamedTuple):
-    """One tree's Shapley values, by input and by cell of the grid that its thresholds cut."""
+class Leaves(NamedTuple):
+    """What explaining needs of the leaves that have a value, in depth-first order.
 
-    thresholds: dict[int, list[float]]
-    values: np.ndarray
+    An input's *rank* is the number of its thresholds up to its value. A leaf has a slot for each input
+    on its path, which a record *misses* unless its rank lies from ``low`` to ``high``. The background
+    is reduced to its distinct ``patterns`` of misses, as bits, weighted by their share and the leaf's value.
+    """
+
+    width: np.ndarray
+    input_no: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    patterns: np.ndarray | None = None
+    weight: np.ndarray | None = None
 
 
 def leaf_sums(forest: Forest, inputs: np.ndarray) -> np.ndarray:
     """For each record, the sum of the leaves that it reaches."""
-    records = np.arange(inputs.shape[1])
-    total = np.zeros(len(records))
+    count = inputs.shape[1]
+    records, first_value = np.arange(count), forest.input_no * count
+    children, total = np.column_stack((forest.above, forest.below)), np.zeros(count)
     for root in forest.roots:
-        node, parent = np.full(len(records), root), None
+        node, parent = np.full(count, root), None
         while not np.array_equal(node, parent):
-            is_below = inputs[forest.input_no[node], records] < forest.threshold[node]
-            node, parent = np.where(is_below, forest.below[node], forest.above[node]), node
-        total += forest.leaf_value[node]
+            is_below = _take(inputs, _take(first_value, node) + records) < _take(forest.threshold, node)
+            node, parent = _take(children, node + node + is_below), node
+        total += forest.leaf_value.take(node)
     return total
 
 
-def shapley_values(forest: Forest, inputs: np.ndarray, background: np.ndarray) -> np.ndarray:
-    """The exact Shapley value of every input for every record, against the background records.
-
-    Each leaf is a game of its own, which depends only on which of the inputs along its path send a
-    record elsewhere. Those *misses* are tracked as bits while walking down each tree.
-    """
-    count = inputs.shape[1]
-    everyone = np.hstack([inputs, background])
-    values = np.zeros(inputs.shape)
-    pending = [(root, [], np.zeros(everyone.shape[1], np.intp)) for root in forest.roots]
+def describe_leaves(forest: Forest, background: np.ndarray) -> tuple[list[np.ndarray], Leaves]:
+    """Each input's rising thresholds, and the leaves; both are worked out once per model."""
+    is_split = forest.below != np.arange(len(forest.below))
+    thresholds = [np.unique(forest.threshold[is_split & (forest.input_no == no)]) for no in range(len(background))]
+    top = max(map(len, thresholds))
+    paths, values, pending = [], [], [(root, {}) for root in forest.roots]
     while pending:
-        node, path, misses = pending.pop()
-        if forest.below[node] == node:
-            shares = forest.leaf_value[node] * _leaf_shares(misses[:count], misses[count:], len(path))
-            for input_no, by_misses in zip(path, shares):
-                values[input_no] += by_misses[misses[:count]]
-            continue
-        input_no = forest.input_no[node]
-        path = path if input_no in path else [*path, input_no]
-        bit = 1 << path.index(input_no)
-        goes_below = (everyone[input_no] < forest.threshold[node]) * bit
-        pending.append((forest.below[node], path, misses | (goes_below ^ bit)))
-        pending.append((forest.above[node], path, misses | goes_below))
+        node, path = pending.pop()
+        if is_split[node]:
+            no = int(forest.input_no[node])
+            rank, (low, high) = int(thresholds[no].searchsorted(forest.threshold[node])), path.get(no, (0, top))
+            sides = (forest.below, low, min(high, rank)), (forest.above, max(low, rank + 1), high)
+            pending += [(child[node], path | {no: bounds}) for child, *bounds in sides]
+        elif forest.leaf_value[node] or not paths:
+            paths.append([(no, *bounds) for no, bounds in path.items()] or [(0, 0, top)])
+            values.append(forest.leaf_value[node])
+    width = np.array(list(map(len, paths)))
+    padding = [(0, 0, top)] * width.max()
+    slots = np.array([path + padding[len(path) :] for path in paths], np.min_scalar_type(top + len(background)))
+    leaves = Leaves(width, *slots.transpose(2, 0, 1).copy())
+    patterns, place = _distinct_misses(leaves, _ranks(thresholds, background).astype(slots.dtype))
+    shares = np.bincount(place.ravel(), minlength=patterns.size).reshape(patterns.shape) / background.shape[1]
+    return thresholds, leaves._replace(patterns=patterns, weight=shares * np.array(values)[:, None])
+
+
+def shapley_values(thresholds: list[np.ndarray], leaves: Leaves, inputs: np.ndarray) -> np.ndarray:
+    """The exact Shapley value of every input for every record. Each leaf is a game of its own."""
+    ranks = _ranks(thresholds, inputs).astype(leaves.low.dtype)
+    at_once = 2_048 // inputs.shape[1]
+    if at_once > _GROUP_SIZES[-1]:
+        return sum(_play(group, ranks) for group in _groups(leaves, at_once))
+    return _play_once_per_cell(leaves, ranks, *_GROUP_SIZES)
+
+
+def _ranks(thresholds: list[np.ndarray], inputs: np.ndarray) -> np.ndarray:
+    return np.array([edges.searchsorted(values, "right") for edges, values in zip(thresholds, inputs)])
+
+
+def _groups(leaves: Leaves, size: int) -> list[Leaves]:
+    return [Leaves(*(field[first : first + size] for field in leaves)) for first in range(0, len(leaves.width), size)]
+
+
+def _play_once_per_cell(leaves: Leaves, ranks: np.ndarray, size: int, *smaller: int) -> np.ndarray:
+    values, top = np.zeros(ranks.shape), int(max(ranks.max(), leaves.low.max(), leaves.high.max()))
+    for group in _groups(leaves, size):
+        cuts = np.zeros((len(ranks), top + 2), bool)
+        cuts[group.input_no, group.low] = cuts[group.input_no, group.high + 1] = True
+        used, cell, cells = np.flatnonzero(cuts.any(axis=1)), np.zeros(ranks.shape[1], np.int64), 1
+        for no in used:
+            if cells * len(cell) > 1 << 44:
+                cell, cells = _distinct(cell)[1], len(cell)
+            if edges := cuts[no, 1:-1].nonzero()[0].tolist():
+                cells *= len(edges) + 1
+                cell *= len(edges) + 1
+                cell += sum((ranks[no] > edge for edge in edges), ranks.dtype.type(0))
+        examples, place = _distinct(cell)
+        typical = _take(ranks, examples, axis=1)
+        found = _play_once_per_cell(group, typical, *smaller) if smaller else _play(group, typical)
+        for no in used:
+            values[no] += _take(found[no], place)
     return values
 
 
-def tabulate(forest: Forest, background: np.ndarray, max_cells: int) -> tuple[list[CellTable], Forest]:
-    """Solve the small trees in advance, once per cell; return their tables and the other trees."""
-    tables, large = [], []
-    for root in forest.roots:
-        thresholds = _thresholds(forest, root)
-        if prod(len(edges) + 1 for edges in thresholds.values()) > max_cells:
-            large.append(root)
-        elif thresholds:
-            axes = np.meshgrid(*([-np.inf, *edges] for edges in thresholds.values()), indexing="ij")
-            corners = np.zeros((len(background), axes[0].size))
-            corners[list(thresholds)] = [axis.ravel() for axis in axes]
-            values = shapley_values(forest._replace(roots=np.array([root])), corners, background)
-            tables.append(CellTable(thresholds, values[list(thresholds)]))
-    return tables, forest._replace(roots=np.array(large))
-
-
-def tabulated_values(tables: list[CellTable], inputs: np.ndarray) -> np.ndarray:
-    """What `shapley_values` gives for the tabulated trees, by looking up each record's cells."""
-    values = np.zeros(inputs.shape)
-    for table in tables:
-        cell = np.zeros(inputs.shape[1], np.intp)
-        for input_no, edges in table.thresholds.items():
-            cell *= len(edges) + 1
-            for edge in edges:
-                cell += inputs[input_no] >= edge
-        for input_no, by_cell in zip(table.thresholds, table.values):
-            values[input_no] += by_cell[cell]
-    return values
-
-
-def _thresholds(forest: Forest, root: int) -> dict[int, list[float]]:
-    """The distinct thresholds of one tree in rising order, for each input that it tests."""
-    found, pending = {}, [root]
-    while pending:
-        node = pending.pop()
-        if forest.below[node] != node:
-            found.setdefault(forest.input_no[node], set()).add(forest.threshold[node])
-            pending += [forest.below[node], forest.above[node]]
-    return {input_no: sorted(edges) for input_no, edges in found.items()}
-
-
-def _leaf_shares(own: np.ndarray, background: np.ndarray, width: int) -> np.ndarray:
-    """Each path input's share of a leaf, for every pattern of misses among the records.
-
-    A mix of a record and a background row reaches the leaf if the record supplies all ``a`` inputs
-    that the row misses and none of the ``b`` that it misses itself. Each of the former then gains
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct code in rising order, and each code's number among these."""
+    bits = len(codes).bit_length()
+    rising = np.sort(codes << bits | np.arange(len(codes)))
+    order, is_new = rising & (1 << bits) - 1, np.ones(len(codes), bool)
+    is_new[1:] = rising[1:] ^ rising[:-1] >= 1 << bits
+    number = np.empty_like(order)
+    number[order] = is_new.astype(np.intp).cumsum() - 1
+    return order.compress(is_new), number
+
+
+def _distinct_misses(leaves: Leaves, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each leaf's distinct patterns of misses, padded with zeros, and each record's flat place among them."""
+    width, rows = leaves.width.max(), np.arange(len(leaves.width))[:, None]
+    rank = ranks.take(leaves.input_no[:, :width], axis=0)
+    missed = (rank < leaves.low[:, :width, None]) | (rank > leaves.high[:, :width, None])
+    misses = np.einsum("lsr,s->lr", missed, 1 << np.arange(width, dtype=np.min_scalar_type(1 << width)))
+    number = _distinct((rows << width | misses).ravel())[1].reshape(misses.shape)
+    number -= number.min(axis=1, keepdims=True)
+    patterns = np.zeros((len(misses), number.max() + 1), misses.dtype)
+    place = number + rows * patterns.shape[1]
+    patterns.ravel()[place] = misses
+    return patterns, place
+
+
+def _play(leaves: Leaves, ranks: np.ndarray) -> np.ndarray:
+    """The inputs' shares of some leaves.
+
+    A mix of a record and a background row reaches a leaf if the record supplies all ``a`` inputs that
+    the row misses and none of the ``b`` that it misses itself. Each of the former then gains
     1 / (a * C(a + b, a)), and each of the latter loses 1 / (b * C(a + b, a)).
     """
-    patterns = np.flatnonzero(np.bincount(own))
-    theirs, frequency = np.unique(background, return_counts=True)
-    slots = np.arange(width)
-    own_bits, their_bits = patterns[:, None] >> slots & 1, theirs[:, None] >> slots & 1
-    b, a = own_bits.sum(axis=1), their_bits.sum(axis=1)
-    reachable = (patterns[:, None] & theirs) == 0
-    weight = reachable * (frequency / len(background)) / _ORDERINGS[b[:, None], a]
-    gains = (weight / np.maximum(a, 1)) @ their_bits
-    losses = own_bits * (weight.sum(axis=1) / np.maximum(b, 1))[:, None]
-    shares = np.zeros((width, 1 << width))
-    shares[:, patterns] = (gains - losses).T
-    return shares
+    own, place = _distinct_misses(leaves, ranks)
+    filled = np.count_nonzero(leaves.weight.any(axis=0))
+    theirs, slots = leaves.patterns[:, :filled], np.arange(leaves.width.max(), dtype=own.dtype)
+    a, b = np.bitwise_count(theirs), np.bitwise_count(own)
+    by_own_misses = leaves.weight[:, :filled] / _ORDERINGS[: b.max() + 1].take(a, axis=1)
+    weight = by_own_misses[b, np.arange(len(b))[:, None]]
+    weight *= own[:, :, None] & theirs[:, None, :] == 0
+    gains = weight @ ((theirs[:, :, None] >> slots & 1) / np.maximum(a, 1)[:, :, None])
+    losses = (own[:, :, None] >> slots & 1) * (weight @ np.ones(filled) / np.maximum(b, 1))[:, :, None]
+    by_input = (gains - losses) @ np.eye(len(ranks))[leaves.input_no[:, : len(slots)]]
+    return sum(by_input.reshape(-1, len(ranks)).take(own_place, axis=0) for own_place in place).T.copy()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from riskloom.errors import ModelUnavailableError
-from riskloom.models import scoring, shapley
+from riskloom.models import scoring
 from riskloom.models.artifact import ModelInput, RiskModel, TreeNode
 from riskloom.models.registry import Registry, load_champion
 from riskloom.models.shapley import base_value, with_attributions
@@ -70,16 +70,15 @@ def shapley_over_all_coalitions(model: RiskModel, point: list[float]) -> list[fl
     ]
 
 
-@pytest.mark.parametrize("cells", [0, 8, 1024])
+@pytest.mark.parametrize("copies", [1, 20, 500])
 @pytest.mark.parametrize(("seed", "compiled_nodes"), [(1, 2000), (2, 2000), (3, 0)])
-def test_margins_and_shapley_values_equal_brute_force(spark, monkeypatch, seed, compiled_nodes, cells):
+def test_margins_and_shapley_values_equal_brute_force(spark, monkeypatch, seed, compiled_nodes, copies):
     monkeypatch.setattr(scoring, "MAX_COMPILED_NODES", compiled_nodes)
-    monkeypatch.setattr(shapley, "MAX_TABULATED_CELLS", cells)
     generator = random.Random(seed)
     model, names = random_model(generator), [f"x{no}" for no in range(WIDTH)]
-    points = (dict(zip(names, point)) for point in random_points(generator, 25))
-    table = small_table(spark, points, ", ".join(f"{name} double" for name in names))
-    for row in rows_of(with_attributions(scoring.with_probability(table, model), model)):
+    points = (dict(zip(names, point)) for point in random_points(generator, 25) * copies)
+    table = small_table(spark, points, ", ".join(f"{name} double" for name in names)).coalesce(1)
+    for row in rows_of(with_attributions(scoring.with_probability(table, model), model).distinct()):
         point = [row[name] for name in names]
         assert row["margin"] == pytest.approx(margin(model, point))
         assert row["attributions"] == pytest.approx(shapley_over_all_coalitions(model, point))
