@@ -16,6 +16,7 @@ from riskloom.plans import (
     intake,
     preparation,
     production,
+    release,
     retraining,
     run_history,
     service,
@@ -23,7 +24,7 @@ from riskloom.plans import (
     training,
     whatif,
 )
-from riskloom.streaming import access_log, assessments, labels, requests
+from riskloom.streaming import access_log, assessments, labels, live_service, requests
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -46,6 +47,7 @@ JOBS = jobs_in(
     candidates,
     evaluation,
     retraining,
+    release,
     run_history,
     serving,
     explanations,
@@ -57,5 +59,6 @@ JOBS = jobs_in(
     requests,
     assessments,
     labels,
+    live_service,
     access_log,
 )

@@ -3,14 +3,16 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.errors import ModelUnavailableError
+from riskloom.errors import ModelUnavailableError, RiskloomError
 from riskloom.models.artifact import RiskModel
 from riskloom.sources.files import Location
 from riskloom.sources.outputs import Table
-from riskloom.sources.tables import as_dicts, small_table, table_path
+from riskloom.sources.tables import as_dicts, locate_table, read_location, small_table, table_path
 
 REGISTRY_TABLE = "model_versions"
 REGISTRY_SCHEMA = """
@@ -24,80 +26,92 @@ REGISTRY_SCHEMA = """
 """
 
 
-@dataclass(frozen=True)
-class Registry:
-    """The registered versions. It grows with releases, not with data, so it is held in memory."""
+class Release(NamedTuple):
+    """What the registry says about a version, without the model itself."""
 
-    versions: tuple[RiskModel, ...] = ()
+    model_version: str
+    registered_at: datetime
+    promoted_at: datetime | None
+    tags: Mapping[str, str]
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Registry":
-        """Read the registry from a folder of input tables, or from a job's output folder."""
-        return cls.from_rows(_read_versions(spark, folder))
 
-    @classmethod
-    def load_first(cls, spark: SparkSession, *folders: str) -> "Registry":
-        """The registry of the first folder that has one, else an empty registry."""
-        for folder in folders:
-            if Location(spark, table_path(folder, REGISTRY_TABLE)).exists():
-                return cls.load(spark, folder)
-        return cls()
+@dataclass(frozen=True)
+class Registry:
+    """The ``releases`` are held in memory. A model stays in ``rows`` until a job asks for it."""
+
+    rows: DataFrame
+    releases: tuple[Release, ...]
 
     @classmethod
-    def from_rows(cls, rows: DataFrame) -> "Registry":
-        return cls(tuple(map(RiskModel.from_dict, as_dicts(rows))))
+    def load(cls, spark: SparkSession, folder: str, required: bool = True) -> "Registry":
+        """The registry of a data folder or store; one that is absent but not ``required`` is empty."""
+        location = locate_table(spark, folder, REGISTRY_TABLE)
+        if not location.holds_data():
+            if required:
+                raise ModelUnavailableError(f"There is no model registry at {location.path}")
+            return cls(small_table(spark, [], REGISTRY_SCHEMA), ())
+        rows = read_location(location, REGISTRY_SCHEMA)
+        listed = as_dicts(rows.select(*Release._fields))
+        return cls(rows, tuple(Release(**{**entry, "tags": dict(entry["tags"] or ())}) for entry in listed))
 
     def save(self, output: Location) -> None:
         """Write all versions under the output folder, where `load` finds them."""
-        rows = small_table(output.spark, (v.to_dict() for v in self.versions), REGISTRY_SCHEMA)
-        Table(Location(output.spark, table_path(output.path, REGISTRY_TABLE))).replace(rows)
+        table = Table(Location(output.spark, table_path(output.path, REGISTRY_TABLE)))
+        if table.folder.holds_data() and not table.exists():
+            raise RiskloomError(f"{table.folder.path} is an input; choose another output folder")
+        table.replace(self.rows)
+
+    def versions(self, wanted: Column | None = None) -> list[RiskModel]:
+        """The models of all versions, or of those whose row is ``wanted``."""
+        return list(map(RiskModel.from_dict, as_dicts(self.rows if wanted is None else self.rows.where(wanted))))
 
-    def intact_versions(self) -> list[RiskModel]:
-        return [version for version in self.versions if version.is_intact]
+    def intact_versions(self, wanted: Column | None = None) -> list[RiskModel]:
+        return [version for version in self.versions(wanted) if version.is_intact]
 
     def version(self, model_version: str) -> RiskModel:
-        for version in self.versions:
-            if version.model_version == model_version:
-                return version
+        for version in self.versions(F.col("model_version") == model_version):
+            return version
         raise ModelUnavailableError(f"The registry has no version {model_version}")
 
-    def champion(self) -> RiskModel:
-        """The version in service. No other model stands in for an absent or broken one."""
-        promoted = [version for version in self.versions if version.promoted_at]
+    def champion_version(self) -> str:
+        promoted = [(release.promoted_at, release.model_version) for release in self.releases if release.promoted_at]
         if not promoted:
             raise ModelUnavailableError("The registry has no champion")
-        champion = max(promoted, key=lambda version: (version.promoted_at, version.model_version))
+        return max(promoted)[1]
+
+    def champion(self) -> RiskModel:
+        """The version in service. No other model stands in for an absent or broken one."""
+        champion = self.version(self.champion_version())
         if defects := champion.defects():
             raise ModelUnavailableError(f"The champion cannot score: {'; '.join(defects)}")
         return champion
 
     def next_version(self) -> str:
         """One more than the greatest version that is a number."""
-        numbers = [int(v.model_version) for v in self.versions if v.model_version.isdecimal()]
+        numbers = [int(release.model_version) for release in self.releases if release.model_version.isdecimal()]
         return str(max(numbers, default=0) + 1)
 
     def register(self, model: RiskModel, tags: Mapping[str, str]) -> "Registry":
         """The registry with the model added as `next_version`, not yet promoted."""
-        entry = replace(
-            model,
-            model_version=self.next_version(),
-            registered_at=_now_after([version.registered_at for version in self.versions]),
-            promoted_at=None,
-            tags=dict(tags),
-        )
-        return Registry((*self.versions, entry))
+        now = _now_after([release.registered_at for release in self.releases])
+        new = Release(self.next_version(), now, None, dict(tags))
+        row = small_table(self.rows.sparkSession, [replace(model, **new._asdict()).to_dict()], REGISTRY_SCHEMA)
+        return Registry(self.rows.unionByName(row), (*self.releases, new))
 
     def promote(self, model_version: str) -> "Registry":
         """The registry with the given version as its champion."""
-        chosen = self.version(model_version)
-        promoted = replace(chosen, promoted_at=_now_after([v.promoted_at for v in self.versions]))
-        return Registry(tuple(promoted if v is chosen else v for v in self.versions))
+        releases = {release.model_version: release for release in self.releases}
+        if model_version not in releases:
+            raise ModelUnavailableError(f"The registry has no version {model_version}")
+        now = _now_after([release.promoted_at for release in self.releases])
+        releases[model_version] = releases[model_version]._replace(promoted_at=now)
+        promoted_at = F.when(F.col("model_version") == model_version, F.lit(now)).otherwise(F.col("promoted_at"))
+        return Registry(self.rows.withColumn("promoted_at", promoted_at), tuple(releases.values()))
 
 
 def load_champion(spark: SparkSession, folder: str) -> RiskModel:
     """The champion of the folder's registry; no other version is fetched."""
-    promoted_last = _read_versions(spark, folder).orderBy("promoted_at", "model_version", ascending=False)
-    return Registry.from_rows(promoted_last.limit(1)).champion()
+    return Registry.load(spark, folder).champion()
 
 
 def registered_last(versions: list[RiskModel]) -> RiskModel | None:
@@ -105,14 +119,6 @@ def registered_last(versions: list[RiskModel]) -> RiskModel | None:
     return max(versions, key=lambda v: (v.registered_at, v.model_version), default=None)
 
 
-def _read_versions(spark: SparkSession, folder: str) -> DataFrame:
-    location = Location(spark, table_path(folder, REGISTRY_TABLE))
-    if not location.exists():
-        raise ModelUnavailableError(f"There is no model registry at {location.path}")
-    written = Table(location)
-    return written.read() if written.exists() else spark.read.schema(REGISTRY_SCHEMA).parquet(location.path)
-
-
 def _now_after(moments: list[datetime | None]) -> datetime:
     """The present, but later than every recorded moment even if clocks disagree."""
     just_after = [moment + timedelta(microseconds=1) for moment in moments if moment]

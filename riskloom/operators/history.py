@@ -21,10 +21,10 @@ from riskloom.staging import Counted, store
 MAX_PAGE_SIZE = 500
 
 
-def number_visits(history: Counted) -> DataFrame:
-    """Add each assessment's ``visit_no`` and its patient's ``total_records``."""
+def number_visits(history: Counted, ties: Sequence[str] = ("assessment_id",)) -> DataFrame:
+    """Add each assessment's ``visit_no`` and its patient's ``total_records``; ``ties`` order equal times."""
     measures = {"visit_no": row_number(), "total_records": group_sum(F.lit(1))}
-    return with_running(history, ["patient_id"], _chronological(), **measures)
+    return with_running(history, ["patient_id"], [F.unix_micros("created_at"), *ties], **measures)
 
 
 def follow_risk(history: Counted) -> DataFrame:
@@ -84,11 +84,10 @@ def labelled_assessments(history: DataFrame, labels: DataFrame) -> DataFrame:
     return served.where(F.col("score").between(0.0, 1.0)).join(outcomes, "assessment_id")
 
 
-def with_new_ids(rows: DataFrame | Counted, name: str, taken: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Fill the id column where it is null, counting up from the greatest one that is ``taken``."""
-    (greatest,) = taken.agg(F.max(name)).first()
+def with_new_ids(rows: DataFrame | Counted, name: str, last_id: int, order: Sequence[str]) -> DataFrame:
+    """Fill the id column where it is null, counting on from ``last_id``."""
     numbered = with_running(rows, [], order, _new_no=running_sum(F.isnull(name).cast("int")))
-    return numbered.withColumn(name, F.coalesce(name, F.col("_new_no") + (greatest or 0))).drop("_new_no")
+    return numbered.withColumn(name, F.coalesce(name, F.col("_new_no") + last_id)).drop("_new_no")
 
 
 def _chronological() -> list[Column]:

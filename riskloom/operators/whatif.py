@@ -108,25 +108,27 @@ def apply_proposals(valid: DataFrame, model: RiskModel) -> DataFrame:
     return _with_new_risk(_with_original(valid, model).withColumns(changed), model)
 
 
-def find_changes(valid: DataFrame, model: RiskModel, key: str = "request_id") -> DataFrame:
+def find_changes(valid: DataFrame, model: RiskModel, key: str = "request_id", steps: int = SEARCH_STEPS) -> DataFrame:
     """Like `apply_proposals`, but a scenario that proposes nothing gets a change found for it.
 
     Step 0 quits smoking, and each later ``step`` moves the readings further toward their goals.
     The first step below the target is chosen, else the one with the lowest risk. All steps of a
     scenario are made, scored and compared in one task, and only where step 0 leaves it open.
     """
+    if steps < 2:
+        raise ValueError(f"A search needs at least 2 steps, got {steps}")
     is_proposal = F.isnotnull("proposed")
     smokes = F.col("smoking_history").isin("current", "ever")
     already_below = (F.col("original_probability") < F.col("target")) & ~smokes
     can_improve = any_of(F.col(field) > goal for field, (goal, _) in HEALTHY_GOALS.items())
-    last_step = F.when(~is_proposal & ~already_below & can_improve, SEARCH_STEPS).otherwise(0)
+    last_step = F.when(~is_proposal & ~already_below & can_improve, steps).otherwise(0)
 
-    searched = {field: _toward_goal(field) for field in HEALTHY_GOALS}
+    searched = {field: _toward_goal(field, steps) for field in HEALTHY_GOALS}
     searched["smoking_history"] = F.when(smokes, "former").otherwise(F.col("smoking_history"))
     changed = {f: F.when(is_proposal, _proposed(f)).otherwise(searched[f]) for f in MODIFIABLE_FIELDS}
     originals = _with_original(fan_out_by(valid, key), model)
-    steps = originals.withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
-    scored = _with_new_risk(steps.withColumns(changed), model)
+    stepped = originals.withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
+    scored = _with_new_risk(stepped.withColumns(changed), model)
 
     shortfall = F.when(F.col("target_achieved"), 0.0).otherwise(F.col("counterfactual_probability"))
     place = F.row_number().over(Window.partitionBy(key).orderBy(shortfall, "step"))
@@ -220,10 +222,10 @@ def _proposed(field: str) -> Column:
     return F.coalesce(F.col("proposed")[field], field)
 
 
-def _toward_goal(field: str) -> Column:
+def _toward_goal(field: str, steps: int) -> Column:
     goal, decimals = HEALTHY_GOALS[field]
     value, step = F.col(field), F.col("step")
-    fraction = FIRST_STEP_FRACTION + (1 - FIRST_STEP_FRACTION) * (step - 1) / (SEARCH_STEPS - 1)
+    fraction = FIRST_STEP_FRACTION + (1 - FIRST_STEP_FRACTION) * (step - 1) / (steps - 1)
     moved = round_half_even(value + fraction * (goal - value), decimals)
     return F.when((step > 0) & (value > goal), moved).otherwise(value)
 

@@ -8,19 +8,12 @@ from riskloom.functions.scalars import holds
 from riskloom.functions.validity import valid_profile
 from riskloom.models.registry import load_champion
 from riskloom.models.scoring import with_served_risk
-from riskloom.operators.history import follow_risk, newest_page, number_visits, with_new_ids
-from riskloom.operators.labels import (
-    LABEL_COLUMNS,
-    initial_labels,
-    label_changes,
-    newest_submissions,
-    refused_submissions,
-)
-from riskloom.sources.files import Location, output_folder
+from riskloom.operators.history import follow_risk, newest_page, number_visits
+from riskloom.operators.labels import refused_submissions
 from riskloom.sources.json_documents import permitted_fields, with_json_profile, with_valid_profile
-from riskloom.sources.outputs import KeyedTable, Table
 from riskloom.sources.tables import read_table, spread
-from riskloom.staging import concurrently, count_table, key_range, matching, store_counted
+from riskloom.staging import count_table
+from riskloom.store import ServiceStore
 
 
 def patient_history(spark: SparkSession, data_dir: str, patient_id: str | None = None) -> DataFrame:
@@ -120,14 +113,12 @@ def label_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Bring the verified outcomes up to date with a feed of submissions and corrections.
 
     One row per labelled assessment holds its latest verification, and whether that was kept, updated
-    or inserted. The merged table is ``labels``; submissions that cannot be bound go to
-    ``refused_labels``. Merging the same feed again changes nothing.
+    or inserted. The output folder is a store: the merged table is its ``ground_truth_labels``, and
+    submissions that cannot be bound go to ``refused_labels``. Merging a feed again changes nothing.
     """
-    output = output_folder(spark, output_dir)
-    feedback, history = read_table(spark, data_dir, "label_feedback"), _history(spark, data_dir)
-    labels = label_table(output, data_dir)
-    merge_feedback(feedback, history, labels, refusal_table(output))
-    return labels.read().drop("feedback_id")
+    store = ServiceStore(spark, data_dir, output_dir)
+    store.merge_feedback(read_table(spark, data_dir, "label_feedback"))
+    return store.labels.read().drop("feedback_id")
 
 
 def rejected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,38 +131,5 @@ def rejected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return refused_submissions(feedback, _history(spark, data_dir))
 
 
-def merge_feedback(feedback: DataFrame, history: DataFrame, labels: KeyedTable, refusals: Table) -> None:
-    """Apply submissions to both tables. Doing so again, in whole or in part, changes nothing.
-
-    The history and the labels are first cut down to the assessments that the feed names, so a
-    small feed reads only their files in its range of ids, and shuffles none of them.
-    """
-    newest = store_counted(newest_submissions(feedback))
-    in_range = key_range(newest, "assessment_id")
-    named = matching(history.where(in_range), newest, "assessment_id")
-
-    def update_labels() -> None:
-        changes = label_changes(newest.rows, labels.lookup(newest, "assessment_id", within=in_range), named)
-        numbered = with_new_ids(newest.derive(changes), "label_id", labels.read_unmerged(), ["assessment_id"])
-        labels.upsert(numbered.select(*LABEL_COLUMNS))
-
-    def note_refusals() -> None:
-        refusals.append_unseen(refused_submissions(feedback, named), "feedback_id")
-
-    concurrently(feedback.sparkSession, update_labels, note_refusals)
-
-
-def label_table(output: Location, data_dir: str) -> KeyedTable:
-    """The writable label table, which starts as a copy of the stored labels."""
-    labels = KeyedTable(output / "labels", ["assessment_id"])
-    labels.seed(initial_labels(read_table(output.spark, data_dir, "ground_truth_labels")))
-    return labels
-
-
-def refusal_table(output: Location) -> Table:
-    """The submissions that could not be bound to an assessment, each with its reason."""
-    return Table(output / "refused_labels")
-
-
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "assessment_history")

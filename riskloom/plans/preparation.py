@@ -38,12 +38,13 @@ def prepare_training_splits(
     output_dir: str | None = None,
     ratios: Sequence[float] = DEFAULT_RATIOS,
     seed: int = DEFAULT_SEED,
+    keep_copies: bool = False,
 ) -> DataFrame:
     """Build the model-ready train, validation and test sets that all candidates share.
 
     Valid records are deduplicated and split by outcome, then encoded by a preprocessor that has seen
     only the train split, so nothing held out leaks into a model. The result has each kept record's
-    split and inputs.
+    split and inputs. ``keep_copies`` skips the deduplication, to measure how much copies inflate scores.
 
     The job writes ``splits``, ``preprocessor`` and, with their errors, ``invalid_records``.
     """
@@ -53,7 +54,7 @@ def prepare_training_splits(
     invalid = cohort.where(invalid_record()).withColumn("errors", error_list(field_errors(RECORD_FIELDS)))
     splits, _ = concurrently(
         spark,
-        lambda: Splits.prepare(cohort.where(valid_record()), output, ratios, seed),
+        lambda: Splits.prepare(cohort.where(valid_record()), output, ratios, seed, keep_copies),
         lambda: Table(output / "invalid_records").replace(invalid),
     )
     return splits.rows.select("record_id", OUTCOME, "split", splits.features().alias("features"))

@@ -3,19 +3,20 @@
 from riskloom.plans.shared_sql import VALID_ASSESSMENTS, metrics, sliced
 
 
-def _labelled(assessments: str) -> str:
+def _labelled(assessments: str, labels: str = "ground_truth_labels") -> str:
     return f"""(
     SELECT h.*, verified_diabetes_label AS y, risk_probability AS p, verified_at
-    FROM {assessments} h JOIN ground_truth_labels USING (assessment_id)
+    FROM {assessments} h JOIN {labels} USING (assessment_id)
     WHERE y IN (0, 1) AND p BETWEEN 0 AND 1)"""
 
 
-PRODUCTION_PERFORMANCE = f"""
+def performance(assessments: str, labels: str) -> str:
+    return f"""
 WITH pairs AS (
     SELECT unnest([false, true]) AS is_total, unnest([model_version, 'all']) AS model_version, y, p
-    FROM {_labelled("assessment_history")}),
+    FROM {_labelled(assessments, labels)}),
 versions AS (
-    SELECT false AS is_total, model_version FROM assessment_history UNION SELECT true, 'all')
+    SELECT false AS is_total, model_version FROM {assessments} UNION SELECT true, 'all')
 SELECT is_total, model_version,
     CASE WHEN support > 0 THEN 'evaluated' ELSE 'insufficient_data' END AS status,
     coalesce(support, 0) AS total_evaluated, coalesce(positives, 0) AS positive_cases,
@@ -27,6 +28,9 @@ SELECT is_total, model_version,
 FROM versions LEFT JOIN {metrics("pairs", "is_total, model_version")} USING (is_total, model_version)
 """
 
+
+PRODUCTION_PERFORMANCE = performance("assessment_history", "ground_truth_labels")
+
 WEEKLY_PRODUCTION_PERFORMANCE = f"""
 WITH weekly AS (
     SELECT *, date_trunc('week', created_at AT TIME ZONE 'UTC')::DATE AS week_start

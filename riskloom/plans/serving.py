@@ -7,17 +7,10 @@ from riskloom.domain import PROFILE_FIELDS
 from riskloom.functions.display import display_label, display_value
 from riskloom.functions.risk import predicted_class, risk_tier, rule_points
 from riskloom.functions.scalars import struct_of
-from riskloom.models.artifact import RiskModel
 from riskloom.models.registry import load_champion
-from riskloom.operators.history import with_new_ids
-from riskloom.operators.requests import assessments, check_requests, distinct_valid_requests, rejections
-from riskloom.sources.files import output_folder
-from riskloom.sources.outputs import Table
+from riskloom.operators.requests import check_requests, distinct_valid_requests, rejections
 from riskloom.sources.tables import read_table, spread
-from riskloom.staging import Counted, concurrently, matching, store_counted
-
-# What the history notes about a request, beyond the columns of the input table.
-_REQUEST_COLUMNS = {"request_id": "bigint", "given_patient_id": "string", "prediction": "int"}
+from riskloom.store import ServiceStore
 
 
 def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,27 +18,13 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     One row per distinct request is either rejected, or accepted with its risk, score, tier and ids.
 
-    Assessments are appended to ``assessment_history``, which starts as a copy of the input table and
-    also notes the request behind each new row. Rejected requests go to ``quarantine`` with their
-    field errors. A request that is already stored is answered from there and not stored again.
+    The output folder is a store, and its champion serves. Assessments are appended to its
+    ``assessment_history``, and rejected requests to ``quarantine`` with their field errors. A request
+    that is already stored is answered from there and not stored again.
     """
-    champion = load_champion(spark, data_dir)
-    output = output_folder(spark, output_dir)
-    history, quarantine = Table(output / "assessment_history"), Table(output / "quarantine")
-    earlier = read_table(spark, data_dir, "assessment_history")
-    unknown = {name: F.lit(None).cast(kind) for name, kind in _REQUEST_COLUMNS.items()}
-    checked, _ = concurrently(
-        spark,
-        lambda: store_counted(check_requests(_requests(spark, data_dir)).distinct()),
-        lambda: history.seed(earlier.withColumns(unknown)),
-    )
-    concurrently(
-        spark,
-        lambda: _append_new(history, checked, champion),
-        lambda: quarantine.append_unseen(rejections(checked.rows), "request_id"),
-    )
-
-    accepted = matching(history.read(), checked, "request_id")
+    store = ServiceStore(spark, data_dir, output_dir)
+    checked = store.serve(_requests(spark, data_dir), load_champion(spark, store.path))
+    accepted = store.history.with_ids(checked, "request_id")
     rejected = rejections(checked.rows).select("request_id", F.lit("rejected").alias("status"))
     answers = accepted.withColumn("status", F.lit("accepted"))
     return answers.unionByName(rejected, allowMissingColumns=True).select(
@@ -103,12 +82,5 @@ def feature_display_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select("request_id", F.inline(F.array(*shown)))
 
 
-def _append_new(history: Table, checked: Counted, champion: RiskModel) -> None:
-    stored = history.read()
-    served = assessments(history.unseen(checked.rows, "request_id"), champion)
-    new = checked.derive(served.withColumn("assessment_id", F.lit(None).cast("bigint")))
-    history.append(with_new_ids(new, "assessment_id", stored, ["request_id"]).select(*stored.columns))
-
-
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "predict_requests"))

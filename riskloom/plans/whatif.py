@@ -44,14 +44,14 @@ def whatif_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def counterfactual_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterfactual_search(spark: SparkSession, data_dir: str, steps: int = whatif.SEARCH_STEPS) -> DataFrame:
     """Find how far a patient's readings must improve for the risk to fall below their target.
 
-    Smokers quit first; then raised readings move toward healthy values in up to 50 steps. One row per
+    Smokers quit first; then raised readings move toward healthy values in up to ``steps``. One row per
     valid request without overrides gives the first step that suffices, else the best one.
     """
     open_ended = _scenarios(spark, data_dir).where("is_valid AND proposed IS NULL")
-    found = whatif.find_changes(open_ended, load_champion(spark, data_dir))
+    found = whatif.find_changes(open_ended, load_champion(spark, data_dir), steps=steps)
     return found.select("request_id", "step", *_NEW_VALUES, *_RISKS, "target_achieved")
 
 

@@ -27,6 +27,14 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified(self) -> str:
+        """The path with its file system, and from the root."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def holds_data(self) -> bool:
+        """Whether this is a file, or a folder with more than what a stopped write leaves behind."""
+        return self.is_file() or self.last_child("[^_.]*") is not None
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
@@ -35,6 +43,15 @@ class Location:
         statuses = self._fs.listStatus(self._path) if self.exists() else []
         return [status.getPath().getName() for status in statuses]
 
+    def last_child(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches the pattern; only that one leaves the JVM."""
+        rising = self._fs.globStatus((self / pattern)._path)
+        return rising[-1].getPath().getName() if rising else None
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:

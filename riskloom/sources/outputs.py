@@ -1,61 +1,66 @@
 """Job outputs that appear whole or not at all, and that a rerun never doubles or deletes.
 
-An output is a folder of numbered commits (``commit=000001`` and so on). Each is written under a
-name that Spark readers ignore and published by one rename, so a stop leaves nothing half-done.
-A commit either adds to the earlier ones or supersedes them; superseded commits stay in place for
-the storage's own retention rules. An output has one writer at a time.
+An output is a folder of numbered commits. Each is written under a name that Spark readers ignore
+and published by one rename, so a stop leaves nothing half-done. A table's newest commit has a
+manifest of the folders that hold its rows; all others stay in place for the storage's own retention
+rules. An output has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.errors import SourceNotFoundError
 from riskloom.sources.files import Location
-from riskloom.staging import Counted, matching
+from riskloom.staging import Counted, broadcast_if_small, id_ranges, in_ranges, matching, store_counted
 
 WITHDRAWN = "withdrawn"
 
-_COMMIT = "commit"
-_DESCRIPTION = "_commit.json"
+_COMMIT, _PART = "_commit", "part"
+_MANIFEST = "_manifest.json"
 
 
 class _Output:
     def __init__(self, folder: Location):
         self.folder = folder
+        self._published: int | None = None
 
     def commits(self) -> list[int]:
         """The numbers of the published commits, rising."""
         names = (name.partition("=") for name in self.folder.children())
-        return sorted(int(number) for prefix, _, number in names if prefix == _COMMIT)
+        return sorted(int(number) for prefix, _, number in names if prefix == "commit")
+
+    def newest(self) -> int | None:
+        """The number of the last commit. Its writer knows that without listing the folder."""
+        if self._published is not None and not self._commit_folder(self._published + 1).exists():
+            return self._published
+        name = self.folder.last_child("commit=*")
+        return name and int(name.partition("=")[2])
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return self.newest() is not None
 
-    def _newest_first(self) -> list[int]:
-        commits = self.commits()
-        if not commits:
+    def _commit_folder(self, number: int | None) -> Location:
+        if number is None:
             raise SourceNotFoundError(f"Nothing has been written to {self.folder.path}")
-        return commits[::-1]
-
-    def _commit_folder(self, number: int) -> Location:
-        return self.folder / f"{_COMMIT}={number:06d}"
+        return self.folder / f"commit={number:010d}"
 
-    def _publish(self, write: Callable[[Location], None], number: int | None = None) -> None:
+    def _publish(self, write: Callable[[Location, int], None], number: int | None = None) -> None:
         """Publish the next commit, or the numbered one unless it is already there."""
         if number is None:
-            number = max(self.commits(), default=0) + 1
+            number = (self.newest() or 0) + 1
         elif self._commit_folder(number).exists():
             return
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
-        write(staging)
+        write(staging, number)
         staging.rename_to(self._commit_folder(number))
+        self._published = number
 
 
 class Document(_Output):
@@ -65,10 +70,10 @@ class Document(_Output):
 
     def write(self, content: dict[str, Any]) -> None:
         text = json.dumps(content, default=lambda moment: moment.isoformat())
-        self._publish(lambda staging: (staging / self._FILE).write_text(text))
+        self._publish(lambda staging, _: (staging / self._FILE).write_text(text))
 
     def read(self) -> dict[str, Any]:
-        return json.loads((self._commit_folder(self._newest_first()[0]) / self._FILE).read_text())
+        return json.loads((self._commit_folder(self.newest()) / self._FILE).read_text())
 
 
 class Report(Document):
@@ -81,18 +86,37 @@ class Report(Document):
         super().write({"generated_at": datetime.now(timezone.utc), **content})
 
 
+class _Run(NamedTuple):
+    """A folder of files within a commit, with their bytes and the least and greatest of their ids."""
+
+    commit: int
+    path: str
+    part: int | None
+    size: int
+    bounds: dict[str, list[int]]
+
+
 class Table(_Output):
-    """Rows in Parquet or JSON-lines files.
+    """Rows in Parquet or JSON-lines files. One that has ``partition_by`` columns can only be replaced.
 
-    Passing ``commit`` makes a write idempotent; streams number their commits by micro-batch.
+    Passing ``commit`` makes a write idempotent; streams number their commits by micro-batch. The
+    manifest has the bounds of the ``ids`` columns. Once ``compact_after`` folders have piled up, the
+    next write merges the recent ones, and leaves alone any that outweighs all after it. So a row is
+    rewritten only when the rows around it have about doubled.
     """
 
     def __init__(
-        self, folder: Location, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        folder: Location,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        ids: Sequence[str] = (),
+        compact_after: int = 32,
     ):
         super().__init__(folder)
-        self._format = file_format
-        self._partition_by = list(partition_by)
+        self._format, self._partition_by = file_format, list(partition_by)
+        self._ids, self._compact_after = ids, compact_after
+        self._key: list[str] = []
 
     def replace(self, rows: DataFrame, commit: int | None = None) -> None:
         """Make these the only rows of the table."""
@@ -107,94 +131,142 @@ class Table(_Output):
         """Add the rows to those already there."""
         self._write(rows, commit, supersedes=False)
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key the table does not hold yet."""
-        return rows.join(self.read().select(key), key, "left_anti") if self.exists() else rows
+    def unseen(self, rows: Counted, key: str) -> DataFrame:
+        """The rows whose id the table does not hold yet."""
+        known = Counted(self.with_ids(rows, key).select(key), rows.size)
+        return rows.rows.join(broadcast_if_small(known), key, "left_anti").select(*rows.rows.columns)
 
     def append_unseen(self, rows: DataFrame, key: str) -> None:
-        """Add the rows whose unique key is new, so that a rerun adds nothing."""
-        self.append(self.unseen(rows, key))
+        """Add the rows whose unique id is new, so that a rerun adds nothing."""
+        self.append(self.unseen(store_counted(rows), key) if self.exists() else rows)
 
     def read(self) -> DataFrame:
         """The rows as they stand now; later commits do not change the returned frame."""
-        return self._scan(self._live_commits()).drop(_COMMIT)
+        return self._scan(self._runs())
 
     def read_commit(self, commit: int) -> DataFrame:
-        """The rows that one commit wrote."""
-        return self._scan([commit]).drop(_COMMIT)
+        """The rows that one commit added."""
+        return self._scan([_Run(commit, "", None, 0, {})]).drop(_COMMIT)
 
     def read_before(self, commit: int) -> DataFrame:
-        """The rows of the commits before the given one that have not been superseded."""
-        return self._scan(self._live_commits()).where(F.col(_COMMIT) < commit).drop(_COMMIT)
+        """The rows as they stood before the given commit."""
+        previous = self._manifest(commit)["previous"]
+        return self._scan([] if previous is None else self._runs(previous))
 
-    def _write(self, rows: DataFrame, commit: int | None, supersedes: bool) -> None:
-        """A commit notes the oldest one that it adds to, so readers open only the newest's note."""
+    def with_ids(self, wanted: Counted, key: str) -> DataFrame:
+        """The rows with the wanted ids. Folders and row groups that lie between these are not read."""
+        runs = [run for run in self._runs() if run.bounds.get(key) != []]
+        ranges = id_ranges(wanted, key) if runs else []
 
-        def write(staging: Location) -> None:
-            rows.write.save(staging.path, self._format, partitionBy=self._partition_by)
-            adds_to = min(self._live_commits()) if self.exists() and not supersedes else None
-            description = {"adds_to": adds_to, "schema": rows.schema.jsonValue()}
-            (staging / _DESCRIPTION).write_text(json.dumps(description))
+        def is_near(run: _Run) -> bool:
+            least, greatest = run.bounds.get(key, (-(2**63), 2**63))
+            return any(least <= last and first <= greatest for first, last in ranges)
 
-        self._publish(write, commit)
+        return matching(self._scan(filter(is_near, runs)).where(in_ranges(key, ranges)), wanted, key)
+
+    def greatest(self, key: str) -> int:
+        """The greatest value of one of the ``ids`` columns, or 0 if that is more; no row is read."""
+        return max([0, *(bound for run in self._runs() for bound in run.bounds[key])])
 
-    def _description(self, commit: int) -> dict[str, Any]:
-        return json.loads((self._commit_folder(commit) / _DESCRIPTION).read_text())
+    def _write(self, rows: DataFrame, commit: int | None, supersedes: bool) -> None:
+        def write(staging: Location, number: int) -> None:
+            previous = self.newest()
+            runs = [] if supersedes or previous is None else self._runs(previous)
+            if piled := self._piled_up(runs):
+                merged = self._save(self._latest(self._scan(piled)), staging, number, "_merged")
+                runs = [run for run in runs if run not in piled] + merged
+            stamped = rows.withColumn(_COMMIT, F.lit(number)) if self._key else rows
+            runs += self._save(stamped, staging, number, "")
+            manifest = {"previous": previous, "key": self._key, "schema": stamped.schema.jsonValue(), "runs": runs}
+            (staging / _MANIFEST).write_text(json.dumps(manifest))
 
-    def _live_commits(self) -> list[int]:
-        commits = self._newest_first()
-        oldest = self._description(commits[0])["adds_to"]
-        return commits[:1] if oldest is None else [commit for commit in commits if commit >= oldest]
+        self._publish(write, commit)
 
-    def _scan(self, commits: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(self._description(commits[0])["schema"]).add(_COMMIT, "long")
-        paths = [self._commit_folder(commit).path for commit in commits]
-        return self.folder.spark.read.load(paths, self._format, schema, basePath=self.folder.path)
+    def _save(self, rows: DataFrame, staging: Location, number: int, path: str) -> list[_Run]:
+        extremes = Observation()
+        if self._ids:
+            bounds = (F.array_compact(F.array(F.min(name), F.max(name))).alias(name) for name in self._ids)
+            rows = rows.observe(extremes, *bounds)
+        if path:
+            rows = rows.hint("rebalance")
+        parts = self._save_parts(rows, staging / path)
+        found = {name: list(bounds) for name, bounds in extremes.get.items()} if self._ids else {}
+        return [_Run(number, f"{path}/{name}", part, (staging / path / name).size(), found) for part, name in parts]
+
+    def _save_parts(self, rows: DataFrame, folder: Location) -> list[tuple[int | None, str]]:
+        rows.write.save(folder.path, self._format, "append", self._partition_by)
+        return [(None, "")]
+
+    def _piled_up(self, runs: list[_Run]) -> list[_Run]:
+        piled = []
+        for part in {run.part for run in runs}:
+            own = [run for run in runs if run.part == part]
+            if len(own) >= self._compact_after:
+                while len(own) > 2 and own[0].size > sum(run.size for run in own[1:]):
+                    del own[0]
+                piled += own
+        return piled
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """Each key's row of the latest commit; without a key, all rows."""
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_COMMIT)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age") if self._key else rows
+
+    def _manifest(self, commit: int | None = None) -> dict[str, Any]:
+        return json.loads((self._commit_folder(self.newest() if commit is None else commit) / _MANIFEST).read_text())
+
+    def _runs(self, commit: int | None = None) -> list[_Run]:
+        return [_Run(*run) for run in self._manifest(commit)["runs"]]
+
+    def _scan(self, runs: Iterable[_Run]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest()["schema"])
+        paths = [(self._commit_folder(run.commit) / run.path).path for run in runs]
+        return self.folder.spark.read.load(paths, self._format, schema, recursiveFileLookup=not self._partition_by)
 
 
 class KeyedTable(Table):
     """A table with one row per key, in which a later commit's row replaces an earlier one's.
 
     An upsert writes only the changed rows; one whose `WITHDRAWN` column is true takes its key out
-    of the table. Once ``compact_after`` commits have piled up, the next one rewrites the table,
-    which keeps reads cheap.
+    of the table. ``part`` is a number computed from the key. Each part is merged on its own, so
+    parts that no longer change are not rewritten, and a lookup reads only the parts that it names.
     """
 
-    def __init__(self, folder: Location, key: Sequence[str], compact_after: int = 32):
-        super().__init__(folder)
-        self._key = list(key)
-        self._compact_after = compact_after
+    def __init__(self, folder: Location, key: Sequence[str], part: Column | None = None, **options: Any):
+        super().__init__(folder, **options)
+        self._key, self._part = list(key), F.lit(0) if part is None else part
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
         """Insert, replace or withdraw rows, of which there must be at most one per key."""
-        live = self._live_commits() if self.exists() else []
-        if len(live) < self._compact_after:
-            self.append(rows, commit)
-        else:
-            newest = rows.withColumn(_COMMIT, F.lit(max(live) + 1))
-            self.replace(self._merge(newest.unionByName(self._scan(live)), len(live) + 1), commit)
+        self.append(rows, commit)
 
     def read(self) -> DataFrame:
-        live = self._live_commits()
-        return self._merge(self._scan(live), len(live)).drop(WITHDRAWN)
+        return self._current(runs := self._runs(), self._scan(runs))
 
     def lookup(self, wanted: Counted, *key_columns: str, within: Column | None = None) -> DataFrame:
-        """The rows that match a wanted row in some of the key's columns; only they are merged.
+        """The rows that match a wanted row in those of the key's columns that give the part, or more.
 
         ``within`` narrows the scan. If it keeps a row, it must keep all that replace that row.
         """
-        live = self._live_commits()
-        rows = self._scan(live) if within is None else self._scan(live).where(within)
-        return self._merge(matching(rows, wanted, *key_columns), len(live)).drop(WITHDRAWN)
-
-    def read_unmerged(self) -> DataFrame:
-        """The rows, replaced ones included, without the shuffle that picks each key's latest."""
-        return super().read()
-
-    def _merge(self, rows: DataFrame, commits: int) -> DataFrame:
-        if commits > 1:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_COMMIT)))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        if WITHDRAWN in rows.columns:
-            rows = rows.where(~F.col(WITHDRAWN))
-        return rows.drop("_age", _COMMIT)
+        runs = self._runs()
+        if len({run.part for run in runs}) > 1:
+            parts = {part for (part,) in wanted.rows.select(self._part).distinct().collect()}
+            runs = [run for run in runs if run.part in parts]
+        rows = self._scan(runs) if within is None else self._scan(runs).where(within)
+        return self._current(runs, matching(rows, wanted, *key_columns))
+
+    def _current(self, runs: list[_Run], rows: DataFrame) -> DataFrame:
+        if len(runs) > len({run.part for run in runs}):
+            rows = self._latest(rows)
+        return (rows.where(~F.col(WITHDRAWN)) if WITHDRAWN in rows.columns else rows).drop(_COMMIT, WITHDRAWN)
+
+    def _save_parts(self, rows: DataFrame, folder: Location) -> list[tuple[int | None, str]]:
+        rows.withColumn(_PART, self._part).write.parquet(folder.path, "append", _PART)
+        values = {name: name.partition("=")[2] for name in folder.children() if name.startswith(f"{_PART}=")}
+        return [(int(value) if value[-1].isdigit() else None, name) for name, value in values.items()]
+
+
+def read_committed(folder: Location) -> DataFrame:
+    """The current rows of a Parquet table that a job has written, keyed or not."""
+    key = Table(folder)._manifest()["key"]
+    return (KeyedTable(folder, key) if key else Table(folder)).read()

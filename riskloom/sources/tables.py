@@ -1,4 +1,8 @@
-"""The input tables of the screening service, read with declared schemas."""
+"""The input tables of the screening service, read with declared schemas.
+
+A data folder is either plain Parquet, or a *store*: an output folder that holds the tables which
+jobs have changed, and names the folder that it started from for all others.
+"""
 
 import re
 from collections.abc import Iterable, Mapping
@@ -13,6 +17,7 @@ from riskloom.domain import OUTCOME
 from riskloom.errors import SchemaError
 from riskloom.functions.validity import valid_profile, valid_record
 from riskloom.sources.files import Location
+from riskloom.sources.outputs import Document, Table, read_committed
 
 BYTES_PER_BATCH_SETTING = "spark.riskloom.bytesPerBatch"
 DEFAULT_BYTES_PER_BATCH = 4 << 30
@@ -62,9 +67,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def origin_note(folder: Location) -> Document:
+    """Where a store records the ``data_dir`` that it started from."""
+    return Document(folder / "origin")
+
+
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """The folder's own table of this name or, if it is a store without one, that of its origin."""
+    location = Location(spark, table_path(data_dir, name))
+    if location.holds_data() or not (note := origin_note(Location(spark, data_dir))).exists():
+        return location
+    return locate_table(spark, note.read()["data_dir"], name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema; a column that the files lack reads as null."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_location(locate_table(spark, data_dir, name), SCHEMAS[name])
+
+
+def read_location(location: Location, schema: str) -> DataFrame:
+    """The declared columns of plain Parquet files, or of a table that jobs have committed."""
+    if Table(location).exists():
+        return read_committed(location).select(*StructType.fromDDL(schema).names)
+    return location.spark.read.schema(schema).parquet(location.path)
 
 
 def read_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +104,7 @@ def read_valid_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table after comparing its stored schema with the declared one."""
-    stored = spark.read.parquet(table_path(data_dir, name))
+    stored = spark.read.parquet(locate_table(spark, data_dir, name).path)
     declared = StructType.fromDDL(SCHEMAS[name])
     check_schema(stored.schema, declared)
     return stored.to(declared)
@@ -91,8 +116,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A backlog is worked off in micro-batches of limited size, which also limits what a frequent key
     can send to one task.
     """
-    path = table_path(data_dir, name)
-    if Location(spark, path).is_file():
+    location = locate_table(spark, data_dir, name)
+    path = (location / "commit=*").path if Table(location).exists() else location.path
+    if location.is_file():
         # A file stream takes folders and patterns, so a lone file is named by a pattern.
         path = re.sub(r"(.)$", r"[\1]", path)
     batch_bytes = spark.conf.get(BYTES_PER_BATCH_SETTING, str(DEFAULT_BYTES_PER_BATCH))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ from riskloom.sources.files import shared_folder
 
 ROWS_PER_TASK_SETTING = "spark.riskloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
+MAX_ID_RANGES = 32
 
 
 class Counted(NamedTuple):
@@ -78,6 +80,24 @@ def key_range(wanted: Counted, key: str) -> Column:
     return F.col(key).between(least, greatest)
 
 
+def id_ranges(wanted: Counted, key: str) -> list[tuple[int, int]]:
+    """At most `MAX_ID_RANGES` inclusive ranges that hold all the wanted ids, and leave out the widest gaps."""
+    ids = wanted.rows.where(F.isnotnull(key))
+    least, greatest = ids.agg(F.min(key), F.max(key)).first()
+    if least is None:
+        return []
+    cell = F.shiftright(key, ((greatest - least) // (16 * MAX_ID_RANGES)).bit_length())
+    starts, ends = zip(*sorted(row[1:] for row in ids.groupBy(cell).agg(F.min(key), F.max(key)).collect()))
+    gaps = sorted((start - end, no) for no, (start, end) in enumerate(zip(starts[1:], ends), 1) if start > end + 1)
+    cuts = sorted(no for _, no in gaps[1 - MAX_ID_RANGES :])
+    return [(starts[first], ends[last - 1]) for first, last in pairwise([0, *cuts, len(starts)])]
+
+
+def in_ranges(key: str, ranges: list[tuple[int, int]]) -> Column:
+    """A filter for the ranges that Parquet can apply to whole row groups."""
+    return F.expr(" OR ".join(f"{key} >= {first} AND {key} <= {last}" for first, last in ranges) or "false")
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that a later filter on them does not compute them again.
 

@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.periods import month_number, utc_day
 from riskloom.functions.scalars import percent
 from riskloom.operators.access_log import is_counted, is_error
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import KeyedTable
 from riskloom.sources.tables import read_stream
-from riskloom.streaming.runner import first_deliveries, keep_current
+from riskloom.streaming.runner import keep_current
 
 
 def stream_request_rates(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Feed a live chart of traffic and failures on every route of the service.
 
@@ -27,7 +24,7 @@ def stream_request_rates(
     route = ["http_method", "endpoint"]
     log = read_stream(spark, data_dir, "request_log").where(is_counted())
     calls = log.select("request_id", "started_at", *route, is_error().alias("failed"))
-    distinct = first_deliveries(calls, "request_id", "started_at", lateness)
+    distinct = calls.dropDuplicates(["request_id"])
     requests, errors = F.count("*"), F.count_if("failed")
     rates = distinct.groupBy(F.window("started_at", "1 minute"), *route).agg(
         requests.alias("requests"),
@@ -36,5 +33,5 @@ def stream_request_rates(
         percent(errors, requests).alias("error_pct"),
     )
     minutes = rates.select(F.col("window.start").alias("minute_start"), "*").drop("window")
-    table = KeyedTable(output / "request_rates", ["minute_start", *route])
+    table = KeyedTable(output / "request_rates", ["minute_start", *route], month_number(utc_day("minute_start")))
     return keep_current(minutes, table, output / "checkpoints/request_rates", interval)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.periods import month_number, utc_day
 from riskloom.functions.risk import TIERS
 from riskloom.operators.sessions import (
     SESSION_KEY,
@@ -15,15 +16,11 @@ from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import KeyedTable
 from riskloom.sources.tables import read_stream
 from riskloom.staging import store_counted
-from riskloom.streaming.runner import bounded_by, for_each_batch, keep_current
+from riskloom.streaming.runner import for_each_batch, keep_current
 
 
 def stream_tier_counts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Feed a live chart of how many patients each version places in each tier.
 
@@ -31,7 +28,7 @@ def stream_tier_counts(
     in which it was made.
     """
     output = output_folder(spark, output_dir)
-    served = bounded_by(read_stream(spark, data_dir, "assessment_history"), "created_at", lateness)
+    served = read_stream(spark, data_dir, "assessment_history")
     by_tier = {f"{tier.lower()}_count": F.col("risk_category") == tier for tier in TIERS}
     counts = served.groupBy(F.window("created_at", "1 minute"), "model_version").agg(
         F.count("*").alias("predictions"),
@@ -40,7 +37,7 @@ def stream_tier_counts(
         F.avg("risk_score").alias("mean_score"),
     )
     minutes = counts.select(F.col("window.start").alias("minute_start"), "*").drop("window")
-    table = KeyedTable(output / "tier_counts", ["minute_start", "model_version"])
+    table = KeyedTable(output / "tier_counts", ["minute_start", "model_version"], month_number(utc_day("minute_start")))
     return keep_current(minutes, table, output / "checkpoints/tier_counts", interval)
 
 

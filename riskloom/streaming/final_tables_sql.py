@@ -3,6 +3,7 @@
 from riskloom.plans.drift_sql import compared
 from riskloom.plans.history_sql import MERGED_LABELS
 from riskloom.plans.service_sql import COUNTED_REQUESTS
+from riskloom.plans.serving_sql import ACCEPTED_ASSESSMENTS
 from riskloom.plans.shared_sql import PROFILE_FIELDS, VALID_REQUESTS
 from riskloom.plans.whatif_sql import ANSWER_WHATIF_REQUESTS
 
@@ -63,3 +64,18 @@ FROM assessment_history h LEFT JOIN label_feedback f
     ON f.assessment_id = h.assessment_id AND verified_diabetes_label IN (0, 1)
     AND epoch_us(verified_at) - epoch_us(created_at) BETWEEN 0 AND 90 * 86400000000
 """
+
+# The columns of the live service's records that do not depend on how new ids are made.
+PATIENT_RECORDS = f"""
+WITH visits AS (
+    SELECT 'history' AS origin, assessment_id AS source_id, * FROM assessment_history
+    UNION ALL BY NAME
+    SELECT 'request' AS origin, request_id AS source_id, given_patient_id AS patient_id, *,
+        CASE WHEN given_patient_id IS NULL THEN request_id END AS anonymous
+    FROM ({ACCEPTED_ASSESSMENTS}))
+SELECT origin, source_id, created_at, risk_probability, risk_score, risk_category, model_version,
+    verified_diabetes_label, verified_at,
+    row_number() OVER (PARTITION BY visits.patient_id, anonymous ORDER BY created_at, origin, source_id) AS visit_no,
+    count(*) OVER (PARTITION BY visits.patient_id, anonymous) AS total_records
+FROM visits LEFT JOIN ({MERGED_LABELS}) USING (assessment_id)
+"""

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.label_pairs import as_arrivals, pair_changes
-from riskloom.plans.history import label_table, merge_feedback, refusal_table
+from riskloom.operators.labels import assessment_part
 from riskloom.sources.files import output_folder
 from riskloom.sources.outputs import KeyedTable, Table
-from riskloom.sources.tables import read_stream, read_table
+from riskloom.sources.tables import read_stream
+from riskloom.store import ServiceStore
 from riskloom.streaming.runner import for_each_batch
 
 
@@ -15,19 +16,14 @@ def stream_label_upsert(
 ) -> DataFrame:
     """Apply outcome submissions and corrections to the labels as they arrive.
 
-    ``labels`` holds the latest verification of each assessment, and ``refused_labels`` what cannot be
-    bound. A merge gives the same tables in any order and however often, so the stream needs no state.
+    The output folder is a store. Its ``ground_truth_labels`` holds the latest verification of each
+    assessment, and ``refused_labels`` what cannot be bound. A merge gives the same tables in any order
+    and however often, so the stream needs no state.
     """
-    output = output_folder(spark, output_dir)
-    labels = label_table(output, data_dir)
-
-    def write(batch: DataFrame, _: int) -> None:
-        history = read_table(spark, data_dir, "assessment_history")
-        merge_feedback(batch, history, labels, refusal_table(output))
-
-    feedback = read_stream(spark, data_dir, "label_feedback")
-    for_each_batch(feedback, write, output / "checkpoints/labels", interval)
-    return labels.read().drop("label_id", "outcome")
+    store = ServiceStore(spark, data_dir, output_dir)
+    feedback, checkpoint = read_stream(spark, data_dir, "label_feedback"), store.folder / "checkpoints/labels"
+    for_each_batch(feedback, lambda batch, _: store.merge_feedback(batch), checkpoint, interval)
+    return store.labels.read().drop("label_id", "outcome")
 
 
 def stream_label_join(
@@ -45,7 +41,7 @@ def stream_label_join(
     """
     output = output_folder(spark, output_dir)
     arrivals = Table(output / "label_arrivals")
-    pairs = KeyedTable(output / "label_pairs", ["assessment_id", "feedback_id"])
+    pairs = KeyedTable(output / "label_pairs", ["assessment_id", "feedback_id"], assessment_part())
 
     def write(batch: DataFrame, commit: int) -> None:
         arrivals.append(batch, commit)

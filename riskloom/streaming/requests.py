@@ -4,25 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.domain import PROFILE_FIELDS
-from riskloom.functions.periods import utc_day
+from riskloom.functions.periods import month_number, utc_day
 from riskloom.models.registry import load_champion
 from riskloom.operators import drift, whatif
 from riskloom.operators.distributions import Comparison, value_counts
-from riskloom.operators.requests import assessments, check_requests, rejections
 from riskloom.sources.files import output_folder
 from riskloom.sources.json_documents import with_valid_profile
 from riskloom.sources.outputs import KeyedTable, Table
-from riskloom.sources.tables import read_stream, read_valid_records
-from riskloom.staging import concurrently, key_range, store, store_counted
-from riskloom.streaming.runner import first_deliveries, for_each_batch
+from riskloom.sources.tables import read_stream, read_valid_records, spread
+from riskloom.staging import key_range, store, store_counted
+from riskloom.store import ServiceStore
+from riskloom.streaming.runner import for_each_batch
 
 
 def stream_dedup_requests(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Shield later jobs from the queue's redeliveries, however late they come.
 
@@ -30,38 +26,25 @@ def stream_dedup_requests(
     """
     output = output_folder(spark, output_dir)
     table = Table(output / "requests")
-    requests = _distinct_requests(spark, data_dir, lateness)
+    requests = _distinct_requests(spark, data_dir)
     for_each_batch(requests, table.append, output / "checkpoints/requests", interval)
     return table.read()
 
 
 def stream_score_requests(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Answer scoring requests as they arrive, with the champion at the time the stream starts.
 
-    Each request ends once in ``assessments``, which is returned, or with its field errors in
-    ``rejected_requests``.
+    The output folder is a store. Each request ends once in its ``assessment_history``, under an
+    assessment id that never changes, or with its field errors in ``quarantine``. The store itself
+    tells which requests are redeliveries. The result has the assessments made from requests.
     """
-    champion = load_champion(spark, data_dir)
-    output = output_folder(spark, output_dir)
-    history, quarantine = Table(output / "assessments"), Table(output / "rejected_requests")
-
-    def write(batch: DataFrame, commit: int) -> None:
-        checked = store(batch)
-        concurrently(
-            spark,
-            lambda: history.append(assessments(checked, champion), commit),
-            lambda: quarantine.append(rejections(checked), commit),
-        )
-
-    requests = check_requests(_distinct_requests(spark, data_dir, lateness))
-    for_each_batch(requests, write, output / "checkpoints/assessments", interval)
-    return history.read().select(
+    service = ServiceStore(spark, data_dir, output_dir)
+    champion = load_champion(spark, service.path)
+    requests, checkpoint = read_stream(spark, data_dir, "predict_requests"), service.folder / "checkpoints/assessments"
+    for_each_batch(requests, lambda batch, _: service.serve(spread(batch), champion), checkpoint, interval)
+    return service.history.read().where(F.isnotnull("request_id")).select(
         "request_id",
         "created_at",
         "given_patient_id",
@@ -75,11 +58,7 @@ def stream_score_requests(
 
 
 def stream_whatif_answers(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Answer what-if requests as they arrive, with the champion at the time the stream starts.
 
@@ -93,17 +72,13 @@ def stream_whatif_answers(
     def write(batch: DataFrame, commit: int) -> None:
         answers.append(whatif.answers(store(batch), champion), commit)
 
-    requests = _distinct_requests(spark, data_dir, lateness, "whatif_requests")
+    requests = _distinct_requests(spark, data_dir, "whatif_requests")
     for_each_batch(requests, write, output / "checkpoints/live_whatif_answers", interval)
     return answers.read().drop(*whatif.ANSWER_DETAILS)
 
 
 def stream_drift_monitor(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Raise the drift alert on the day that incoming requests stop resembling the cohort.
 
@@ -114,8 +89,9 @@ def stream_drift_monitor(
     day = ["day_start"]
     baseline = store(value_counts(read_valid_records(spark, data_dir), PROFILE_FIELDS))
     counted_by = [*day, "feature", "value"]
-    counts = KeyedTable(output / "daily_value_counts", counted_by)
-    scores = KeyedTable(output / "daily_drift", [*day, "feature"])
+    month = month_number(F.col("day_start"))
+    counts = KeyedTable(output / "daily_value_counts", counted_by, month)
+    scores = KeyedTable(output / "daily_drift", [*day, "feature"], month)
 
     def write(batch: DataFrame, commit: int) -> None:
         parts = value_counts(batch, PROFILE_FIELDS, day)
@@ -127,13 +103,11 @@ def stream_drift_monitor(
         alerts = drift.with_drift_share(scored, day).withColumnRenamed("dataset_drift", "alert")
         scores.upsert(alerts.select(*day, "feature", "current_rows", "score", "drifted", "alert"), commit)
 
-    valid = with_valid_profile(_distinct_requests(spark, data_dir, lateness), "body")
+    valid = with_valid_profile(_distinct_requests(spark, data_dir), "body")
     dated = valid.select(utc_day("received_at").alias("day_start"), *PROFILE_FIELDS)
     for_each_batch(dated, write, output / "checkpoints/daily_drift", interval)
     return scores.read()
 
 
-def _distinct_requests(
-    spark: SparkSession, data_dir: str, lateness: str | None, table: str = "predict_requests"
-) -> DataFrame:
-    return first_deliveries(read_stream(spark, data_dir, table), "request_id", "received_at", lateness)
+def _distinct_requests(spark: SparkSession, data_dir: str, table: str = "predict_requests") -> DataFrame:
+    return read_stream(spark, data_dir, table).dropDuplicates(["request_id"])

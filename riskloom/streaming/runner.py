@@ -1,14 +1,11 @@
 """Starting streams, and writing their micro-batches to tables exactly once.
 
-By default a stream forgets nothing, so its result is exact however late or often a row arrives;
-its state lives in RocksDB, off the heap. Giving a job a ``lateness`` such as ``"30 days"`` adds a
-watermark instead: older state is dropped, and so are rows that arrive later than that.
+A stream forgets nothing, so its result is exact however late or often a row arrives. Its state lives
+in RocksDB, off the heap, or in the tables that it writes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,26 +23,6 @@ _STATE_SETTINGS = {
 }
 
 
-def bounded_by(stream: DataFrame, event_time: str, lateness: str | None) -> DataFrame:
-    """The stream with a watermark if a lateness is given, else unchanged."""
-    return stream.withWatermark(event_time, lateness) if lateness else stream
-
-
-def first_deliveries(stream: DataFrame, key: str, event_time: str, lateness: str | None) -> DataFrame:
-    """Each key's row once. Redeliveries are identical, so the time only serves to expire state.
-
-    Stateful deduplication has no map-side step of its own, so a flood of one row's copies would
-    all reach one task. They are thinned to one per Arrow batch before the shuffle.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch.column(key), return_index=True)[1])
-
-    thinned = stream.mapInArrow(thin, stream.schema)
-    return bounded_by(thinned, event_time, lateness).dropDuplicates([key, event_time])
-
-
 def for_each_batch(
     stream: DataFrame,
     write: Callable[[DataFrame, int], None],

@@ -2,14 +2,17 @@
 
 import math
 import re
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 TOLERANCE = 2e-9
 
@@ -48,13 +51,31 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
-def assert_scalable_plan(result: DataFrame) -> None:
+def assert_scalable_plan(result: DataFrame, under_filter: bool = True) -> None:
     """No join of all rows with all rows, no Python call per row, and no blow-up under a filter."""
-    plan = plan_of(result.where(F.xxhash64(*result.columns) != 0))
+    plan = plan_of(result.where(F.xxhash64(*result.columns) != 0) if under_filter else result)
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert len(plan) < 200_000
 
 
+@contextmanager
+def checking_stored_plans() -> Iterator[None]:
+    """Hold every frame that is checkpointed or written meanwhile to `assert_scalable_plan`."""
+
+    def checking(action: Callable, frame_of: Callable[[Any], DataFrame]) -> Callable:
+        def checked(owner: Any, *arguments: Any, **options: Any) -> Any:
+            assert_scalable_plan(frame_of(owner), under_filter=False)
+            return action(owner, *arguments, **options)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", checking(ClassicDataFrame.checkpoint, lambda frame: frame))
+        for name in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, name, checking(getattr(DataFrameWriter, name), lambda writer: writer._df))
+        yield
+
+
 def by_key(result: DataFrame, key: str) -> dict[Any, dict[str, Any]]:
     """The result's rows by a column that must be unique."""
     rows = rows_of(result)

@@ -7,7 +7,7 @@ import pytest
 
 import riskloom
 from riskloom.catalog import JOBS
-from tests.comparison import assert_matches_sql, assert_scalable_plan
+from tests.comparison import assert_matches_sql, assert_scalable_plan, checking_stored_plans
 from tests.odd_rows import odd_rows
 from tests.tables import ALL_SCHEMAS, stored_rows, write_tables
 
@@ -44,7 +44,8 @@ def empty_dir(spark, tiny_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_tables_with_odd_rows(spark, odd_dir, job):
-    result = JOBS[job](spark, odd_dir)
+    with checking_stored_plans():
+        result = JOBS[job](spark, odd_dir)
     assert_matches_sql(result, odd_dir, STATEMENTS[job])
     assert_scalable_plan(result)
 

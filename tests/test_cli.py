@@ -47,6 +47,16 @@ def test_the_exit_status_tells_whether_the_champion_is_plausible(tmp_path):
 
 
 @pytest.mark.parametrize("job", ["ingest_cohort_files", "null_profile", "stream_tier_counts"])
-def test_a_missing_input_is_explained(tmp_path, capsys, job):
-    assert main([job, "--data-dir", str(tmp_path)]) == 2
+def test_a_missing_input_is_explained(tmp_path, output_dir, capsys, job):
+    options = ["--output-dir", output_dir] if job.startswith("stream") else []
+    assert main([job, "--data-dir", str(tmp_path), *options]) == 2
     assert str(tmp_path) in capsys.readouterr().err
+
+
+def test_a_stream_needs_an_output_folder_and_a_batch_job_names_its_own(spark, tiny_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["stream_tier_counts", "--data-dir", tiny_dir])
+    assert "--output-dir" in capsys.readouterr().err
+    assert main(["ingest_cohort_files", "--data-dir", tiny_dir]) == 0
+    folder = capsys.readouterr().err.split()[-1]
+    assert not spark.read.parquet(f"{folder}/intake_log").isEmpty()

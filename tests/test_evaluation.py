@@ -156,7 +156,7 @@ def test_the_registry_is_left_alone_when_nothing_passes(spark, tmp_path, output_
     data_dir = write_tables(tmp_path, cohort=SEPARABLE_COHORT, model_versions=versions, run_reports=[])
     quality_gate_promotion(spark, data_dir, output_dir)
     output = Location(spark, output_dir)
-    assert output.children() == ["reports"]
+    assert sorted(output.children()) == ["origin", "reports"]
     (verdict,) = Report(output, "gate").read()["versions"]
     assert verdict["thresholds"]["min_recall"] == 0.88
     assert "recall 0.0000 is below 0.88" in verdict["failure_reasons"]

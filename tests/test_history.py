@@ -1,9 +1,9 @@
 import pytest
 
-from riskloom.plans.history import history_page, label_upsert, patient_history, refusal_table
+from riskloom.plans.history import history_page, label_upsert, patient_history
 from riskloom.plans.history_sql import MERGED_LABELS, REJECTED_LABELS
 from riskloom.plans.production import production_performance
-from riskloom.sources.files import Location
+from riskloom.store import ServiceStore
 from tests.comparison import assert_matches_sql, by_key, plan_of
 from tests.tables import assessment, at, label, stored_rows, submission, write_tables
 
@@ -39,7 +39,7 @@ def test_merging_the_same_feed_twice_changes_nothing(spark, tiny_dir, output_dir
         assert labels[stored["label_id"]]["assessment_id"] == stored["assessment_id"]
 
     assert by_key(label_upsert(spark, tiny_dir, output_dir), "label_id") == labels
-    refused = refusal_table(Location(spark, output_dir)).read().drop("notes")
+    refused = ServiceStore(spark, tiny_dir, output_dir).refusals.read().drop("notes")
     assert_matches_sql(refused, tiny_dir, REJECTED_LABELS)
 
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,26 @@ def test_csv_files_are_found_at_the_first_fallback_that_exists(spark, tmp_path):
         ingest_cohort_files(spark, absent, source=absent, fallbacks=[str(folder)])
 
 
+def test_an_empty_file_is_reported_and_only_a_changed_one_is_stored_again(spark, tmp_path, output_dir):
+    folder = tmp_path / "drop box"
+    folder.mkdir()
+    (folder / "empty 100%+.csv").touch()
+    (folder / "full é.csv").write_text(csv(GOOD_LINE, GOOD_LINE))
+
+    def ingest() -> tuple[list, int]:
+        found = ingest_cohort_files(spark, str(tmp_path), output_dir, str(folder)).drop("file_id")
+        return sorted(map(tuple, found.collect())), raw_store(Location(spark, output_dir)).read().count()
+
+    assert ingest() == ([(0, "no_source"), (2, "ingested")], 2)
+    os.utime(folder / "full é.csv", (1e9, 1e9))
+    assert ingest()[1] == 2
+    (folder / "full é.csv").write_text(csv(GOOD_LINE, GOOD_LINE.replace("44", "45")))
+    assert ingest()[1] == 4
+    verdicts = validate_cohort_files(spark, str(tmp_path), source=str(folder))
+    assert {row["failed_check"] for row in verdicts.collect()} == {None, "columns"}
+    assert file_schema_check(spark, str(tmp_path), str(folder)).count() == 2
+
+
 def test_a_large_csv_file_is_read_in_pieces_with_the_same_result(spark, tmp_path, small_tasks, monkeypatch):
     monkeypatch.setattr(deliveries, "RECORDS_PER_PIECE", 7)
     lines = [f"Male,{age},0,0,never,27,5,90,0" if age % 9 else "" for age in range(150)]

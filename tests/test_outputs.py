@@ -16,6 +16,10 @@ def ids(table: Table) -> list[int]:
     return sorted(row["id"] for row in table.read().collect())
 
 
+def folders(rows) -> set[str]:
+    return {path.rpartition("/")[0] for path in rows.inputFiles()}
+
+
 def test_appending_replacing_and_replaying(spark, output_dir):
     table = Table(Location(spark, output_dir))
     with pytest.raises(SourceNotFoundError):
@@ -49,7 +53,35 @@ def test_upserts_and_withdrawals_survive_compaction(spark, output_dir):
         table.upsert(small_table(spark, rows, f"id int, value string, {WITHDRAWN} boolean"))
         expected = {key: value for key, value in {**expected, **batch}.items() if value}
         assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    assert len(folders(table.read())) <= 3
+
+
+def test_many_batches_rewrite_neither_untouched_parts_nor_the_bulk_of_a_busy_one(spark, output_dir):
+    table = KeyedTable(Location(spark, output_dir), ["id"], F.col("id") % 2, ids=["version"])
+    table.seed(spark.range(400_000).withColumn("version", F.lit(0)))
+    seeded = set(table.read().inputFiles())
+    for version in range(1, 37):
+        table.upsert(spark.range(version % 5 * 2, 20, 10, 1).withColumn("version", F.lit(version)))
+    assert seeded < set(table.read().inputFiles()) and len(folders(table.read())) < 10
+    assert not any("part=1" in path for path in set(table.read().inputFiles()) - seeded)
+
+    found = table.lookup(store_counted(spark.range(0, 6, 2)), "id")
+    assert sorted(map(tuple, found.collect())) == [(0, 35), (2, 36), (4, 32)]
+    assert all("part=0" in path for path in found.inputFiles())
+    assert (table.greatest("version"), table.read().count()) == (36, 400_000)
+
+
+def test_appended_commits_are_merged_and_found_by_their_ids(spark, output_dir):
+    table = Table(Location(spark, output_dir), ids=["id"], compact_after=4)
+    for commit in range(1, 7):
+        table.append(spark.range(10 * commit, 10 * commit + 5, 1, 1), commit)
+    assert len(ids(table)) == spark.read.parquet(output_dir).count() == 30
+    assert len(folders(table.read())) == 3
+    assert (table.read_before(6).count(), table.read_commit(5).count()) == (25, 5)
+
+    found = table.with_ids(store_counted(spark.range(11, 62, 50)), "id")
+    assert sorted(row["id"] for row in found.collect()) == [11, 61]
+    assert len(folders(found)) == 2 and "LessThanOrEqual(id,11)" in plan_of(found)
 
 
 def test_looking_up_a_few_keys_filters_before_the_merge_shuffles(spark, output_dir):

@@ -54,7 +54,7 @@ def test_a_rerun_keeps_earlier_answers_and_appends_only_new_requests(spark, tmp_
     assert second == {**first, 1: second[1]}
 
     output = Location(spark, output_dir)
-    history = by_key(Table(output / "assessment_history").read(), "assessment_id")
+    history = by_key(Table(output / "assessment_history.parquet").read(), "assessment_id")
     assert {no: row["request_id"] for no, row in history.items()} == {70: None, 71: 5, 72: 1}
     assert json.loads(history[71]["input_features"]) == json.loads(body())
     (rejected,) = Table(output / "quarantine").read().collect()

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.catalog import JOBS
-from riskloom.plans.history import refusal_table
 from riskloom.plans.history_sql import REJECTED_LABELS
 from riskloom.plans.serving_sql import ACCEPTED_ASSESSMENTS, REQUEST_FIELD_ERRORS
 from riskloom.session import settings
@@ -69,17 +68,24 @@ def test_every_request_is_scored_or_quarantined_once(spark, rough_ride, output_d
     result, data_dir = rough_ride("stream_score_requests", ["predict_requests"])
     assert_matches_sql(result.drop("patient_id"), data_dir, ACCEPTED_ASSESSMENTS)
     assert by_key(result.where("given_patient_id IS NULL"), "patient_id")
-    quarantine = Table(Location(spark, output_dir) / "rejected_requests").read()
+    quarantine = Table(Location(spark, output_dir) / "quarantine").read()
     assert_matches_sql(quarantine.selectExpr("request_id", "inline(errors)"), data_dir, REQUEST_FIELD_ERRORS)
 
 
 def test_every_submission_is_merged_or_refused_once(spark, rough_ride, output_dir):
     result, data_dir = rough_ride("stream_label_upsert", ["label_feedback"])
     assert_matches_sql(result, data_dir, final_tables_sql.STREAM_LABEL_UPSERT)
-    refused = refusal_table(Location(spark, output_dir)).read()
+    refused = Table(Location(spark, output_dir) / "refused_labels").read()
     assert_matches_sql(refused.drop("notes"), data_dir, REJECTED_LABELS)
 
 
+def test_the_live_service_keeps_each_patients_record(rough_ride):
+    result, data_dir = rough_ride("stream_serve_and_label", ["predict_requests", "label_feedback"])
+    assert_matches_sql(result.drop("assessment_id", "patient_id"), data_dir, final_tables_sql.PATIENT_RECORDS)
+    issued = {no for no, row in by_key(result, "assessment_id").items() if row["origin"] == "request"}
+    assert issued and issued.isdisjoint(row["assessment_id"] for row in stored_rows(data_dir, "label_feedback"))
+
+
 def test_a_late_assessment_joins_two_sessions(spark, tmp_path, output_dir):
     for no, minute in enumerate([60, 0, 30]):
         visit = assessment(no, "p", at(minutes=minute), risk_score=no)
@@ -99,12 +105,12 @@ def test_sessions_out_of_a_batchs_reach_stay_as_they_are(spark, tmp_path, output
     assert_matches_sql(sessions, data_dir, final_tables_sql.STREAM_PATIENT_SESSIONS)
 
 
-def test_a_lateness_limit_drops_only_what_comes_later(spark, tmp_path, output_dir):
+def test_a_call_counts_once_however_late_it_or_its_copy_comes(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, request_log=[call(1, at(days=10), 0.1)])
-    stream_request_rates(spark, data_dir, output_dir, lateness="2 days")
+    stream_request_rates(spark, data_dir, output_dir)
     write_tables(tmp_path, request_log=[call(no, at(days=day), 0.1) for no, day in [(1, 10), (2, 9), (3, 0)]])
-    rates = by_key(stream_request_rates(spark, data_dir, output_dir, lateness="2 days"), "minute_start")
-    assert {minute: row["requests"] for minute, row in rates.items()} == {at(days=9): 1, at(days=10): 1}
+    rates = by_key(stream_request_rates(spark, data_dir, output_dir), "minute_start")
+    assert {minute: row["requests"] for minute, row in rates.items()} == {at(days=day): 1 for day in (0, 9, 10)}
 
 
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, output_dir):

@@ -4,9 +4,11 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from riskloom.catalog import JOBS
 from riskloom.models.registry import Registry
 from riskloom.models.runs import load_model
 from riskloom.models.scoring import with_features, with_probability
+from riskloom.models.shapley import base_value, with_attributions
 from riskloom.models.splits import Splits
 from riskloom.models.training import CANDIDATES, TrainingSet, fit_candidate
 from riskloom.plans.training import train_and_select_champion, train_decision_tree
@@ -58,12 +60,40 @@ def test_candidates_are_accurate_on_held_out_records_and_reload(metrics, rescore
     assert metrics[name, "train"]["brier_score"] == pytest.approx(brier_score, rel=1e-12)
 
 
+@pytest.mark.parametrize(
+    ("name", "recall"),
+    [("logistic_regression", 0.7), ("random_forest", 0.75), ("boosted_trees", 0.75), ("naive_bayes", 0.5)],
+)
+def test_each_training_job_scores_every_record_and_finds_the_held_out_cases(spark, tmp_path, name, recall):
+    chooser = np.random.default_rng(1)
+    readings = chooser.uniform([4, 80, 18], [9, 250, 45], (2_000, 3)).round(1).tolist()
+    cohort = [
+        record(no, int(hba1c + glucose / 100 + chooser.normal(0, 0.2) > 9.5), hba1c_level=hba1c, bmi=bmi)
+        | {"blood_glucose_level": glucose}
+        for no, (hba1c, glucose, bmi) in enumerate(readings)
+    ]
+    rows = by_key(JOBS[f"train_{name}"](spark, write_tables(tmp_path, cohort=cohort)), "record_id").values()
+    assert len(rows) == len(cohort) and all(row["prediction"] == (row["probability"] >= 0.5) for row in rows)
+    held_out = np.array([(row["diabetes"], row["prediction"]) for row in rows if row["split"] == "val"])
+    assert held_out[held_out[:, 0] == 1, 1].mean() > recall
+    assert held_out[held_out[:, 0] == 0, 1].mean() < 0.2
+
+
+def test_a_trained_forest_is_explained_exactly_for_every_record(output, metrics):
+    forest = load_model(output, "random_forest")
+    records = with_features(Splits.load(output).only("val"))
+    explained = with_attributions(with_probability(records, forest), forest).select("margin", "attributions").collect()
+    margins, attributions = map(np.array, zip(*explained))
+    assert len(margins) == records.count()
+    assert base_value(forest) + attributions.sum(axis=1) == pytest.approx(margins, abs=1e-12)
+
+
 def test_the_winner_is_registered_promoted_and_reported(spark, small_dir, output, metrics):
     ranking = sorted(CANDIDATES, key=lambda name: -metrics[name, "val"]["pr_auc"])
     assert all(row["model_rank"] == ranking.index(name) + 1 for (name, _), row in metrics.items())
     registry = Registry.load(spark, output.path)
     champion = registry.champion()
-    assert len(registry.versions) == len(stored_rows(small_dir, "model_versions")) + 1
+    assert len(registry.releases) == len(stored_rows(small_dir, "model_versions")) + 1
     best = metrics[ranking[0], "val"]
     assert champion.tags == {"model_type": best["model_name"], "val_pr_auc": str(best["pr_auc"])}
     assert [entry["model_name"] for entry in Report(output, "comparison").read()["leaderboard"]] == ranking
