@@ -11,6 +11,9 @@ transpose holds all overlaps, and only the blocks in which a link can lie are co
    sizes give are discarded. A pair that meets in several blocks counts in that of the least pivot.
 
 A tile reports a spanning forest and link counts, so the output never grows with the number of pairs.
+Counting links takes all tiles of a block. Components alone do not: a large block is multiplied with
+one of its parts, and then only with the sets that this left outside its main component.
+
 Shingles and sets are compared by 64-bit hashes.
 """
 
@@ -20,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import struct_of
@@ -72,17 +75,21 @@ class _Frequent(NamedTuple):
 
 
 def jaccard_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, blocking: Blocking = Blocking()
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    blocking: Blocking = Blocking(),
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one
     shingle. A null or blank text has none, and links with nothing.
 
-    Returns, for every row, ``doc_id``, its ``key``, ``n_shingles``, ``n_links`` (other rows linked
-    with it directly), ``component_id`` (the least id that links lead to, null only if all are) and
-    ``first_key``, the least key that they lead to. Repeated rows are linked copies, and rows that
-    share only their id are separate documents. Other input columns are ignored.
+    Returns, for every row, ``doc_id``, its ``key``, ``n_shingles``, ``component_id`` (the least id that
+    links lead to, null only if all are), ``first_key`` (the least such key) and ``component_size``. With
+    ``count_links`` there is also ``n_links``, the other rows linked with it directly. Repeated rows are
+    linked copies, and rows that share only their id are separate. Other input columns are ignored.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -104,17 +111,27 @@ def jaccard_classes(
 
     column_blocks = block_count(docs, summaries.size, blocking.column_entries)
     columns = _transpose(texts, shingle_words, frequent, column_blocks)
-    members = _block_members(columns.union(sets.select("set_id", F.inline("frequent"))), sets, least, blocking)
-    links = settle(_multiply(_with_shingles(texts, members, shingle_words), least)).rows
+    memberships = _memberships(columns.union(sets.select("set_id", F.inline("frequent"))), sets, least, blocking)
+
+    def multiply(among: DataFrame, is_probe: Column) -> DataFrame:
+        members = _into_tiles(among.withColumn("is_probe", is_probe), blocking)
+        return settle(_multiply(_with_shingles(texts, members, shingle_words), least, count_links)).rows
 
-    classes = broadcast_if_small(_classes(sets, links))
-    return summaries.rows.join(classes, "set_id", "left").select(
+    links = multiply(memberships, F.lit(count_links) | (F.pmod(F.xxhash64("set_id"), "parts") == 0))
+    roots = component_roots(links.select("set_id", "root"))
+    if not count_links and not (large := memberships.where("parts > 1")).isEmpty():
+        further = multiply(_with_main_root(large, roots), F.col("root") != F.col("main_root"))
+        roots = component_roots(roots.rows.union(further.select("set_id", "root")))
+
+    classes = summaries.rows.join(broadcast_if_small(_classes(sets, links, roots)), "set_id", "left")
+    return classes.select(
         "doc_id",
         "key",
         "n_shingles",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("first_key", "key").alias("first_key"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
@@ -123,7 +140,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Columns stay as they are. Texts without words are in no class and all stay.
     """
-    linked = jaccard_classes(docs, shingle_words, threshold).where("n_links > 0")
+    linked = jaccard_classes(docs, shingle_words, threshold, count_links=False).where("component_size > 1")
     by_key = linked.groupBy("key", (F.col("key") == F.col("first_key")).alias("is_first")).count()
     surplus = settle(by_key.where("NOT is_first OR count > 1"))
     kept = without(docs, document_key(), surplus)
@@ -201,19 +218,53 @@ def _transpose(texts: DataFrame, shingle_words: int, frequent: _Frequent, blocks
     return apply_by_block(parcels, count, "set_id long, frequency long, pivot long, columns long")
 
 
-def _block_members(columns: DataFrame, sets: DataFrame, least: Fraction, blocking: Blocking) -> Counted:
-    """The sets that share a block with another, each with the pivots and numbers of parts of its blocks."""
+def _memberships(columns: DataFrame, sets: DataFrame, least: Fraction, blocking: Blocking) -> DataFrame:
+    """A row for each set and block that it shares with another, with the block's ``pivot`` and ``parts``."""
     from_frequent = Window.partitionBy("set_id").orderBy(F.desc("frequency"), "pivot")
     passed = F.sum("columns").over(from_frequent.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = columns.withColumn("passed", passed).join(sets.select("set_id", "key", "n_shingles", "copies"), "set_id")
     rare = ranked.where(F.col("passed") * least.denominator >= F.col("n_shingles") * least.numerator)
     memberships = settle(rare.select("set_id", "key", "n_shingles", "copies", "pivot").distinct()).rows
+    blocks = memberships.groupBy("pivot").agg(_parts(F.lit(True), blocking).alias("parts"), F.count("*").alias("sets"))
+    return memberships.join(broadcast_if_small(settle(blocks.where("sets > 1").drop("sets"))), "pivot")
+
+
+def _parts(chosen: Column, blocking: Blocking) -> Column:
+    """An aggregate: into how many parts a block's chosen sets must go for any two parts to fit a tile."""
+    sets, entries = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles")))
+    return F.least(sets, F.ceil(F.greatest(sets / blocking.tile_rows, entries / blocking.tile_entries)))
+
+
+def _with_roots(sets: DataFrame, roots: Counted) -> DataFrame:
+    found = sets.join(broadcast_if_small(roots).toDF("set_id", "root"), "set_id", "left")
+    return found.withColumn("root", F.coalesce("root", "set_id"))
+
 
-    load = F.greatest(F.count("*") / blocking.tile_rows, F.sum("n_shingles") / blocking.tile_entries)
-    parts = F.least(F.ceil(load), F.count("*"))
-    blocks = memberships.groupBy("pivot").agg(parts.alias("parts"), F.count("*").alias("members"))
-    placed = memberships.join(broadcast_if_small(settle(blocks.where("members > 1"))), "pivot")
-    members = placed.groupBy("set_id", "key", "copies").agg(F.collect_list(F.struct("pivot", "parts")).alias("blocks"))
+def _with_main_root(memberships: DataFrame, roots: Counted) -> DataFrame:
+    """Add each set's ``root`` so far, and the ``main_root`` that most sets of its block have."""
+    rooted = settle(_with_roots(memberships, roots)).rows
+    counted = rooted.groupBy("pivot", "root").count()
+    main = counted.groupBy("pivot").agg(F.max_by("root", "count").alias("main_root"))
+    return rooted.join(broadcast_if_small(settle(main)), "pivot")
+
+
+def _into_tiles(memberships: DataFrame, blocking: Blocking) -> Counted:
+    """Plan the tiles that multiply each block's probes with all its sets.
+
+    Probes fill a block's first parts and the other sets the rest. For each of its ``blocks``, a set
+    gets its ``part`` there and its ``reach``: it meets the parts below that number.
+    """
+    is_probe, probes, others = F.col("is_probe"), F.col("probe_parts"), F.col("other_parts")
+    blocks = memberships.groupBy("pivot").agg(
+        _parts(is_probe, blocking).alias("probe_parts"), _parts(~is_probe, blocking).alias("other_parts")
+    )
+    placed = memberships.join(broadcast_if_small(settle(blocks.where(probes > 0))), "pivot")
+    place = struct_of(
+        pivot=F.col("pivot"),
+        part=F.when(is_probe, F.pmod("set_id", probes)).otherwise(probes + F.pmod("set_id", others)),
+        reach=F.when(is_probe, probes + others).otherwise(probes),
+    )
+    members = placed.groupBy("set_id", "key", "copies").agg(F.collect_list(place).alias("blocks"))
     return settle(members, weight=F.size("blocks"))
 
 
@@ -230,8 +281,8 @@ def _with_shingles(texts: DataFrame, members: Counted, shingle_words: int) -> Da
     return chosen.mapInArrow(attach, chosen.drop("text").schema.add("shingles", "binary"))
 
 
-def _multiply(members: DataFrame, least: Fraction) -> DataFrame:
-    """For each linked set and tile, a ``root`` that it reaches there and the documents it links with."""
+def _multiply(members: DataFrame, least: Fraction, count_once: bool) -> DataFrame:
+    """For each linked set and tile, a ``root`` that it reaches there and the documents it ``links`` with."""
 
     def multiply(tile: pa.Table) -> pa.Table:
         set_ids, copies, part = (tile[name].to_numpy() for name in ("set_id", "copies", "part"))
@@ -241,31 +292,28 @@ def _multiply(members: DataFrame, least: Fraction) -> DataFrame:
             linked &= part[:, None] != part
         pivots = tile["pivots"].combine_chunks()
         others, holders = pivots.flatten().to_numpy(), pivots.value_parent_indices().to_numpy()
-        if (earlier := others < pivot).any():
+        if count_once and (earlier := others < pivot).any():
             linked &= incidence.overlaps(others[earlier], holders[earlier], len(tile)) == 0
         found = linked.any(axis=1)
         root = set_ids[incidence.roots(linked)]
         return pa.table({"set_id": set_ids[found], "root": root[found], "links": (linked @ copies)[found]})
 
     placed = members.select("*", F.col("blocks.pivot").alias("pivots"), F.inline("blocks"))
-    placed = placed.select("*", F.pmod("set_id", "parts").alias("part"))
-    paired = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    paired = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)).alias("other"))
     tile = struct_of(pivot=F.col("pivot"), low=F.least("part", "other"), high=F.greatest("part", "other"))
     tiles = paired.select(tile.alias("tile"), "set_id", "copies", "part", "pivots", "shingles")
     return fan_out_by(tiles, "tile").groupBy("tile").applyInArrow(multiply, "set_id long, root long, links long")
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> Counted:
+def _classes(sets: DataFrame, links: DataFrame, roots: Counted) -> Counted:
     """The link count and component of each set that has a copy or a link."""
-    roots = broadcast_if_small(component_roots(links.select("set_id", "root"))).toDF("set_id", "root")
-    totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    linked = settle(
-        sets.join(totals, "set_id", "left")
-        .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
-        .where("n_links > 0")
-        .join(roots, "set_id", "left")
-        .select("set_id", "key", "doc_id", "n_links", F.coalesce("root", "set_id").alias("root"))
-    ).rows
-    firsts = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min("key").alias("first_key"))
-    joined = linked.join(broadcast_if_small(settle(firsts)), "root")
-    return settle(joined.select("set_id", "n_links", "component_id", "first_key"))
+    ends = roots.rows.select(F.explode(F.array("node", "root")), F.lit(0))
+    totals = links.select("set_id", "links").union(ends).groupBy("set_id").agg(F.sum("links").alias("links"))
+    grouped = sets.drop("frequent").join(totals, "set_id", "left").where("links IS NOT NULL OR copies > 1")
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    linked = settle(_with_roots(grouped, roots).withColumn("n_links", n_links)).rows
+    components = linked.groupBy("root").agg(
+        F.min("doc_id").alias("component_id"), F.min("key").alias("first_key"), F.sum("copies").alias("component_size")
+    )
+    joined = linked.join(broadcast_if_small(settle(components)), "root")
+    return settle(joined.select("set_id", "n_links", "component_id", "first_key", "component_size"))

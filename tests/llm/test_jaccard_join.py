@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from riskloom.llm import jaccard_join
 from riskloom.llm.components import component_roots
 from riskloom.llm.jaccard_join import Blocking, drop_near_duplicates, jaccard_classes
 from riskloom.llm.jobs import ngram_jaccard_join
@@ -46,6 +47,27 @@ def test_every_link_is_found_and_counted_once_however_the_matrix_is_cut(spark, s
     assert bag(jaccard_classes(documents(spark, rows), 4, 0.8, blocking), *COLUMNS) == by_brute_force(rows, 4, 80)
 
 
+def test_components_stay_exact_when_links_are_not_counted(spark):
+    rows = drifting_copies(200)
+    found = jaccard_classes(documents(spark, rows), 4, 0.8, Blocking(tile_rows=3), count_links=False)
+    assert bag(found, *COLUMNS[:3]) == Counter(row[:3] for row in by_brute_force(rows, 4, 80))
+
+
+def test_a_large_group_of_near_copies_costs_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    plan, dealt = jaccard_join._into_tiles, []
+
+    def recording(*arguments):
+        members = plan(*arguments)
+        dealt.extend(block["reach"] for row in members.rows.collect() for block in row["blocks"])
+        return members
+
+    monkeypatch.setattr(jaccard_join, "_into_tiles", recording)
+    docs = documents(spark, [document(no, f"{prose(60, seed=1)} page {no}") for no in range(2_000)])
+    found = jaccard_classes(docs, blocking=Blocking(tile_rows=20), count_links=False)
+    assert bag(found, "component_id", "component_size") == {(0, 2_000): 2_000}
+    assert sum(dealt) < 5 * 2_000
+
+
 def test_odd_rows_short_texts_and_a_pair_exactly_at_the_threshold(spark):
     words = prose(23, seed=3).split()
     edge = [*map(" ".join, (words, words[:20], words[4:])), "One two", "one\tTWO ", "one two three", "É", "é"]
