@@ -120,7 +120,9 @@ def _deal_segments(texts: DataFrame, geometry: Geometry, frequent: np.ndarray, b
         if count:
             yield _parcels(pending)
 
-    return texts.mapInArrow(deal, "block int, places binary, content binary, copies binary")
+    # Where a segment goes depends on those cut along with it, so a retried task must see the same order.
+    ordered = texts.sortWithinPartitions("key")
+    return ordered.mapInArrow(deal, "block int, places binary, content binary, copies binary")
 
 
 def _parcels(pending: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
