@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from typing import NamedTuple
 
 # Element names, ARIA roles and class words as the HTML standard and common templates use them.
@@ -53,8 +54,8 @@ class _Element(NamedTuple):
 
     name: str = ""
     furniture: bool = False
-    # Named like furniture, or a form. Either may also wrap a whole page, so a main element overrules it.
-    suspect: bool = False
+    # How many of them are forms or named like furniture. Either may also wrap the whole page.
+    suspicion: int = 0
     in_main: bool = False
     in_article: bool = False
     in_header: bool = False
@@ -62,28 +63,74 @@ class _Element(NamedTuple):
     block: str = ""
 
 
+class _Block(NamedTuple):
+    """A run of text between block boundaries. It has ``shared_depth`` ancestors in common with the one before."""
+
+    text: str
+    element: _Element
+    mostly_links: bool
+    shared_depth: int
+
+    @property
+    def declared(self) -> bool:
+        return self.element.in_article and self.element.block in _PROSE
+
+    @property
+    def may_be_content(self) -> bool:
+        """Of a header, only the article's own headings count, and lists of links only as its prose."""
+        element = self.element
+        is_title = (element.in_article or element.in_main) and element.block in _HEADINGS
+        return (is_title or not element.in_header) and (self.declared or not self.mostly_links)
+
+
 def text_lines(page: str) -> list[Line]:
     """The page's lines in order, without those that the markup itself marks as something else.
 
-    If the page declares an article, or else a main part, only lines inside it count. Lines that are
-    mostly links count only inside an article.
+    If the page declares an article, only lines inside it count. Otherwise those of its main part do,
+    narrowed to the smallest element around the headline that holds most of their text.
     """
     blocks = _blocks(page)
-    trusted = [block for block in blocks if not block[1].suspect]
-    wrapped = [block for block in blocks if block[1].in_article and not trusted]
-    in_article = [block for block in trusted if block[1].in_article]
-    in_main = [block for block in trusted if block[1].in_main]
-    return [
-        Line(text, element.in_article and element.block in _PROSE)
-        for text, element, mostly_links in in_article or in_main or trusted or wrapped
-        if (not element.in_header or (element.in_article or element.in_main) and element.block in _HEADINGS)
-        and (not mostly_links or element.in_article and element.block in _PROSE)
-    ]
-
-
-def _blocks(page: str) -> list[tuple[str, _Element, bool]]:
-    """Each run of text between block boundaries, with its element and whether links make up most of it."""
-    blocks, pieces = [], []
+    content = [no for no, block in enumerate(blocks) if block.may_be_content]
+
+    def where(numbers: list[int], test: Callable[[_Element], bool]) -> list[int]:
+        return [no for no in numbers if test(blocks[no].element)]
+
+    anchors = where(content, lambda element: element.block == "h1" or element.in_article)
+    wrappers = min((blocks[no].element.suspicion for no in anchors), default=0)
+    trusted = where(content, lambda element: not element.suspicion)
+    wrapped = where(content, lambda element: element.suspicion <= wrappers)
+    trusted = trusted if 3 * _size(blocks, trusted) > _size(blocks, wrapped) else wrapped
+    trusted = where(trusted, lambda element: element.in_main) or trusted
+    chosen = where(trusted, lambda element: element.in_article)
+    headlines = where(trusted, lambda element: element.block == "h1")
+    # Articles that lack the headline and most of the text are teasers or comments.
+    if headlines and set(headlines).isdisjoint(chosen) and 3 * _size(blocks, chosen) < _size(blocks, trusted):
+        chosen = _around(blocks, where(trusted, lambda element: not element.in_article), headlines[0])
+    return [Line(blocks[no].text, blocks[no].declared) for no in chosen or trusted]
+
+
+def _size(blocks: list[_Block], numbers: list[int]) -> int:
+    return sum(len(blocks[no].text) for no in numbers)
+
+
+def _around(blocks: list[_Block], numbers: list[int], headline: int) -> list[int]:
+    """Those of the numbered blocks in the headline's nearest ancestor with two thirds of the others' text."""
+    sizes = {no: len(blocks[no].text) for no in numbers if no != headline}
+    first, last, missing = headline, headline + 1, 2 * sum(sizes.values()) / 3
+    joints = [-1, *(block.shared_depth for block in blocks[1:]), -1]
+    while missing > 0:
+        depth = max(joints[first], joints[last])
+        while joints[first] >= depth:
+            first -= 1
+            missing -= sizes.get(first, 0)
+        while joints[last] >= depth:
+            missing -= sizes.get(last, 0)
+            last += 1
+    return [no for no in numbers if first <= no < last]
+
+
+def _blocks(page: str) -> list[_Block]:
+    blocks, pieces, depths = [], [], [0]
     stack, open_names = [_Element()], Counter()
 
     def add_text(raw: str) -> None:
@@ -93,10 +140,12 @@ def _blocks(page: str) -> list[tuple[str, _Element, bool]]:
     def end_block() -> None:
         worded = [(text, element) for text, element in pieces if text.strip()]
         if worded:
-            suspect = all(element.suspect for _, element in worded)
-            text = " ".join("".join(text for text, element in pieces if suspect or not element.suspect).split())
+            suspicion = min(element.suspicion for _, element in worded)
+            text = " ".join("".join(text for text, element in pieces if element.suspicion <= suspicion).split())
             linked = sum(len(text.strip()) for text, element in worded if element.in_link)
-            blocks.append((text, worded[0][1]._replace(suspect=suspect), 3 * linked > 2 * len(text)))
+            element = worded[0][1]._replace(suspicion=suspicion)
+            blocks.append(_Block(text, element, 3 * linked > 2 * len(text), min(depths)))
+            depths[:] = [len(stack)]
         pieces.clear()
 
     def close(name: str) -> None:
@@ -104,6 +153,7 @@ def _blocks(page: str) -> list[tuple[str, _Element, bool]]:
             closed = stack.pop().name
             open_names[closed] -= 1
             if closed == name:
+                depths.append(len(stack))
                 return
 
     position = 0
@@ -146,7 +196,7 @@ def _opened(parent: _Element, name: str, attribute_text: str) -> _Element:
     is_article = name == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
     return _Element(
         name,
-        suspect=not is_main and (parent.suspect or name == "form" or bool(words & _FURNITURE_WORDS)),
+        suspicion=0 if is_main else parent.suspicion + (name == "form" or bool(words & _FURNITURE_WORDS)),
         in_main=parent.in_main or is_main,
         in_article=parent.in_article or is_article,
         in_header=parent.in_header or name == "header" or "header" in words,

@@ -25,6 +25,11 @@ MARKUP_CASES = [
     ('<div class="has-sidebar"><form><main><p>kept</main></form><div class="sidebar">s</div></div>', ["kept"]),
     ('<ul><li class="promo">p<li>kept<ul><li>inner</ul><li><a href="/x">link</a></ul>', ["kept", "inner"]),
     ('<article><p>see <span class="ad">buy</span><a href="/x">the whole story</a>', ["see the whole story"]),
+    ('<form><div class="sidebar-wrap"><h1>Title</h1><p>kept</p><div class="ad">buy</div>', ["Title", "kept"]),
+    ("<p>buy<div><div><h1>Title</h1>me</div><p>a rather long story</div><p>no", ["Title", "me", "a rather long story"]),
+    ("<h1>Title</h1><p>a rather long story</p><article>first!</article>", ["Title", "a rather long story"]),
+    ('<div class="ad">buy</div><article><h1></h1></article>', []),
+    ('<div class="banner"><h1>Site</h1></div><p>a rather long story<div class="ad">buy', ["a rather long story"]),
     ('<svg/><p>kept <a href="cut', ["kept"]),
     ("<div>" * 50_000 + "deep &#" + "9" * 5_000 + ";" + "</i>" * 50_000, ["deep �"]),
 ]
