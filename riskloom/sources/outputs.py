@@ -153,6 +153,13 @@ class Table(_Output):
         previous = self._manifest(commit)["previous"]
         return self._scan([] if previous is None else self._runs(previous))
 
+    def commits_after(self, commit: int | None) -> list[int]:
+        """The rising numbers of the later commits, found through their manifests; all of them for None."""
+        later = [self.newest()]
+        while later[-1] not in (commit, None):
+            later.append(self._manifest(later[-1])["previous"])
+        return later[-2::-1]
+
     def with_ids(self, wanted: Counted, key: str) -> DataFrame:
         """The rows with the wanted ids. Folders and row groups that lie between these are not read."""
         runs = [run for run in self._runs() if run.bounds.get(key) != []]
