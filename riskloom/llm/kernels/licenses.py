@@ -149,4 +149,8 @@ def _padded(words: str) -> bytes:
 
 
 def _compressor(dictionary: zstandard.ZstdCompressionDict | None) -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(level=6, dict_data=dictionary, write_content_size=False, write_dict_id=False)
+    """The optimal parser, since the quicker ones skip ahead in text that has not matched for a while."""
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_BTOPT, min_match=6, window_log=15, hash_log=11, chain_log=12, search_log=4
+    )
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)

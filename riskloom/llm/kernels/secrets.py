@@ -62,7 +62,11 @@ def _has_armor_crc24(match: re.Match) -> bool:
 
 
 class Kind(NamedTuple):
-    """A kind of secret. Its pattern starts with one of its keywords and names the secret itself ``value``."""
+    """A kind of secret.
+
+    Its pattern starts with one of its keywords, none of which lies within another, and names the
+    secret itself ``value``.
+    """
 
     name: str
     keywords: tuple[str, ...]
@@ -96,7 +100,7 @@ CHECKED_KINDS = (
     Kind(
         "private_key",
         ("-----BEGIN ",),
-        r"(?P<value>-----BEGIN (?P<label>(?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?)-----\s*+(?:[\w-]++: [^\n]*+\s*+)*+"
+        r"(?P<value>-----BEGIN (?P<label>(?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?)-----\s*+(?:[\w-]++: [^\n]*+\s*+){0,32}+"
         r"(?P<body>[A-Za-z0-9+/\s]{40,}+(?:={1,2}(?![A-Za-z0-9+/]))?)\s*+(?:=(?P<check>[A-Za-z0-9+/]{4})\s*+)?"
         r"-----END (?P=label)-----)",
         checksum=_has_armor_crc24,
@@ -130,12 +134,12 @@ class Scanner:
         """Each kind's leftmost matches that do not overlap, by start and then by kind, if they are valid."""
         hits = self._keywords.iter(_folded(text))
         found, free_from = [], [0] * len(self._kinds)
-        for start, no in sorted((last + 1 - length, no) for last, kinds in hits for no, length in kinds):
+        for start, no in ((last + 1 - length, no) for last, kinds in hits for no, length in kinds):
             if start >= free_from[no] and (match := self._patterns[no].match(text, start)):
                 kind, free_from[no] = self._kinds[no], match.end()
                 if len(match["value"]) >= kind.min_length and (not kind.checksum or kind.checksum(match)):
-                    found.append(Finding(kind.name, start, match.end(), match.start("value")))
-        return found
+                    found.append((start, no, Finding(kind.name, start, match.end(), match.start("value"))))
+        return [finding for _, _, finding in sorted(found)]
 
 
 def _folded(text: str) -> str:

@@ -46,7 +46,8 @@ class TokenLedger:
         return self._totals.read()
 
     def next_batch(self) -> int:
-        return max(self._entries.commits(), default=-1) + 1
+        newest = self._entries.newest()
+        return 0 if newest is None else newest + 1
 
     def apply(self, changes: DataFrame, batch: int, deleted: Column | None = None) -> None:
         """Replace what is counted under the changes' ids by their rows, except the ``deleted`` ones."""
@@ -83,17 +84,16 @@ class TokenLedger:
         return described.withColumn("n_tokens", n_tokens).select(*_ENTRY, F.lit(1).cast("long").alias("sign"))
 
     def _commit(self, batch: int, entries: Callable[[], DataFrame]) -> None:
-        if batch not in self._entries.commits():
-            if batch < self.next_batch():
-                raise RiskloomError(f"Batch {batch} comes too late; the next must be {self.next_batch()} or above")
+        if batch >= self.next_batch():
             net = entries().groupBy(*_ENTRY).agg(F.sum("sign").alias("sign")).where("sign != 0")
             self._entries.append(net.withColumn("tokenizer", F.lit(self._tokenizer.version)), commit=batch)
+        elif batch not in self._entries.commits():
+            raise RiskloomError(f"Batch {batch} comes too late; the next must be {self.next_batch()} or above")
         self._roll_up()
 
     def _roll_up(self) -> None:
         """Add the batches that the totals lack: this one, and any whose run stopped halfway."""
-        summed = max(self._totals.commits(), default=-1)
-        for batch in (number for number in self._entries.commits() if number > summed):
+        for batch in self._entries.commits_after(self._totals.newest()):
             entries = self._entries.read_commit(batch).withColumn("n_documents", F.lit(1))
             parts = entries.select(*GROUPS, *((F.col("sign") * F.col(name)).alias(name) for name in MEASURES))
             if self._totals.exists():
