@@ -7,6 +7,8 @@ ranges become shards. A task sorts one range, never a whole shard.
 """
 
 import json
+from bisect import bisect
+from collections import Counter
 from itertools import accumulate
 from typing import Any, NamedTuple
 
@@ -25,6 +27,9 @@ MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 8
 _SAMPLING_ROUNDS = 3
 _OVERFULL = 2
+# As a share of a shard: what would unbalance the shards if it merely fell where the order puts it.
+_BULKY = 1 / 16
+# A splitter with this member lies between two groups of equal texts; any other lies within one.
 _LEAST = -(2**63)
 
 Key = tuple[int, int]
@@ -36,14 +41,14 @@ class _Range(NamedTuple):
     divisible: bool = False
 
 
-def shard_documents(docs: DataFrame, shards: int = 16, group_share: float = 0.0625, seed: int = 0) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
     """Give every row a ``shard`` from 0 and a ``slot`` in it, gapless from 0.
 
     Also adds ``size``: the text's UTF-8 bytes plus one for a separator. The three replace input
-    columns of these names. Equal texts share a shard unless they hold more than ``group_share`` of
-    one; then they are divided by id. A null text is empty, and a null id is an id like any other.
-    Rows equal in both take adjacent slots of one shard, in no defined order. Too few rows leave
-    some shards empty.
+    columns of these names. Equal texts share a shard, unless that leaves the shards uneven; then
+    large groups are divided by id. A null text is empty, and a null id is an id like any other. Rows
+    equal in both take adjacent slots of one shard, in no defined order. Too few rows leave some
+    shards empty.
     """
     if not 1 <= shards <= MAX_RANGES // _SAMPLES_PER_RANGE:
         raise ValueError(f"shards must be between 1 and {MAX_RANGES // _SAMPLES_PER_RANGE}")
@@ -53,8 +58,9 @@ def shard_documents(docs: DataFrame, shards: int = 16, group_share: float = 0.06
     keys, total = settle(by_key, weight=F.col("size"))
 
     wanted = max(RANGES_PER_SHARD * shards, total // RANGE_BYTES, 4 * task_count(docs.sparkSession))
-    splitters, ranges = _cut(keys, max(1.0, total / min(wanted, MAX_RANGES)), group_share * total / shards)
-    shard_of, first_slot = _assign(ranges, shards, total)
+    splitters, ranges = _cut(keys, max(1.0, total / min(wanted, MAX_RANGES)))
+    shard_of = _assign(splitters, ranges, shards)
+    first_slot = _first_slots(ranges, shard_of)
 
     number = F.col("range")
     place = F.row_number().over(Window.partitionBy(number).orderBy("key"))
@@ -70,16 +76,16 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     by_slot.write.partitionBy("shard").parquet(folder)
 
 
-def _cut(keys: DataFrame, range_size: float, group_size: float) -> tuple[list[Key], list[_Range]]:
+def _cut(keys: DataFrame, range_size: float) -> tuple[list[Key], list[_Range]]:
     """Splitters and the ranges between them. At first there is one range, which holds everything."""
     splitters: list[Key] = []
     ranges, overfull = [_Range()], [True]
     for attempt in range(_SAMPLING_ROUNDS):
         crowded = keys.where(_constant(overfull, "boolean")[_range_number(splitters)])
         sample = _weighted_sample(crowded, range_size / _SAMPLES_PER_RANGE, attempt)
-        if added := set(_quantiles(sample, range_size, group_size)).difference(splitters):
+        if added := set(_quantiles(sample, range_size)).difference(splitters):
             splitters = sorted([*splitters, *added])
-            ranges = _measure(keys, splitters, group_size)
+            ranges = _measure(keys, splitters)
             overfull = [entry.divisible and entry.size > _OVERFULL * range_size for entry in ranges]
         if not added or not any(overfull):
             break
@@ -93,38 +99,70 @@ def _weighted_sample(keys: DataFrame, step: float, salt: int) -> list[tuple[Key,
     return sorted((tuple(key), weight) for key, weight in drawn.collect())
 
 
-def _quantiles(sample: list[tuple[Key, float]], range_size: float, group_size: float) -> list[Key]:
-    """The keys at which the sample has filled another range, moved past groups that must stay whole."""
-    group_sizes: dict[int, float] = {}
-    for (group, _), weight in sample:
-        group_sizes[group] = group_sizes.get(group, 0) + weight
+def _quantiles(sample: list[tuple[Key, float]], range_size: float) -> list[Key]:
+    """The keys at which the sample has filled another range, or leaves a group that fills several."""
     splitters, filled, last_group = [], 0.0, None
     for (group, member), weight in sample:
-        if filled and filled + weight > range_size and (group != last_group or group_sizes[group] > group_size):
+        leaves_cut_group = group != last_group and splitters and splitters[-1][1] != _LEAST
+        if leaves_cut_group or filled and filled + weight > range_size:
             splitters.append((group, member if group == last_group else _LEAST))
             filled = 0.0
         filled, last_group = filled + weight, group
     return splitters
 
 
-def _measure(keys: DataFrame, splitters: list[Key], group_size: float) -> list[_Range]:
-    group, size = F.col("key")[0], F.sum("size")
-    divisible = (F.min(group) != F.max(group)) | ((F.count("*") > 1) & (size > group_size))
-    measured = keys.groupBy(_range_number(splitters)).agg(size, F.sum("rows"), divisible)
+def _measure(keys: DataFrame, splitters: list[Key]) -> list[_Range]:
+    measured = keys.groupBy(_range_number(splitters)).agg(F.sum("size"), F.sum("rows"), F.count("*") > 1)
     found = {number: _Range(*figures) for number, *figures in measured.collect()}
     return [found.get(number, _Range()) for number in range(len(splitters) + 1)]
 
 
-def _assign(ranges: list[_Range], shards: int, total: int) -> tuple[list[int], list[int]]:
-    """For each range, the shard in which its middle byte falls, and the slot of its first row there."""
-    ends = accumulate(entry.size for entry in ranges)
-    middles = (end - (entry.size + 1) // 2 for end, entry in zip(ends, ranges))
-    shard_of = [min(shards - 1, middle * shards // max(1, total)) for middle in middles]
-    first_slot, filled = [], [0] * shards
+def _assign(splitters: list[Key], ranges: list[_Range], shards: int) -> list[int]:
+    """Each range's shard. The ranges of one group form a bundle, which is undone only if it is too large."""
+    bundles = [[ranges[0].size]]
+    for (_, member), entry in zip(splitters, ranges[1:]):
+        if member == _LEAST:
+            bundles.append([])
+        bundles[-1].append(entry.size)
+    even = sum(map(sum, bundles)) / shards
+    for limit in (even, _BULKY * even):
+        units = []
+        for bundle in bundles:
+            units += [bundle] if sum(bundle) <= limit else [[size] for size in bundle]
+        shard_of, loads = _fill(list(map(sum, units)), shards)
+        if max(loads) <= (1 + _BULKY) * even:
+            break
+    return [shard for shard, unit in zip(shard_of, units) for _ in unit]
+
+
+def _fill(sizes: list[int], shards: int) -> tuple[list[int], list[int]]:
+    """The shard for each of the sizes, and the shards' bytes.
+
+    The few bulky ones go first, each to the emptiest shard. The others then fill the shards to one
+    level in their order, each going where its middle byte falls.
+    """
+    total, shard_of, loads = sum(sizes), {}, [0] * shards
+    for size, no in sorted(((size, no) for no, size in enumerate(sizes) if size > _BULKY * total / shards))[::-1]:
+        shard_of[no] = loads.index(min(loads))
+        loads[shard_of[no]] += size
+
+    rest = total - sum(loads)
+    level = min((rest + taken) / count for count, taken in enumerate(accumulate(sorted(loads)), 1))
+    ends, reached = list(accumulate(max(0, level - load) for load in loads[:-1])), 0
+    for no, size in enumerate(sizes):
+        if no not in shard_of:
+            shard_of[no] = bisect(ends, reached + size / 2)
+            loads[shard_of[no]] += size
+            reached += size
+    return [shard_of[no] for no in range(len(sizes))], loads
+
+
+def _first_slots(ranges: list[_Range], shard_of: list[int]) -> list[int]:
+    first_slot, filled = [], Counter()
     for shard, entry in zip(shard_of, ranges):
         first_slot.append(filled[shard])
         filled[shard] += entry.rows
-    return shard_of, first_slot
+    return first_slot
 
 
 def _range_number(splitters: list[Key]) -> Column:

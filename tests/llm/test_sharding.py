@@ -36,6 +36,14 @@ def test_shards_are_even_and_only_a_huge_group_is_divided(spark):
     assert bag(shard_documents(docs.repartition(5), shards=8), *places) == bag(result, *places)
 
 
+@pytest.mark.parametrize("groups, whole", [(3, True), (6, False)])
+def test_large_groups_stay_whole_as_long_as_the_shards_stay_even(spark, groups, whole):
+    rows = [document(no, f"{no % groups if no < 600 * groups else no:020}") for no in range(4_000)]
+    placed = rows_of(shard_documents(documents(spark, rows), shards=4))
+    assert loads(placed) == pytest.approx([21_000] * 4, rel=0.02)
+    assert (len({(row["text"], row["shard"]) for row in placed}) == len({row["text"] for row in rows})) == whole
+
+
 def test_ranges_that_a_poor_sample_left_overfull_are_subdivided(spark, monkeypatch):
     draw = sharding._weighted_sample
     monkeypatch.setattr(sharding, "_weighted_sample", lambda *given: draw(*given)[: None if given[-1] else 50])
