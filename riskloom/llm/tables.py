@@ -7,9 +7,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.tables import spread, table_path
+from riskloom.sources.files import Location
+from riskloom.sources.tables import table_path
+
+# Spark makes no smaller splits of a file than this.
+_SPLIT_BYTES = 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all its stored columns, spread over the cores if it lies in too few pieces."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """A table with all its stored columns, dealt out to the cores if it is too small to give each a split."""
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    return table.repartition(cores) if Location(spark, path).size() < cores * _SPLIT_BYTES else table
