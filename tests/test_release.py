@@ -10,7 +10,7 @@ from riskloom.plans.production import production_performance
 from riskloom.plans.release import release_serve_and_measure
 from riskloom.plans.serving import score_requests
 from riskloom.sources.files import Location
-from riskloom.sources.outputs import Report
+from riskloom.sources.outputs import Report, Table
 from riskloom.store import ServiceStore
 from riskloom.streaming.assessments import stream_patient_state
 from riskloom.streaming.live_service import stream_serve_and_label
@@ -80,6 +80,7 @@ def test_a_stopped_release_resumes_and_binds_no_stray_outcome(spark, tmp_path, d
     store = ServiceStore(spark, data_dir, output_dir)
     assert (total["assessments"], total["total_evaluated"]) == (2, 1)
     assert (store.quarantine.read().count(), store.refusals.read().count()) == (1, 3)
+    assert len(Table(store.folder / "model_versions.parquet").commits()) == 1
 
 
 def test_a_later_submission_is_bound_to_a_streamed_assessment(spark, tmp_path, data_dir, output_dir):
