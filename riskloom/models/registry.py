@@ -45,12 +45,7 @@ class Registry:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, required: bool = True) -> "Registry":
         """The registry of a data folder or store; one that is absent but not ``required`` is empty."""
-        location = locate_table(spark, folder, REGISTRY_TABLE)
-        if not location.holds_data():
-            if required:
-                raise ModelUnavailableError(f"There is no model registry at {location.path}")
-            return cls(small_table(spark, [], REGISTRY_SCHEMA), ())
-        rows = read_location(location, REGISTRY_SCHEMA)
+        rows = _read_versions(spark, folder, required)
         listed = as_dicts(rows.select(*Release._fields))
         return cls(rows, tuple(Release(**{**entry, "tags": dict(entry["tags"] or ())}) for entry in listed))
 
@@ -81,10 +76,7 @@ class Registry:
 
     def champion(self) -> RiskModel:
         """The version in service. No other model stands in for an absent or broken one."""
-        champion = self.version(self.champion_version())
-        if defects := champion.defects():
-            raise ModelUnavailableError(f"The champion cannot score: {'; '.join(defects)}")
-        return champion
+        return _champion_among(self.rows)
 
     def next_version(self) -> str:
         """One more than the greatest version that is a number."""
@@ -111,7 +103,7 @@ class Registry:
 
 def load_champion(spark: SparkSession, folder: str) -> RiskModel:
     """The champion of the folder's registry; no other version is fetched."""
-    return Registry.load(spark, folder).champion()
+    return _champion_among(_read_versions(spark, folder, required=True))
 
 
 def registered_last(versions: list[RiskModel]) -> RiskModel | None:
@@ -119,6 +111,24 @@ def registered_last(versions: list[RiskModel]) -> RiskModel | None:
     return max(versions, key=lambda v: (v.registered_at, v.model_version), default=None)
 
 
+def _read_versions(spark: SparkSession, folder: str, required: bool) -> DataFrame:
+    location = locate_table(spark, folder, REGISTRY_TABLE)
+    if location.holds_data():
+        return read_location(location, REGISTRY_SCHEMA)
+    if required:
+        raise ModelUnavailableError(f"There is no model registry at {location.path}")
+    return small_table(spark, [], REGISTRY_SCHEMA)
+
+
+def _champion_among(rows: DataFrame) -> RiskModel:
+    promoted = rows.where(F.isnotnull("promoted_at")).orderBy("promoted_at", "model_version", ascending=False)
+    for champion in map(RiskModel.from_dict, as_dicts(promoted.limit(1))):
+        if defects := champion.defects():
+            raise ModelUnavailableError(f"The champion cannot score: {'; '.join(defects)}")
+        return champion
+    raise ModelUnavailableError("The registry has no champion")
+
+
 def _now_after(moments: list[datetime | None]) -> datetime:
     """The present, but later than every recorded moment even if clocks disagree."""
     just_after = [moment + timedelta(microseconds=1) for moment in moments if moment]
