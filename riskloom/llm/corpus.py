@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import struct_of
+from riskloom.operators.running import row_number, with_running
 from riskloom.session import settings
-from riskloom.staging import Counted, broadcast_if_small, store, task_count
+from riskloom.staging import Counted, broadcast_if_small, matching, store, task_count
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_TYPE = "struct<rank: bigint, variant: bigint>"
@@ -81,17 +82,33 @@ def restore(rows: DataFrame, docs: DataFrame, *results: str) -> DataFrame:
     return rows.select(*own, *results)
 
 
+def number_repeats(rows: DataFrame, crowded: Counted, key: str) -> DataFrame:
+    """Add ``repeat``, which counts from 1 through the rows of each crowded key, and is null for all others.
+
+    Nothing in their values need tell such rows apart, so they are stored to give them a lasting order.
+    """
+    repeats = matching(rows, crowded, key).withColumn("arrival", F.monotonically_increasing_id())
+    numbered = with_running(repeats, [key], ["arrival"], repeat=row_number()).drop("arrival")
+    return rows.join(broadcast_if_small(crowded), key, "left_anti").unionByName(numbered, allowMissingColumns=True)
+
+
 def merge_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
     """For each ``key``, the maximal runs that its rows' ``start`` and ``end`` cover, as ``spans``.
 
     With starts and ends sorted separately, a run begins wherever a start lies beyond the end before it.
+    Equal spans are merged before the shuffle, so a key's list does not grow with the repeats of its row.
     """
-    starts, ends = F.col("starts"), F.col("ends")
-    edges = [F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")]
+    packed = F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end"))
+    gathered = spans.groupBy("key").agg(packed.alias("packed"), *aggregates)
+    edges = {
+        "starts": F.sort_array(F.transform("packed", lambda span: F.shiftright(span, 32).cast("int"))),
+        "ends": F.sort_array(F.transform("packed", lambda span: (span % 2**32).cast("int"))),
+    }
+    starts, ends = map(F.col, edges)
     opening = F.filter(starts, lambda start, no: F.coalesce(start > F.get(ends, no - 1), F.lit(True)))
     closing = F.filter(ends, lambda end, no: F.coalesce(F.get(starts, no + 1) > end, F.lit(True)))
     runs = F.zip_with(opening, closing, lambda start, end: struct_of(start=start, end=end))
-    return spans.groupBy("key").agg(*edges, *aggregates).withColumn("spans", runs).drop("starts", "ends")
+    return gathered.withColumns(edges).withColumn("spans", runs).drop("packed", *edges)
 
 
 def block_count(docs: DataFrame, total: int, per_block: int) -> int:

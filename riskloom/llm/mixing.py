@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import struct_of
-from riskloom.llm.corpus import restore, set_aside, settle, word_count
+from riskloom.llm.corpus import number_repeats, restore, set_aside, settle, word_count
 from riskloom.operators.running import group_sum, row_number, running_sum, with_running, with_running_in_blocks
-from riskloom.staging import Counted, broadcast_if_small
+from riskloom.staging import Counted, broadcast_if_small, rows_per_task
 
 # Sums of decimals are exact, so they do not depend on how the rows are partitioned.
 _EXACT = "decimal(24, 15)"
@@ -47,14 +47,18 @@ def plan_mixture(
         size=word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0)),
         tie=F.xxhash64("doc_id", F.lit(seed)),
     )
-    outline = settle(rows.select("origin", "size", "tie"))
+    order = ["size", "tie"]
+    outline = settle(rows.select("origin", *order))
+    if not outline.fits_one_task() and (crowded := _crowded_ties(outline.rows)).size:
+        rows, order = number_repeats(rows, crowded, "tie"), [*order, "repeat"]
+        outline = settle(rows.select("origin", *order))
     sources = broadcast_if_small(_targets(outline.rows, weights, budget_share, max_epochs))
 
     summed = with_running_in_blocks(
         rows.join(sources, "origin"),
         Counted(outline.rows.join(sources, "origin"), outline.size),
         ["origin"],
-        ["size", "tie"],
+        order,
         reached=running_sum(F.col("expected")),
     )
     offset = (F.pmod(F.xxhash64("origin", F.lit(seed)), F.lit(2**40)) / 2**40).cast(_EXACT)
@@ -85,6 +89,12 @@ def _origin() -> Column:
     return struct_of(source=F.col("source"))
 
 
+def _crowded_ties(outline: DataFrame) -> Counted:
+    """The hashes of the ids that more rows share than one task should sort."""
+    counted = outline.groupBy("tie").count()
+    return settle(counted.where(F.col("count") > rows_per_task(outline.sparkSession)).select("tie"))
+
+
 def _targets(outline: DataFrame, weights: DataFrame, budget_share: float, max_epochs: float) -> Counted:
     """Each source's size, its target, and the copies ``expected`` of each of its documents.
 

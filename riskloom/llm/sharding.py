@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import holds
-from riskloom.llm.corpus import byte_count, restore, set_aside, settle, whole_text
+from riskloom.llm.corpus import byte_count, number_repeats, restore, set_aside, settle, whole_text
 from riskloom.staging import task_count
 
 RANGES_PER_SHARD = 128
@@ -27,6 +27,8 @@ MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 8
 _SAMPLING_ROUNDS = 3
 _OVERFULL = 2
+# Up to this many repeats of a row, such as a mix makes, always stay together.
+_FEW_REPEATS = 8
 # As a share of a shard: what would unbalance the shards if it merely fell where the order puts it.
 _BULKY = 1 / 16
 # A splitter with this member lies between two groups of equal texts; any other lies within one.
@@ -47,18 +49,24 @@ def shard_documents(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFra
     Also adds ``size``: the text's UTF-8 bytes plus one for a separator. The three replace input
     columns of these names. Equal texts share a shard, unless that leaves the shards uneven; then
     large groups are divided by id. A null text is empty, and a null id is an id like any other. Rows
-    equal in both take adjacent slots of one shard, in no defined order. Too few rows leave some
-    shards empty.
+    equal in both take their slots in no defined order, and are divided too if they are many. Too few
+    rows leave some shards empty.
     """
     if not 1 <= shards <= MAX_RANGES // _SAMPLES_PER_RANGE:
         raise ValueError(f"shards must be between 1 and {MAX_RANGES // _SAMPLES_PER_RANGE}")
     key = F.array(F.xxhash64(whole_text(), F.lit(seed)), F.xxhash64("doc_id", F.lit(seed)))
     rows = set_aside(docs, key=key, size=byte_count() + 1)
-    by_key = rows.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    keys, total = settle(by_key, weight=F.col("size"))
-
+    keys, total = _weigh(rows)
     wanted = max(RANGES_PER_SHARD * shards, total // RANGE_BYTES, 4 * task_count(docs.sparkSession))
-    splitters, ranges = _cut(keys, max(1.0, total / min(wanted, MAX_RANGES)))
+    range_size = max(1.0, total / min(wanted, MAX_RANGES))
+
+    crowded = settle(keys.where((F.col("rows") > _FEW_REPEATS) & (F.col("size") > range_size)).select("key"))
+    if crowded.size:
+        own_key = F.when(F.isnotnull("repeat"), F.array(F.col("key")[0], F.xxhash64("key", "repeat")))
+        rows = number_repeats(rows, crowded, "key").withColumn("key", F.coalesce(own_key, "key"))
+        keys, _ = _weigh(rows)
+
+    splitters, ranges = _cut(keys, range_size)
     shard_of = _assign(splitters, ranges, shards)
     first_slot = _first_slots(ranges, shard_of)
 
@@ -76,6 +84,12 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     by_slot.write.partitionBy("shard").parquet(folder)
 
 
+def _weigh(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The ``size`` and the ``rows`` of each key, and the size of all."""
+    by_key = rows.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    return settle(by_key, weight=F.col("size"))
+
+
 def _cut(keys: DataFrame, range_size: float) -> tuple[list[Key], list[_Range]]:
     """Splitters and the ranges between them. At first there is one range, which holds everything."""
     splitters: list[Key] = []

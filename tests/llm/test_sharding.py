@@ -44,6 +44,18 @@ def test_large_groups_stay_whole_as_long_as_the_shards_stay_even(spark, groups,
     assert (len({(row["text"], row["shard"]) for row in placed}) == len({row["text"] for row in rows})) == whole
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_row_repeated_for_a_third_of_the_corpus_is_divided_too(spark, small_tasks, doc_id):
+    rows = [document(no, prose(20, no)) if no % 3 else document(doc_id, prose(20, 0)) for no in range(3_000)]
+    docs = documents(spark, rows)
+    result = shard_documents(docs, shards=8)
+    found = loads(rows_of(result))
+    assert found == pytest.approx([sum(found) / 8] * 8, rel=0.02)
+    assert bag(result, "doc_id", "text") == bag(docs, "doc_id", "text")
+    places = ("doc_id", "shard", "slot")
+    assert bag(shard_documents(docs.repartition(5), shards=8), *places) == bag(result, *places)
+
+
 def test_ranges_that_a_poor_sample_left_overfull_are_subdivided(spark, monkeypatch):
     draw = sharding._weighted_sample
     monkeypatch.setattr(sharding, "_weighted_sample", lambda *given: draw(*given)[: None if given[-1] else 50])
