@@ -3,6 +3,7 @@
 The ledger's folder holds two tables. ``entries`` has a row of sign +1 for each document counted, and
 one of sign -1 for each that was deleted or revised since. ``totals`` has their sums. A batch appends
 its entries and adds them to the last totals, so no other document is tokenised or summed again.
+Entries are written in the order of their ids, and a batch reads only those around the ids that it changes.
 
 Both writes are commits that carry the batch's number. A batch that is delivered twice, or resumed
 after a stop between the two, therefore counts once.
@@ -19,7 +20,7 @@ from riskloom.llm.corpus import byte_count, settle, whole_text
 from riskloom.llm.tokens import Tokenizer
 from riskloom.sources.files import Location
 from riskloom.sources.outputs import Table
-from riskloom.staging import broadcast_if_small, matching
+from riskloom.staging import broadcast_if_small
 
 GROUPS = ("source", "lang", "tokenizer")
 MEASURES = ("n_documents", "n_tokens", "n_bytes")
@@ -28,7 +29,7 @@ _ENTRY = ("doc_id", "source", "lang", "digest", "n_tokens", "n_bytes")
 
 
 class TokenLedger:
-    """Counts documents with ``doc_id``, ``text``, ``source`` and ``lang``; other columns are ignored.
+    """Counts documents with an integer ``doc_id``, ``text``, ``source`` and ``lang``; other columns are ignored.
 
     A null text is an empty document. Null is a source, a language and an id like any other. All rows
     that share an id, repeated ones included, are counted, and are revised or deleted together. An
@@ -38,7 +39,7 @@ class TokenLedger:
     """
 
     def __init__(self, folder: Location, tokenizer: Tokenizer):
-        self._entries, self._totals = Table(folder / "entries"), Table(folder / "totals")
+        self._entries, self._totals = Table(folder / "entries", ids=["doc_id"]), Table(folder / "totals")
         self._tokenizer = tokenizer
 
     def totals(self) -> DataFrame:
@@ -57,8 +58,7 @@ class TokenLedger:
             added = self._signed(_described(present), self._tokenizer.count(F.col("text")))
             if not self._entries.exists():
                 return added
-            touched = settle(changes.select(_id()).distinct())
-            return added.unionByName(_reversed(matching(self._recorded().select("*", _id()), touched, "id")))
+            return added.unionByName(_reversed(self._recorded_under(changes.select("doc_id"))))
 
         self._commit(batch, entries)
 
@@ -79,6 +79,13 @@ class TokenLedger:
     def _recorded(self) -> DataFrame:
         return self._entries.read().where(F.col("tokenizer") == self._tokenizer.version)
 
+    def _recorded_under(self, ids: DataFrame) -> DataFrame:
+        touched = settle(ids.distinct())
+        found = self._entries.with_ids(touched, "doc_id").where(F.col("tokenizer") == self._tokenizer.version)
+        if touched.rows.where("doc_id IS NULL").isEmpty():
+            return found
+        return found.unionByName(self._recorded().where("doc_id IS NULL"))
+
     @staticmethod
     def _signed(described: DataFrame, n_tokens: Column) -> DataFrame:
         return described.withColumn("n_tokens", n_tokens).select(*_ENTRY, F.lit(1).cast("long").alias("sign"))
@@ -86,7 +93,8 @@ class TokenLedger:
     def _commit(self, batch: int, entries: Callable[[], DataFrame]) -> None:
         if batch >= self.next_batch():
             net = entries().groupBy(*_ENTRY).agg(F.sum("sign").alias("sign")).where("sign != 0")
-            self._entries.append(net.withColumn("tokenizer", F.lit(self._tokenizer.version)), commit=batch)
+            by_id = net.orderBy("doc_id")
+            self._entries.append(by_id.withColumn("tokenizer", F.lit(self._tokenizer.version)), commit=batch)
         elif batch not in self._entries.commits():
             raise RiskloomError(f"Batch {batch} comes too late; the next must be {self.next_batch()} or above")
         self._roll_up()
