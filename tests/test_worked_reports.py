@@ -2,10 +2,8 @@
 
 from datetime import date
 
-import pytest
-
 from riskloom.plans import audit, candidates, explanations, history, preparation, production, service, serving
-from tests.comparison import rows_of
+from tests.comparison import assert_table
 from tests.tables import (
     INF,
     NAN,
@@ -23,13 +21,6 @@ from tests.tables import (
 )
 
 
-def assert_table(result, columns: str, *expected: tuple) -> None:
-    """The named columns hold the expected rows, which are listed in rising order."""
-    found = rows_of(result.select(columns.split()).orderBy(columns.split()))
-    wanted = [[pytest.approx(value) if isinstance(value, float) else value for value in row] for row in expected]
-    assert [list(row.values()) for row in found] == wanted
-
-
 def test_categories_are_counted_as_stored_and_the_unknown_ones_reported(spark, tmp_path):
     cohort = [record(1), record(2, gender="male"), record(3, gender="male"), record(4, 1, gender=None), record(5, 2)]
     data_dir = write_tables(tmp_path, cohort=cohort)
