@@ -100,11 +100,16 @@ def _repeated_words(words: Column) -> Column:
 
     Most texts have no such window, which their hashes show far sooner than the sort would.
     """
+
+    def words_from(start: Column) -> list[Column]:
+        # Inside a lambda, `slice` copies the whole array each time, which is quadratic in a text's length.
+        return [F.get(words, start + step) for step in range(REPEAT_WINDOW)]
+
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, REPEAT_WINDOW)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(*words_from(start)))
 
     def window(start: Column) -> Column:
-        return struct_of(text=F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)), start=start)
+        return struct_of(text=F.concat_ws(" ", *words_from(start)), start=start)
 
     def repeated_starts(rising: Column) -> Column:
         def has_twin(entry: Column, no: Column) -> Column:

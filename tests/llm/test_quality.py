@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 
 from riskloom.llm.jobs import quality_rules
@@ -31,6 +32,14 @@ def test_measures_of_odd_and_repetitive_texts(spark):
     assert bag(judge_documents(documents(spark, rows)), *COLUMNS) == Counter(map(measures, rows))
 
 
+def test_a_text_as_long_as_a_book_takes_seconds(spark):
+    book = document(1, f"{prose(300_000, 1)} {prose(50, 1)}")
+    started = time.monotonic()
+    found = bag(judge_documents(documents(spark, [book])), *COLUMNS)
+    assert time.monotonic() - started < 120
+    assert found == Counter([measures(book)])
+
+
 def test_a_junk_host_loses_all_its_documents_but_a_small_unlucky_one_does_not(spark, small_tasks):
     hosts = {f"fair{no}": (20, no % 4) for no in range(50)} | {"junk": (60, 54), "small": (3, 2), None: (40, 36)}
     rows = [
