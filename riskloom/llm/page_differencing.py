@@ -7,32 +7,49 @@ share. So markup decides where it is explicit (see `kernels.html_lines`), and di
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 from os.path import commonprefix
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.llm.corpus import settle
 from riskloom.llm.kernels.alignment import common_subsequence
 from riskloom.llm.kernels.arrays import in_pieces
 from riskloom.llm.kernels.html_lines import text_lines
-from riskloom.operators.running import row_number, with_running_in_blocks
-from riskloom.staging import Counted, broadcast_if_small
+from riskloom.operators.running import group_sum, previous, row_number, running_sum, with_running_in_blocks
+from riskloom.staging import Counted, broadcast_if_small, matching
 
-# A page looks this many pages up and down the order of paths, and this many of them must agree.
-NEIGHBOURHOOD = 2
+# So many of the nearest pages that are not copies must agree on a line.
 PARTNERS = 2
 
-_PAGES_PER_GROUP = 32
+# A tile compares at most so many pages with so many runs. Neither number limits how far a page looks.
+_PAGES_PER_TILE = 256
+_RUNS_PER_TILE = 32
+_WIDENING = 16
 _PIECE_BYTES = 4 << 20
 # Scheme, user and "www." before the host, the port after it, and the rest up to the fragment.
 _URL = r"(?is)^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)(?::\d*)?([^#]*)"
-_LINES = pa.list_(pa.struct({"hash": pa.int64(), "size": pa.int32(), "declared": pa.bool_()}))
-_DELETIONS = pa.schema({"page": pa.int64(), "deleted": pa.list_(pa.int32())})
+_LINE = np.dtype([("hash", "<i8"), ("size", "<i4"), ("declared", "?")])
+# The fields are in the order by which partners are sorted, nearest first.
+_PARTNER = pa.struct({"apart": pa.int32(), "steps": pa.int64(), "later": pa.bool_(), "shared": pa.list_(pa.int32())})
+_COMPARED = pa.schema(
+    {
+        "page": pa.int64(),
+        "place": pa.int64(),
+        "from_first": pa.bool_(),
+        "to_last": pa.bool_(),
+        "before": pa.list_(_PARTNER),
+        "after": pa.list_(_PARTNER),
+    }
+)
 
 
 def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
@@ -40,18 +57,22 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
 
     The text has a line for each block, with references decoded and white space collapsed. A line is
     deleted if the two nearest pages have it too, or the only one. A page that shares ``copy_share``
-    of the text or more is a copy and says nothing about the template, so it is passed over.
+    of the text or more is a copy and says nothing about the template, so it is passed over, however
+    many there are. Consecutive pages that are copies of each other form a run. Its members look for
+    partners outside it, and to all other pages its first member stands for it.
 
     A null page gives an empty text. A page without a host, or alone on it, is judged by its markup
-    only. Repeated rows count as one page and all get its text; pages with the same path are ordered
-    by a hash. Other input columns are ignored.
+    only. Pages of a host that have the same lines get the same text: a line that is deleted under one
+    of their URLs is deleted under all. Pages with the same path are ordered by a hash. Other input
+    columns are ignored.
     """
-    parsed = settle(_parse(pages)).rows
     host, path = (F.regexp_extract("url", _URL, group) for group in (1, 2))
-    placed = parsed.select(F.lower(host).alias("host"), path.alias("path"), "page", "lines")
-    outlines = settle(placed.where("host != '' AND size(lines) > 0").dropDuplicates(["page"]))
-    deletions = settle(_template_lines(outlines, copy_share), weight=F.size("deleted"))
-    marked = parsed.drop("lines").join(broadcast_if_small(deletions), "page", "left")
+    parsed = settle(_parse(pages)).rows.withColumn("host", F.lower(host))
+    parsed = parsed.withColumn("page", F.xxhash64("host", "lines"))
+    placed = parsed.select("host", path.alias("path"), "page", "lines")
+    outlines = settle(placed.where("host != '' AND length(lines) > 0").distinct())
+    deletions = settle(_template_lines(_in_runs(outlines, copy_share), copy_share), weight=F.size("deleted"))
+    marked = parsed.drop("host", "lines").join(broadcast_if_small(deletions), "page", "left")
     return marked.mapInArrow(_assemble, parsed.select("page_id", "url", F.lit("").alias("text")).schema)
 
 
@@ -64,61 +85,128 @@ def _parse(pages: DataFrame) -> DataFrame:
             contents, outlines = [], []
             for lines in map(text_lines, piece["text"].to_pylist()):
                 contents.append(compressor.compress("\n".join(line.text for line in lines).encode()))
-                outlines.append([(_hash(line.text), len(line.text), line.declared) for line in lines])
+                outline = [(_hash(line.text), len(line.text), line.declared) for line in lines]
+                outlines.append(np.array(outline, _LINE).tobytes())
             parsed = piece.drop_columns("text").append_column("content", pa.array(contents, pa.binary()))
-            yield parsed.append_column("lines", pa.array(outlines, _LINES))
-
-    markup = F.make_valid_utf8(F.coalesce("html", F.lit("")))
-    rows = pages.select("page_id", "url", F.xxhash64("url", markup).alias("page"), markup.alias("text"))
-    return rows.mapInArrow(
-        parse,
-        f"page_id {rows.dtypes[0][1]}, url string, page long, content binary, "
-        "lines array<struct<hash: bigint, size: int, declared: boolean>>",
-    )
+            yield parsed.append_column("lines", pa.array(outlines, pa.binary()))
+
+    rows = pages.select("page_id", "url", F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("text"))
+    return rows.mapInArrow(parse, f"page_id {rows.dtypes[0][1]}, url string, content binary, lines binary")
 
 
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _template_lines(outlines: Counted, copy_share: float) -> DataFrame:
-    """The numbers of the lines to delete, for each page that has any.
+def _in_runs(outlines: Counted, copy_share: float) -> DataFrame:
+    """Add each page's ``place`` and ``run`` by path, whether it ``leads`` that run, and its host's ``runs``.
 
-    A host's pages are numbered by path and compared in small groups, each of which also sees the
-    pages next to it. So the largest host is spread over all tasks.
+    A page is ``undecided`` if it has a line that the markup does not declare.
     """
 
-    def compare(group: pa.Table) -> pa.Table:
-        pages = group.sort_by("place").to_pylist()
-        deletions = []
-        for no, page in enumerate(pages):
-            around = pages[max(0, no - NEIGHBOURHOOD) : no] + pages[no + 1 : no + 1 + NEIGHBOURHOOD]
-            if page["group"] == page["place"] // _PAGES_PER_GROUP and (deleted := _shared(page, around, copy_share)):
-                deletions.append({"page": page["page"], "deleted": deleted})
-        return pa.Table.from_pylist(deletions, _DELETIONS)
+    @F.arrow_udf("boolean")
+    def leads(own: pa.Array, before: pa.Array) -> pa.Array:
+        pairs = zip(map(_unpacked, own.to_pylist()), map(_unpacked, before.to_pylist()))
+        return pa.array([not _are_copies(*pair, copy_share) for pair in pairs], pa.bool_())
+
+    @F.arrow_udf("boolean")
+    def undecided(own: pa.Array) -> pa.Array:
+        return pa.array([not _unpacked(lines)["declared"].all() for lines in own.to_pylist()], pa.bool_())
+
+    by_path = ["host"], ["path", "page"]
+    paired = with_running_in_blocks(outlines.rows, outlines, *by_path, before=previous(F.col("lines")))
+    marks = {"leads": leads("lines", "before"), "undecided": undecided("lines")}
+    marked, starts = settle(paired.withColumns(marks).drop("before")), F.col("leads").cast("long")
+    numbers = {"place": row_number(), "run": running_sum(starts), "runs": group_sum(starts)}
+    return settle(with_running_in_blocks(marked.rows, marked, *by_path, **numbers)).rows
 
-    numbered = with_running_in_blocks(outlines.rows, outlines, ["host"], ["path", "page"], place=row_number())
-    first, last = (F.floor((F.col("place") + step) / _PAGES_PER_GROUP) for step in (-NEIGHBOURHOOD, NEIGHBOURHOOD))
-    grouped = numbered.withColumn("group", F.explode(F.sequence(first, last))).groupBy("host", "group")
-    return grouped.applyInArrow(compare, "page long, deleted array<int>")
 
+def _template_lines(pages: DataFrame, copy_share: float) -> DataFrame:
+    """The numbers of the lines to delete, for each page that has any.
+
+    The runs next to a page may hold its text too. It then looks further and further, until it has
+    enough partners on either side or has seen the whole host.
+    """
+    leaders = pages.where("leads").select("host", "path", "lines", "run")
+    searching, reach, found = pages.where("undecided"), PARTNERS, []
+    while True:
+        compared = settle(_search(searching, leaders, reach, copy_share), weight=(~F.col("done")).cast("long"))
+        found.append(compared.rows.where("done").select("page", F.explode("deleted").alias("line")))
+        if not compared.size:
+            return reduce(DataFrame.union, found).groupBy("page").agg(F.collect_set("line").alias("deleted"))
+        unfinished = Counted(compared.rows.where("NOT done").select("page", "place"), compared.size)
+        searching, reach = matching(pages, unfinished, "page", "place"), reach * _WIDENING
 
-def _shared(page: dict[str, Any], around: list[dict[str, Any]], copy_share: float) -> list[int]:
-    """The page's undeclared lines that its nearest partners all have in the same order."""
 
-    def distance(other: dict[str, Any]) -> tuple[int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(other["place"] - page["place"])
+def _search(pages: DataFrame, leaders: DataFrame, reach: int, copy_share: float) -> DataFrame:
+    """The lines ``deleted`` by the runs within reach of each page; it is ``done`` if no other run could matter.
+
+    The work is cut into tiles, so the largest host and the longest run are spread over all tasks.
+    """
 
+    def compare(tile: pa.Table) -> pa.Table:
+        rows = [row | {"lines": _unpacked(row["lines"])} for row in tile.sort_by("run").to_pylist()]
+        others, compared = [row for row in rows if row["place"] is None], []
+        common = reduce(lambda lines, more: lines[_aligned(lines, more)], (other["lines"] for other in others))
+        for page in (row for row in rows if row["place"] is not None):
+            # If the lines that the runs have in common make a copy of the page, each of them is one.
+            around = [] if _covers(page["lines"], _aligned(page["lines"], common), copy_share) else others
+            sides = {
+                "before": (other for other in reversed(around) if other["run"] < page["run"]),
+                "after": (other for other in around if other["run"] > page["run"]),
+            }
+            nearest = {name: list(islice(_partners(page, side, copy_share), PARTNERS)) for name, side in sides.items()}
+            compared.append(page | nearest)
+        return pa.Table.from_pylist(compared, _COMPARED)
+
+    run, tile = F.col("run"), ["host", "group", "part"]
+    first, last = F.greatest(run - reach, F.lit(1)), F.least(run + reach, F.col("runs"))
+    asking = pages.select(
+        *leaders.columns,
+        "page",
+        "place",
+        (first == 1).alias("from_first"),
+        (last == F.col("runs")).alias("to_last"),
+        F.floor(F.col("place") / _PAGES_PER_TILE).alias("part"),
+        F.explode(F.sequence(F.floor(first / _RUNS_PER_TILE), F.floor(last / _RUNS_PER_TILE))).alias("group"),
+    )
+    asked = leaders.withColumn("group", F.floor(run / _RUNS_PER_TILE)).join(asking.select(tile).distinct(), tile[:2])
+    tiles = asking.unionByName(asked, allowMissingColumns=True).groupBy(tile)
+    by_page = tiles.applyInArrow(compare, from_arrow_schema(_COMPARED)).groupBy("page", "place")
+    before, after = (F.flatten(F.collect_list(side)) for side in ("before", "after"))
+    shared = F.slice(F.sort_array(F.concat(before, after)), 1, PARTNERS)["shared"]
+    done_before = F.bool_or("from_first") | (F.size(before) >= PARTNERS)
+    done_after = F.bool_or("to_last") | (F.size(after) >= PARTNERS)
+    agreed = F.aggregate(shared, F.get(shared, 0), lambda kept, more: F.array_intersect(kept, more))
+    return by_page.agg(agreed.alias("deleted"), (done_before & done_after).alias("done"))
+
+
+def _partners(page: dict[str, Any], others: Iterator[dict[str, Any]], copy_share: float) -> Iterator[tuple]:
+    """For each of the others that is no copy, its distance and the page's undeclared lines that it has too."""
     lines = page["lines"]
-    hashes, total = [line["hash"] for line in lines], sum(line["size"] for line in lines)
-    agreed = []
-    for other in sorted(around, key=distance):
-        aligned = common_subsequence(hashes, [line["hash"] for line in other["lines"]])
-        if sum(lines[no]["size"] for no in aligned) < copy_share * total:
-            agreed.append(set(aligned))
-        if len(agreed) == PARTNERS:
-            break
-    return sorted(no for no in set.intersection(*agreed) if not lines[no]["declared"]) if agreed else []
+    for other in others:
+        aligned, steps = _aligned(lines, other["lines"]), other["run"] - page["run"]
+        if not _covers(lines, aligned, copy_share):
+            shared = [no for no in aligned if not lines["declared"][no]]
+            yield -len(commonprefix([page["path"], other["path"]])), abs(steps), steps > 0, shared
+
+
+def _unpacked(outline: bytes | None) -> np.ndarray:
+    return np.frombuffer(outline or b"", _LINE)
+
+
+def _aligned(lines: np.ndarray, other: np.ndarray) -> list[int]:
+    return common_subsequence(lines["hash"].tolist(), other["hash"].tolist())
+
+
+def _covers(lines: np.ndarray, aligned: list[int], copy_share: float) -> bool:
+    return lines["size"][aligned].sum() >= copy_share * lines["size"].sum()
+
+
+def _are_copies(lines: np.ndarray, other: np.ndarray, copy_share: float) -> bool:
+    """Whether each has enough of the other's text, which the longer one decides."""
+    shorter, longer = sorted((lines, other), key=lambda outline: outline["size"].sum())
+    return len(shorter) > 0 and _covers(longer, _aligned(longer, shorter), copy_share)
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,6 +94,33 @@ def test_copies_lone_pages_declared_prose_and_odd_rows(spark):
     assert found == Counter((page_id, url, text) for page_id, url, _, text in cases)
 
 
+def test_long_runs_of_copies_and_near_copies_lose_the_template(spark, small_tasks):
+    story = prose(80, 1)
+    texts = {f"http://a.example/a?sid={no}": [story] for no in range(100)}
+    texts |= {f"http://b.example/a?sid={no}": [story, f"Visit {no}"] for no in range(300)}
+    texts |= {f"http://{host}.example/{name}": [prose(30, ord(name))] for host in "ab" for name in "0z"}
+    rows = [(no, url, page("Menu", *lines, "Call us")) for no, (url, lines) in enumerate(texts.items())]
+    expected = Counter((url, "\n".join(lines)) for url, lines in texts.items())
+    assert bag(extract_main_text(pages(spark, rows)), "url", "text") == expected
+
+
+def test_a_page_looks_past_any_number_of_longer_pages_that_hold_it(spark):
+    story = prose(30, 1)
+    quoting = {f"a/{no}": page("Menu", story, prose(30, 10 + no)) for no in range(100)}
+    site = {"a": page("Menu", story), **quoting}
+    rows = [(None, f"http://{host}.example/{path}", markup) for host in "ab" for path, markup in site.items()]
+    rows.append((None, "http://a.example/z", page("Menu", prose(30, 2))))
+    texts = dict(extract_main_text(pages(spark, rows)).select("url", "text").collect())
+    assert (texts["http://a.example/a"], texts["http://b.example/a"]) == (story, f"Menu\n{story}")
+
+
+def test_equal_pages_far_apart_on_a_host_get_the_same_text(spark):
+    rows = [(no, f"http://a.example/{no // 4}/{no}", page(f"Menu {no // 4}", prose(12, no))) for no in range(8)]
+    rows.append((0, "http://a.example/short-link", rows[0][2]))
+    expected = Counter((no, prose(12, no)) for no, _, _ in rows)
+    assert bag(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(pages(spark, [])).count() == 0
 
