@@ -1,6 +1,7 @@
 """Recognising license wordings in one text by conditional compression."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -44,13 +45,14 @@ class _Dictionary:
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
         self.template = template
         self.words = [word for word, _, _ in _words(template.text)]
+        self.counts = Counter(self.words)
         content = _padded(" ".join(self.words))
         self.compressor = _compressor(zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT))
         self.full_saving = max(1, len(plain.compress(content)) - len(self.compressor.compress(content)))
 
 
 class Matcher:
-    """Ranks templates by how much each shrinks a block, and compares the best with it word by word."""
+    """Ranks templates by how much each shrinks a block, and compares all that could win with it word by word."""
 
     def __init__(self, templates: tuple[Template, ...], finalists: int, tolerance: float):
         self._plain = _compressor(None)
@@ -91,21 +93,32 @@ class Matcher:
         content = " ".join(words)
         if not any(cue in content for cue in CUES):
             return []
-        compared = (self._confirm(words, entry, saving) for entry, saving in self._rank(_padded(content)))
-        best = max(filter(None, compared), key=_agreement, default=None)
+        best, counts = None, Counter(words)
+        finalists, rest = self._rank(_padded(content))
+        for entry, saving in (finalists | rest).items():
+            if entry in finalists or self._could_beat(best, entry, counts):
+                best = max(filter(None, (best, self._confirm(words, entry, saving))), key=_agreement, default=None)
         if best is None:
             return []
         later = self._match_block(words[best.end :])
         shifted = [entry._replace(start=entry.start + best.end, end=entry.end + best.end) for entry in later]
         return [*self._match_block(words[: best.start]), best, *shifted]
 
-    def _rank(self, content: bytes) -> list[tuple[_Dictionary, float]]:
-        """The templates that save the most bytes, and those that save the greatest share of their own."""
+    def _rank(self, content: bytes) -> tuple[dict[_Dictionary, float], dict[_Dictionary, float]]:
+        """The templates that save the most bytes or the greatest share of their own, and the rest by share."""
         plain = len(self._plain.compress(content))
         saved = {entry: plain - len(entry.compressor.compress(content)) for entry in self._dictionaries}
         share = {entry: count / entry.full_saving for entry, count in saved.items()}
-        best = [sorted(score, key=score.get, reverse=True)[: self._finalists] for score in (saved, share)]
-        return [(entry, share[entry]) for entry in dict.fromkeys(best[0] + best[1])]
+        by_bytes, by_share = (sorted(score, key=score.get, reverse=True) for score in (saved, share))
+        finalists = {entry: share[entry] for entry in by_bytes[: self._finalists] + by_share[: self._finalists]}
+        return finalists, {entry: share[entry] for entry in by_share if entry not in finalists}
+
+    def _could_beat(self, best: Finding | None, entry: _Dictionary, counts: Counter) -> bool:
+        """Whether the block has enough of the template's words, in any order, to confirm it and agree better."""
+        absent = entry.counts - counts
+        if absent.total() > self._tolerance * len(entry.words) or any(map(_is_decisive, absent)):
+            return False
+        return best is None or len(entry.words) - absent.total() > _agreement(best)
 
     def _confirm(self, words: tuple[str, ...], entry: _Dictionary, saving: float) -> Finding | None:
         """Compare the template with the words around their longest common run."""
@@ -121,7 +134,7 @@ class Matcher:
         given = {run.b + step for run in runs for step in range(run.size)}
         missing = [word for no, word in enumerate(entry.words) if no not in given]
         added = [near[no] for no in range(start, end) if no not in seen]
-        if len(missing + added) > allowed or any(word in _DECISIVE or word[0].isdigit() for word in missing + added):
+        if len(missing + added) > allowed or any(map(_is_decisive, missing + added)):
             return None
         return Finding(entry.template.license, entry.template.terms, first + start, first + end, saving, missing, added)
 
@@ -132,6 +145,10 @@ def cue_positions(text: str) -> list[int]:
     return sorted(match.start() for pattern in patterns for match in pattern.finditer(folded))
 
 
+def _is_decisive(word: str) -> bool:
+    return word in _DECISIVE or word[0].isdigit()
+
+
 def _agreement(finding: Finding) -> int:
     return finding.end - finding.start - 2 * len(finding.added) - len(finding.missing)
 

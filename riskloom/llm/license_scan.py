@@ -3,7 +3,8 @@
 Text near a cue word forms candidate blocks. A block is compressed once for each template, with the
 template as a raw zstandard dictionary: the more of it the block holds, the smaller the block gets.
 Compression cannot see that one word turns a license into another, so the best templates are then
-compared with the block word by word.
+compared with the block word by word. A near miss can push the true template down the ranking, so the
+comparison goes on through all others that have enough of their words in the block.
 """
 
 from collections.abc import Iterator
@@ -42,7 +43,8 @@ def scan_licenses(
     """Add the ``license_findings`` in each row's ``text``, and the ``strictest_terms`` among them.
 
     The ``finalists`` that save the most bytes, and as many that save the greatest share, are compared
-    exactly. One is confirmed if the words ``missing`` and ``added`` come to at most ``tolerance`` of
+    exactly, and then every other template that could still agree better, however low it ranks.
+    One is confirmed if the words ``missing`` and ``added`` come to at most ``tolerance`` of
     its length, and none is a number, a negation or the like. Case, punctuation and layout are ignored.
     Findings are in text order, from ``start`` to the exclusive ``end`` in code points.
 

@@ -44,6 +44,29 @@ def test_harmless_changes_are_listed_and_decisive_ones_confirm_nothing(matcher):
         assert matcher.findings(text) == []
 
 
+@pytest.mark.parametrize(
+    "near_miss",
+    [
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 2.5 License.",
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 2.5 License.",
+        "SPDX-License-Identifier: CC-BY-NC-SA-2.5",
+    ],
+)
+def test_every_template_is_found_beside_a_near_miss_that_many_resemble(matcher, near_miss):
+    # The notices are made up for the test, and say nothing about this file.
+    for template in STANDARD_TEMPLATES:
+        for text in (f"{near_miss}\n{template.text}", f"{template.text}\n{near_miss}"):
+            assert [entry.license for entry in matcher.findings(text)] == [template.license]
+
+
+def test_the_findings_do_not_depend_on_the_number_of_finalists():
+    few, every = (Matcher(STANDARD_TEMPLATES, count, tolerance=0.1) for count in (1, len(STANDARD_TEMPLATES)))
+    for template in STANDARD_TEMPLATES:
+        # The negated grant is made up for the test.
+        text = f"{MIT.replace('is hereby', 'is not')}\n{template.text}"
+        assert few.findings(text) == every.findings(text) != []
+
+
 def test_all_notices_of_a_long_text_are_located(matcher):
     text = "😀 " + " ".join([*NOTICES] * 40)
     found = matcher.findings(text)
