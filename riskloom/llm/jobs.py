@@ -84,18 +84,41 @@ def token_counts(
     """Count documents, tokens and bytes by source, language and tokenizer version.
 
     The ledger is kept in ``token_ledger`` of the output folder. A later run there books only the
-    documents that were added, revised or deleted since. The tokenizer defaults to a byte-level BPE
-    in the folder that the environment variable TOKENIZER_DIR names.
+    documents that were added, revised or deleted since. Without an output folder there is no history
+    to keep, so the table is booked as a feed of inserts, revisions and deletes that ends in the same
+    totals. The tokenizer defaults to a byte-level BPE in the folder that the environment variable
+    TOKENIZER_DIR names.
     """
     if tokenizer_file is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise SourceNotFoundError("Name a tokenizer file, or set TOKENIZER_DIR")
         tokenizer_file = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
     ledger = TokenLedger(output_folder(spark, output_dir) / "token_ledger", Tokenizer(spark, tokenizer_file))
-    ledger.synchronize(read_corpus_table(spark, data_dir, "documents"), ledger.next_batch())
+    docs = read_corpus_table(spark, data_dir, "documents")
+    if output_dir:
+        ledger.synchronize(docs, ledger.next_batch())
+    else:
+        _book_as_feed(ledger, docs.select("doc_id", "source", "lang", "text"))
     return ledger.totals()
 
 
+def _book_as_feed(ledger: TokenLedger, docs: DataFrame) -> None:
+    """Bring an empty ledger to these documents by every kind of change.
+
+    A sixteenth of the ids start as half-written drafts without a language, and are then revised. The same
+    batch deletes another sixteenth. These come back, and must stay when that batch is delivered again.
+    """
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(16))
+    revised, deleted = lot == 0, lot == 1
+    half = F.left("text", (F.length("text") / 2).cast("int"))
+    drafts = {"text": F.when(revised, half).otherwise(F.col("text")), "lang": F.when(~revised, F.col("lang"))}
+    corrections = docs.where(revised | deleted)
+    ledger.apply(docs.withColumns(drafts), batch=0)
+    ledger.apply(corrections, batch=1, deleted=deleted)
+    ledger.apply(docs.where(deleted), batch=2)
+    ledger.apply(corrections, batch=1, deleted=deleted)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell under which licenses each document says that it stands.
 
