@@ -3,11 +3,14 @@
 The matrix has a row for each distinct set and a column for each shingle. Its product with its
 transpose holds all overlaps, and only the blocks in which a link can lie are computed:
 
-1. The matrix is transposed, to learn each column's frequency and its *pivot*, the least set in it.
-2. A linked set of size n shares at least t * n columns with its partner. So the rarest shared column
+1. Only the *prefix* of each set is transposed: the share q = 2 * (1 - t) of its columns with the least
+   hashes, at threshold t. A linked set of size n has (q + t - 1) * n of them in its partner's prefix,
+   whichever prefix ends first. The sets that share so many with any others are the *candidates*.
+2. The candidates are transposed whole, to learn each column's frequency and its *pivot*, the least set in it.
+3. A linked set of size n shares at least t * n columns with its partner. So the rarest shared column
    is not among its t * n - 1 most frequent ones. The set joins the *block* of the pivot of each of its
-   other columns. Most sets have those columns to themselves, and join no block.
-3. Each block is multiplied, a large one in tiles. Pairs whose overlap is below the bound that their
+   other columns. A set that has those columns to itself joins no block.
+4. Each block is multiplied, a large one in tiles. Pairs whose overlap is below the bound that their
    sizes give are discarded. A pair that meets in several blocks counts in that of the least pivot.
 
 A tile reports a spanning forest and link counts, so the output never grows with the number of pairs.
@@ -40,13 +43,16 @@ from riskloom.llm.corpus import (
     without,
 )
 from riskloom.llm.kernels import incidence
-from riskloom.llm.kernels.arrays import by_block, in_pieces
-from riskloom.staging import Counted, broadcast_if_small, fan_out_by
+from riskloom.llm.kernels.arrays import by_block, in_pieces, ranges
+from riskloom.staging import Counted, broadcast_if_small, fan_out_by, rows_per_task
 
 MAX_FREQUENT_SHINGLES = 1 << 20
 
+_PARCELS = "block int, entries binary"
 _SAMPLED_OCCURRENCES = 16
 _PIECE_BYTES = 1 << 20
+# So many bare hashes take the room of one ordinary row in a broadcast.
+_HASHES_PER_ROW = 4
 # Added to the sampled frequencies, so that they rank after all counted ones.
 _VERY_FREQUENT = 1 << 48
 
@@ -109,9 +115,16 @@ def jaccard_classes(
         )
     ).rows
 
-    column_blocks = block_count(docs, summaries.size, blocking.column_entries)
-    columns = _transpose(texts, shingle_words, frequent, column_blocks)
-    memberships = _memberships(columns.union(sets.select("set_id", F.inline("frequent"))), sets, least, blocking)
+    prefix = min(Fraction(1), 2 * (1 - least))
+    prefix_blocks = block_count(docs, int(summaries.size * prefix), blocking.column_entries)
+    prefixes = _deal_columns(texts, shingle_words, frequent, prefix, prefix_blocks, blocking)
+    candidates = _candidates(sets, prefixes, prefix_blocks, prefix + least - 1)
+    texts = _texts_of(texts, candidates.rows)
+
+    blocks = block_count(docs, candidates.size, blocking.column_entries)
+    columns = _transpose(_deal_columns(texts, shingle_words, frequent, Fraction(1), blocks, blocking), blocks)
+    columns = columns.union(candidates.rows.select("set_id", F.inline("frequent")))
+    memberships = _memberships(columns, candidates.rows, least, blocking)
 
     def multiply(among: DataFrame, is_probe: Column) -> DataFrame:
         members = _into_tiles(among.withColumn("is_probe", is_probe), blocking)
@@ -197,25 +210,76 @@ def _summarise(texts: DataFrame, shingle_words: int, frequent: _Frequent) -> Dat
     )
 
 
-def _transpose(texts: DataFrame, shingle_words: int, frequent: _Frequent, blocks: int) -> DataFrame:
-    """Each set's other shared columns, counted by frequency and pivot over all documents."""
+def _pack(entries: np.ndarray, blocks: int) -> pa.Table:
+    """Entries, with an array row for each field, as one parcel for each block that the first field falls into."""
+    parcels = {block: entries.take(chosen, axis=1).tobytes() for block, chosen in by_block(entries[0] % blocks)}
+    return pa.table({"block": pa.array(list(parcels), pa.int32()), "entries": pa.array(parcels.values(), pa.binary())})
+
+
+def _unpack(parcels: pa.Table, fields: int) -> np.ndarray:
+    return np.hstack([np.frombuffer(parcel.as_buffer(), np.int64).reshape(fields, -1) for parcel in parcels["entries"]])
+
+
+def _deal_columns(
+    texts: DataFrame, shingle_words: int, frequent: _Frequent, prefix: Fraction, blocks: int, blocking: Blocking
+) -> DataFrame:
+    """Parcels of shingles and set ids, for the columns in each set's prefix that are not frequent."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
         for piece in in_pieces(batches, _PIECE_BYTES):
             sets = incidence.shingle_sets(piece["text"], shingle_words)
-            entries = np.stack((sets.shingles, np.repeat(sets.ids(), sets.sizes())))
-            if len(found := frequent.find(sets.shingles)[0]):
+            taken = -(-sets.sizes() * prefix.numerator // prefix.denominator)
+            entries = np.stack((sets.shingles[ranges(sets.bounds[:-1], taken)], np.repeat(sets.ids(), taken)))
+            if len(found := frequent.find(entries[0])[0]):
                 entries = np.delete(entries, found, axis=1)
-            parcels = {block: entries.take(chosen, axis=1).tobytes() for block, chosen in by_block(entries[0] % blocks)}
-            numbers, packed = pa.array(list(parcels), pa.int32()), pa.array(parcels.values(), pa.binary())
-            yield pa.record_batch({"block": numbers, "entries": packed})
+            pending.append(entries)
+            if sum(held.shape[1] for held in pending) >= blocking.column_entries:
+                yield from _pack(np.hstack(pending), blocks).to_batches()
+                pending = []
+        if pending:
+            yield from _pack(np.hstack(pending), blocks).to_batches()
+
+    return texts.select("text").mapInArrow(deal, _PARCELS)
+
+
+def _candidates(sets: DataFrame, prefixes: DataFrame, blocks: int, needed: Fraction) -> Counted:
+    """The sets whose shared prefix columns are the ``needed`` share of their size; frequent ones all count."""
+
+    def holders(parcels: pa.Table) -> pa.Table:
+        return _pack(incidence.shared_entries(*_unpack(parcels, 2))[1][None], blocks)
 
     def count(parcels: pa.Table) -> pa.Table:
-        entries = [np.frombuffer(parcel.as_buffer(), np.int64).reshape(2, -1) for parcel in parcels["entries"]]
-        return incidence.shared_columns(*np.hstack(entries))
+        return pa.table([*np.unique(_unpack(parcels, 1), return_counts=True)], ["set_id", "shared"])
+
+    counts = apply_by_block(apply_by_block(prefixes, holders, _PARCELS), count, "set_id long, shared long")
+    shared = F.aggregate("frequent.columns", F.coalesce("shared", F.lit(0)), lambda total, columns: total + columns)
+    enough = shared * needed.denominator >= F.col("n_shingles") * needed.numerator
+    return settle(sets.join(counts, "set_id", "left").where(enough & (shared > 0)), weight=F.col("n_shingles"))
+
+
+def _texts_of(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The texts that stand for the sets."""
+    wanted = sets.select(F.xxhash64("key").alias("wanted"))
+    if sets.count() <= _HASHES_PER_ROW * rows_per_task(sets.sparkSession):
+        wanted = F.broadcast(wanted)
+    return texts.join(wanted, F.xxhash64("key") == F.col("wanted"), "left_semi")
+
+
+def _transpose(columns: DataFrame, blocks: int) -> DataFrame:
+    """Each set's shared columns among the dealt ones, counted by frequency and pivot over all blocks."""
+
+    def describe(parcels: pa.Table) -> pa.Table:
+        counted = incidence.shared_columns(*_unpack(parcels, 2))
+        return _pack(np.stack([field.to_numpy() for field in counted.columns]), blocks)
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        keys = ["set_id", "frequency", "pivot"]
+        grouped = pa.table([*_unpack(parcels, 4)], [*keys, "columns"]).group_by(keys, use_threads=False)
+        return grouped.aggregate([("columns", "sum")]).rename_columns({"columns_sum": "columns"})
 
-    parcels = texts.select("text").mapInArrow(deal, "block int, entries binary")
-    return apply_by_block(parcels, count, "set_id long, frequency long, pivot long, columns long")
+    by_set = apply_by_block(columns, describe, _PARCELS)
+    return apply_by_block(by_set, merge, "set_id long, frequency long, pivot long, columns long")
 
 
 def _memberships(columns: DataFrame, sets: DataFrame, least: Fraction, blocking: Blocking) -> DataFrame:

@@ -52,16 +52,21 @@ def shingle_sets(texts: pa.Array, length: int) -> ShingleSets:
     return ShingleSets(shingles[is_new], bounds - np.searchsorted(np.flatnonzero(~is_new), bounds))
 
 
-def shared_columns(shingles: np.ndarray, set_ids: np.ndarray) -> pa.Table:
-    """Given all entries of some columns, `count_columns` for those that several sets have."""
+def shared_entries(shingles: np.ndarray, set_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Given all entries of some columns, the distinct ones of those that several sets have, in rising order."""
     order = np.argsort(shingles)
     order = order[repeated(shingles[order])]
     order = order[np.lexsort((set_ids[order], shingles[order]))]
     order = order[run_starts(shingles[order]) | run_starts(set_ids[order])]
     order = order[repeated(shingles[order])]
-    holders = set_ids[order]
-    firsts = np.flatnonzero(run_starts(shingles[order]))
-    counts = np.diff(firsts, append=len(order))
+    return shingles[order], set_ids[order]
+
+
+def shared_columns(shingles: np.ndarray, set_ids: np.ndarray) -> pa.Table:
+    """Given all entries of some columns, `count_columns` for those that several sets have."""
+    shared, holders = shared_entries(shingles, set_ids)
+    firsts = np.flatnonzero(run_starts(shared))
+    counts = np.diff(firsts, append=len(shared))
     return count_columns(holders, np.repeat(counts, counts), np.repeat(holders[firsts], counts))
 
 

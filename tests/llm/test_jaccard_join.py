@@ -68,6 +68,29 @@ def test_a_large_group_of_near_copies_costs_tiles_in_proportion_to_its_size(spar
     assert sum(dealt) < 5 * 2_000
 
 
+def test_texts_that_share_only_some_phrases_are_never_transposed_whole(spark, monkeypatch):
+    rank, ranked = jaccard_join._memberships, []
+
+    def recording(columns, *arguments):
+        ranked.append(columns.select("set_id").distinct().count())
+        return rank(columns, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_memberships", recording)
+    rows = [document(no, f"{prose(10, seed=1_000 + no % 20)} {prose(150, seed=no)}") for no in range(100)]
+    rows.append(document(100, f"{rows[0]['text']} more"))
+    assert bag(jaccard_classes(documents(spark, rows), 4, 0.85), *COLUMNS) == by_brute_force(rows, 4, 85)
+    assert ranked == [2]
+
+
+@pytest.mark.parametrize("percent", [40, 85, 100])
+def test_prefixes_lose_no_pair_in_which_one_text_is_just_enough_of_the_other(spark, percent):
+    texts = [[f"w{no}x{place}" for place in range(20)] for no in range(200)]
+    texts += [words[: percent // 5] for words in texts]
+    rows = [document(no, " ".join(words)) for no, words in enumerate(texts)]
+    found = bag(jaccard_classes(documents(spark, rows), 1, percent / 100), "doc_id", "component_id", "n_links")
+    assert found == Counter((no, no % 200, 1) for no in range(400))
+
+
 def test_odd_rows_short_texts_and_a_pair_exactly_at_the_threshold(spark):
     words = prose(23, seed=3).split()
     edge = [*map(" ".join, (words, words[:20], words[4:])), "One two", "one\tTWO ", "one two three", "É", "é"]
