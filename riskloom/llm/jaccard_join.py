@@ -20,7 +20,7 @@ one of its parts, and then only with the sets that this left outside its main co
 Shingles and sets are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -51,6 +51,8 @@ MAX_FREQUENT_SHINGLES = 1 << 20
 _PARCELS = "block int, entries binary"
 _SAMPLED_OCCURRENCES = 16
 _PIECE_BYTES = 1 << 20
+# Sorting or packing entries takes several copies of them, so a task works through its own in so many shares.
+_SHARES = 16
 # So many bare hashes take the room of one ordinary row in a broadcast.
 _HASHES_PER_ROW = 4
 # Added to the sampled frequencies, so that they rank after all counted ones.
@@ -216,8 +218,21 @@ def _pack(entries: np.ndarray, blocks: int) -> pa.Table:
     return pa.table({"block": pa.array(list(parcels), pa.int32()), "entries": pa.array(parcels.values(), pa.binary())})
 
 
-def _unpack(parcels: pa.Table, fields: int) -> np.ndarray:
-    return np.hstack([np.frombuffer(parcel.as_buffer(), np.int64).reshape(fields, -1) for parcel in parcels["entries"]])
+def _opened(parcels: pa.Table, fields: int) -> list[np.ndarray]:
+    return [np.frombuffer(parcel.as_buffer(), np.int64).reshape(fields, -1) for parcel in parcels["entries"]]
+
+
+def _in_shares(parts: Sequence[np.ndarray], key: Callable[[np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+    """The entries of all parts, a share at a time. Those whose first field has the same key stay together."""
+    shares = [(key(part[0]) % _SHARES).astype(np.uint8) for part in parts]
+    for share in range(_SHARES):
+        yield np.hstack([part.compress(own == share, axis=1) for part, own in zip(parts, shares)])
+
+
+def _by_share(parcels: pa.Table, fields: int, work: Callable[..., Sequence[np.ndarray]]) -> np.ndarray:
+    """The entries that ``work`` makes of a block's fields. It gets all those of one hash in the first together."""
+    shares = _in_shares(_opened(parcels, fields), lambda hashes: hashes >> 32)
+    return np.hstack([np.stack(work(*share)) for share in shares])
 
 
 def _deal_columns(
@@ -225,6 +240,10 @@ def _deal_columns(
 ) -> DataFrame:
     """Parcels of shingles and set ids, for the columns in each set's prefix that are not frequent."""
 
+    def send(pending: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for share in _in_shares(pending, lambda shingles: shingles % blocks):
+            yield from _pack(share, blocks).to_batches()
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for piece in in_pieces(batches, _PIECE_BYTES):
@@ -235,10 +254,10 @@ def _deal_columns(
                 entries = np.delete(entries, found, axis=1)
             pending.append(entries)
             if sum(held.shape[1] for held in pending) >= blocking.column_entries:
-                yield from _pack(np.hstack(pending), blocks).to_batches()
+                yield from send(pending)
                 pending = []
         if pending:
-            yield from _pack(np.hstack(pending), blocks).to_batches()
+            yield from send(pending)
 
     return texts.select("text").mapInArrow(deal, _PARCELS)
 
@@ -247,10 +266,10 @@ def _candidates(sets: DataFrame, prefixes: DataFrame, blocks: int, needed: Fract
     """The sets whose shared prefix columns are the ``needed`` share of their size; frequent ones all count."""
 
     def holders(parcels: pa.Table) -> pa.Table:
-        return _pack(incidence.shared_entries(*_unpack(parcels, 2))[1][None], blocks)
+        return _pack(_by_share(parcels, 2, lambda *entries: incidence.shared_entries(*entries)[1:]), blocks)
 
     def count(parcels: pa.Table) -> pa.Table:
-        return pa.table([*np.unique(_unpack(parcels, 1), return_counts=True)], ["set_id", "shared"])
+        return pa.table([*_by_share(parcels, 1, np.unique_counts)], ["set_id", "shared"])
 
     counts = apply_by_block(apply_by_block(prefixes, holders, _PARCELS), count, "set_id long, shared long")
     shared = F.aggregate("frequent.columns", F.coalesce("shared", F.lit(0)), lambda total, columns: total + columns)
@@ -268,15 +287,21 @@ def _texts_of(texts: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _transpose(columns: DataFrame, blocks: int) -> DataFrame:
     """Each set's shared columns among the dealt ones, counted by frequency and pivot over all blocks."""
+    keys = ["set_id", "frequency", "pivot"]
+
+    def add_up(*counts: np.ndarray) -> list[np.ndarray]:
+        grouped = pa.table([*counts], [*keys, "columns"]).group_by(keys, use_threads=False)
+        return [field.to_numpy() for field in grouped.aggregate([("columns", "sum")]).columns]
+
+    def count(*entries: np.ndarray) -> list[np.ndarray]:
+        return [field.to_numpy() for field in incidence.shared_columns(*entries).columns]
 
     def describe(parcels: pa.Table) -> pa.Table:
-        counted = incidence.shared_columns(*_unpack(parcels, 2))
-        return _pack(np.stack([field.to_numpy() for field in counted.columns]), blocks)
+        shares = _in_shares([_by_share(parcels, 2, count)], lambda set_ids: set_ids % blocks)
+        return pa.concat_tables(_pack(np.stack(add_up(*share)), blocks) for share in shares)
 
     def merge(parcels: pa.Table) -> pa.Table:
-        keys = ["set_id", "frequency", "pivot"]
-        grouped = pa.table([*_unpack(parcels, 4)], [*keys, "columns"]).group_by(keys, use_threads=False)
-        return grouped.aggregate([("columns", "sum")]).rename_columns({"columns_sum": "columns"})
+        return pa.table([*_by_share(parcels, 4, add_up)], [*keys, "columns"])
 
     by_set = apply_by_block(columns, describe, _PARCELS)
     return apply_by_block(by_set, merge, "set_id long, frequency long, pivot long, columns long")

@@ -1,13 +1,17 @@
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import jaccard_join
 from riskloom.llm.components import component_roots
 from riskloom.llm.jaccard_join import Blocking, drop_near_duplicates, jaccard_classes
 from riskloom.llm.jobs import ngram_jaccard_join
+from riskloom.llm.kernels import incidence
 from tests.llm.corpora import bag, document, documents, lowered, odd_documents, prose, windows_of, words_of
 from tests.tables import stored_rows
 
@@ -122,3 +126,17 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_the_report_on_the_sample_corpus(spark, tiny_dir):
     assert bag(ngram_jaccard_join(spark, tiny_dir), "*") == by_brute_force(stored_rows(tiny_dir, "documents"), 4, 85)
+
+
+def test_a_block_is_transposed_in_less_memory_than_its_entries_take():
+    entries = np.random.default_rng(1).integers(-(2**63), 2**63, (2, 400_000))
+    entries[0, :1_000] = entries[0, -1_000:]
+    parcels = pa.concat_tables(jaccard_join._pack(part, 1) for part in np.hsplit(entries, 8))
+    tracemalloc.start()
+    try:
+        shared = jaccard_join._by_share(parcels, 2, incidence.shared_entries)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(zip(*shared)) == list(zip(*incidence.shared_entries(*entries)))
+    assert peak < entries.nbytes / 2
