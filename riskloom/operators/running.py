delivery_drift_numeric: shuffle small deliveries once, as records

Symptom: Testing the deliveries' measurements shuffled more than five times the bytes it read.
Evidence: On 16 MB of input, 1.67 million counts per file, measurement and value crossed three shuffles: to be summed (21 MB), sorted by value (40 MB) and sorted by file, 86.5 MB in all.
Fix: Partition the records of small files by file and count and sort them in place; large files are still combined first and sorted in blocks. The cohort's totals come from a lookup of at most about 100,000 distinct values, and from the merged sort beyond that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 869 -> 454 s, shuffle 0.99 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 336 -> 113 MB; at 6 GB of input CPU 3157 -> 1547 s, shuffle 5.72 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 936 -> 473 s, shuffle 0.99 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 336 -> 113 MB.

@@ -86,6 +86,14 @@ def with_running(
     return _fold(rows, Window.partitionBy(*keys).orderBy(*order_names), measures).drop(*order_names)
 
 
+def with_running_in_place(
+    source: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
+) -> DataFrame:
+    """Like `with_running`, for groups that are known to be small. Rows partitioned by group do not move."""
+    rows, order_names = _with_inputs(source, order, measures)
+    return _fold(rows, Window.partitionBy(*keys).orderBy(*order_names), measures).drop(*order_names)
+
+
 def with_running_in_blocks(
     source: DataFrame,
     outline: Counted,

@@ -1,6 +1,6 @@
 """Control over when, and how often, Spark computes an intermediate result."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from typing import Any, NamedTuple
@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.scalars import all_of
 from riskloom.session import SHUFFLE_PARTITIONS
 from riskloom.sources.files import shared_folder
 
@@ -124,3 +125,20 @@ def fan_out_by(rows: DataFrame, *key: str) -> DataFrame:
     bytes. Later grouping by the key then needs no shuffle of the multiplied rows.
     """
     return rows.repartition(task_count(rows.sparkSession), *key)
+
+
+def gather_small_groups(
+    rows: DataFrame, keys: Sequence[str], max_rows: int, growth: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """The groups of at most ``max_rows`` rows, partitioned by ``keys``; and the larger ones, left where they are.
+
+    Grouping and sorting within the small groups then need no further shuffle. There are enough
+    partitions for a task to hold ``growth`` rows for each that it gets.
+    """
+    spark, counted = rows.sparkSession, store_counted(rows)
+    sizes = counted.rows.groupBy(*(F.col(key).alias(f"_large_{key}") for key in keys)).count()
+    large = broadcast_if_small(store_counted(sizes.where(F.col("count") > max_rows)))
+    same_group = all_of(F.col(key).eqNullSafe(F.col(f"_large_{key}")) for key in keys)
+    partitions = max(task_count(spark), counted.size * growth // rows_per_task(spark) + 1)
+    small = counted.rows.join(large, same_group, "left_anti").repartition(partitions, *keys)
+    return small, counted.rows.join(large, same_group, "left_semi")

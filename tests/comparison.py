@@ -83,6 +83,28 @@ def checking_stored_plans() -> Iterator[None]:
         yield
 
 
+def shuffled_rows(job: Callable[..., DataFrame], *arguments: Any) -> int:
+    """Run a job, and count the rows that its checkpoints and its result write to shuffles."""
+    frames, checkpoint = [], ClassicDataFrame.checkpoint
+
+    def noted(frame: DataFrame) -> DataFrame:
+        frames.append(frame)
+        return checkpoint(frame)
+
+    def written(node: Any) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(no)) for no in range(node.children().size()))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", noted)
+        job(*arguments).checkpoint()
+    return sum(written(frame._jdf.queryExecution().executedPlan()) for frame in frames)
+
+
 def by_key(result: DataFrame, key: str) -> dict[Any, dict[str, Any]]:
     """The result's rows by a column that must be unique."""
     rows = rows_of(result)
