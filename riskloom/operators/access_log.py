requests_in_flight: merge and sum calls in one shuffle by minute

Symptom: Working out concurrency shuffled five times the bytes of the access log.
Evidence: On 17 MB of input, requests were shuffled to merge redeliveries (20 MB), and their 2.19 million starts and ends again to be grouped by instant (24 MB) and to be sorted (43 MB).
Fix: Partition the calls by minute once, merge redeliveries and take the running sum there, and carry only each minute's totals forward. Busy minutes are still merged before they move and sorted in blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 424 -> 296 s, shuffle 0.87 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 111 MB; at 6 GB of input CPU 1358 -> 719 s, shuffle 5.19 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.02 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 906 -> 235 MB; with hot keys, at 1 GB of input CPU 407 -> 243 s, shuffle 0.88 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 111 MB.

@@ -1,13 +1,14 @@
 """Service metrics from the access log: counts, histograms and concurrency."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.periods import MINUTE, SECOND, floor_micros
 from riskloom.functions.scalars import first_match, struct_of
-from riskloom.operators.running import running_sum, with_running
+from riskloom.operators.running import running_sum, with_blocks, with_running
+from riskloom.staging import gather_small_groups, rows_per_task, store_counted
 
 SCRAPE_ENDPOINTS = ("/metrics", "/api/metrics")
 
@@ -19,6 +20,12 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 # Longer than any timestamp range, yet small enough to add to one.
 _ENDLESS_MICROS = 1e18
 
+# A task holds a call twice while it merges redeliveries, and then sorts its start and its end.
+_ROWS_PER_CALL = 4
+
+# Minutes reach tasks by hash, so one is kept whole only if this many of its size fit in a task.
+_MINUTES_PER_TASK = 4
+
 
 def is_counted() -> Column:
     """Scrapes of the service's own metrics are not traffic."""
@@ -73,26 +80,59 @@ def histogram_quantile(counts: Column, bounds: Sequence[float], quantile: float)
     return F.coalesce(edges[bucket] + (edges[bucket + 1] - edges[bucket]) * inside, F.lit(0.0))
 
 
-def concurrency_by_minute(timed: DataFrame) -> DataFrame:
+def concurrency_by_minute(timed: DataFrame, select: Callable[..., DataFrame] = DataFrame.select) -> DataFrame:
     """For each minute in which a request started, how many were in flight at first and at most.
 
     Every request becomes a +1 at its start and a -1 at its end. Their running sum is the number
-    in flight, so a request costs two rows however many minutes it spans.
+    in flight, so a request costs two rows however many minutes it spans. Each minute is summed on
+    its own, a busy one in blocks, and only the totals are carried forward.
+
+    ``select`` takes the named columns from the calls once they are partitioned by minute. Pass
+    `counted_requests` to merge redeliveries there, without a shuffle of their own.
     """
     start = F.unix_micros("started_at")
-    duration = F.floor(F.least(F.col("latency_seconds") * SECOND + 0.5, F.lit(_ENDLESS_MICROS)))
-    edges = F.array(struct_of(instant=start, change=1), struct_of(instant=start + duration, change=-1))
-    instant, change, level = F.col("instant"), F.col("change"), F.col("level")
-    instants = timed.select(F.inline(edges)).groupBy(instant).agg(
-        F.count_if(change > 0).alias("started"), F.sum(change).alias("change")
+    end = start + F.floor(F.least(F.col("latency_seconds") * SECOND + 0.5, F.lit(_ENDLESS_MICROS)))
+    edges = F.array(struct_of(instant=start, change=1), struct_of(instant=end, change=-1))
+
+    def edges_in_minute(calls: DataFrame) -> DataFrame:
+        both = select(calls, "minute", "started_at", "latency_seconds").select("minute", F.inline(edges))
+        return both.where(F.col("minute").eqNullSafe(floor_micros(F.col("instant"), MINUTE)))
+
+    # A call that ends in a later minute goes to both, and each keeps its own edge.
+    edge_minutes = F.array_distinct(F.array(floor_micros(start, MINUTE), floor_micros(end, MINUTE)))
+    calls = timed.withColumn("minute", F.explode(edge_minutes))
+    quiet_limit = rows_per_task(timed.sparkSession) // (_ROWS_PER_CALL * _MINUTES_PER_TASK)
+    quiet, busy = gather_small_groups(calls, ["minute"], quiet_limit, growth=_ROWS_PER_CALL)
+    whole = edges_in_minute(quiet).withColumn("block", F.lit(0))
+    # A crowded instant may be cut too. Its ends come first, so no partial sum exceeds the true peak.
+    numbered = store_counted(edges_in_minute(busy).withColumn("edge_no", F.monotonically_increasing_id()))
+    cut = with_blocks(numbered, ["instant", "change", "edge_no"]).drop("edge_no")
+    so_far = F.sum("change").over(Window.partitionBy("minute", "block").orderBy("instant"))
+    swept = whole.withColumn("so_far", so_far).unionByName(cut.withColumn("so_far", so_far))
+    return _carry_forward(_block_totals(swept)).where("started > 0")
+
+
+def _block_totals(swept: DataFrame) -> DataFrame:
+    """What each block of a minute adds to the level: in all, at the minute's first instant, and at most after it."""
+    change, is_later = F.col("change"), F.col("instant") > F.col("minute")
+    # Consecutive numbers suit Spark's small aggregation map, which spares the sorting tasks a hash table.
+    minute_no = F.call_function("div", F.col("minute"), F.lit(MINUTE))
+    return swept.groupBy(minute_no.alias("minute_no"), "block").agg(
+        F.count_if(change > 0).alias("started"),
+        F.sum(change).alias("change"),
+        F.sum(first_match([(is_later, 0), (~is_later, change)])).alias("change_at_start"),
+        F.max(F.when(is_later, F.col("so_far"))).alias("rise"),
     )
-    minute = floor_micros(instant, MINUTE)
-    since_minute_start = first_match([(instant == minute, level)], level - change)
-    at_start = F.min_by(since_minute_start, instant)
-    levels = with_running(instants, [], [instant], level=running_sum(change))
-    minutes = levels.groupBy(F.timestamp_micros(minute).alias("minute_start")).agg(
+
+
+def _carry_forward(blocks: DataFrame) -> DataFrame:
+    """The minutes of `_block_totals`, each raised by what was in flight before it."""
+    before = F.col("level") - F.col("change")
+    at_start = F.min_by(before, "block") + F.sum("change_at_start")
+    levels = with_running(blocks, [], ["minute_no", "block"], level=running_sum(F.col("change")))
+    return levels.groupBy(F.timestamp_micros(F.col("minute_no") * MINUTE).alias("minute_start")).agg(
         F.sum("started").alias("started"),
         at_start.alias("in_flight_at_start"),
-        F.greatest(at_start, F.max(level)).alias("peak_in_flight"),
+        # Requests without a start time are never in flight.
+        F.coalesce(F.greatest(at_start, F.max(before + F.col("rise"))), F.lit(0)).alias("peak_in_flight"),
     )
-    return minutes.where("started > 0")

@@ -118,6 +118,14 @@ def with_running_in_blocks(
     return folded.where("_is_data").drop("_block", "_is_data", *order_names)
 
 
+def with_blocks(source: Counted, order: Sequence[str]) -> DataFrame:
+    """Add ``block``, which rises along ``order`` and cuts it into stretches that one task can sort."""
+    if source.fits_one_task():
+        return source.rows.withColumn("block", F.lit(0))
+    boundaries = _Boundaries(source.rows, [], list(order), source.size)
+    return boundaries.with_block(source.rows).withColumnRenamed("_block", "block")
+
+
 def _with_inputs(
     rows: DataFrame, order: Sequence[Column | str], measures: dict[str, Measure]
 ) -> tuple[DataFrame, list[str]]:

@@ -120,7 +120,8 @@ def requests_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     peak, calls from earlier minutes included.
     """
     timed = _log(spark, data_dir).where(is_timed())
-    return concurrency_by_minute(counted_requests(timed, "started_at", "latency_seconds"))
+    calls = timed.select("request_id", "endpoint", "started_at", "latency_seconds")
+    return concurrency_by_minute(calls, select=counted_requests)
 
 
 def score_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
