audit_cohort_report: merge negative records in the shuffle by profile

Symptom: Auditing the cohort shuffled nearly eight times its size to return one row.
Evidence: On 8 MB of input, 987,229 rows were shuffled to find duplicates (29 MB), and 958,227 again, with ten aggregates each, to find conflicting outcomes (35 MB).
Fix: Negative records are equal if their profiles are, so one narrow shuffle by profile now merges them and compares the outcomes. Only the other records are deduplicated first, and the totals are summed afterwards. Copies are still combined before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 238 -> 208 s, shuffle 0.63 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.11 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 649 -> 420 s, shuffle 3.75 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.64 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 194 -> 227 s, shuffle 0.63 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.11 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -1,4 +1,4 @@
-"""Data-quality profiles of a cohort. Each takes one scan, whatever the number of columns."""
+"""Data-quality profiles of a cohort. Each takes one or two scans, whatever the number of columns."""
 
 from collections.abc import Iterable
 
@@ -105,15 +105,12 @@ def audit_summary(cohort: DataFrame) -> DataFrame:
         "negatives": F.col(OUTCOME) == 0,
         "positives": F.col(OUTCOME) == 1,
     }
-    profiles = deduplicate(cohort).groupBy(*PROFILE_FIELDS).agg(
-        *(F.sum(F.when(applies, F.col("copies"))).alias(name) for name, applies in kinds.items()),
-        F.sum(F.col("copies") - 1).alias("duplicate_records"),
-        (_is_complete() & _outcomes_differ()).alias("conflicting"),
-    )
-    totals = profiles.agg(
-        *(F.sum(name).alias(name) for name in [*kinds, "duplicate_records"]),
-        F.count_if("conflicting").alias("conflict_groups"),
-        F.sum(F.when(F.col("conflicting"), F.col("total_records"))).alias("conflict_rows"),
+    copies = F.col("copies")
+    totals = _distinct_with_conflicts(cohort).agg(
+        *(F.sum(F.when(applies, copies)).alias(name) for name, applies in kinds.items()),
+        F.sum(F.when(copies > 1, copies - 1)).alias("duplicate_records"),
+        F.count("conflict_rows").alias("conflict_groups"),
+        F.sum("conflict_rows").alias("conflict_rows"),
     ).fillna(0)
 
     def with_share(count: str, share: str) -> tuple[str, Column]:
@@ -135,6 +132,25 @@ def audit_summary(cohort: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_with_conflicts(cohort: DataFrame) -> DataFrame:
+    """The distinct records with their ``copies``; every profile has a negative one, if need be with no copies.
+
+    That row holds the profile's ``conflict_rows``, which are null unless its outcomes conflict.
+    Negative records are the bulk of a screening cohort, and are equal if their profiles are. So they
+    are merged in the shuffle that compares the outcomes, and only the others need one beforehand.
+    """
+    is_negative = F.col(OUTCOME).eqNullSafe(0)
+    others = deduplicate(cohort.where(~is_negative))
+    profiles = deduplicate(
+        cohort.where(is_negative).select("record_id", *RECORD_FIELDS, F.lit(1).alias("copies")).unionByName(others),
+        PROFILE_FIELDS,
+        negatives=F.count_if(is_negative),
+        conflict_rows=F.when(_is_complete() & _outcomes_differ(), F.sum("copies")),
+    )
+    negatives = profiles.withColumns({OUTCOME: F.lit(0), "copies": F.col("negatives")}).drop("negatives")
+    return negatives.unionByName(others, allowMissingColumns=True)
+
+
 def _unpivot(cohort: DataFrame, fields: Iterable[str], value_type: str) -> DataFrame:
     cells = (
         struct_of(column_name=f, value=F.col(f).cast(value_type), violates=violates_domain(f))
